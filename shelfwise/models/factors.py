@@ -124,7 +124,7 @@ class RatingMatrix:
         n_blocks = partitions_for(self._spark, self.n_ratings, least=5_000, most=_RATINGS_PER_BLOCK)
         self._n_blocks = min(n_blocks, _MAX_BLOCKS)
         joined = join_lookups(ratings, [self._users.lookup(), self._books.lookup()])
-        self._cells = materialize(
+        self.cells = materialize(
             joined.select(
                 self._users.id_of_rating().alias("user"),
                 self._books.id_of_rating().alias("item"),
@@ -146,7 +146,7 @@ class RatingMatrix:
                 numUserBlocks=self._n_blocks,
                 numItemBlocks=self._n_blocks,
                 checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-            ).fit(self._cells)
+            ).fit(self.cells)
             users, books = solved.userFactors, solved.itemFactors
         return FactorModel(
             settings,

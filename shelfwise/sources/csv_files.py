@@ -16,6 +16,8 @@ _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

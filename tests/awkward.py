@@ -12,7 +12,7 @@ USERS = [
     (3, "cedar, , usa", " 51 "),
     (4, "dune, north, usa, earth", "-7.5"),
     (5, "elm, north,\tusa", "20"),
-    (6, "fir, north, usa", "20"),
+    (6, "fir, north,\xa0usa", "20"),
     (7, " gorse, north, usa", "20"),
     (8, "évora, north, usa", "20"),
     (9, "9 mile, north, usa", "20"),

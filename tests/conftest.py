@@ -49,6 +49,12 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    """Each of the three kinds of input in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

@@ -1,11 +1,14 @@
 """Helpers for building input tables and comparing results."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from math import isclose, isnan, sqrt
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +74,33 @@ def rmse(pairs) -> float:
     return sqrt(sum(errors) / len(errors))
 
 
+def auc_by_hand(scored) -> float:
+    """The share of positive-negative pairs in the right order, from (label, score) rows."""
+    negatives = sorted(score for label, score in scored if label == 0)
+    wins = [
+        (bisect_left(negatives, score) + bisect_right(negatives, score)) / 2
+        for label, score in scored
+        if label == 1
+    ]
+    return sum(wins) / (len(wins) * len(negatives))
+
+
+def vectors_by_key(side: DataFrame) -> dict:
+    """One side of a factor model as a dictionary."""
+    return {key: factors for key, _, factors in rows(side)}
+
+
+def exhaustive_lists(users: dict, books: dict, reads, k: int) -> list[tuple]:
+    """User, rank, isbn and score of everyone's best unread books, by scoring every pair."""
+    isbns, read, lists = sorted(books), set(reads), []
+    vectors = np.array([books[isbn] for isbn in isbns])
+    for user in sorted(users):
+        scores = (vectors * users[user]).cumsum(axis=1)[:, -1]
+        unread = (i for i in np.argsort(-scores, kind="stable") if (user, isbns[i]) not in read)
+        lists += [(user, rank, isbns[i], scores[i]) for rank, i in enumerate(islice(unread, k), 1)]
+    return lists
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
