@@ -9,7 +9,6 @@ are sent, in groups of bounded size, to the further shelves that could still cha
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

@@ -31,13 +31,13 @@ def read_ratings_dump(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def dump_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of a raw delivery, by file and status, before loading it."""
-    judged = stack(
+    checked = stack(
         parse_lines(read_lines(spark, data_dir, layout), layout).select(
             F.lit(layout.kind).alias("kind"), "file_name", "status", "line_id"
         )
         for layout in layouts.DUMP_LAYOUTS
     )
-    return judged.groupBy("kind", "file_name", "status").agg(
+    return checked.groupBy("kind", "file_name", "status").agg(
         F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
     )
 

@@ -9,7 +9,6 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.models.factors import FINAL_SETTINGS, FactorModel
 from shelfwise.operators.cleaning import DEFAULT_COUNTRY, SiteTables, complete_cases, one_per_key

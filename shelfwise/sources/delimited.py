@@ -1,7 +1,7 @@
 """Strict, line-by-line reading of delimited text.
 
 Spark's CSV reader repairs broken quoting in silence and cannot say why a line is bad. Here every
-line is judged on its own with built-in string functions, so damage never spreads to a neighbour.
+line is checked on its own with built-in string functions, so damage never spreads to a neighbour.
 """
 
 from dataclasses import dataclass, replace

@@ -28,14 +28,14 @@ def stream_ingest_feed(
     deliveries = stream_table(spark, data_dir, "rating_feed", files_per_batch)
     events = first_deliveries(deliveries, redelivery_window)
     status = feed.event_status()
-    judged = events.withColumns(
+    checked = events.withColumns(
         {
             "rating": F.when(status == feed.ACCEPTED, F.col("rating").try_cast("int")),
             "raw_rating": F.col("rating"),
             "status": status,
         }
     )
-    stored = append_to_files(Workspace(spark, out_dir), "events", judged, partition_by="status")
+    stored = append_to_files(Workspace(spark, out_dir), "events", checked, partition_by="status")
     return stored.select("event_id", "status", *PAIR, "rating", "rated_at")
 
 

@@ -4,7 +4,7 @@ from shelfwise.plans.cleaning_sql import cleaned
 from shelfwise.plans.inputs_sql import LATEST_EVENTS
 
 EVENTS_WITH_STATUS = """
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT *, CASE
         WHEN user_id IS NULL OR isbn IS NULL THEN 'missing_key'
         WHEN rated_at IS NULL THEN 'missing_time'
@@ -14,7 +14,7 @@ WITH judged AS (
 )
 SELECT event_id, status, user_id, isbn, if(status = 'accepted', rating, NULL)::INT AS rating,
        rated_at
-FROM judged
+FROM checked
 """
 
 LATEST_RATINGS = f"""
