@@ -22,12 +22,13 @@ from shelfwise.session import partitions_for, run_together, small_frame
 from shelfwise.sources import files
 from shelfwise.sources.scratch import materialize
 
-RATINGS_PER_ID = 1_000_000
+RATINGS_PER_ID = 100_000
 
-_RATINGS_PER_BLOCK = 5_000_000
+_RATINGS_PER_BLOCK = 1_000_000
 # The solver's bookkeeping grows with the square of the number of blocks.
 _MAX_BLOCKS = 1_024
-_ITERATIONS_PER_CHECKPOINT = 7
+_MAX_FITS_AT_ONCE = 8
+_ITERATIONS_PER_CHECKPOINT = 10
 _SETTINGS_FILE = "settings.json"
 
 
@@ -113,7 +114,10 @@ class FactorModel:
 
 
 class RatingMatrix:
-    """Ratings renumbered and stored for the solver, once for any number of fits."""
+    """Ratings renumbered and stored for the solver, once for any number of fits.
+
+    ``cells`` holds them as ``user``, ``item`` and ``rating``.
+    """
 
     def __init__(self, ratings: DataFrame):
         self._spark = ratings.sparkSession
@@ -132,6 +136,11 @@ class RatingMatrix:
             )
         )
 
+    def fits_at_once(self) -> int:
+        """How many fits may run side by side before they hold a full block for every core."""
+        room = self._spark.sparkContext.defaultParallelism * _RATINGS_PER_BLOCK
+        return max(1, min(_MAX_FITS_AT_ONCE, room // max(self.n_ratings, 1)))
+
     def factorize(self, settings: FactorSettings) -> FactorModel:
         """Fit a model with the given settings."""
         if self.n_ratings == 0:

@@ -14,6 +14,7 @@ from shelfwise.functions.text import has_text, location_fields, starts_with_lett
 from shelfwise.operators.joins import HotKeys, join_lookup, join_lookups, mentioned_in
 from shelfwise.operators.ordering import stack
 from shelfwise.operators.ratings import PAIR, explicit_ratings
+from shelfwise.session import use_all_cores
 
 DEFAULT_COUNTRY = "usa"
 
@@ -81,7 +82,7 @@ def funnel(site: SiteTables, country: str) -> DataFrame:
     Instead of running the steps one after another, each rating is marked once with how far it gets.
     """
     complete = drop_incomplete(site)
-    hot_keys = HotKeys(complete.ratings)
+    hot_keys = HotKeys(complete.ratings, PAIR)
     located = F.coalesce(lives_in(country), F.lit(False))
     readers = split_location(complete.users).select("user_id", located.alias("located"))
     isbns = complete.books.select("isbn")
@@ -129,7 +130,7 @@ def complete_cases(users: DataFrame, books: DataFrame, ratings: DataFrame) -> Da
 def modelling_table(site: SiteTables, country: str) -> DataFrame:
     """The complete cases among the explicit ratings of one country's readers."""
     readers = split_location(site.users).where(lives_in(country))
-    return complete_cases(readers, site.books, explicit_ratings(site.ratings))
+    return complete_cases(readers, site.books, use_all_cores(explicit_ratings(site.ratings)))
 
 
 def _filled(table: DataFrame, texts: tuple[str, ...]) -> DataFrame:

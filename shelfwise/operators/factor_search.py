@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import HotKeys, join_lookup
+from shelfwise.operators.joins import join_lookups
 from shelfwise.operators.ordering import number_rows, top_k_per_group
 from shelfwise.operators.ratings import PAIR
 from shelfwise.operators.shelf_scoring import PICKS_TYPE, best_on_shelf
@@ -148,10 +148,9 @@ def _choose_walkers(lists: DataFrame, k: int, exact_share: float) -> Column:
 def _search_shelves(walkers: DataFrame, shelved: DataFrame, reads: DataFrame, k: int) -> DataFrame:
     """``user_id`` and ``picks`` for each shelf that a reader visits."""
     n_lots = partitions_for(walkers.sparkSession, walkers.count(), least=1_000, most=READERS_PER_TASK)
-    hot_keys = HotKeys(reads)
-    their_reads = join_lookup(reads, walkers.select("user_id"), "user_id", "left_semi", hot_keys)
+    lookups = [(walkers.select("user_id"), "user_id"), (shelved.select("isbn", "shelf"), "isbn")]
     read = (
-        join_lookup(their_reads, shelved.select("isbn", "shelf"), "isbn", "inner", hot_keys)
+        join_lookups(reads, lookups)
         .groupBy("user_id", "shelf")
         .agg(F.collect_set("isbn").alias("read"))
     )
@@ -163,7 +162,7 @@ def _search_shelves(walkers: DataFrame, shelved: DataFrame, reads: DataFrame, k:
     ).join(read, ["user_id", "shelf"], "left")
     copies = shelved.select(
         "isbn", "factors", "shelf", F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1))).alias("lot")
-    ).join(visits.select("shelf", "lot").distinct(), ["shelf", "lot"], "left_semi")
+    )
 
     def pick(readers: pa.Table, shelf: pa.Table) -> pa.Table:
         return readers.select(["user_id"]).append_column("picks", best_on_shelf(readers, shelf, k))

@@ -5,11 +5,18 @@ only when both sides come straight from a shuffle, which is not so for a lookup
 aggregated, such as book means. These joins do not depend on it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import fits_broadcast, shuffle_partitions
+
+Key = str | Sequence[str]
+
 SAMPLED_SHARE = 0.01
 MIN_HOT_ROWS = 100_000
 # Any further key holds less than a thousandth of the rows and is joined like the rest.
@@ -17,43 +24,42 @@ MAX_HOT_KEYS = 1_000
 
 
 class HotKeys:
-    """The join keys of a table that would overload a task, looked for when first needed.
+    """The values of a table's join keys that would overload a task, found when first needed.
 
-    They are found on a sample. A wrong guess changes how a join is spread, never its result.
+    One sample serves all the keys. A wrong guess changes how a join is spread, never its result.
     """
 
-    def __init__(self, facts: DataFrame):
+    def __init__(self, facts: DataFrame, keys: Sequence[Key]):
         self._facts = facts
-        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._keys = [_columns(key) for key in keys]
 
-    def hashes(self, *key: str) -> list[int]:
+    def hashes(self, key: Key) -> list[int]:
         """The ``xxhash64`` of each value of the key that fills over half a shuffle partition."""
-        if key not in self._found:
-            self._found[key] = self._find(key)
-        return self._found[key]
-
-    def _find(self, key: tuple[str, ...]) -> list[int]:
-        sample = self._facts.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("hash"))
-        # The rollup's grand total has a null hash and comes first.
-        counts = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
-        commonest = counts.take(MAX_HOT_KEYS + 1)
+        wanted = self._keys.index(_columns(key))
+        return [value for which, value in self._found if which == wanted]
+
+    @cached_property
+    def _found(self) -> list[tuple[int, int]]:
+        if fits_broadcast(self._facts):
+            return []
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys))
+        sample = self._facts.sample(SAMPLED_SHARE, seed=0)
+        cells = sample.select(F.posexplode(hashes).alias("which", "value"))
+        counts = cells.groupingSets([["which", "value"], []], "which", "value").count()
+        # The grand total has no key and comes first.
+        commonest = counts.orderBy(F.desc("count"), "which").take(MAX_HOT_KEYS * len(self._keys))
         if not commonest:
             return []
-        per_partition = commonest[0]["count"] / _shuffle_partitions(self._facts.sparkSession)
+        n_sampled = commonest[0]["count"] / len(self._keys)
+        per_partition = n_sampled / shuffle_partitions(self._facts.sparkSession)
         threshold = max(per_partition / 2, MIN_HOT_ROWS * SAMPLED_SHARE)
-        return [row["hash"] for row in commonest[1:] if row["count"] > threshold]
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+        return [(which, value) for which, value, count in commonest[1:] if count > threshold]
 
 
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
-    on: str | Sequence[str],
+    on: Key,
     how: str = "inner",
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
@@ -66,34 +72,50 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    hashes = (hot_keys or HotKeys(facts)).hashes(*key)
-    if not hashes:
-        return facts.join(lookup, key, how)
-
-    # Both sides must hash the key in the same type to agree on which rows are hot.
-    typed_key = [F.col(name).try_cast(facts.schema[name].dataType) for name in key]
-    n_salts = F.when(
-        F.xxhash64(*typed_key).isin(hashes), _shuffle_partitions(facts.sparkSession)
-    ).otherwise(1)
-    # Salting by source partition also spreads identical rows, and a retried task repeats it.
-    spread = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(lookup), _columns(on), how)
+    salting = _Salting.of(facts, on, hot_keys)
+    return salting.spread(facts).join(salting.copy(lookup), salting.key, how).drop("_salt")
 
 
 def join_lookups(
-    facts: DataFrame, lookups: Iterable[tuple[DataFrame, str]], how: str = "inner"
+    facts: DataFrame,
+    lookups: Sequence[tuple[DataFrame, str]],
+    how: str = "inner",
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join several lookups, each on its own column of the facts, as ``join_lookup`` does."""
-    hot_keys = HotKeys(facts)
+    hot_keys = hot_keys or HotKeys(facts, [on for _, on in lookups])
     for lookup, on in lookups:
         facts = join_lookup(facts, lookup, on, how, hot_keys)
     return facts
 
 
+@contextmanager
+def repeated_join(
+    facts: DataFrame, on: Key, hot_keys: HotKeys | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: gives a function that inner-joins the same facts to one lookup after another.
+
+    The facts are salted, shuffled, sorted and cached once, so each join moves only its lookup.
+    """
+    salting = _Salting.of(facts, on, hot_keys)
+    placed = (
+        salting.spread(facts)
+        .repartition(shuffle_partitions(facts.sparkSession), *salting.key)
+        .sortWithinPartitions(*salting.key)
+        .persist()
+    )
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return placed.join(salting.copy(lookup).hint("merge"), salting.key).drop("_salt")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of a column."""
     return frame.select(key).where(F.col(key).isNotNull()).distinct()
@@ -104,5 +126,35 @@ def mentioned_in(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return join_lookup(table, distinct_keys(other, key), key, "left_semi").select(table.columns)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class _Salting:
+    """The columns to join on, and how many salts a row's key has; none if no key is hot."""
+
+    key: list[str]
+    n_salts: Column | None = None
+
+    @classmethod
+    def of(cls, facts: DataFrame, on: Key, hot_keys: HotKeys | None) -> "_Salting":
+        key, hashes = _columns(on), (hot_keys or HotKeys(facts, [on])).hashes(on)
+        if not hashes:
+            return cls(key)
+        # Both sides must hash the key in the same type to agree on which rows are hot.
+        typed_key = [F.col(name).try_cast(facts.schema[name].dataType) for name in key]
+        is_hot = F.xxhash64(*typed_key).isin(hashes)
+        n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+        return cls([*key, "_salt"], n_salts)
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        if self.n_salts is None:
+            return facts
+        # Salting by source partition also spreads identical rows, and a retried task repeats it.
+        return facts.withColumn("_salt", F.spark_partition_id() % self.n_salts)
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        if self.n_salts is None:
+            return lookup
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.n_salts - 1)))
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

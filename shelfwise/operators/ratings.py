@@ -62,7 +62,7 @@ def busiest_users(ratings: DataFrame, k: int) -> DataFrame:
 
 def favourite_books(ratings: DataFrame, books: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best-rated catalogue books. A repeated pair counts at its highest."""
-    hot_keys = HotKeys(ratings)
+    hot_keys = HotKeys(ratings, ["isbn"])
     listed = join_lookup(ratings, books.select("isbn"), "isbn", "left_semi", hot_keys)
     best = listed.groupBy(*PAIR).agg(F.max("rating").alias("rating"))
     top = top_k_per_group(best, "user_id", [F.desc("rating"), "isbn"], k)

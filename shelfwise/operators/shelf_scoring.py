@@ -23,7 +23,8 @@ def best_on_shelf(readers: pa.Table, shelf: pa.Table, k: int) -> pa.ListArray:
     """
     shelf = shelf.sort_by("isbn")
     isbns = shelf["isbn"].combine_chunks()
-    users, books = _matrix(readers["factors"]), _matrix(shelf["factors"])
+    rank = len(shelf["factors"][0])
+    users, books = _matrix(readers["factors"], rank), _matrix(shelf["factors"], rank)
     read_rows, read_columns = _read_cells(readers["read"].combine_chunks(), isbns)
     # The matrix product may round equal vectors differently, so copies take their first's score.
     _, first, group = np.unique(books, axis=0, return_index=True, return_inverse=True)
@@ -51,9 +52,9 @@ def best_on_shelf(readers: pa.Table, shelf: pa.Table, k: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()), picks)
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray, rank: int) -> np.ndarray:
     values = vectors.combine_chunks().flatten().to_numpy()
-    return values.reshape(len(vectors), -1).astype(np.float64)
+    return values.reshape(len(vectors), rank).astype(np.float64)
 
 
 def _read_cells(read: pa.ListArray, isbns: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import N_BUCKETS, split_bucket
-from shelfwise.operators.joins import distinct_keys, join_lookups
+from shelfwise.operators.joins import HotKeys, distinct_keys, join_lookups
 from shelfwise.operators.ratings import PAIR
 from shelfwise.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def cold_start_groups(split: DataFrame) -> DataFrame:
         (distinct_keys(train, key).withColumn(flag, F.lit(True)), key) for key, flag in flags.items()
     ]
     groups = (
-        join_lookups(test, known, "left")
+        join_lookups(test, known, "left", HotKeys(split, PAIR))
         .fillna(False, list(flags.values()))
         .groupBy(*flags.values())
         .agg(

@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# In bytes of compressed input.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_A_TASK = 128 << 10
+
 
 def build_session(name: str = "shelfwise") -> SparkSession:
     """The session of a command-line run. Master, sizes and folders come from ``spark-submit``."""
@@ -41,6 +45,32 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once:
             pool.shutdown(cancel_futures=True)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate. It goes by file sizes and errs on the large side."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Before costly per-row work, spread a table whose files are too small to be split.
+
+    A table large enough to give every core a task by itself is left as it is.
+    """
+    n_cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    n_read_tasks, n_useful_tasks = ceil(size / _SMALLEST_SPLIT), min(n_cores, size // _WORTH_A_TASK)
+    return table.repartition(n_useful_tasks) if n_useful_tasks > 2 * n_read_tasks else table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partitions_for(spark: SparkSession, n_rows: int, *, least: int, most: int) -> int:
     """One partition per core, as long as each gets between ``least`` and ``most`` rows."""
     worth_a_task = min(spark.sparkContext.defaultParallelism, n_rows // least)

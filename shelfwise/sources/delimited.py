@@ -4,6 +4,8 @@ Spark's CSV reader repairs broken quoting in silence and cannot say why a line i
 line is checked on its own with built-in string functions, so damage never spreads to a neighbour.
 """
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,6 @@ class Dialect:
     separator: str
     quoted_text: str
     """Pattern of what may stand between the quotes."""
-    escape_mark: str
     escape: str
     """Pattern of an escape inside quotes; its one group is the character meant."""
     null_texts: tuple[str, ...] = ("",)
@@ -72,13 +73,14 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     fields = {position: field for position, field in enumerate(layout.fields) if field}
     # A generator keeps later filters from being pushed below the split, which would repeat it.
     split = lines.withColumn("_text", _decoded(F.col("line"), dialect)).withColumn(
-        "_tokens", F.explode(F.array(_tokens(F.col("_text"), dialect)))
+        "_values", F.explode(F.array(_split(F.col("_text"), dialect)))
     )
-    texts = split.withColumns(
-        {_text_of(field): _value(F.get("_tokens", i), dialect) for i, field in fields.items()}
+    texts = {field: F.get("_values", position) for position, field in fields.items()}
+    given = {field: ~text.isin(*dialect.null_texts) for field, text in texts.items()}
+    typed = split.withColumns(
+        {field.name: F.when(given[field], _typed(text, field)) for field, text in texts.items()}
     )
-    typed = texts.withColumns({field.name: _typed(field, dialect) for field in fields.values()})
-    return typed.select(*lines.columns, _status(layout).alias("status"), *layout.columns)
+    return typed.select(*lines.columns, _status(layout, given).alias("status"), *layout.columns)
 
 
 def accepted_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
@@ -90,52 +92,47 @@ def _decoded(line: Column, dialect: Dialect) -> Column:
     return F.decode(line.cast("binary"), dialect.charset) if dialect.charset else line
 
 
-def _tokens(text: Column, dialect: Dialect) -> Column:
-    """The fields as written, up to the first that breaks the quoting rule."""
-    separator = rf"\x{{{ord(dialect.separator):x}}}"
-    pattern = rf'(?s)\G("{dialect.quoted_text}"|[^"{separator}]*+){separator}'
-    return F.regexp_extract_all(F.concat(text, F.lit(dialect.separator)), F.lit(pattern), 1)
+def _split(text: Column, dialect: Dialect) -> Column:
+    """A line's fields without their quotes and escapes; null if it breaks the quoting rule."""
+    separator = re.escape(dialect.separator)
+    terminated = F.concat(text, F.lit(dialect.separator))
 
+    def field(quoted_text: str) -> str:
+        return f'(?s)("{quoted_text}"|[^"{separator}]*+){separator}'
 
-def _value(token: Column, dialect: Dialect) -> Column:
-    """A field without its quotes and escapes."""
-    inner = F.substring(token, 2, F.length(token) - 2)
-    return (
-        F.when(~token.startswith('"'), token)
-        .when(~inner.contains(dialect.escape_mark), inner)
-        .otherwise(F.regexp_replace(inner, dialect.escape, "$1"))
-    )
-
+    def consists_of(pattern: str) -> Column:
+        return terminated.rlike(rf"\A(?:{pattern})*+\z")
 
-def _text_of(field: Field) -> str:
-    return f"_text_of_{field.name}"
+    def unquoted(token: Column) -> Column:
+        inner = F.regexp_replace(F.substring(token, 2, F.length(token) - 2), dialect.escape, "$1")
+        return F.when(token.startswith('"'), inner).otherwise(token)
 
-
-def _is_given(field: Field, dialect: Dialect) -> Column:
-    return ~F.col(_text_of(field)).isin(*dialect.null_texts)
+    # Most lines hide no separator or escape in quotes, and a plain split of those is much faster.
+    is_plain = ~text.contains('"') | consists_of(field(rf'[^"\\{separator}]*+'))
+    any_field = field(dialect.quoted_text)
+    tokens = F.regexp_extract_all(terminated, F.lit(any_field), 1)
+    return F.when(is_plain, F.split(F.replace(text, F.lit('"')), separator)).when(
+        consists_of(any_field), F.transform(tokens, unquoted)
+    )
 
 
-def _typed(field: Field, dialect: Dialect) -> Column:
-    text = F.col(_text_of(field))
-    value = text if field.data_type == "string" else whole_number(text, field.data_type)
-    return F.when(_is_given(field, dialect), value)
+def _typed(text: Column, field: Field) -> Column:
+    return text if field.data_type == "string" else whole_number(text, field.data_type)
 
 
-def _status(layout: Layout) -> Column:
-    text, n_fields, expected = F.col("_text"), F.size("_tokens"), len(layout.fields)
+def _status(layout: Layout, given: Mapping[Field, Column]) -> Column:
+    text, n_fields, expected = F.col("_text"), F.array_size("_values"), len(layout.fields)
     miscounted = n_fields < expected if layout.extra_fields_allowed else n_fields != expected
     status = (
         F.when(text == "", "blank")
         .when(text == layout.header, HEADER)
-        .when(F.array_join("_tokens", layout.dialect.separator) != text, "bad_quoting")
+        .when(n_fields.isNull(), "bad_quoting")
         .when(miscounted, "field_count")
     )
-    fields = [field for field in layout.fields if field]
-    for field in fields:
+    for field, is_given in given.items():
         if field.data_type != "string":
-            unreadable = F.col(field.name).isNull() & _is_given(field, layout.dialect)
-            status = status.when(unreadable, "bad_number")
-    for field in fields:
+            status = status.when(is_given & F.col(field.name).isNull(), "bad_number")
+    for field, is_given in given.items():
         if field.required:
-            status = status.when(F.col(field.name).isNull(), "missing_value")
+            status = status.when(~is_given, "missing_value")
     return status.otherwise(ACCEPTED)

@@ -9,7 +9,6 @@ DUMP = Dialect(
     lines_table="dump_lines",
     separator=";",
     quoted_text=r'(?:[^"\\]++|\\.)*+',
-    escape_mark="\\",
     escape=r'\\(["\\])',
     null_texts=("", "NULL", "N/A"),
     charset="ISO-8859-1",
@@ -20,7 +19,6 @@ CSV = Dialect(
     lines_table="csv_lines",
     separator=",",
     quoted_text=r'(?:[^"]++|"")*+',
-    escape_mark='"',
     escape=r'"(")',
 )
 
