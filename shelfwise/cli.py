@@ -25,12 +25,11 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__):
-            if found.name == "inputs":
-                continue
             module = import_module(f"{package.__name__}.{found.name}")
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                is_public = function.__module__ == module.__name__ and not name.startswith("_")
+                leading = list(inspect.signature(function).parameters)[:2]
+                if is_public and leading == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
 

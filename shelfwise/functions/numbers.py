@@ -1,8 +1,10 @@
-"""Read numbers from text, giving null for junk whatever the session's ANSI mode.
+"""Number expressions. Those that read text give null for junk, whatever the ANSI mode.
 
 Spark's casts alone are too forgiving for validation: they skip tabs and accept "NaN" or "34d".
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,9 @@ def is_decimal(text: Column) -> Column:
 def truncated_int(text: Column) -> Column:
     """A decimal number, maybe between spaces, cut toward zero; null beyond 32 bits."""
     return F.when(text.rlike(rf"\A *+{_DECIMAL} *+\z"), text.try_cast("double").try_cast("int"))
+
+
+def number_array(values: Iterable[float]) -> Column:
+    """A literal array, built in one call to the JVM where ``lit`` makes one per element."""
+    literals = (f"{value!r}D" if isinstance(value, float) else f"{value}L" for value in values)
+    return F.expr(f"array({', '.join(literals)})")

@@ -68,7 +68,7 @@ class OneHotEncoder:
         counts = per_category(train, names, n_rows.alias("n_rows"))
         found = counts.orderBy(F.desc("n_rows"), "category").take(MAX_CATEGORIES + 1)
         if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{names} have over {MAX_CATEGORIES} values, too many for dense vectors")
+            raise ValueError(f"{names} have too many values for dense vectors")
         values = {name: [row.category for row in found if row.feature == name] for name in names}
         return cls(features, values)
 
@@ -90,7 +90,9 @@ class OneHotEncoder:
         rows = rows.dropna(subset=self.features.inputs)
         for name in self.features.categorical:
             rows = rows.where(_text(name).isin(self.values[name]))
-        slots = [F.col(name) if value is None else _text(name) == value for name, value in self.slots]
+        slots = [
+            F.col(name) if value is None else _text(name) == value for name, value in self.slots
+        ]
         return rows.withColumn("features", F.array(*(slot.cast("double") for slot in slots)))
 
     def encode_as_vectors(self, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's solver needs 32-bit ids and keeps all ratings of an id in one task. ``RatingMatrix`` numbers
 the keys without collisions and gives a key with very many ratings several ids, each with a random
 share of them. Regularisation is per rating, so every share poses the same problem as the whole, up
-to sampling noise, and the mean of their vectors is the key's vector. No rating is left out.
+to sampling noise. At the end such a key's one vector is solved from all of its ratings together.
 """
 
 from dataclasses import asdict, dataclass
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.scoring import dot
+from shelfwise.models.least_squares import best_vectors
 from shelfwise.operators.factor_search import top_unread
 from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups
 from shelfwise.operators.ordering import number_rows
@@ -72,10 +73,8 @@ class FactorModel:
     def save(self, folder: str) -> None:
         """Write the vectors, with their real keys, and the settings to a new folder."""
         spark, sides = self.users.sparkSession, {"users": self.users, "books": self.books}
-        run_together(
-            spark,
-            [partial(table.write.parquet, files.child(folder, side)) for side, table in sides.items()],
-        )
+        writes = [partial(sides[side].write.parquet, files.child(folder, side)) for side in sides]
+        run_together(spark, writes)
         schemas = {side: table.schema.toDDL() for side, table in sides.items()}
         saved = {"settings": asdict(self.settings), **schemas}
         files.write_json(spark, files.child(folder, _SETTINGS_FILE), saved)
@@ -159,8 +158,10 @@ class RatingMatrix:
             users, books = solved.userFactors, solved.itemFactors
         return FactorModel(
             settings,
-            self._users.by_real_key(users, settings.rank),
-            self._books.by_real_key(books, settings.rank),
+            self._users.by_real_key(users, books, self.cells, settings),
+            self._books.by_real_key(
+                books, users, self.cells.select("item", "user", "rating"), settings
+            ),
         )
 
 
@@ -196,13 +197,24 @@ class _SolverIds:
         draw = F.xxhash64(*PAIR, F.spark_partition_id())
         return (id_range["id"] + F.pmod(draw, id_range["n_shares"])).cast("int")
 
-    def by_real_key(self, solved: DataFrame, rank: int) -> DataFrame:
-        """Turn the solver's ``id`` and ``features`` into one vector per key."""
-        vectors = self._ids.join(solved, "id")
-        single = vectors.select(self._key, "n_ratings", F.col("features").alias("factors"))
+    def by_real_key(
+        self, solved: DataFrame, partners: DataFrame, cells: DataFrame, settings: FactorSettings
+    ) -> DataFrame:
+        """One vector per key, from the solver's vectors for this side and for its ``partners``.
+
+        ``cells`` holds this side's id, the partner's id and the rating, in that order.
+        """
+        is_hot = F.col("n_shares") > 1
+        ordinary = self._ids.where(~is_hot).join(solved, "id")
+        vectors = ordinary.select(self._key, "n_ratings", F.col("features").alias("factors"))
         if not self._has_hot_keys:
-            return single
-        is_hot = F.col("n_ratings") > RATINGS_PER_ID
-        mean = F.array(*(F.avg(F.col("factors")[i]).cast("float") for i in range(rank)))
-        merged = single.where(is_hot).groupBy(self._key, "n_ratings").agg(mean.alias("factors"))
-        return single.where(~is_hot).union(merged)
+            return vectors
+        rated = (
+            cells.toDF("id", "partner", "rating")
+            .join(materialize(self._ids.where(is_hot).select("id", self._key)), "id")
+            .groupBy(self._key, F.col("partner").alias("id"))
+            .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+            .join(partners, "id")
+        )
+        hot = best_vectors(rated, self._key, settings.rank, settings.reg, settings.nonnegative)
+        return vectors.union(materialize(hot))

@@ -45,9 +45,11 @@ def attach_codes(
     """
     lookups = []
     for name in features:
-        entries = vocabulary.where(F.col("feature") == name)
-        category = F.col("category").try_cast(rows.schema[name].dataType)
-        lookups.append((entries.select(category.alias(name), F.col(code).alias(f"{name}_code")), name))
+        entries = vocabulary.where(F.col("feature") == name).select(
+            F.col("category").try_cast(rows.schema[name].dataType).alias(name),
+            F.col(code).alias(f"{name}_code"),
+        )
+        lookups.append((entries, name))
     return join_lookups(rows, lookups, how)
 
 

@@ -9,16 +9,18 @@ are sent, in groups of bounded size, to the further shelves that could still cha
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numbers import number_array
 from shelfwise.operators.joins import join_lookups
 from shelfwise.operators.ordering import number_rows, top_k_per_group
 from shelfwise.operators.ratings import PAIR
 from shelfwise.operators.shelf_scoring import PICKS_TYPE, best_on_shelf
-from shelfwise.session import partitions_for, small_frame
+from shelfwise.session import partitions_for, run_together, small_frame
 from shelfwise.sources.scratch import materialize
 
 FRONT_SHELF_SIZE = 1_024
@@ -28,6 +30,7 @@ READERS_PER_TASK = 20_000
 _RESULT_SCHEMA = "user_id bigint, rank int, isbn string, score double"
 # Widens the bound a little, so that rounding never rules out a shelf.
 _SLACK = 1 + 1e-9
+_DEPTH_STEPS = 100
 
 
 def top_unread(
@@ -50,22 +53,24 @@ def top_unread(
         return small_frame(users.sparkSession, [], _RESULT_SCHEMA)
 
     reads = reads.select(*PAIR)
-    lists = materialize(_search_front_shelf(users, longest[:FRONT_SHELF_SIZE], reads, k))
+    lists = _search_front_shelf(users, longest[:FRONT_SHELF_SIZE], reads, k)
     if longest.num_rows <= FRONT_SHELF_SIZE:
-        return _ranked_rows(lists)
-    goes_on = _could_improve(F.lit(longest["length"][-1].as_py()), k)
-    if lists.where(goes_on).isEmpty():
+        return _ranked_rows(materialize(lists.select("user_id", "picks")))
+
+    next_length = longest["length"][-1].as_py()
+    is_open = F.col("length_needed") <= next_length
+    lists = materialize(lists.withColumn("factors", F.when(is_open, F.col("factors"))))
+    walks, n_walkers = _choose_walkers(lists, next_length, k, exact_share)
+    if n_walkers == 0:
         return _ranked_rows(lists)
 
-    shelved = _shelve(books)
-    lists = lists.withColumn("n_shelves", F.when(goes_on, _shelves_to_visit(shelved, k)).otherwise(0))
-    walks = _choose_walkers(lists, k, exact_share)
-    walkers = materialize(lists.where(walks))
-    candidates = _search_shelves(walkers, shelved, reads, k).union(walkers.select("user_id", "picks"))
-    merged = top_k_per_group(
-        candidates.select("user_id", F.inline("picks")), "user_id", [F.desc("score"), "isbn"], k
+    walkers, shelved = run_together(
+        users.sparkSession, [partial(materialize, lists.where(walks)), partial(_shelve, books)]
     )
-    return _ranked_rows(lists.where(~walks)).unionByName(materialize(merged))
+    further = _search_shelves(walkers, n_walkers, shelved, reads, k)
+    found = further.union(walkers.select(further.columns)).select("user_id", F.inline("picks"))
+    best = top_k_per_group(found, "user_id", [F.desc("score"), "isbn"], k)
+    return _ranked_rows(lists.where(~walks)).unionByName(materialize(best))
 
 
 def _length() -> Column:
@@ -77,10 +82,10 @@ def _longest_first() -> list[Column]:
     return [F.desc("length"), F.asc("isbn")]
 
 
-def _could_improve(book_length: Column, k: int) -> Column:
-    """Whether a book of that length might enter a reader's ``picks``, if only on a tie."""
+def _length_needed(k: int) -> Column:
+    """The length below which no book's vector can enter a reader's ``picks``, even on a tie."""
     last_score = F.get("picks", k - 1)["score"]
-    return last_score.isNull() | (F.col("length") * book_length * _SLACK >= last_score)
+    return F.greatest(F.try_divide(last_score, _length() * _SLACK), F.lit(0.0))
 
 
 def _ranked_rows(lists: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def _ranked_rows(lists: DataFrame) -> DataFrame:
 
 
 def _search_front_shelf(users: DataFrame, shelf: pa.Table, reads: DataFrame, k: int) -> DataFrame:
-    """Each user with ``factors``, their ``length`` and the ``picks`` from the front shelf."""
+    """Each user with ``factors``, the ``picks`` from the front shelf and ``length_needed``."""
     isbns = users.sparkSession.createDataFrame(shelf.select(["isbn"]))
     read = (
         reads.join(F.broadcast(isbns), "isbn", "left_semi")
@@ -104,7 +109,7 @@ def _search_front_shelf(users: DataFrame, shelf: pa.Table, reads: DataFrame, k:
 
     readers = users.select("user_id", "factors").join(read, "user_id", "left")
     schema = f"{readers.drop('read').schema.toDDL()}, picks {PICKS_TYPE}"
-    return readers.mapInArrow(add_picks, schema).withColumn("length", _length())
+    return readers.mapInArrow(add_picks, schema).withColumn("length_needed", _length_needed(k))
 
 
 def _shelve(books: DataFrame) -> DataFrame:
@@ -117,37 +122,45 @@ def _shelve(books: DataFrame) -> DataFrame:
     )
 
 
-def _shelves_to_visit(shelved: DataFrame, k: int) -> Column:
-    """How many shelves, counted from the first, hold a book that might improve a list."""
-    # One number per shelf. A model has fewer than 2**31 books, so these take at most 4 MB.
-    longest = shelved.where(F.col("slot") == 0).select("length").toArrow()["length"].to_pylist()
-    lengths = F.expr(f"array({', '.join(f'{length!r}D' for length in longest)})")
-    return F.size(F.filter(lengths, lambda length: _could_improve(length, k)))
-
-
-def _choose_walkers(lists: DataFrame, k: int, exact_share: float) -> Column:
-    """Who visits further shelves: all who need to, less the longest walks that may be spared."""
-    needs_to = F.col("n_shelves") > 0
-    if exact_share == 1:
-        return needs_to
-    has_full_list = F.size("picks") == k
-    walks = lists.groupBy("n_shelves").agg(
-        F.sum(F.size("picks")).alias("n_rows"), (F.count_if(has_full_list) * k).alias("at_stake")
+def _choose_walkers(
+    lists: DataFrame, next_length: float, k: int, exact_share: float
+) -> tuple[Column, int]:
+    """Who goes past the front shelf, and how many do.
+
+    These are all who need to, less the deepest walks that ``exact_share`` allows to be spared.
+    A reader whose list is not yet full is never spared.
+    """
+    shortfall = 1 - F.coalesce(F.try_divide("length_needed", F.lit(next_length)), F.lit(0.0))
+    # Depth 0 stands for the walks that cannot be spared, and null for no walk at all.
+    depth = F.when(F.size("picks") < k, 0).when(
+        F.col("length_needed") <= next_length, 1 + F.floor(shortfall * _DEPTH_STEPS)
     )
-    walks = sorted(walks.collect(), reverse=True)
-    allowance = (1 - exact_share) * sum(walk.n_rows for walk in walks)
-    longest_walk = 0
-    for walk in walks:
-        allowance -= walk.at_stake
-        if allowance < 0:
-            longest_walk = walk.n_shelves
-            break
-    return needs_to & (~has_full_list | (F.col("n_shelves") <= longest_walk))
-
-
-def _search_shelves(walkers: DataFrame, shelved: DataFrame, reads: DataFrame, k: int) -> DataFrame:
+    groups = lists.groupBy(depth).agg(F.count("*"), F.sum(F.size("picks"))).collect()
+    allowance = (1 - exact_share) * sum(n_rows for _, _, n_rows in groups)
+    walks = sorted(group for group in groups if group[0] is not None)
+    while walks:
+        deepest, _, n_rows = walks[-1]
+        allowance -= n_rows
+        if deepest == 0 or allowance < 0:
+            return F.coalesce(depth <= deepest, F.lit(False)), sum(n for _, n, _ in walks)
+        walks.pop()
+    return F.lit(False), 0
+
+
+def _shelves_to_visit(shelved: DataFrame) -> Column:
+    """The numbers of the shelves whose longest vector has the length that a reader needs."""
+    # One number per shelf. A model has fewer than 2**31 books, so these take at most 4 MB.
+    longest = shelved.where(F.col("slot") == 0).select("length").collect()
+    lengths = number_array(row["length"] for row in longest)
+    n_shelves = F.size(F.filter(lengths, lambda length: length >= F.col("length_needed")))
+    return F.sequence(F.lit(0), n_shelves - 1)
+
+
+def _search_shelves(
+    walkers: DataFrame, n_walkers: int, shelved: DataFrame, reads: DataFrame, k: int
+) -> DataFrame:
     """``user_id`` and ``picks`` for each shelf that a reader visits."""
-    n_lots = partitions_for(walkers.sparkSession, walkers.count(), least=1_000, most=READERS_PER_TASK)
+    n_lots = partitions_for(walkers.sparkSession, n_walkers, least=1_000, most=READERS_PER_TASK)
     lookups = [(walkers.select("user_id"), "user_id"), (shelved.select("isbn", "shelf"), "isbn")]
     read = (
         join_lookups(reads, lookups)
@@ -158,7 +171,7 @@ def _search_shelves(walkers: DataFrame, shelved: DataFrame, reads: DataFrame, k:
         "user_id",
         "factors",
         F.pmod(F.hash("user_id"), F.lit(n_lots)).alias("lot"),
-        F.explode(F.sequence(F.lit(0), F.col("n_shelves") - 1)).alias("shelf"),
+        F.explode(_shelves_to_visit(shelved)).alias("shelf"),
     ).join(read, ["user_id", "shelf"], "left")
     copies = shelved.select(
         "isbn", "factors", "shelf", F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1))).alias("lot")

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numbers import number_array
 from shelfwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -21,7 +22,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number the rows from 0, without gaps, in the given order.
+    """Number the rows from 0, without gaps, in an order that has no large ties.
 
     The rows are cut into ranges, counted within each, and shifted by the sizes of earlier ranges.
     """
@@ -70,5 +71,5 @@ def _shift_by_earlier_ranges(ranges: DataFrame, range_total: Column, name: str)
     # One number per shuffle partition, whatever the size of the data.
     totals = dict(ranges.groupBy("_range").agg(range_total).collect())
     shifts = accumulate((totals.get(i) or 0 for i in range(max(totals, default=0))), initial=0)
-    shift = F.expr(f"array({', '.join(map(str, shifts))})")[F.col("_range")]
+    shift = number_array(shifts)[F.col("_range")]
     return ranges.withColumn(name, F.col(name) + shift).drop("_range")

@@ -104,16 +104,16 @@ def distribution(table: DataFrame, column: str) -> DataFrame:
     """
     counts = running_total(value_counts(table, column), [column], "count", "n_below")
     n = counts.agg(F.sum("count")).first()[0] or 0
-    positions = {name: Fraction(p) * (n - 1) for name, p in QUARTILES.items()}
 
     def value_at(position: int) -> Column:
         return F.max(F.when(F.col("n_below") <= position, F.col(column).cast("double")))
 
-    def interpolated(position: Fraction) -> Column:
+    def quantile(p: float) -> Column:
+        position = Fraction(p) * (n - 1)
         lower, upper = value_at(floor(position)), value_at(ceil(position))
         return lower + (upper - lower) * float(position % 1)
 
-    quartiles = counts.agg(*(interpolated(at).alias(name) for name, at in positions.items())).first()
+    quartiles = counts.agg(*(quantile(p).alias(name) for name, p in QUARTILES.items())).first()
     return counts.select(
         column,
         "count",

@@ -48,7 +48,8 @@ def best_on_shelf(readers: pa.Table, shelf: pa.Table, k: int) -> pa.ListArray:
     order = np.lexsort((columns, -scores))
     columns, scores = np.take_along_axis(columns, order, 1), np.take_along_axis(scores, order, 1)
     found = scores > -np.inf
-    picks = pa.StructArray.from_arrays([isbns.take(columns[found]), scores[found]], ["isbn", "score"])
+    fields = [isbns.take(columns[found]), scores[found]]
+    picks = pa.StructArray.from_arrays(fields, ["isbn", "score"])
     return pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()), picks)
 
 

@@ -22,7 +22,10 @@ def estimate_distinct(table: DataFrame, measures: Mapping[str, Sequence[str]]) -
         for column in columns:
             filled &= F.col(column).isNotNull()
         sketch = F.hll_sketch_agg(F.when(filled, F.xxhash64(*columns)), _REGISTER_BITS)
-        aggregates[name] = {"n_values": F.count_if(filled), "estimate": F.hll_sketch_estimate(sketch)}
+        aggregates[name] = {
+            "n_values": F.count_if(filled),
+            "estimate": F.hll_sketch_estimate(sketch),
+        }
     return row_per_name(table, "measure", aggregates)
 
 
@@ -52,5 +55,5 @@ def heavy_keys(table: DataFrame, key: str, share: float) -> DataFrame:
         for value, count in counts.items()
         if value is not None and count / n_total >= share
     ]
-    key_type = table.schema[key].dataType.simpleString()
-    return small_frame(table.sparkSession, heavy, f"`{key}` {key_type}, estimate long, n_total long")
+    schema = f"{keys.schema.toDDL()}, estimate bigint, n_total bigint"
+    return small_frame(table.sparkSession, heavy, schema)

@@ -66,7 +66,8 @@ def cold_start_groups(split: DataFrame) -> DataFrame:
     train, test = train_and_test(split)
     flags = {"user_id": "user_known", "isbn": "book_known"}
     known = [
-        (distinct_keys(train, key).withColumn(flag, F.lit(True)), key) for key, flag in flags.items()
+        (distinct_keys(train, key).withColumn(flag, F.lit(True)), key)
+        for key, flag in flags.items()
     ]
     groups = (
         join_lookups(test, known, "left", HotKeys(split, PAIR))

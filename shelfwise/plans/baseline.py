@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.scoring import squared_error
 from shelfwise.models import baseline
+from shelfwise.operators.metrics import summarize_book_errors
 from shelfwise.operators.splits import train_and_test
 from shelfwise.plans.inputs import split_ratings, usable_ratings
 
@@ -26,7 +27,7 @@ def baseline_error_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the holdout error of predicting each book's training mean."""
-    return baseline.summarize_book_errors(baseline.book_mean_errors(split_ratings(spark, data_dir)))
+    return summarize_book_errors(baseline.book_mean_errors(split_ratings(spark, data_dir)))
 
 
 def user_book_offset_baseline(

@@ -32,7 +32,11 @@ CLEAN_SCHEMAS = {
 
 
 def clean_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, country: str = DEFAULT_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    country: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
     """Write the clean users as CSV, with their location split into city, state and country."""
     site = cleaning.qualifying(site_tables(spark, data_dir), country)
@@ -41,7 +45,11 @@ def clean_users(
 
 
 def clean_books(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, country: str = DEFAULT_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    country: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
     """Write the clean catalogue as CSV: books with a publisher that some kept user rated."""
     site = cleaning.qualifying(site_tables(spark, data_dir), country)
@@ -50,7 +58,11 @@ def clean_books(
 
 
 def clean_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, country: str = DEFAULT_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    country: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
     """Write the clean ratings as CSV: those other than 0 whose user and book both qualify."""
     site = cleaning.qualifying(site_tables(spark, data_dir), country)
@@ -71,7 +83,11 @@ def parse_user_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_dump_to_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, country: str = DEFAULT_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    country: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
     """Turn a raw delivery into three consistent CSV folders, with quarantine and a profile.
 
@@ -94,15 +110,16 @@ def write_clean_dump(workspace: Workspace, data_dir: str, country: str, folder:
     spark = workspace.spark
     loads = [partial(load_with_quarantine, workspace, data_dir, layout) for layout in DUMP_LAYOUTS]
     site = SiteTables(*(rows.drop("line_id") for rows in run_together(spark, loads)))
-    run_together(
-        spark,
-        [
-            partial(write_clean_tables, site, country, folder),
-            lambda: workspace.export_csv("null_counts", profiling.missing_by_table(site._asdict())),
-            lambda: workspace.export_csv("rating_distribution", profiling.rating_shares(site.ratings)),
-            lambda: workspace.export_csv("distinct_keys", profiling.key_counts(site)),
-        ],
-    )
+
+    def profile() -> None:
+        workspace.export_csv("null_counts", profiling.missing_by_table(site._asdict()))
+        workspace.export_csv("distinct_keys", profiling.key_counts(site))
+
+    def describe_ratings() -> None:
+        workspace.export_csv("rating_distribution", profiling.rating_shares(site.ratings))
+
+    clean = partial(write_clean_tables, site, country, folder)
+    run_together(spark, [clean, profile, describe_ratings])
 
 
 def write_clean_tables(site: SiteTables, country: str, folder: str) -> None:

@@ -12,7 +12,7 @@ from shelfwise.models import tuning
 from shelfwise.models.baseline import predict_book_mean
 from shelfwise.models.factors import FINAL_SETTINGS, FactorModel, FactorSettings
 from shelfwise.models.tuning import Sweep, Trial, Tuner
-from shelfwise.operators.metrics import count_and_rmse
+from shelfwise.operators.metrics import error_per_book, summarize_book_errors
 from shelfwise.operators.ordering import stack
 from shelfwise.operators.ratings import PAIR, side_and_entity
 from shelfwise.operators.splits import rating_holdout, stored_train_and_test
@@ -71,12 +71,15 @@ def als_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def als_holdout_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit the final settings to the training rows and pair held-out ratings with predictions."""
+    """Fit the final settings to the training rows and pair held-out ratings with predictions.
+
+    The report ``als_error`` has the same figures as ``baseline_error_summary``, for comparison.
+    """
     workspace = Workspace(spark, out_dir)
     train, test = stored_train_and_test(split_ratings(spark, data_dir))
     scored = workspace.store("als_predictions", FactorModel.fit(train).predict(test))
-    n_scored, rmse = count_and_rmse(scored)
-    workspace.report("als_error", n_test=test.count(), n_scored=n_scored, rmse=rmse)
+    summary = summarize_book_errors(error_per_book(scored)).first().asDict()
+    workspace.report("als_error", **(summary | {"n_test": test.count()}))
     return scored
 
 
@@ -109,7 +112,7 @@ def score_with_saved_factors(
 ) -> DataFrame:
     """Predict a rating for each pair in the feed from a saved model.
 
-    With ``model_dir`` only that model and the feed are read; without, one is trained and saved first.
+    With ``model_dir`` only that model and the feed are read; without, a model is made first.
     """
     if model_dir is None:
         model = train_and_save(Workspace(spark, out_dir), usable_ratings(spark, data_dir))

@@ -145,7 +145,8 @@ def _split_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout_scores(workspace: Workspace, data_dir: str, kind: str) -> DataFrame:
     train, test = train_and_test(_split_people(workspace.spark, data_dir))
-    scores = _labelled_scores(ClassificationData(train, INCOME_FEATURES, "person_id").fit(kind), test)
+    classifier = ClassificationData(train, INCOME_FEATURES, "person_id").fit(kind)
+    scores = _labelled_scores(classifier, test)
     stored = workspace.store(
         f"{kind}_scores", scores.select("person_id", "label", "probability", "prediction")
     )

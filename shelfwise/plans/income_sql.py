@@ -20,11 +20,13 @@ labelled AS (
 FEATURE_VECTORS = f"""
 WITH {LABELLED_PEOPLE},
 genders AS (
-    SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) AS place, count(*) OVER () AS n
+    SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) AS place,
+           count(*) OVER () AS n
     FROM people WHERE split = 'train' GROUP BY gender
 ),
 races AS (
-    SELECT race, row_number() OVER (ORDER BY count(*) DESC, race) AS place, count(*) OVER () AS n
+    SELECT race, row_number() OVER (ORDER BY count(*) DESC, race) AS place,
+           count(*) OVER () AS n
     FROM people WHERE split = 'train' GROUP BY race
 )
 SELECT person_id, split, label,

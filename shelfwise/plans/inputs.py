@@ -11,21 +11,21 @@ from shelfwise.sources.tables import read_table, read_tables
 CATALOGUE_COLUMNS = ["isbn", "title", "url_m"]
 
 
-def site_tables(spark: SparkSession, data_dir: str) -> SiteTables:
+def site_tables(spark: SparkSession, folder: str) -> SiteTables:
     """The raw users, books and ratings."""
-    return SiteTables(*read_tables(spark, data_dir, *SiteTables._fields))
+    return SiteTables(*read_tables(spark, folder, *SiteTables._fields))
 
 
-def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings with a user, a book and a value other than 0."""
-    return explicit_ratings(read_table(spark, data_dir, "ratings"))
+    return explicit_ratings(read_table(spark, folder, "ratings"))
 
 
-def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The usable ratings with their ``bucket`` and ``split`` in the shared holdout."""
-    return rating_holdout(usable_ratings(spark, data_dir))
+    return rating_holdout(usable_ratings(spark, folder))
 
 
-def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The books as recommendations show them."""
-    return read_table(spark, data_dir, "books").select(CATALOGUE_COLUMNS)
+    return read_table(spark, folder, "books").select(CATALOGUE_COLUMNS)

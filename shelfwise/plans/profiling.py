@@ -135,5 +135,6 @@ def _by_table(
     tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     return stack(
-        profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+        profile(table).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
     )

@@ -30,12 +30,13 @@ class CurrentRatings:
 
     def __init__(self, workspace: Workspace):
         self._table = ChangeTable(
-            workspace.output("current_ratings"), feed.EVENT_SCHEMA, feed.latest_per_pair
+            workspace.output("current_ratings"), feed.EVENT_SCHEMA, PAIR, feed.latest_per_pair
         )
         self._quarantine = ChangeTable(
             workspace.output("invalid_events"),
             f"{SCHEMAS['rating_feed']}, status string",
-            DataFrame.distinct,
+            ["event_id"],
+            lambda events: events.distinct(),
         )
 
     def start_from(self, ratings: DataFrame) -> None:

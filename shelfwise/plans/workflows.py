@@ -1,7 +1,7 @@
 """Jobs that chain other jobs, handing results on through files.
 
-Each stage is published whole. Run again with the same ``out_dir``, a workflow skips the stages whose
-input and settings are unchanged and redoes the rest.
+Each stage is published whole. Run again with the same ``out_dir``, a workflow skips the stages
+whose input and settings are unchanged and redoes the rest.
 """
 
 from collections.abc import Callable

@@ -29,7 +29,9 @@ def build_session(name: str = "shelfwise") -> SparkSession:
     )
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4
+) -> list[T]:
     """Run independent steps side by side, so that one fills the cores another leaves idle.
 
     The steps keep the caller's job group and tags. Results come in the order of the steps.

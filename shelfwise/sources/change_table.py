@@ -3,29 +3,36 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwise.session import small_frame
+from shelfwise.session import fits_broadcast, small_frame
 from shelfwise.sources.outputs import Output
 
-# This many Parquet folders of one generation are merged into one of the next, so a row is rewritten,
-# and a reader opens folders, only in proportion to the logarithm of the number of batches.
+# This many Parquet folders of one generation are merged into one of the next. So the rewrites of a
+# row, and the folders a reader opens, grow only with the logarithm of the number of batches.
 MERGE_WIDTH = 8
 
 
 class ChangeTable:
     """Batches of rows in Parquet, reduced by ``fold`` when they are read or merged.
 
-    ``fold`` turns rows into fewer rows of the same schema, such as the newest or the sum per key.
-    Its result must not depend on how often or in which groups it is applied. Without it, the table
-    simply grows. Each batch appears in one commit, so a stop leaves the old table or the new one.
+    ``fold`` turns the rows of each ``key``, which is never null, into one row of the same schema,
+    such as the newest or the sum. Its result must not depend on how often or in which groups it is
+    applied. Without it, the table simply grows. A batch appears in one commit, so a stop leaves
+    the old table or the new one.
     """
 
     def __init__(
-        self, output: Output, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        output: Output,
+        schema: str,
+        key: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._output = output
         self._schema = schema
-        self._fold = fold or (lambda rows: rows)
+        self._key = list(key)
+        self._fold = fold
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
@@ -55,8 +62,20 @@ class ChangeTable:
         return self._output.write_folder(rows.write.parquet)
 
     def _read(self, names: Sequence[str]) -> DataFrame:
-        spark = self._output.spark
         if not names:
-            return small_frame(spark, [], self._schema)
-        rows = spark.read.schema(self._schema).parquet(*map(self._output.path, names))
-        return rows if len(names) == 1 else self._fold(rows)
+            return small_frame(self._output.spark, [], self._schema)
+        if len(names) == 1 or not self._key:
+            return self._scan(names)
+        oldest, changes = self._scan(names[:1]), self._scan(names[1:])
+        changed_keys = changes.select(self._key)
+        if fits_broadcast(oldest) or not fits_broadcast(changed_keys):
+            return self._fold(oldest.union(changes))
+        # Few changes to a large table: the rows that they leave alone need no shuffle.
+        touched, untouched = (
+            oldest.join(F.broadcast(changed_keys), self._key, how).select(oldest.columns)
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.union(self._fold(touched.union(changes)))
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        return self._output.spark.read.schema(self._schema).parquet(*map(self._output.path, names))

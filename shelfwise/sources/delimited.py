@@ -4,6 +4,7 @@ Spark's CSV reader repairs broken quoting in silence and cannot say why a line i
 line is checked on its own with built-in string functions, so damage never spreads to a neighbour.
 """
 
+import csv
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -56,6 +57,12 @@ class Layout:
         """The names of the fields that are read."""
         return [field.name for field in self.fields if field]
 
+    @property
+    def header_names(self) -> list[str]:
+        """The column names in the header; ``_c<position>`` where it has none."""
+        names = next(csv.reader([self.header], delimiter=self.dialect.separator))
+        return [name or f"_c{position}" for position, name in enumerate(names)]
+
     def only(self, *names: str) -> "Layout":
         """The same layout, reading and checking just the named fields."""
         kept = tuple(field if field and field.name in names else None for field in self.fields)

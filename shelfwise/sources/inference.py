@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import is_decimal
 from shelfwise.sources.delimited import Field, Layout, accepted_rows, parse_lines
+from shelfwise.sources.deliveries import number_file_lines
+from shelfwise.sources.layouts import CSV
 
 # From narrow to wide: each type holds all values of those before it.
 TYPES = ("int", "bigint", "double", "string")
@@ -15,12 +17,6 @@ TYPES = ("int", "bigint", "double", "string")
 CODE_COLUMNS = ("ISBN",)
 
 
-def header_names(layout: Layout) -> list[str]:
-    """The column names in a layout's header; ``_c<position>`` where it has none."""
-    names = layout.header.split(layout.dialect.separator)
-    return [name.strip('"') or f"_c{position}" for position, name in enumerate(names)]
-
-
 def infer_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row per header field: ``position``, ``column_name``, ``inferred_type``, ``n_values``.
 
@@ -29,7 +25,7 @@ def infer_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     texts = _text_rows(lines, layout).drop("line_id")
     columns = []
-    for position, (name, text) in enumerate(zip(header_names(layout), texts.columns, strict=True)):
+    for position, (name, text) in enumerate(zip(layout.header_names, texts.columns, strict=True)):
         widest = F.get(F.lit(list(TYPES)), F.max(_narrowest_type(F.col(text))))
         inferred = F.lit("string") if name in CODE_COLUMNS else F.coalesce(widest, F.lit("string"))
         columns.append(
@@ -53,12 +49,21 @@ def read_inferred(lines: DataFrame, layout: Layout) -> DataFrame:
     return texts.select("line_id", *columns)
 
 
+def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_inferred``, for CSV files with no declared layout: the first line names it."""
+    lines = number_file_lines(spark, path)
+    header = lines.agg(F.min_by("line", "line_id")).first()[0]
+    if not header:
+        raise ValueError(f"{path} does not start with a header")
+    return read_inferred(lines, Layout("any", CSV, header, fields=()))
+
+
 def _field_name(position: int) -> str:
     return f"field_{position}"
 
 
 def _text_rows(lines: DataFrame, layout: Layout) -> DataFrame:
-    fields = tuple(Field(_field_name(position)) for position in range(len(header_names(layout))))
+    fields = tuple(Field(_field_name(position)) for position in range(len(layout.header_names)))
     as_text = replace(layout, fields=fields, extra_fields_allowed=False)
     return accepted_rows(parse_lines(lines, as_text), as_text)
 

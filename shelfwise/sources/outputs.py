@@ -15,6 +15,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -122,12 +123,12 @@ class Workspace:
 
     def export_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a DataFrame as CSV and return it as read from the files."""
-        folder = self.publish(name, lambda path: write_csv(frame, path))
+        folder = self.publish(name, partial(write_csv, frame))
         return read_csv(self.spark, folder, frame.schema)
 
     def store(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish a DataFrame as Parquet and return it as read from the files."""
-        folder = self.publish(name, lambda path: frame.write.parquet(path, partitionBy=partition_by))
+        folder = self.publish(name, partial(frame.write.parquet, partitionBy=partition_by))
         return self.spark.read.schema(frame.schema).parquet(folder)
 
     def store_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -137,10 +138,12 @@ class Workspace:
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and publish them as ``report.json``."""
+
+        def write(folder: str) -> None:
+            files.write_json(self.spark, files.child(folder, _REPORT_FILE), figures)
+
         log.info("%s: %s", name, figures)
-        self.publish(
-            name, lambda path: files.write_json(self.spark, files.child(path, _REPORT_FILE), figures)
-        )
+        self.publish(name, write)
 
     def read_report(self, name: str) -> dict[str, Any]:
         """The figures last reported under a name."""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources import files
 
+FILES_PER_BATCH = 2_000
+
 SCHEMAS = {
     "users": "user_id bigint, location string, age string",
     "books": (
@@ -44,12 +46,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 

@@ -3,8 +3,6 @@
 Each event counts once. A micro-batch is reduced to sums, which are added to a stored table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from shelfwise.models.baseline import book_means
 from shelfwise.operators import feed
 from shelfwise.plans.inputs import usable_ratings
 from shelfwise.sources.change_table import ChangeTable
-from shelfwise.sources.outputs import Workspace
-from shelfwise.sources.tables import stream_table
+from shelfwise.sources.outputs import Output, Workspace
+from shelfwise.sources.tables import FILES_PER_BATCH, stream_table
 from shelfwise.streaming.runner import first_deliveries, for_each_batch
 
 _SECONDS_PER_DAY = 86_400
@@ -25,13 +23,13 @@ def stream_book_means(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     redelivery_window: str | None = None,
 ) -> DataFrame:
     """Keep each book's mean rating current, starting from the stored ratings."""
     workspace, name = Workspace(spark, out_dir), "book_totals"
     schema = "isbn string, n_ratings bigint, n_new bigint, total bigint"
-    totals = ChangeTable(workspace.output(name), schema, partial(_sums_by, "isbn"))
+    totals = _table_of_sums(workspace.output(name), schema, "isbn")
     if not totals.exists():
         totals.apply(_as_book_totals(usable_ratings(spark, data_dir), is_new=False))
 
@@ -47,7 +45,7 @@ def stream_daily_baseline_error(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     redelivery_window: str | None = None,
 ) -> DataFrame:
     """Monitor by UTC day how well book means predict new ratings and how many they cannot score.
@@ -57,7 +55,7 @@ def stream_daily_baseline_error(
     workspace, name = Workspace(spark, out_dir), "daily_error"
     means = workspace.store_once("book_means", lambda: book_means(usable_ratings(spark, data_dir)))
     schema = "day date, n_events bigint, n_scored bigint, squared_error double"
-    totals = ChangeTable(workspace.output(name), schema, partial(_sums_by, "day"))
+    totals = _table_of_sums(workspace.output(name), schema, "day")
 
     def add_errors(batch: DataFrame, batch_id: int) -> None:
         utc_day = F.floor(F.unix_seconds("rated_at") / _SECONDS_PER_DAY).cast("int")
@@ -79,8 +77,11 @@ def stream_daily_baseline_error(
     return totals.read().select("day", "n_events", "n_scored", rmse.alias("rmse"))
 
 
-def _sums_by(key: str, rows: DataFrame) -> DataFrame:
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+def _table_of_sums(output: Output, schema: str, key: str) -> ChangeTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.drop(key).columns))
+
+    return ChangeTable(output, schema, [key], add_up)
 
 
 def _as_book_totals(ratings: DataFrame, is_new: bool) -> DataFrame:

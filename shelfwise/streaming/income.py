@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.models.classifiers import Classifier
 from shelfwise.plans.income import SCORE_COLUMNS, write_income_model
 from shelfwise.sources.outputs import Workspace
-from shelfwise.sources.tables import read_table, stream_table
+from shelfwise.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from shelfwise.streaming.runner import append_to_files
 
 
@@ -16,7 +16,7 @@ def stream_income_scores(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score census answers as they arrive with a saved logistic regression and store the scores.
 

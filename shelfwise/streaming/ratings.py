@@ -9,7 +9,7 @@ from shelfwise.operators.joins import join_lookups
 from shelfwise.operators.ratings import PAIR
 from shelfwise.sources.change_table import ChangeTable
 from shelfwise.sources.outputs import Workspace
-from shelfwise.sources.tables import read_tables, stream_table
+from shelfwise.sources.tables import FILES_PER_BATCH, read_tables, stream_table
 from shelfwise.streaming.runner import append_to_files, first_deliveries, for_each_batch
 
 
@@ -18,12 +18,12 @@ def stream_ingest_feed(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     redelivery_window: str | None = None,
 ) -> DataFrame:
     """Validate feed events, drop repeated deliveries, store good events and quarantine the rest.
 
-    Both go to the table ``events`` in one commit, with their raw values, in a folder per ``status``.
+    Both go to the table ``events`` in one commit, with raw values, in a folder per ``status``.
     """
     deliveries = stream_table(spark, data_dir, "rating_feed", files_per_batch)
     events = first_deliveries(deliveries, redelivery_window)
@@ -44,11 +44,11 @@ def stream_latest_ratings(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a stored table of each user's latest rating of each book, however late events come."""
     workspace, name = Workspace(spark, out_dir), "latest_ratings"
-    table = ChangeTable(workspace.output(name), feed.EVENT_SCHEMA, feed.latest_per_pair)
+    table = ChangeTable(workspace.output(name), feed.EVENT_SCHEMA, PAIR, feed.latest_per_pair)
     events = feed.valid_events(stream_table(spark, data_dir, "rating_feed", files_per_batch))
     for_each_batch(workspace, name, events, table.apply)
     return table.read()
@@ -59,7 +59,7 @@ def stream_clean_ratings(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     country: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
     """Apply the cleaning rules to ratings as they arrive; store them with city, state and title."""
@@ -67,7 +67,8 @@ def stream_clean_ratings(
     schema = "user_id bigint, isbn string, rating int, city string, state string, title string"
     table = ChangeTable(workspace.output(name), schema)
     arriving = stream_table(spark, data_dir, "ratings", files_per_batch)
-    site = qualifying(SiteTables(*read_tables(spark, data_dir, "users", "books"), arriving), country)
+    users, books = read_tables(spark, data_dir, "users", "books")
+    site = qualifying(SiteTables(users, books, arriving), country)
     lookups = [
         (site.users.select("user_id", "city", "state"), "user_id"),
         (site.books.select("isbn", "title"), "isbn"),

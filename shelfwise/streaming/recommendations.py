@@ -11,9 +11,10 @@ from shelfwise.plans.inputs import catalogue, usable_ratings
 from shelfwise.plans.recommendations import rank_by_mean
 from shelfwise.sources.change_table import ChangeTable
 from shelfwise.sources.outputs import Workspace
-from shelfwise.sources.tables import stream_table
+from shelfwise.sources.tables import FILES_PER_BATCH, stream_table
 from shelfwise.streaming.runner import for_each_batch
 
+_READS_SCHEMA = "user_id bigint, read array<bigint>"
 _LISTS_SCHEMA = (
     "user_id bigint, batch_id bigint, "
     "books array<struct<rank: int, isbn: string, score: double, title: string, url_m: string>>"
@@ -25,7 +26,7 @@ def stream_refresh_recommendations(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     k: int = 5,
 ) -> DataFrame:
     """Replace a user's stored list of best-rated unread books whenever they rate.
@@ -36,10 +37,10 @@ def stream_refresh_recommendations(
     workspace, name = Workspace(spark, out_dir), "recommendation_lists"
     ratings, books = usable_ratings(spark, data_dir), catalogue(spark, data_dir)
     ranking = workspace.store_once("ranking", lambda: rank_by_mean(ratings, books))
-    lists = ChangeTable(workspace.output(name), _LISTS_SCHEMA, _newest_lists)
+    lists = ChangeTable(workspace.output(name), _LISTS_SCHEMA, ["user_id"], _newest_lists)
     new_reads = ChangeTable(workspace.output("new_reads"), "user_id bigint, isbn string")
     front_reads = ChangeTable(
-        workspace.output("front_page_reads"), "user_id bigint, read array<bigint>", _united_reads
+        workspace.output("front_page_reads"), _READS_SCHEMA, ["user_id"], _united_reads
     )
 
     def on_front_page(reads: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,12 +20,19 @@ def first_deliveries(events: DataFrame, redelivery_window: str | None = None) ->
     """Let each ``event_id`` of a stream through once.
 
     By default every id is remembered for good, so no delay can double or lose an event. A window
-    such as ``"30 days"`` bounds the state, for a feed whose owner promises that nothing is delivered
-    once ``received_at`` has moved on by more than that.
+    such as ``"30 days"`` bounds the state, for a feed whose owner promises that no row comes once
+    ``received_at`` has moved on by more than that.
     """
+
+    # Streaming deduplication has no partial step, so a storm of retries would all reach one task.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    thinned = events.mapInArrow(drop_nearby_copies, events.schema)
     if redelivery_window is None:
-        return events.dropDuplicates(["event_id"])
-    recent = events.withWatermark("received_at", redelivery_window)
+        return thinned.dropDuplicates(["event_id"])
+    recent = thinned.withWatermark("received_at", redelivery_window)
     return recent.dropDuplicatesWithinWatermark(["event_id"])
 
 

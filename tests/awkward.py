@@ -124,6 +124,10 @@ RATING_FEED = [
 ]
 
 
+def _income(is_high):
+    return " hi" if is_high else " lo"
+
+
 def _person(person_id, age, years, race, gender, income):
     gain = 500 if person_id % 7 == 0 else 0
     answers = (" ?", " stage", years, " single", "", " head", race, gender, gain, None, 40, None)
@@ -132,7 +136,7 @@ def _person(person_id, age, years, race, gender, income):
 
 CENSUS = [
     *[
-        _person(i, 20 + i, 5 + i % 9, f" r{i % 3}", f" g{i % 2}", " hi" if i % 5 < i / 20 else " lo")
+        _person(i, 20 + i, 5 + i % 9, f" r{i % 3}", f" g{i % 2}", _income(i % 5 < i / 20))
         for i in range(1, 61)
     ],
     *[_person(i, 30, 9, f" rare-{i}", " g0", "lo") for i in range(61, 69)],
@@ -246,7 +250,7 @@ CSV_FILES = {
     "census_0.csv": [
         layouts.CSV_CENSUS.header,
         *[
-            _ANSWERS.format(20 + i, 5 + i % 9, f" g{i % 2}", 0, " hi" if i % 4 < i / 20 else " lo")
+            _ANSWERS.format(20 + i, 5 + i % 9, f" g{i % 2}", 0, _income(i % 4 < i / 20))
             for i in range(50)
         ],
         _ANSWERS.format("", 9, " g0", 0, " lo"),

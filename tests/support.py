@@ -131,7 +131,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     # Doubles sort last, so that rounding cannot change the order of rows that differ otherwise.
-    places = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    is_double = [pa.types.is_floating(kind) for kind in table.schema.types]
+    places = sorted(range(table.num_columns), key=is_double.__getitem__)
 
     def order(row: tuple) -> list:
         return [(row[i] is not None, row[i]) for i in places]

@@ -122,7 +122,8 @@ def test_people_of_unknown_income_are_scored_plausibly(spark, sample_dir, out_di
     assert np.corrcoef([chances, ages, years])[0, 1:].min() > 0.3
     assert np.mean(chances) == pytest.approx(share, abs=0.05)
     model_dir = Workspace(spark, out_dir).current("income_model")
-    assert rows(income.score_with_saved_income_model(spark, sample_dir, model_dir=model_dir)) == found
+    again = income.score_with_saved_income_model(spark, sample_dir, model_dir=model_dir)
+    assert rows(again) == found
 
 
 def test_four_classifiers_are_compared_on_one_split_of_the_files(spark, data_dir):
@@ -146,10 +147,11 @@ def test_four_classifiers_are_compared_on_one_split_of_the_files(spark, data_dir
 
 
 def test_raw_scores_rank_like_probabilities_for_logistic_regression(spark, small_dir):
-    by_probability, by_raw_score = (
-        {row[0]: row[-1] for row in rows(income.compare_income_classifiers(spark, small_dir, score=s))}
-        for s in ("probability", "raw_score")
-    )
+    def areas(score):
+        compared = income.compare_income_classifiers(spark, small_dir, score=score)
+        return dict(rows(compared.select("model", "auc")))
+
+    by_probability, by_raw_score = areas("probability"), areas("raw_score")
 
     assert by_raw_score["logistic"] == pytest.approx(by_probability["logistic"])
     assert by_raw_score["tree"] != pytest.approx(by_probability["tree"])

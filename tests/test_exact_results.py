@@ -85,7 +85,10 @@ JOBS_AND_SQL = [
     (rating_streams.stream_clean_ratings, rating_streams_sql.ENRICHED_CLEAN_RATINGS),
     (baseline_streams.stream_book_means, baseline_streams_sql.UPDATED_BOOK_MEANS),
     (baseline_streams.stream_daily_baseline_error, baseline_streams_sql.DAILY_ERROR),
-    (recommendation_streams.stream_refresh_recommendations, recommendation_streams_sql.REFRESHED_LISTS),
+    (
+        recommendation_streams.stream_refresh_recommendations,
+        recommendation_streams_sql.REFRESHED_LISTS,
+    ),
 ]
 
 each_job = pytest.mark.parametrize(

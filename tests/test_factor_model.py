@@ -16,6 +16,7 @@ from shelfwise.operators.splits import train_and_test
 from shelfwise.plans import factors
 from shelfwise.plans.inputs import split_ratings, usable_ratings
 from shelfwise.plans.inputs_sql import HOLDOUT, USABLE
+from shelfwise.session import small_frame
 from shelfwise.sources.outputs import Workspace
 from tests import awkward
 from tests.support import assert_same_rows, rmse, rows, sql_rows, vectors_by_key, write_tables
@@ -40,20 +41,27 @@ def test_the_final_model_has_one_vector_per_real_key(spark, data_dir):
         assert len(vector) == 32 and 0 <= min(vector) <= max(vector) < np.inf
 
 
-def test_user_vectors_solve_least_squares_with_regularisation_per_rating(spark, awkward_dir):
-    ratings = usable_ratings(spark, awkward_dir)
-    settings = FactorSettings(rank=4, reg=0.3, iterations=3, nonnegative=False)
+@pytest.mark.parametrize("nonnegative", [False, True])
+@pytest.mark.parametrize("ratings_per_id", [1_000, 12], ids=["whole", "split"])
+def test_user_vectors_minimise_squared_error_with_regularisation_per_rating(
+    spark, monkeypatch, nonnegative, ratings_per_id
+):
+    monkeypatch.setattr(factor_models, "RATINGS_PER_ID", ratings_per_id)
+    busy = [(0, f"b{book % 50}", 1 + book * 7 % 10) for book in range(60)]
+    others = [(user, f"b{user * step % 20}", step * 3) for user in range(1, 20) for step in (1, 3)]
+    ratings = small_frame(spark, busy + others, "user_id bigint, isbn string, rating int")
+    settings = FactorSettings(rank=6, reg=0.05, iterations=2, nonnegative=nonnegative)
 
     model = FactorModel.fit(ratings, settings)
 
-    books, rated = vectors_by_key(model.books), defaultdict(list)
-    for user, isbn, rating in rows(ratings):
-        rated[user].append([*books[isbn], rating])
-    for user, vector in vectors_by_key(model.users).items():
-        known = np.array(rated[user])
-        x, y = known[:, :-1], known[:, -1]
-        solved = np.linalg.solve(x.T @ x + 0.3 * len(y) * np.eye(4), x.T @ y)
-        assert vector == pytest.approx(solved, abs=1e-4)
+    books, users = vectors_by_key(model.books), vectors_by_key(model.users)
+    assert list(users) == list(range(20))
+    for user, vector in users.items():
+        known = np.array([[*books[b], rating] for u, b, rating in busy + others if u == user])
+        x, y, vector = known[:, :-1], known[:, -1], np.array(vector)
+        slope = x.T @ (x @ vector - y) / len(y) + 0.05 * vector
+        # At the constrained optimum, a factor is 0 wherever the error still slopes upward.
+        assert (np.minimum(slope, vector) if nonnegative else slope) == pytest.approx(0, abs=1e-3)
 
 
 def test_a_loaded_model_scores_as_the_fitted_one(spark, awkward_dir, out_dir):
@@ -93,7 +101,19 @@ def test_holdout_predictions_beat_book_means(spark, sample_dir, out_dir):
     assert error < 0.8 * rmse(row[2:] for row in scorable)
     [(n_test,)] = sql_rows(f"WITH {HOLDOUT} SELECT count(*) FROM test", sample_dir)
     report = Workspace(spark, out_dir).read_report("als_error")
-    assert report == pytest.approx({"n_test": n_test, "n_scored": len(found), "rmse": error})
+    by_book = defaultdict(list)
+    for _, isbn, rating, prediction in found:
+        by_book[isbn].append((rating - prediction) ** 2)
+    assert report == pytest.approx(
+        {
+            "n_test": n_test,
+            "n_scored": len(found),
+            "n_books": len(by_book),
+            "n_zero_error_books": 0,
+            "macro_mse": np.mean([np.mean(errors) for errors in by_book.values()]),
+            "rmse": error,
+        }
+    )
 
 
 def test_holdout_predictions_do_not_depend_on_test_ratings(spark, awkward_dir, tmp_path):
@@ -150,7 +170,8 @@ def test_a_sweep_marks_its_lowest_error(spark, sample_dir, job, tried):
     trials = rows(job(spark, sample_dir))
 
     sql = f"""WITH {SCORABLE}
-        SELECT count(*), sqrt(avg(pow(rating - (SELECT avg(rating) FROM train), 2))) FROM scorable"""
+        SELECT count(*), sqrt(avg(pow(rating - (SELECT avg(rating) FROM train), 2)))
+        FROM scorable"""
     [(n_scorable, error_of_mean)] = sql_rows(sql, sample_dir)
     assert [row[:5] for row in trials] == [(i, *s, n_scorable) for i, s in enumerate(tried, 1)]
     [best] = [error for *_, error, is_best in trials if is_best]

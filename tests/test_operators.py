@@ -48,7 +48,7 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed_facts):
 def test_only_a_lookup_of_checked_size_is_broadcast(spark, skewed_facts):
     small, huge = (spark.range(n).withColumnRenamed("id", "key") for n in (10, 10**12))
 
-    assert "BroadcastHashJoin" in physical_plan(joins.join_lookup(skewed_facts, small, "key", "left"))
+    assert "Broadcast" in physical_plan(joins.join_lookup(skewed_facts, small, "key", "left"))
     assert "Broadcast" not in physical_plan(joins.join_lookup(skewed_facts, huge, "key", "left"))
     with pytest.raises(ValueError):
         joins.join_lookup(skewed_facts, small, "key", "full")

@@ -8,6 +8,7 @@ from shelfwise.operators.factor_search import top_unread
 from shelfwise.operators.unread import first_unread, rank_books
 from shelfwise.plans import recommendations
 from shelfwise.plans.inputs import catalogue, usable_ratings
+from shelfwise.plans.inputs_sql import USABLE
 from shelfwise.session import small_frame
 from shelfwise.sources.csv_files import read_csv
 from shelfwise.sources.outputs import Workspace
@@ -103,7 +104,7 @@ def test_approximate_lists_are_nearly_exact_and_well_rated(spark, sample_dir, ou
     exact = {row[:4] for row in lists_of_saved_model(spark, sample_dir, out_dir)}
     assert len(found) == len(exact)
     assert len(exact.intersection(found)) >= 0.95 * len(found)
-    sql = "SELECT isbn, avg(rating) FROM ratings WHERE rating <> 0 AND isbn <> '' GROUP BY CUBE (isbn)"
+    sql = f"WITH {USABLE} SELECT isbn, avg(rating) FROM usable GROUP BY ROLLUP (isbn)"
     means = dict(sql_rows(sql, sample_dir))
     assert np.mean([means[isbn] for _, _, isbn, _ in found]) > means[None] + 0.5
 

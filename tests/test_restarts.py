@@ -47,7 +47,8 @@ def versions(out_dir):
 
 
 def exported(workspace, name):
-    return workspace.spark.read.csv(workspace.current(name), header=True, multiLine=True, escape='"')
+    folder = workspace.current(name)
+    return workspace.spark.read.csv(folder, header=True, multiLine=True, escape='"')
 
 
 def lists_from_saved_stages(workspace, k):
@@ -119,7 +120,8 @@ def test_a_workflow_redoes_only_what_is_unfinished_or_outdated(
     lists = run()
     once = {"clean": 1, "factor_model": 1, "reading_history": 1, "recommendations": 1}
     assert run() == lists and versions(out_dir) == once
-    requested = [row for row in lists_from_saved_stages(workspace, 5) if row[:1] in awkward.CHOSEN_USERS]
+    of_everyone = lists_from_saved_stages(workspace, 5)
+    requested = [row for row in of_everyone if row[:1] in awkward.CHOSEN_USERS]
     assert lists
     assert_same_rows([row[:4] for row in lists], requested)
     sql = f"FROM ({cleaning_sql.CLEAN_RATINGS}) SEMI JOIN chosen_users USING (user_id)"
