@@ -53,7 +53,7 @@ _DESCRIPTION_FILE = "classifier.json"
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """The training values of each categorical column and of the target, commonest first."""
+    """The training values of each categorical column and the top two targets, commonest first."""
 
     features: FeatureSet
     values: dict[str, list[str]]
@@ -66,11 +66,12 @@ class OneHotEncoder:
         names = [*features.categorical, features.target]
         n_rows = F.sum(weight) if weight else F.count("*")
         counts = per_category(train, names, n_rows.alias("n_rows"))
-        found = counts.orderBy(F.desc("n_rows"), "category").take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{names} have too many values for dense vectors")
+        order = [F.col("feature") == features.target, F.desc("n_rows"), "category"]
+        found = counts.orderBy(*order).take(MAX_CATEGORIES + 2)
         values = {name: [row.category for row in found if row.feature == name] for name in names}
-        return cls(features, values)
+        if sum(len(values[name]) for name in features.categorical) > MAX_CATEGORIES:
+            raise ValueError(f"{features.categorical} have too many values for dense vectors")
+        return cls(features, values | {features.target: values[features.target][:2]})
 
     @property
     def slots(self) -> list[tuple[str, str | None]]:

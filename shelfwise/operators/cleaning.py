@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numbers import truncated_int
 from shelfwise.functions.text import has_text, location_fields, starts_with_letter
 from shelfwise.operators.joins import HotKeys, join_lookup, join_lookups, mentioned_in
-from shelfwise.operators.ordering import stack
 from shelfwise.operators.ratings import PAIR, explicit_ratings
-from shelfwise.session import use_all_cores
+from shelfwise.session import run_together, small_frame, use_all_cores
 
 DEFAULT_COUNTRY = "usa"
 
@@ -77,41 +76,20 @@ def one_per_key(table: DataFrame, key: str) -> DataFrame:
 
 
 def funnel(site: SiteTables, country: str) -> DataFrame:
-    """The rows left in each table after each cleaning step, for tables with unique keys.
-
-    Instead of running the steps one after another, each rating is marked once with how far it gets.
-    """
-    complete = drop_incomplete(site)
-    hot_keys = HotKeys(complete.ratings, PAIR)
-    located = F.coalesce(lives_in(country), F.lit(False))
-    readers = split_location(complete.users).select("user_id", located.alias("located"))
-    isbns = complete.books.select("isbn")
-    matched = join_lookup(complete.ratings, isbns, "isbn", "left_semi", hot_keys)
-    # ``located`` is null for a rating whose user is unknown or incomplete.
-    marked = join_lookup(matched, readers, "user_id", "left", hot_keys)
-    per_key = marked.groupingSets([["user_id"], ["isbn"]], *PAIR).agg(
-        (F.grouping("isbn") == 0).alias("is_book"),
-        F.count("*").alias("n_matched"),
-        F.count("located").alias("n_with_user"),
-        F.count_if("located").alias("n_final"),
-    )
-    is_book, survives = F.col("is_book"), F.col("n_final") > 0
-    tallies = [
-        _tally(
-            per_key,
-            matched_users=F.count_if(~is_book & (F.col("n_with_user") > 0)),
-            matched_books=F.count_if(is_book),
-            matched_ratings=F.sum(F.when(is_book, F.col("n_matched"))),
-            final_users=F.count_if(~is_book & survives),
-            final_books=F.count_if(is_book & survives),
-            final_ratings=F.sum(F.when(is_book, F.col("n_final"))),
-        )
+    """The rows left in each table after each cleaning step, for tables with unique keys."""
+    spark, complete = site.ratings.sparkSession, drop_incomplete(site)
+    steps = [_matching_counts(complete, country).first, *(t.count for t in (*site, *complete))]
+    n, users, books, ratings, complete_users, complete_books, explicit = run_together(spark, steps)
+    stages = [
+        ("raw", users, books, ratings),
+        ("complete", complete_users, complete_books, ratings),
+        ("explicit", complete_users, complete_books, explicit),
+        ("matched", n.matched_users, n.matched_books, n.matched_ratings or 0),
+        ("located", n.final_users, n.matched_books, n.matched_ratings or 0),
+        ("final", n.final_users, n.final_books, n.final_ratings or 0),
     ]
-    for state, tables in (("raw", site), ("complete", complete)):
-        for name, table in tables._asdict().items():
-            tallies.append(_tally(table, **{f"{state}_{name}": F.count("*")}))
-    counts = stack(tallies).agg(F.map_from_entries(F.collect_list("tally")).alias("counts"))
-    return counts.select(F.inline(_funnel_steps(F.col("counts"))))
+    schema = "step int, stage string, n_users bigint, n_books bigint, n_ratings bigint"
+    return small_frame(spark, [(step, *stage) for step, stage in enumerate(stages)], schema)
 
 
 def complete_cases(users: DataFrame, books: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -139,30 +117,30 @@ def _filled(table: DataFrame, texts: tuple[str, ...]) -> DataFrame:
     return table.dropna()
 
 
-def _tally(table: DataFrame, **counts: Column) -> DataFrame:
-    """One row per named aggregate, as a (name, count) pair."""
-    pairs = [
-        F.struct(F.lit(name).alias("name"), F.coalesce(count, F.lit(0)).alias("count"))
-        for name, count in counts.items()
-    ]
-    return table.agg(F.array(*pairs).alias("pairs")).select(F.explode("pairs").alias("tally"))
-
-
-def _funnel_steps(counts: Column) -> Column:
-    # For each stage, the state that users, books and ratings have reached.
-    stages = {
-        "raw": ("raw", "raw", "raw"),
-        "complete": ("complete", "complete", "raw"),
-        "explicit": ("complete", "complete", "complete"),
-        "matched": ("matched", "matched", "matched"),
-        "located": ("final", "matched", "matched"),
-        "final": ("final", "final", "final"),
-    }
-    steps = []
-    for step, (stage, states) in enumerate(stages.items()):
-        sizes = [
-            counts[f"{state}_{name}"].alias(f"n_{name}")
-            for name, state in zip(SiteTables._fields, states, strict=True)
-        ]
-        steps.append(F.struct(F.lit(step).alias("step"), F.lit(stage).alias("stage"), *sizes))
-    return F.array(*steps)
+def _matching_counts(complete: SiteTables, country: str) -> DataFrame:
+    """One row with the sizes of the three tables once they are matched, and in the end.
+
+    Instead of running the steps one after another, each rating is marked once with how far it gets.
+    """
+    hot_keys = HotKeys(complete.ratings, PAIR)
+    located = F.coalesce(lives_in(country), F.lit(False))
+    readers = split_location(complete.users).select("user_id", located.alias("located"))
+    isbns = complete.books.select("isbn")
+    matched = join_lookup(complete.ratings, isbns, "isbn", "left_semi", hot_keys)
+    # ``located`` is null for a rating whose user is unknown or incomplete.
+    marked = join_lookup(matched, readers, "user_id", "left", hot_keys)
+    per_key = marked.groupingSets([["user_id"], ["isbn"]], *PAIR).agg(
+        (F.grouping("isbn") == 0).alias("is_book"),
+        F.count("*").alias("n_matched"),
+        F.count("located").alias("n_with_user"),
+        F.count_if("located").alias("n_final"),
+    )
+    is_book, survives = F.col("is_book"), F.col("n_final") > 0
+    return per_key.agg(
+        F.count_if(~is_book & (F.col("n_with_user") > 0)).alias("matched_users"),
+        F.count_if(is_book).alias("matched_books"),
+        F.sum(F.when(is_book, F.col("n_matched"))).alias("matched_ratings"),
+        F.count_if(~is_book & survives).alias("final_users"),
+        F.count_if(is_book & survives).alias("final_books"),
+        F.sum(F.when(is_book, F.col("n_final"))).alias("final_ratings"),
+    )

@@ -99,16 +99,21 @@ def repeated_join(
 
     The facts are salted, shuffled, sorted and cached once, so each join moves only its lookup.
     """
-    salting = _Salting.of(facts, on, hot_keys)
+    spark, salting = facts.sparkSession, _Salting.of(facts, on, hot_keys)
+    n_partitions = shuffle_partitions(spark)
+    if fits_broadcast(facts):
+        # Adaptive execution cannot merge cached partitions, however tiny they are.
+        n_partitions = min(n_partitions, spark.sparkContext.defaultParallelism)
     placed = (
         salting.spread(facts)
-        .repartition(shuffle_partitions(facts.sparkSession), *salting.key)
+        .repartition(n_partitions, *salting.key)
         .sortWithinPartitions(*salting.key)
         .persist()
     )
 
     def join(lookup: DataFrame) -> DataFrame:
-        return placed.join(salting.copy(lookup).hint("merge"), salting.key).drop("_salt")
+        moved = salting.copy(lookup).repartition(n_partitions, *salting.key)
+        return placed.join(moved.hint("merge"), salting.key).drop("_salt")
 
     try:
         yield join

@@ -48,7 +48,7 @@ def run_together(
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate. It goes by file sizes and errs on the large side."""
+    """The optimizer's size estimate, which it derives from the sizes of the input files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

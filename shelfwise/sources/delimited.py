@@ -73,8 +73,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add a ``status`` and the layout's typed fields to rows that have a ``line``.
 
     The status is the first that applies of ``blank``, ``header`` (wherever it stands),
-    ``bad_quoting``, ``field_count``, ``bad_number``, ``missing_value`` (a required field is null)
-    and ``accepted``. The fields mean something only on accepted lines.
+    ``bad_encoding``, ``bad_quoting``, ``field_count``, ``bad_number``, ``missing_value`` (a
+    required field is null) and ``accepted``. The fields mean something only on accepted lines.
     """
     dialect = layout.dialect
     fields = {position: field for position, field in enumerate(layout.fields) if field}
@@ -133,6 +133,7 @@ def _status(layout: Layout, given: Mapping[Field, Column]) -> Column:
     status = (
         F.when(text == "", "blank")
         .when(text == layout.header, HEADER)
+        .when(~F.is_valid_utf8(text), "bad_encoding")
         .when(n_fields.isNull(), "bad_quoting")
         .when(miscounted, "field_count")
     )

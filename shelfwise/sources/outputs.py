@@ -14,6 +14,7 @@ write to an output.
 import hashlib
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
@@ -78,9 +79,14 @@ class Output:
         return files.child(self.root, _COMMITS, f"{number:06d}.json")
 
     def _last_number(self) -> int:
-        names = files.list_names(self.spark, files.child(self.root, _COMMITS))
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max(numbers, default=0)
+        # Commits are numbered without gaps, so a long history is searched rather than listed.
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
 
 class Workspace:

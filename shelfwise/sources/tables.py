@@ -49,7 +49,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default the source passes over a file that is a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
