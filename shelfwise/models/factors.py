@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.scoring import dot
 from shelfwise.models.least_squares import best_vectors
 from shelfwise.operators.factor_search import top_unread
-from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups
+from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups, row_draw
 from shelfwise.operators.ordering import number_rows
 from shelfwise.operators.ratings import PAIR
 from shelfwise.session import partitions_for, run_together, small_frame
@@ -126,11 +126,12 @@ class RatingMatrix:
         self.n_ratings = self._users.n_ratings
         n_blocks = partitions_for(self._spark, self.n_ratings, least=5_000, most=_RATINGS_PER_BLOCK)
         self._n_blocks = min(n_blocks, _MAX_BLOCKS)
-        joined = join_lookups(ratings, [self._users.lookup(), self._books.lookup()])
+        drawn = ratings.select(*PAIR, "rating", row_draw(ratings.select(*PAIR)).alias("draw"))
+        joined = join_lookups(drawn, [self._users.lookup(), self._books.lookup()])
         self.cells = materialize(
             joined.select(
-                self._users.id_of_rating().alias("user"),
-                self._books.id_of_rating().alias("item"),
+                self._users.id_of_rating("draw").alias("user"),
+                self._books.id_of_rating("draw").alias("item"),
                 F.col("rating").cast("float"),
             )
         )
@@ -191,10 +192,9 @@ class _SolverIds:
         id_range = F.struct("id", "n_shares").alias(f"_{self._key}_ids")
         return self._ids.where(F.col("share") == 0).select(self._key, id_range), self._key
 
-    def id_of_rating(self) -> Column:
-        """One of the key's ids. The source partition takes part so that copies spread too."""
+    def id_of_rating(self, draw: str) -> Column:
+        """One of the key's ids, chosen by the integer column ``draw``."""
         id_range = F.col(f"_{self._key}_ids")
-        draw = F.xxhash64(*PAIR, F.spark_partition_id())
         return (id_range["id"] + F.pmod(draw, id_range["n_shares"])).cast("int")
 
     def by_real_key(

@@ -10,17 +10,18 @@ are sent, in groups of bounded size, to the further shelves that could still cha
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import number_array
-from shelfwise.operators.joins import join_lookups
-from shelfwise.operators.ordering import number_rows, top_k_per_group
+from shelfwise.operators.joins import distinct_keys, join_lookups, mentioned_in
+from shelfwise.operators.ordering import number_rows, stack, top_k_per_group
 from shelfwise.operators.ratings import PAIR
 from shelfwise.operators.shelf_scoring import PICKS_TYPE, best_on_shelf
-from shelfwise.session import partitions_for, run_together, small_frame
+from shelfwise.session import run_together, small_frame
 from shelfwise.sources.scratch import materialize
 
 FRONT_SHELF_SIZE = 1_024
@@ -47,12 +48,32 @@ def top_unread(
     """
     if k < 1 or not 0 <= exact_share <= 1:
         raise ValueError("k must be positive and exact_share between 0 and 1")
-    books = books.select("isbn", "factors", _length().alias("length"))
+    reads = reads.select(*PAIR)
+    books = materialize(books.select("isbn", "factors", _length().alias("length")))
+    crowds = books.groupBy("length").count().where(F.col("count") > FRONT_SHELF_SIZE // 4)
+    if crowds.isEmpty():
+        return _search(users, books, reads, k, exact_share)
+
+    # An account that rates many books alone, and alike, gives them all one vector. They would fill
+    # the shelves, yet only the first k can be listed for anyone who has read none of those.
+    crowded = materialize(mentioned_in(books, crowds, "length"))
+    first_copies = materialize(top_k_per_group(crowded, "factors", ["isbn"], k).select("isbn"))
+    others = books.join(crowded.join(first_copies, "isbn", "left_anti"), "isbn", "left_anti")
+    insiders = materialize(distinct_keys(mentioned_in(reads, first_copies, "isbn"), "user_id"))
+    searches = [
+        partial(_search, users.join(insiders, "user_id", how), candidates, reads, k, exact_share)
+        for how, candidates in (("left_anti", others), ("left_semi", books))
+    ]
+    return stack(run_together(users.sparkSession, searches))
+
+
+def _search(
+    users: DataFrame, books: DataFrame, reads: DataFrame, k: int, exact_share: float
+) -> DataFrame:
     longest = books.orderBy(*_longest_first()).limit(FRONT_SHELF_SIZE + 1).toArrow()
     if longest.num_rows == 0:
         return small_frame(users.sparkSession, [], _RESULT_SCHEMA)
 
-    reads = reads.select(*PAIR)
     lists = _search_front_shelf(users, longest[:FRONT_SHELF_SIZE], reads, k)
     if longest.num_rows <= FRONT_SHELF_SIZE:
         return _ranked_rows(materialize(lists.select("user_id", "picks")))
@@ -60,14 +81,14 @@ def top_unread(
     next_length = longest["length"][-1].as_py()
     is_open = F.col("length_needed") <= next_length
     lists = materialize(lists.withColumn("factors", F.when(is_open, F.col("factors"))))
-    walks, n_walkers = _choose_walkers(lists, next_length, k, exact_share)
-    if n_walkers == 0:
+    walks = _choose_walkers(lists, next_length, k, exact_share)
+    if walks is None:
         return _ranked_rows(lists)
 
     walkers, shelved = run_together(
         users.sparkSession, [partial(materialize, lists.where(walks)), partial(_shelve, books)]
     )
-    further = _search_shelves(walkers, n_walkers, shelved, reads, k)
+    further = _search_shelves(walkers, shelved, reads, k)
     found = further.union(walkers.select(further.columns)).select("user_id", F.inline("picks"))
     best = top_k_per_group(found, "user_id", [F.desc("score"), "isbn"], k)
     return _ranked_rows(lists.where(~walks)).unionByName(materialize(best))
@@ -124,8 +145,8 @@ def _shelve(books: DataFrame) -> DataFrame:
 
 def _choose_walkers(
     lists: DataFrame, next_length: float, k: int, exact_share: float
-) -> tuple[Column, int]:
-    """Who goes past the front shelf, and how many do.
+) -> Column | None:
+    """Who goes past the front shelf; ``None`` if nobody does.
 
     These are all who need to, less the deepest walks that ``exact_share`` allows to be spared.
     A reader whose list is not yet full is never spared.
@@ -135,47 +156,47 @@ def _choose_walkers(
     depth = F.when(F.size("picks") < k, 0).when(
         F.col("length_needed") <= next_length, 1 + F.floor(shortfall * _DEPTH_STEPS)
     )
-    groups = lists.groupBy(depth).agg(F.count("*"), F.sum(F.size("picks"))).collect()
-    allowance = (1 - exact_share) * sum(n_rows for _, _, n_rows in groups)
-    walks = sorted(group for group in groups if group[0] is not None)
-    while walks:
-        deepest, _, n_rows = walks[-1]
-        allowance -= n_rows
+    n_rows = dict(lists.groupBy(depth).agg(F.sum(F.size("picks"))).collect())
+    allowance = (1 - exact_share) * sum(n_rows.values())
+    for deepest in sorted(n_rows.keys() - {None}, reverse=True):
+        allowance -= n_rows[deepest]
         if deepest == 0 or allowance < 0:
-            return F.coalesce(depth <= deepest, F.lit(False)), sum(n for _, n, _ in walks)
-        walks.pop()
-    return F.lit(False), 0
+            return F.coalesce(depth <= deepest, F.lit(False))
+    return None
 
 
-def _shelves_to_visit(shelved: DataFrame) -> Column:
-    """The numbers of the shelves whose longest vector has the length that a reader needs."""
+def _visits(walkers: DataFrame, shelved: DataFrame) -> DataFrame:
+    """One row per reader and ``shelf`` whose longest vector has the length that they need."""
     # One number per shelf. A model has fewer than 2**31 books, so these take at most 4 MB.
     longest = shelved.where(F.col("slot") == 0).select("length").collect()
     lengths = number_array(row["length"] for row in longest)
     n_shelves = F.size(F.filter(lengths, lambda length: length >= F.col("length_needed")))
-    return F.sequence(F.lit(0), n_shelves - 1)
+    return walkers.select("user_id", "factors", _each_below(n_shelves).alias("shelf"))
 
 
-def _search_shelves(
-    walkers: DataFrame, n_walkers: int, shelved: DataFrame, reads: DataFrame, k: int
-) -> DataFrame:
-    """``user_id`` and ``picks`` for each shelf that a reader visits."""
-    n_lots = partitions_for(walkers.sparkSession, n_walkers, least=1_000, most=READERS_PER_TASK)
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _search_shelves(walkers: DataFrame, shelved: DataFrame, reads: DataFrame, k: int) -> DataFrame:
+    """``user_id`` and ``picks`` for each shelf that a reader visits.
+
+    A shelf's visitors are divided into lots, and each lot meets a copy of the shelf in one task.
+    """
+    visits = _visits(walkers, shelved)
+    n_visitors = [count for _, count in sorted(visits.groupBy("shelf").count().collect())]
+    n_lots = number_array(ceil(n / READERS_PER_TASK) for n in n_visitors)[F.col("shelf")]
+    copies = shelved.where(F.col("shelf") < len(n_visitors)).select(
+        "isbn", "factors", "shelf", _each_below(n_lots).alias("lot")
+    )
     lookups = [(walkers.select("user_id"), "user_id"), (shelved.select("isbn", "shelf"), "isbn")]
     read = (
         join_lookups(reads, lookups)
         .groupBy("user_id", "shelf")
         .agg(F.collect_set("isbn").alias("read"))
     )
-    visits = walkers.select(
-        "user_id",
-        "factors",
-        F.pmod(F.hash("user_id"), F.lit(n_lots)).alias("lot"),
-        F.explode(_shelves_to_visit(shelved)).alias("shelf"),
-    ).join(read, ["user_id", "shelf"], "left")
-    copies = shelved.select(
-        "isbn", "factors", "shelf", F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1))).alias("lot")
-    )
+    visits = visits.join(read, ["user_id", "shelf"], "left")
+    visits = visits.withColumn("lot", F.pmod(F.xxhash64("user_id"), n_lots))
 
     def pick(readers: pa.Table, shelf: pa.Table) -> pa.Table:
         return readers.select(["user_id"]).append_column("picks", best_on_shelf(readers, shelf, k))

@@ -70,25 +70,27 @@ def join_lookup(
     ``left_semi`` or ``left_anti``. Pass ``hot_keys`` to reuse what is known of the facts, or to
     look for the keys in a table that is cheaper to read.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), _columns(on), how)
-    salting = _Salting.of(facts, on, hot_keys)
-    return salting.spread(facts).join(salting.copy(lookup), salting.key, how).drop("_salt")
+    return join_lookups(facts, [(lookup, on)], how, hot_keys)
 
 
 def join_lookups(
     facts: DataFrame,
-    lookups: Sequence[tuple[DataFrame, str]],
+    lookups: Sequence[tuple[DataFrame, Key]],
     how: str = "inner",
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """Join several lookups, each on its own column of the facts, as ``join_lookup`` does."""
+    """Join several lookups, each on its own key of the facts, as ``join_lookup`` does."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the copied lookup rows")
     hot_keys = hot_keys or HotKeys(facts, [on for _, on in lookups])
+    joined = facts.withColumn("_draw", row_draw(facts))
     for lookup, on in lookups:
-        facts = join_lookup(facts, lookup, on, how, hot_keys)
-    return facts
+        if fits_broadcast(lookup):
+            joined = joined.join(F.broadcast(lookup), _columns(on), how)
+        else:
+            salting = _Salting.of(facts, on, hot_keys)
+            joined = salting.spread(joined).join(salting.copy(lookup), salting.key, how)
+    return joined.drop("_draw", "_salt")
 
 
 @contextmanager
@@ -105,7 +107,8 @@ def repeated_join(
         # Adaptive execution cannot merge cached partitions, however tiny they are.
         n_partitions = min(n_partitions, spark.sparkContext.defaultParallelism)
     placed = (
-        salting.spread(facts)
+        salting.spread(facts.withColumn("_draw", row_draw(facts)))
+        .drop("_draw")
         .repartition(n_partitions, *salting.key)
         .sortWithinPartitions(*salting.key)
         .persist()
@@ -121,6 +124,15 @@ def repeated_join(
         placed.unpersist()
 
 
+def row_draw(frame: DataFrame) -> Column:
+    """A random-looking integer per row that, unlike ``rand``, a retried task draws again.
+
+    The source partition takes part, so that identical rows stay as spread out as they came.
+    """
+    hashable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
 def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of a column."""
     return frame.select(key).where(F.col(key).isNotNull()).distinct()
@@ -152,8 +164,7 @@ class _Salting:
     def spread(self, facts: DataFrame) -> DataFrame:
         if self.n_salts is None:
             return facts
-        # Salting by source partition also spreads identical rows, and a retried task repeats it.
-        return facts.withColumn("_salt", F.spark_partition_id() % self.n_salts)
+        return facts.withColumn("_salt", F.pmod("_draw", self.n_salts))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         if self.n_salts is None:

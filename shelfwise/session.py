@@ -35,6 +35,8 @@ def run_together(
     """Run independent steps side by side, so that one fills the cores another leaves idle.
 
     The steps keep the caller's job group and tags. Results come in the order of the steps.
+    They must not share a DataFrame that applies lambda functions to local rows, because Spark
+    evaluates those while planning, in a way that is not thread-safe.
     """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [

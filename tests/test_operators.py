@@ -12,6 +12,7 @@ from shelfwise.operators.metrics import approximate_roc_auc, compare_predictors,
 from shelfwise.plans import income, profiling
 from shelfwise.plans.income_sql import LABELLED_PEOPLE
 from shelfwise.session import small_frame
+from shelfwise.sources.scratch import materialize
 from tests.support import auc_by_hand, physical_plan, rows, sql_rows
 
 
@@ -45,6 +46,17 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed_facts):
     assert max(count for _, count in rows(per_task)) <= 4_000 / 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_spread_even_if_it_comes_in_one_partition(spark):
+    in_one_file = materialize(spark.range(0, 3_000, numPartitions=1))
+    facts = in_one_file.withColumn("key", F.least("id", F.lit(2_000)))
+
+    joined = joins.join_lookup(facts, facts.groupBy("key").count(), "key")
+
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 2_000))
+    assert max(count for _, count in rows(per_task)) <= 1_000 / 2
+
+
 def test_only_a_lookup_of_checked_size_is_broadcast(spark, skewed_facts):
     small, huge = (spark.range(n).withColumnRenamed("id", "key") for n in (10, 10**12))
 

@@ -54,6 +54,14 @@ def test_a_catalogue_of_many_shelves(spark, market, k):
     assert search(spark, market, k) == exhaustive_lists(*market, k)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_catalogue_of_many_shelves_without_copies(spark, market):
+    users, books, reads = market
+    distinct = {isbn: vector for isbn, vector in books.items() if isbn.startswith("b")}
+
+    assert search(spark, (users, distinct, reads), 3) == exhaustive_lists(users, distinct, reads, 3)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("exact_share", [0.0, 0.6, 0.9])
 def test_the_approximate_search_keeps_its_promise(spark, market, exact_share):
