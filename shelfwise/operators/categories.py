@@ -3,6 +3,8 @@
 ``StringIndexer`` keeps its labels in one process and sends them with every task, which fails for
 titles or cities. Here a vocabulary is a table with one row per ``feature`` and ``category``, and
 encoding is a join. Rows with a category that the vocabulary lacks are skipped.
+
+The rows come as a ``Star`` whose facts all have their dimensions, as after ``Star.matched``.
 """
 
 from collections.abc import Sequence
@@ -11,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import join_lookups
-from shelfwise.operators.ordering import number_rows
+from shelfwise.operators.ordering import number_rows, stack
 from shelfwise.operators.profiling import row_per_name
+from shelfwise.operators.star import Star
 from shelfwise.sources.scratch import materialize
 
 
@@ -26,9 +29,23 @@ def per_category(rows: DataFrame, features: Sequence[str], *aggregates: Column)
     return long.groupBy("feature", "category").agg(*aggregates)
 
 
-def index_categories(train: DataFrame, features: Sequence[str]) -> DataFrame:
+def category_sums(rows: Star, features: Sequence[str], **amounts: Column) -> DataFrame:
+    """Sum expressions of the facts per ``feature`` and ``category``, going by way of the keys."""
+    facts, sums = rows.facts.withColumns(amounts), [F.sum(name).alias(name) for name in amounts]
+    per_key = [
+        facts.groupBy(key).agg(*sums).join(table, key).drop(key)
+        for key, table in rows.dimensions.items()
+    ]
+    return stack(
+        per_category(table, held, *sums)
+        for table in (facts, *per_key)
+        if (held := _held_by(table, features))
+    )
+
+
+def index_categories(train: Star, features: Sequence[str]) -> DataFrame:
     """The vocabulary with ``n_rows`` and ``category_index``: commonest first, ties by text."""
-    counts = per_category(train, features, F.count("*").alias("n_rows"))
+    counts = category_sums(train, features, n_rows=F.lit(1))
     numbered = number_rows(counts, ["feature", F.desc("n_rows"), "category"], "_position")
     starts = _figure_per_feature(numbered, features, F.min("_position"))
     start = F.create_map(*(F.lit(item) for entry in starts.items() for item in entry))
@@ -37,24 +54,33 @@ def index_categories(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def attach_codes(
-    rows: DataFrame, vocabulary: DataFrame, features: Sequence[str], code: str, how: str = "inner"
+    rows: Star, vocabulary: DataFrame, features: Sequence[str], code: str, how: str = "inner"
 ) -> DataFrame:
-    """Add ``<feature>_code``, the vocabulary's ``code`` column, for each feature.
+    """The joined rows with ``<feature>_code``, the vocabulary's ``code`` column, for each feature.
 
-    With ``how="left"``, unknown categories get null instead of costing the row.
+    The dimensions' texts are left behind. With ``how="left"``, an unknown category gets null
+    instead of costing the row.
     """
-    lookups = []
-    for name in features:
-        entries = vocabulary.where(F.col("feature") == name).select(
-            F.col("category").try_cast(rows.schema[name].dataType).alias(name),
-            F.col(code).alias(f"{name}_code"),
-        )
-        lookups.append((entries, name))
-    return join_lookups(rows, lookups, how)
+
+    def with_codes(table: DataFrame, names: Sequence[str]) -> DataFrame:
+        lookups = []
+        for name in names:
+            entries = vocabulary.where(F.col("feature") == name).select(
+                F.col("category").try_cast(table.schema[name].dataType).alias(name),
+                F.col(code).alias(f"{name}_code"),
+            )
+            lookups.append((entries, name))
+        return join_lookups(table, lookups, how)
+
+    dimensions = {}
+    for key, table in rows.dimensions.items():
+        names = _held_by(table.drop(key), features)
+        dimensions[key] = with_codes(table, names).drop(*names)
+    return Star(with_codes(rows.facts, _held_by(rows.facts, features)), dimensions).joined()
 
 
 def sparse_one_hot(
-    rows: DataFrame, indexes: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
+    rows: Star, indexes: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
 ) -> DataFrame:
     """Add a sparse vector: its ``size``, its non-zero ``slots`` and their ``slot_values``.
 
@@ -73,16 +99,16 @@ def sparse_one_hot(
         values.append(F.when(F.col(name) != 0, F.col(name).cast("double")))
         size += 1
     return attach_codes(rows, indexes, categorical, "category_index").select(
-        *rows.columns,
+        *rows.facts.columns,
         F.lit(size).cast("int").alias("size"),
         F.array_compact(F.array(*slots)).alias("slots"),
         F.array_compact(F.array(*values)).alias("slot_values"),
     )
 
 
-def unseen_categories(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
+def unseen_categories(train: Star, test: Star, features: Sequence[str]) -> DataFrame:
     """Per feature, and for ``any`` of them: the test rows with a value that training lacks."""
-    vocabulary = materialize(per_category(train, features, F.count("*").alias("n_rows")))
+    vocabulary = materialize(category_sums(train, features, n_rows=F.lit(1)))
     n_categories = _figure_per_feature(vocabulary, features, F.count("*"))
     n_categories["any"] = sum(n_categories.values())
     unseen = {name: F.col(f"{name}_code").isNull() for name in features}
@@ -99,6 +125,10 @@ def unseen_categories(train: DataFrame, test: DataFrame, features: Sequence[str]
     return row_per_name(coded, "feature", aggregates)
 
 
+def _held_by(table: DataFrame, features: Sequence[str]) -> list[str]:
+    return [name for name in features if name in table.columns]
+
+
 def _figure_per_feature(
     vocabulary: DataFrame, features: Sequence[str], aggregate: Column
 ) -> dict[str, int]:

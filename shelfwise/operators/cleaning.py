@@ -13,12 +13,14 @@ from shelfwise.functions.numbers import truncated_int
 from shelfwise.functions.text import has_text, location_fields, starts_with_letter
 from shelfwise.operators.joins import HotKeys, join_lookup, join_lookups, mentioned_in
 from shelfwise.operators.ratings import PAIR, explicit_ratings
+from shelfwise.operators.star import Star
 from shelfwise.session import run_together, small_frame, use_all_cores
 
 DEFAULT_COUNTRY = "usa"
 
 BOOK_TEXTS = ("author", "title", "publisher")
 PLACE_TEXTS = ("city", "state", "country")
+CASE_COLUMNS = [*PAIR, "rating", *BOOK_TEXTS, *PLACE_TEXTS, "year", "age"]
 
 
 class SiteTables(NamedTuple):
@@ -92,20 +94,19 @@ def funnel(site: SiteTables, country: str) -> DataFrame:
     return small_frame(spark, [(step, *stage) for step, stage in enumerate(stages)], schema)
 
 
-def complete_cases(users: DataFrame, books: DataFrame, ratings: DataFrame) -> DataFrame:
+def complete_cases(users: DataFrame, books: DataFrame, ratings: DataFrame) -> Star:
     """Each rating with the attributes of its book and reader, where none of them is missing.
 
     ``users`` have their location split. ``year`` and ``age`` become integers; junk in them and
-    empty texts count as missing. Rows are dropped before the joins, not after.
+    empty texts count as missing. Joined, the cases have the ``CASE_COLUMNS``.
     """
     described = books.select("isbn", *BOOK_TEXTS, truncated_int(F.col("pub_year")).alias("year"))
     readers = users.select("user_id", *PLACE_TEXTS, truncated_int(F.col("age")).alias("age"))
-    lookups = [(_filled(readers, PLACE_TEXTS), "user_id"), (_filled(described, BOOK_TEXTS), "isbn")]
-    joined = join_lookups(ratings.select(*PAIR, "rating").dropna(), lookups)
-    return joined.select(*PAIR, "rating", *BOOK_TEXTS, *PLACE_TEXTS, "year", "age")
+    dimensions = {"user_id": _filled(readers, PLACE_TEXTS), "isbn": _filled(described, BOOK_TEXTS)}
+    return Star(ratings.select(*PAIR, "rating").dropna(), dimensions)
 
 
-def modelling_table(site: SiteTables, country: str) -> DataFrame:
+def modelling_cases(site: SiteTables, country: str) -> Star:
     """The complete cases among the explicit ratings of one country's readers."""
     readers = split_location(site.users).where(lives_in(country))
     return complete_cases(readers, site.books, use_all_cores(explicit_ratings(site.ratings)))

@@ -5,6 +5,7 @@ row lands in the same part in every job and on every cluster, together with all
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,11 @@ def keyed_split(
     total = sum(weights.values())
     if total <= 0 or min(weights.values()) < 0:
         raise ValueError(f"weights must be non-negative and not all zero: {weights}")
-    split, covered = F, 0.0
-    for name, weight in weights.items():
-        covered += weight
-        split = split.when(F.col("bucket") < round(N_BUCKETS * covered / total), name)
+    ends = [round(N_BUCKETS * covered / total) for covered in accumulate(weights.values())]
+    *earlier, (last, _) = zip(weights, ends, strict=True)
+    split = F.lit(last)
+    for name, end in reversed(earlier):
+        split = F.when(F.col("bucket") < end, name).otherwise(split)
     return frame.withColumn("bucket", split_bucket(salt, *keys)).withColumn("split", split)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hashed_item_id
-from shelfwise.operators.cleaning import complete_cases
+from shelfwise.operators.cleaning import CASE_COLUMNS, complete_cases
 from shelfwise.operators.ordering import stack
 from shelfwise.sources import layouts
 from shelfwise.sources.delimited import parse_lines
@@ -80,7 +80,8 @@ def read_csv_inferred(spark: SparkSession, data_dir: str, *, kind: str = "books"
 def modelling_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the user, book and rating CSV files into one table of complete cases."""
     kinds = (layouts.CSV_USERS, layouts.CSV_BOOKS, layouts.CSV_RATINGS)
-    return complete_cases(*(read_accepted(spark, data_dir, layout) for layout in kinds))
+    cases = complete_cases(*(read_accepted(spark, data_dir, layout) for layout in kinds))
+    return cases.joined().select(CASE_COLUMNS)
 
 
 def books_csv_round_trip(

@@ -20,6 +20,13 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Thousands of tiny jobs spend their time on planning and compiling, which these shorten.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.broadcast.blockSize", "256k")
         # Far from UTC, so that a result that leans on the session's zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
