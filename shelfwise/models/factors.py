@@ -4,6 +4,9 @@ Spark's solver needs 32-bit ids and keeps all ratings of an id in one task. ``Ra
 the keys without collisions and gives a key with very many ratings several ids, each with a random
 share of them. Regularisation is per rating, so every share poses the same problem as the whole, up
 to sampling noise. At the end such a key's one vector is solved from all of its ratings together.
+
+That solver also keeps whole blocks of ratings in memory. Beyond ``IN_MEMORY_RATINGS`` the same
+problem is solved with joins instead.
 """
 
 from dataclasses import asdict, dataclass
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.scoring import dot
-from shelfwise.models.least_squares import best_vectors
+from shelfwise.models.least_squares import FactorSettings, alternate, fit_hot_keys
 from shelfwise.operators.factor_search import top_unread
 from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups, row_draw
 from shelfwise.operators.ordering import number_rows
@@ -24,6 +27,8 @@ from shelfwise.sources import files
 from shelfwise.sources.scratch import materialize
 
 RATINGS_PER_ID = 100_000
+# Up to here a block stays small and, as every id has a rating, all ids fit 32 bits.
+IN_MEMORY_RATINGS = 2**31
 
 _RATINGS_PER_BLOCK = 1_000_000
 # The solver's bookkeeping grows with the square of the number of blocks.
@@ -32,18 +37,6 @@ _MAX_FITS_AT_ONCE = 8
 _ITERATIONS_PER_CHECKPOINT = 10
 _SETTINGS_FILE = "settings.json"
 
-
-@dataclass(frozen=True)
-class FactorSettings:
-    """How to fit. The defaults are those of the final model; ``reg`` applies per rating."""
-
-    rank: int = 32
-    reg: float = 0.25
-    iterations: int = 20
-    nonnegative: bool = True
-    seed: int = 5
-
-
 FINAL_SETTINGS = FactorSettings()
 
 
@@ -145,6 +138,8 @@ class RatingMatrix:
         """Fit a model with the given settings."""
         if self.n_ratings == 0:
             users = books = small_frame(self._spark, [], "id int, features array<float>")
+        elif self.n_ratings > IN_MEMORY_RATINGS:
+            users, books = alternate(self.cells, self.n_ratings, settings)
         else:
             solved = ALS(
                 rank=settings.rank,
@@ -182,8 +177,6 @@ class _SolverIds:
         n_ids, n_keys, n_ratings = self._ids.agg(
             F.count("*"), F.count_if(is_first), F.sum(F.when(is_first, F.col("n_ratings")))
         ).first()
-        if n_ids > 2**31:
-            raise ValueError(f"{n_ids} values of {key} are more than the solver's 32-bit ids hold")
         self.n_ratings = n_ratings or 0
         self._has_hot_keys = n_ids > n_keys
 
@@ -195,7 +188,7 @@ class _SolverIds:
     def id_of_rating(self, draw: str) -> Column:
         """One of the key's ids, chosen by the integer column ``draw``."""
         id_range = F.col(f"_{self._key}_ids")
-        return (id_range["id"] + F.pmod(draw, id_range["n_shares"])).cast("int")
+        return id_range["id"] + F.pmod(draw, id_range["n_shares"])
 
     def by_real_key(
         self, solved: DataFrame, partners: DataFrame, cells: DataFrame, settings: FactorSettings
@@ -216,5 +209,4 @@ class _SolverIds:
             .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
             .join(partners, "id")
         )
-        hot = best_vectors(rated, self._key, settings.rank, settings.reg, settings.nonnegative)
-        return vectors.union(materialize(hot))
+        return vectors.union(materialize(fit_hot_keys(rated, self._key, settings)))

@@ -1,45 +1,87 @@
-"""One step of alternating least squares for keys with too many ratings for a single task."""
+"""Least squares as joins and aggregations, for what is too large for Spark's in-memory solver."""
+
+from dataclasses import dataclass
+from math import ceil, sqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_SWEEPS = 2_000
-_TOLERANCE = 1e-8
+from shelfwise.models.normal_equations import as_lists, as_matrix, fit_lot, solve
+from shelfwise.operators.joins import repeated_join
+from shelfwise.sources.scratch import materialize
+
+RATINGS_PER_LOT = 20_000
+
+_ITERATIONS_PER_SAVE = 2
+
+
+@dataclass(frozen=True)
+class FactorSettings:
+    """How to fit. The defaults are those of the final model; ``reg`` applies per rating."""
+
+    rank: int = 32
+    reg: float = 0.25
+    iterations: int = 20
+    nonnegative: bool = True
+    seed: int = 5
+
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.iterations < 1 or self.reg < 0:
+            raise ValueError(f"rank and iterations must be positive and reg not negative: {self}")
+
+
+def alternate(
+    cells: DataFrame, n_cells: int, settings: FactorSettings
+) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``features`` of the users and of the items in ``user``, ``item`` and ``rating``.
+
+    Every half step shuffles one vector per rating. That is more than Spark's solver moves, but a
+    task holds only a small lot of ids at a time, however many ratings there are in all.
+    """
+    reg, nonnegative, n_lots = settings.reg, settings.nonnegative, ceil(n_cells / RATINGS_PER_LOT)
+
+    def half_step(rated: DataFrame, side: str) -> DataFrame:
+        lot = F.pmod(F.xxhash64(side), F.lit(n_lots)).alias("lot")
+        lots = rated.select(F.col(side).cast("bigint").alias("id"), "features", "rating", lot)
+        return lots.groupBy("lot").applyInArrow(
+            lambda rows: fit_lot(rows, reg, nonnegative), "id bigint, features array<float>"
+        )
+
+    draws = (F.hash("id", F.lit(settings.seed), F.lit(i)) / 2**31 for i in range(settings.rank))
+    start = F.array(*(F.abs(draw) / sqrt(settings.rank) for draw in draws))
+    users = cells.select(F.col("user").alias("id")).distinct().withColumn("features", start)
+    with repeated_join(cells, "user") as with_users, repeated_join(cells, "item") as with_items:
+        for done in range(1, settings.iterations + 1):
+            items = half_step(with_users(users.withColumnRenamed("id", "user")), "item")
+            if done % _ITERATIONS_PER_SAVE == 0 or done == settings.iterations:
+                items = materialize(items)
+            users = half_step(with_items(items.withColumnRenamed("id", "item")), "user")
+        return materialize(users), items
 
 
-def best_vectors(rated: DataFrame, key: str, rank: int, reg: float, nonnegative: bool) -> DataFrame:
-    """Per key, its ``n_ratings`` and the ``factors`` that fit them best; ``reg`` is per rating.
+def fit_hot_keys(rated: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+    """Per key, its ``n_ratings`` and the ``factors`` that fit them best, however many they are.
 
     ``rated`` has the key, a partner's vector as ``features``, and the number ``n`` and ``total`` of
     the ratings between the two. The normal equations are sums, so each task adds up its own rows
     and only ``rank`` short rows per key meet in one place.
     """
-    vector = F.col("features").cast("array<double>")
-    entries = rated.select("*", F.posexplode(vector).alias("row", "x"))
-    products = (F.sum(F.col("n") * F.col("x") * F.col("features")[j]) for j in range(rank))
+    reg, nonnegative = settings.reg, settings.nonnegative
+    n, x, vector = F.col("n"), F.col("x"), F.col("features")
+    entries = rated.select("*", F.posexplode(vector.cast("array<double>")).alias("row", "x"))
+    products = (F.sum(n * x * vector[j]) / F.sum(n) for j in range(settings.rank))
     equations = entries.groupBy(key, "row").agg(
-        F.sum("n").alias("n_ratings"),
-        F.array(*products).alias("left"),
-        F.sum(F.col("total") * F.col("x")).alias("right"),
+        F.sum(n).alias("n_ratings"),
+        F.array(*products).alias("products"),
+        F.array(F.sum(F.col("total") * x) / F.sum(n)).alias("target"),
     )
 
-    def solve(system: pa.Table) -> pa.Table:
+    def fit(system: pa.Table) -> pa.Table:
         system = system.sort_by("row")
-        penalty = reg * system["n_ratings"][0].as_py() * np.eye(rank)
-        left, right = np.array(system["left"].to_pylist()) + penalty, system["right"].to_numpy()
-        solution = np.linalg.lstsq(left, right, rcond=None)[0]
-        # Projected coordinate descent, starting from the unconstrained solution.
-        for _ in range(_MAX_SWEEPS if nonnegative else 0):
-            before = solution.copy()
-            for i in range(rank):
-                step = (right[i] - left[i] @ solution) / (left[i, i] or 1.0)
-                solution[i] = max(0.0, solution[i] + step)
-            if np.abs(solution - before).max() < _TOLERANCE:
-                break
-        factors = pa.array([solution], pa.list_(pa.float32()))
+        left, right = (as_matrix(system[name])[None] for name in ("products", "target"))
+        factors = as_lists(solve(left, right, reg, nonnegative))
         return system.select([key, "n_ratings"])[:1].append_column("factors", factors)
 
     schema = f"{equations.select(key, 'n_ratings').schema.toDDL()}, factors array<float>"
-    return equations.groupBy(key).applyInArrow(solve, schema)
+    return equations.groupBy(key).applyInArrow(fit, schema)

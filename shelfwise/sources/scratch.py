@@ -44,11 +44,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    made = _made_in_scope.get()
-    if made is None:
-        file_system, location = files.locate(spark, folder)
-        file_system.deleteOnExit(location)
-    else:
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -65,3 +63,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, location = files.locate(spark, folder)
             file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)

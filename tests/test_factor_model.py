@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shelfwise.models import factors as factor_models
-from shelfwise.models import tuning
+from shelfwise.models import least_squares, normal_equations, tuning
 from shelfwise.models.factors import FactorModel, FactorSettings, RatingMatrix
 from shelfwise.models.tuning import Sweep, Trial, Tuner
 from shelfwise.operators.metrics import count_and_rmse
@@ -43,9 +43,11 @@ def test_the_final_model_has_one_vector_per_real_key(spark, data_dir):
 
 @pytest.mark.parametrize("nonnegative", [False, True])
 @pytest.mark.parametrize("ratings_per_id", [1_000, 12], ids=["whole", "split"])
+@pytest.mark.parametrize("in_memory_ratings", [1_000, 0], ids=["in_memory", "by_joins"])
 def test_user_vectors_minimise_squared_error_with_regularisation_per_rating(
-    spark, monkeypatch, nonnegative, ratings_per_id
+    spark, monkeypatch, nonnegative, ratings_per_id, in_memory_ratings
 ):
+    monkeypatch.setattr(factor_models, "IN_MEMORY_RATINGS", in_memory_ratings)
     monkeypatch.setattr(factor_models, "RATINGS_PER_ID", ratings_per_id)
     busy = [(0, f"b{book % 50}", 1 + book * 7 % 10) for book in range(60)]
     others = [(user, f"b{user * step % 20}", step * 3) for user in range(1, 20) for step in (1, 3)]
@@ -92,6 +94,62 @@ def test_splitting_hot_keys_keeps_every_key_and_the_accuracy(spark, sample_dir,
     assert count_and_rmse(split.predict(test)) == pytest.approx(expected, abs=0.01)
 
 
+@pytest.fixture
+def by_joins(monkeypatch):
+    monkeypatch.setattr(factor_models, "IN_MEMORY_RATINGS", 0)
+    monkeypatch.setattr(least_squares, "RATINGS_PER_LOT", 500)
+
+
+def half_step_by_hand(ratings, partners, reg):
+    """The best vector of each key, from (key, partner, rating) rows."""
+    rated, vectors = defaultdict(list), {}
+    for key, partner, rating in ratings:
+        rated[key].append([*partners[partner], rating])
+    for key, known in rated.items():
+        x, y = np.array(known)[:, :-1], np.array(known)[:, -1]
+        vectors[key] = np.linalg.solve(x.T @ x + reg * len(y) * np.eye(x.shape[1]), x.T @ y)
+    return vectors
+
+
+@pytest.mark.usefixtures("by_joins", "as_if_large")
+def test_one_more_iteration_by_joins_is_one_iteration_by_hand(spark, small_dir):
+    ratings = usable_ratings(spark, small_dir)
+    before, after = (
+        FactorModel.fit(ratings, FactorSettings(rank=4, iterations=n, nonnegative=False))
+        for n in (2, 3)
+    )
+
+    by_book = rows(ratings.select("isbn", "user_id", "rating"))
+    books = half_step_by_hand(by_book, vectors_by_key(before.users), 0.25)
+    users = half_step_by_hand(rows(ratings), books, 0.25)
+    for found, expected in ((after.books, books), (after.users, users)):
+        close_to_expected = {key: pytest.approx(v, abs=1e-5) for key, v in expected.items()}
+        assert vectors_by_key(found) == close_to_expected
+
+
+def test_solving_by_joins_is_no_less_accurate_than_in_memory(spark, sample_dir, request):
+    train, test = train_and_test(split_ratings(spark, sample_dir))
+    settings = FactorSettings(rank=8, iterations=7)
+    n_in_memory, error_in_memory = count_and_rmse(FactorModel.fit(train, settings).predict(test))
+    request.getfixturevalue("by_joins")
+
+    n_scored, error = count_and_rmse(FactorModel.fit(train, settings).predict(test))
+
+    assert n_scored == n_in_memory and error <= error_in_memory
+
+
+@pytest.mark.parametrize("reg", [0.0, 0.001, 0.25])
+def test_non_negative_solutions_are_optimal_for_hard_systems(reg):
+    draw = np.random.default_rng(5)
+    x, y = draw.normal(size=(500, 9, 12)), draw.normal(size=(500, 9, 1))
+    products, targets = x.transpose(0, 2, 1) @ x, x.transpose(0, 2, 1) @ y
+
+    solved = normal_equations.solve(products, targets, reg, nonnegative=True)[:, :, None]
+
+    slope = products @ solved + reg * solved - targets
+    assert np.abs(np.minimum(slope, solved)).max() < 1e-5
+
+
 def test_holdout_predictions_beat_book_means(spark, sample_dir, out_dir):
     found = rows(factors.als_holdout_predictions(spark, sample_dir, out_dir))
 
