@@ -22,7 +22,7 @@ CLASSIFIERS = {
     "logistic": (
         ml.LogisticRegression,
         ml.LogisticRegressionModel,
-        {"regParam": 0.0, "maxIter": 200, "tol": 1e-9},
+        {"regParam": 0.0, "maxIter": 200, "tol": 1e-7},
     ),
     "tree": (
         ml.DecisionTreeClassifier,

@@ -125,7 +125,7 @@ def repeated_join(
 
 
 def row_draw(frame: DataFrame) -> Column:
-    """A random-looking integer per row that, unlike ``rand``, a retried task draws again.
+    """A random-looking integer per row that, unlike ``rand``, is the same when a task is retried.
 
     The source partition takes part, so that identical rows stay as spread out as they came.
     """

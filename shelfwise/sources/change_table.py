@@ -43,10 +43,15 @@ class ChangeTable:
         return self._read(self._output.last_commit()["folders"])
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch. One whose ``batch_id`` the table has seen already is left out."""
+        """Add a batch, unless its ``batch_id`` shows it to be a replay of the last one."""
         last = self._output.last_commit()
         last_batch_id = last.get("batch_id", -1)
-        if batch_id is not None and batch_id <= last_batch_id:
+        if batch_id is not None and batch_id < last_batch_id:
+            raise ValueError(
+                f"{self._output.root} is at batch {last_batch_id} but was given batch {batch_id}; "
+                "has the stream lost its progress folder?"
+            )
+        if batch_id == last_batch_id:
             # A stream with state must work through a replayed batch to rebuild that state.
             changes.write.format("noop").mode("append").save()
             return

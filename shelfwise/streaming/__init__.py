@@ -3,4 +3,5 @@
 A job works through the files that have arrived in its input table, updates what it stores under
 ``out_dir`` and returns the stored result. Started again with the same ``out_dir``, after a normal
 end or a crash, it goes on where it stopped. ``files_per_batch`` limits the size of a micro-batch.
+With ``poll_every`` a job does not end, but keeps looking for new files at that interval.
 """

@@ -13,7 +13,7 @@ from shelfwise.plans.inputs import usable_ratings
 from shelfwise.sources.change_table import ChangeTable
 from shelfwise.sources.outputs import Output, Workspace
 from shelfwise.sources.tables import FILES_PER_BATCH, stream_table
-from shelfwise.streaming.runner import first_deliveries, for_each_batch
+from shelfwise.streaming.runner import StreamRun, first_deliveries
 
 _SECONDS_PER_DAY = 86_400
 
@@ -24,6 +24,7 @@ def stream_book_means(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
     redelivery_window: str | None = None,
 ) -> DataFrame:
     """Keep each book's mean rating current, starting from the stored ratings."""
@@ -35,7 +36,8 @@ def stream_book_means(
 
     deliveries = stream_table(spark, data_dir, "rating_feed", files_per_batch)
     events = feed.opinions(first_deliveries(deliveries, redelivery_window))
-    for_each_batch(workspace, name, _as_book_totals(events, is_new=True), totals.apply)
+    increments = _as_book_totals(events, is_new=True)
+    StreamRun(workspace, name, poll_every).for_each_batch(increments, totals.apply)
     mean = F.col("total") / F.col("n_ratings")
     return totals.read().select("isbn", "n_ratings", "n_new", mean.alias("mean_rating"))
 
@@ -46,6 +48,7 @@ def stream_daily_baseline_error(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
     redelivery_window: str | None = None,
 ) -> DataFrame:
     """Monitor by UTC day how well book means predict new ratings and how many they cannot score.
@@ -72,7 +75,7 @@ def stream_daily_baseline_error(
 
     deliveries = stream_table(spark, data_dir, "rating_feed", files_per_batch)
     events = feed.opinions(first_deliveries(deliveries, redelivery_window))
-    for_each_batch(workspace, name, events, add_errors)
+    StreamRun(workspace, name, poll_every).for_each_batch(events, add_errors)
     rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
     return totals.read().select("day", "n_events", "n_scored", rmse.alias("rmse"))
 

@@ -8,7 +8,7 @@ from shelfwise.models.classifiers import Classifier
 from shelfwise.plans.income import SCORE_COLUMNS, write_income_model
 from shelfwise.sources.outputs import Workspace
 from shelfwise.sources.tables import FILES_PER_BATCH, read_table, stream_table
-from shelfwise.streaming.runner import append_to_files
+from shelfwise.streaming.runner import StreamRun
 
 
 def stream_income_scores(
@@ -17,6 +17,7 @@ def stream_income_scores(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Score census answers as they arrive with a saved logistic regression and store the scores.
 
@@ -26,4 +27,5 @@ def stream_income_scores(
     write = partial(write_income_model, read_table(spark, data_dir, "census"), "logistic")
     model = Classifier.load(spark, workspace.stage("stream_income_model", [], write))
     scores = model.score(stream_table(spark, data_dir, "census", files_per_batch))
-    return append_to_files(workspace, "income_scores", scores.select(SCORE_COLUMNS))
+    run = StreamRun(workspace, "income_scores", poll_every)
+    return run.append_to_files(scores.select(SCORE_COLUMNS))

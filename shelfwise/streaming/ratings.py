@@ -10,7 +10,7 @@ from shelfwise.operators.ratings import PAIR
 from shelfwise.sources.change_table import ChangeTable
 from shelfwise.sources.outputs import Workspace
 from shelfwise.sources.tables import FILES_PER_BATCH, read_tables, stream_table
-from shelfwise.streaming.runner import append_to_files, first_deliveries, for_each_batch
+from shelfwise.streaming.runner import StreamRun, first_deliveries
 
 
 def stream_ingest_feed(
@@ -19,6 +19,7 @@ def stream_ingest_feed(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
     redelivery_window: str | None = None,
 ) -> DataFrame:
     """Validate feed events, drop repeated deliveries, store good events and quarantine the rest.
@@ -35,7 +36,8 @@ def stream_ingest_feed(
             "status": status,
         }
     )
-    stored = append_to_files(Workspace(spark, out_dir), "events", checked, partition_by="status")
+    run = StreamRun(Workspace(spark, out_dir), "events", poll_every)
+    stored = run.append_to_files(checked, "status")
     return stored.select("event_id", "status", *PAIR, "rating", "rated_at")
 
 
@@ -45,12 +47,13 @@ def stream_latest_ratings(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep a stored table of each user's latest rating of each book, however late events come."""
     workspace, name = Workspace(spark, out_dir), "latest_ratings"
     table = ChangeTable(workspace.output(name), feed.EVENT_SCHEMA, PAIR, feed.latest_per_pair)
     events = feed.valid_events(stream_table(spark, data_dir, "rating_feed", files_per_batch))
-    for_each_batch(workspace, name, events, table.apply)
+    StreamRun(workspace, name, poll_every).for_each_batch(events, table.apply)
     return table.read()
 
 
@@ -60,6 +63,7 @@ def stream_clean_ratings(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
     country: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
     """Apply the cleaning rules to ratings as they arrive; store them with city, state and title."""
@@ -79,5 +83,5 @@ def stream_clean_ratings(
         joined = join_lookups(batch, lookups)
         table.apply(joined.select(*PAIR, "rating", "city", "state", "title"), batch_id)
 
-    for_each_batch(workspace, name, site.ratings, append)
+    StreamRun(workspace, name, poll_every).for_each_batch(site.ratings, append)
     return table.read()

@@ -12,7 +12,7 @@ from shelfwise.plans.recommendations import rank_by_mean
 from shelfwise.sources.change_table import ChangeTable
 from shelfwise.sources.outputs import Workspace
 from shelfwise.sources.tables import FILES_PER_BATCH, stream_table
-from shelfwise.streaming.runner import for_each_batch
+from shelfwise.streaming.runner import StreamRun
 
 _READS_SCHEMA = "user_id bigint, read array<bigint>"
 _LISTS_SCHEMA = (
@@ -27,6 +27,7 @@ def stream_refresh_recommendations(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
     k: int = 5,
 ) -> DataFrame:
     """Replace a user's stored list of best-rated unread books whenever they rate.
@@ -63,7 +64,7 @@ def stream_refresh_recommendations(
     if not front_reads.exists():
         front_reads.apply(on_front_page(ratings))
     events = feed.opinions(stream_table(spark, data_dir, "rating_feed", files_per_batch))
-    for_each_batch(workspace, name, events.select(*PAIR), refresh)
+    StreamRun(workspace, name, poll_every).for_each_batch(events.select(*PAIR), refresh)
     return lists.read().select("user_id", F.inline("books"))
 
 

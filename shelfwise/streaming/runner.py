@@ -1,7 +1,8 @@
-"""Run a stream over the files that have arrived, exactly once."""
+"""Run a stream so that every arriving event counts exactly once."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,36 +37,43 @@ def first_deliveries(events: DataFrame, redelivery_window: str | None = None) ->
     return recent.dropDuplicatesWithinWatermark(["event_id"])
 
 
-def append_to_files(
-    workspace: Workspace, name: str, rows: DataFrame, partition_by: str | None = None
-) -> DataFrame:
-    """Append a stream to the Parquet table ``name`` and return all that the table holds."""
-    folder = files.child(workspace.root, name)
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    _catch_up(workspace, name, writer.partitionBy(partition_by) if partition_by else writer)
-    return workspace.spark.read.schema(rows.schema).parquet(folder)
-
-
-def for_each_batch(
-    workspace: Workspace, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
-) -> None:
-    """Pass each micro-batch and its id to ``handle``. After a crash, the last may come again."""
-
-    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(workspace.spark):
-            handle(batch, batch_id)
-
-    _catch_up(workspace, name, rows.writeStream.foreachBatch(handle_and_tidy))
+@dataclass(frozen=True)
+class StreamRun:
+    """A named stream of a workspace, which also keeps the stream's progress.
 
+    It ends once it has caught up. With ``poll_every``, such as ``"1 minute"``, it keeps looking for
+    new files until it is stopped.
+    """
 
-def _catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
-    progress = files.child(workspace.root, "stream_progress", name)
-    with _state_on_disk(workspace.spark):
-        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    workspace: Workspace
+    name: str
+    poll_every: str | None = None
+
+    def append_to_files(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Append the stream to the Parquet table of its name; return all that the table holds."""
+        folder = files.child(self.workspace.root, self.name)
+        writer = rows.writeStream.format("parquet").option("path", folder)
+        self._run(writer.partitionBy(*partition_by))
+        return self.workspace.spark.read.schema(rows.schema).parquet(folder)
+
+    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each micro-batch and its id to ``handle``. After a crash, the last comes again."""
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.workspace.spark):
+                handle(batch, batch_id)
+
+        self._run(rows.writeStream.foreachBatch(handle_and_tidy))
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        progress = files.child(self.workspace.root, "stream_progress", self.name)
+        trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
+        with _state_on_disk(self.workspace.spark):
+            query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager

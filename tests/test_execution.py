@@ -8,6 +8,7 @@ from shelfwise.models.baseline import OffsetModel
 from shelfwise.models.factors import FactorModel, FactorSettings
 from shelfwise.plans import baseline, preparation, profiling, regression
 from shelfwise.plans.inputs import usable_ratings
+from shelfwise.session import run_together, use_all_cores
 from shelfwise.sources import layouts
 from shelfwise.sources.deliveries import read_accepted
 from tests.support import assert_same_rows, physical_plan, rows
@@ -46,6 +47,26 @@ def test_a_line_is_split_once_however_many_filters_follow(spark, sample_dir):
     assert physical_plan(people).count("regexp_extract_all") == 1
 
 
+def test_only_tables_too_small_to_be_split_are_spread_over_the_cores(spark):
+    tiny, middling, large = (spark.range(n) for n in (100, 300_000, 10**11))
+
+    assert use_all_cores(tiny) is tiny and use_all_cores(large) is large
+    is_spread = "RoundRobin" in physical_plan(use_all_cores(middling))
+    assert is_spread == (spark.sparkContext.defaultParallelism > 2)
+
+
+def test_steps_side_by_side_keep_their_order_job_group_and_errors(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        steps = [lambda: context.getLocalProperty("spark.jobGroup.id"), spark.range(3).count]
+        assert run_together(spark, steps) == ["nightly", 3]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
 def lose_cached_blocks_and_shuffle_files(spark):
     """Make the session forget all that executors hold, as if every one of them had died."""
     for cached in list(spark._jsc.getPersistentRDDs().values()):
