@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import fits_broadcast, shuffle_partitions
+from shelfwise.session import comes_straight_from_files, fits_broadcast, shuffle_partitions
 
 Key = str | Sequence[str]
 
@@ -127,8 +127,11 @@ def repeated_join(
 def row_draw(frame: DataFrame) -> Column:
     """A random-looking integer per row that, unlike ``rand``, is the same when a task is retried.
 
-    The source partition takes part, so that identical rows stay as spread out as they came.
+    It comes from the row's position where that is stable, which tells even identical rows apart.
+    After a shuffle it comes from the row's content and partition.
     """
+    if comes_straight_from_files(frame):
+        return F.hash(F.monotonically_increasing_id())
     hashable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
     return F.hash(F.spark_partition_id(), *hashable)
 

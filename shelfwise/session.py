@@ -61,6 +61,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def comes_straight_from_files(frame: DataFrame) -> bool:
+    """Whether rows are only read, filtered and projected, and so always come in the same order."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Before costly per-row work, spread a table whose files are too small to be split.
 

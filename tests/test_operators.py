@@ -47,9 +47,11 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed_facts):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_hot_key_is_spread_even_if_it_comes_in_one_partition(spark):
+@pytest.mark.parametrize("source", ["copies in one file", "different rows after a shuffle"])
+def test_a_hot_key_is_spread_even_if_it_comes_in_one_partition(spark, source):
     in_one_file = materialize(spark.range(0, 3_000, numPartitions=1))
     facts = in_one_file.withColumn("key", F.least("id", F.lit(2_000)))
+    facts = facts.drop("id") if source.startswith("copies") else facts.repartition("key")
 
     joined = joins.join_lookup(facts, facts.groupBy("key").count(), "key")
 
