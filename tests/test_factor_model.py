@@ -242,8 +242,15 @@ def test_a_sweep_without_test_rows_has_no_winner(spark, empty_dir):
     ] * 6
 
 
+@pytest.mark.parametrize("setting", [{"rank": 0}, {"iterations": 0}, {"reg": -0.1}])
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        FactorSettings(**setting)
+
+
 def test_the_earliest_trial_wins_a_tie():
-    trials = [Trial(FactorSettings(rank), 1, error) for rank, error in enumerate([None, 2, 1, 1])]
+    errors_by_rank = {1: None, 2: 2.0, 3: 1.0, 4: 1.0}
+    trials = [Trial(FactorSettings(rank), 1, error) for rank, error in errors_by_rank.items()]
 
     assert tuning.best_trial(trials) is trials[2]
 
