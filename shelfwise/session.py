@@ -76,7 +76,8 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     """
     n_cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     n_read_tasks, n_useful_tasks = ceil(size / _SMALLEST_SPLIT), min(n_cores, size // _WORTH_A_TASK)
-    return table.repartition(n_useful_tasks) if n_useful_tasks > 2 * n_read_tasks else table
+    is_worth_it = n_useful_tasks >= max(2 * n_read_tasks, 3)
+    return table.repartition(n_useful_tasks) if is_worth_it else table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

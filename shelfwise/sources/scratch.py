@@ -5,12 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +41,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a known size, which decides whether it may be broadcast, and
     later reads skip the columns they do not need. It is removed when the application ends, or
-    earlier by an enclosing ``scratch_scope``.
+    earlier by ``discard`` or an enclosing ``scratch_scope``.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
@@ -48,7 +50,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     file_system.deleteOnExit(location)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _folder_of_table[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _folder_of_table.pop(table))
 
 
 @contextmanager
@@ -61,6 +71,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
