@@ -43,6 +43,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.drop("moved")
 
 
+def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``leader``, the smallest ``first`` in its component, to a stored row per ``node``."""
+    n_files = partitions_for(nodes.sparkSession, nodes.count(), least=50_000, most=2_000_000)
+    placed = nodes.join(connected_components(links), "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    placed = materialize(placed.coalesce(n_files))
+    leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
+    return join_lookup(placed, leaders, "component").drop("component")
+
+
 def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's smallest neighbour."""
     onward = smallest.withColumnRenamed("node", "component")

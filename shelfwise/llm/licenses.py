@@ -23,7 +23,10 @@ _FOLDING = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_match: int = 3, max_gap: int = 12
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_match: int = 3,
+    max_gap: int = 12,
 ) -> DataFrame:
     """Add ``n_words``, ``spans``, ``labels`` and ``score`` for each whole ``text``. No shuffle.
 

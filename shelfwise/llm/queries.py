@@ -4,14 +4,25 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.bpe import encode_texts
+from shelfwise.llm.embedding_dedup import near_duplicate_vectors
+from shelfwise.llm.language_id import LanguageModel, identify_language, train_language_model
 from shelfwise.llm.licenses import scan_licenses, span_labels
 from shelfwise.llm.mixing import assign_copies, cyclic_weights
 from shelfwise.llm.quality import judge_quality, learn_quality_rules
+from shelfwise.llm.rows import in_fold
+from shelfwise.llm.simhash import near_duplicate_groups
+from shelfwise.llm.token_store import TokenStore
+from shelfwise.llm.tokenizer import tokenizer_path
+from shelfwise.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from shelfwise.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from shelfwise.session import use_all_cores
+from shelfwise.sources.outputs import Workspace
 from shelfwise.sources.tables import table_path
 
 URL_RULES = (
@@ -21,7 +32,14 @@ URL_RULES = (
     UrlRule(ALLOW, "com", "/fr/"),
     UrlRule(BLOCK, "com", "/de/"),
 )
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+MIN_COSINE = 0.93
 SOURCE_WEIGHTS = (1, 2, 3)
+END_ID = 2
+# The documents that each model does not learn from: a remainder and the number of folds.
+LANGUAGE_HOLDOUT = (1, 3)
+TOXICITY_HOLDOUT = (0, 5)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +57,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *statistics, "base_failed", "kept", "rejected_by")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the smallest id among its near copies."""
+    groups = near_duplicate_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near copies with its label, its group, and whether it stays."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences in every document. The base columns cover only the certain phrases."""
     base = F.filter("spans", lambda span: span["certain"])
@@ -62,6 +91,63 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a network that learned from two thirds of them."""
+    held_out = in_fold(*LANGUAGE_HOLDOUT).alias("held_out")
+    found = identify_language(_documents(spark, data_dir), language_model(spark, data_dir))
+    return found.select("doc_id", held_out, "lang_pred", "score")
+
+
+def token_shards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Publish all documents' ids as the store ``tokens``, and read back each one's checksum."""
+    docs, tokenizer_file = _table(spark, data_dir, "documents"), tokenizer_file or tokenizer_path()
+    write = partial(TokenStore.write, docs, tokenizer_file=tokenizer_file, end_id=END_ID)
+    stored = TokenStore.open(spark, Workspace(spark, out_dir).publish("tokens", write)).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by models that learned from four fifths of the labels."""
+    held_out = in_fold(*TOXICITY_HOLDOUT).alias("held_out")
+    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give the digests of its ids and of its text."""
+    docs, tokenizer_file = _documents(spark, data_dir), tokenizer_file or tokenizer_path()
+    encoded = encode_texts(docs, tokenizer_file, round_trip=True)
+    return encoded.select("doc_id", "n_tokens", *round_trip_digests())
+
+
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """The model that the folder's documents outside ``LANGUAGE_HOLDOUT`` give."""
+    docs = _table(spark, data_dir, "documents")
+    return train_language_model(docs.where(~in_fold(*LANGUAGE_HOLDOUT)))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels outside ``TOXICITY_HOLDOUT`` give."""
+    labels = _table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return train_toxicity_model(_documents(spark, data_dir), labels)
+
+
+def round_trip_digests() -> list[Column]:
+    """The SHA-256 of ``token_ids`` and of ``decoded``."""
+    return [
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
