@@ -79,7 +79,7 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def share(spark: SparkSession, value: T) -> "Broadcast[T]":
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast an object of bounded size, with its code. A worker keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))
 

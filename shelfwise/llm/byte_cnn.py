@@ -64,7 +64,7 @@ class ByteCnn:
 
     def logits(self, windows: np.ndarray) -> np.ndarray:
         """One row of class scores for each row of bytes."""
-        pooled = np.empty((len(windows), len(self.weights)), np.float32)
+        pooled = np.empty((len(windows), len(self.weights)), self.weights.dtype)
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             lot = slice(start, start + _WINDOWS_AT_ONCE)
             pooled[lot] = np.hstack([r.max(axis=0) for r in self._responses(windows[lot])])

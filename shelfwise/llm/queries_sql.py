@@ -33,7 +33,8 @@ WITH phrases(label, phrase) AS (
     FROM documents
 ), runs AS (
     SELECT nth, place,
-           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS run
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w)
+               AS run
     FROM (SELECT nth, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
     WINDOW w AS (PARTITION BY nth ORDER BY place)
 ), places AS (

@@ -125,3 +125,7 @@ class WaveletMatrix:
     def _path(self, token: int) -> list[tuple[BitPlane, int]]:
         code = int(np.flatnonzero(self.alphabet == token)[0])
         return [(plane, code >> shift & 1) for shift, plane in enumerate(self.planes[::-1])][::-1]
+
+
+def _count_ones(blocks: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(blocks).sum(axis=1, dtype=np.int64)
