@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _WHOLE = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# A number's first 14 or 15 significant digits, as group 1, and the digits of a fraction after them.
+_FAR_DIGITS = r"\A(?=[^.]*+\.)([ +-]*+[0.]*+[0-9.]{15})[0-9]++(?!\.)"
 
 
 def whole_number(text: Column, data_type: str) -> Column:
@@ -24,7 +26,10 @@ def is_decimal(text: Column) -> Column:
 
 def truncated_int(text: Column) -> Column:
     """A decimal number, maybe between spaces, cut toward zero; null beyond 32 bits."""
-    return F.when(text.rlike(rf"\A *+{_DECIMAL} *+\z"), text.try_cast("double").try_cast("int"))
+    # Reading a double rounds, so the fraction first loses the digits that could carry over.
+    shortened = F.regexp_replace(text, _FAR_DIGITS, "$1").try_cast("double")
+    value = F.when(F.length(text) > 15, shortened).otherwise(text.try_cast("double"))
+    return F.when(text.rlike(rf"\A *+{_DECIMAL} *+\z"), value.try_cast("int"))
 
 
 def number_array(values: Iterable[float]) -> Column:

@@ -9,13 +9,12 @@ def location_pieces(location: Column) -> Column:
     return F.split(location, ",")
 
 
-def location_fields(location: Column) -> list[Column]:
-    """The columns ``city``, ``state`` and ``country`` of a "city, state, country" text.
+def location_fields(pieces: Column) -> list[Column]:
+    """The columns ``city``, ``state`` and ``country`` from the ``location_pieces``.
 
     State and country lose their outer spaces, but no other white space; the city stays as typed.
     A missing piece is null and pieces after the third are ignored.
     """
-    pieces = location_pieces(location)
     return [
         F.get(pieces, 0).alias("city"),
         F.trim(F.get(pieces, 1)).alias("state"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import truncated_int
-from shelfwise.functions.text import has_text, location_fields, starts_with_letter
+from shelfwise.functions.text import has_text, location_fields, location_pieces, starts_with_letter
 from shelfwise.operators.joins import HotKeys, join_lookup, join_lookups, mentioned_in
 from shelfwise.operators.ratings import PAIR, explicit_ratings
 from shelfwise.operators.star import Star
@@ -33,7 +33,9 @@ class SiteTables(NamedTuple):
 
 def split_location(users: DataFrame) -> DataFrame:
     """Replace ``location`` with ``city``, ``state`` and ``country``."""
-    return users.select("*", *location_fields(F.col("location"))).drop("location")
+    # A generator keeps later filters from being pushed below the split, which would repeat it.
+    split = users.withColumn("location", F.explode(F.array(location_pieces(F.col("location")))))
+    return split.select("*", *location_fields(F.col("location"))).drop("location")
 
 
 def lives_in(country: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import number_array
+from shelfwise.operators.joins import row_draw
+from shelfwise.session import shuffle_partitions
 from shelfwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -60,11 +62,19 @@ def top_k(frame: DataFrame, order: Order, k: int, name: str = "rank") -> DataFra
 def top_k_per_group(frame: DataFrame, group: str, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark cuts each group to
-    ``k`` rows per task before the shuffle, so a huge group does no harm.
+    A huge group does no harm. For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    Spark cuts each group to ``k`` rows per task before the shuffle; for more, that is done here.
     """
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def first_of_each(rows: DataFrame, *key: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    spark = frame.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(row_draw(frame), F.lit(shuffle_partitions(spark)))
+        frame = first_of_each(frame.withColumn("_salt", salt), group, "_salt").drop("_salt", "rank")
+    return first_of_each(frame, group)
 
 
 def _shift_by_earlier_ranges(ranges: DataFrame, range_total: Column, name: str) -> DataFrame:

@@ -78,7 +78,7 @@ def location_defects(users: DataFrame) -> DataFrame:
     """One row counting the users by what is wrong with their location; defects may overlap."""
     location = F.col("location")
     n_pieces = F.array_size(location_pieces(location))
-    places = users.select(n_pieces.alias("n_pieces"), *location_fields(location))
+    places = users.select(n_pieces.alias("n_pieces"), *location_fields(location_pieces(location)))
     city = F.col("city")
     return places.agg(
         F.count("*").alias("n_users"),

@@ -40,6 +40,12 @@ def rating_holdout(ratings: DataFrame, salt: str = SALT) -> DataFrame:
     return keyed_split(ratings, PAIR, {TEST: 0.2, TRAIN: 0.8}, salt)
 
 
+def inner_rating_holdout(ratings: DataFrame, salt: str = SALT) -> DataFrame:
+    """The training rows of the shared holdout, split again, to tune on without its test rows."""
+    train, _ = train_and_test(rating_holdout(ratings, salt))
+    return rating_holdout(train, f"{salt}/tuning")
+
+
 def nested_rating_sample(ratings: DataFrame, salt: str = SALT) -> DataFrame:
     """A 20% sample for quick trials, split again into 80% training and 20% test."""
     outer = keyed_split(ratings, PAIR, {"rest": 0.8, "sample": 0.2}, salt)

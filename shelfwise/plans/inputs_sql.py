@@ -20,7 +20,8 @@ def whole(text: str, sql_type: str) -> str:
 
 def numeric(text: str) -> str:
     """A decimal text cut toward zero, or null."""
-    value = f"try_cast(trunc(try_cast({text} AS DOUBLE)) AS INT)"
+    without_fraction = rf"regexp_replace({text}, '\.[0-9]* *$', '.0')"
+    value = f"try_cast(trunc(try_cast({without_fraction} AS DOUBLE)) AS INT)"
     return f"if(regexp_full_match({text}, ' *{DECIMAL} *'), {value}, NULL)"
 
 

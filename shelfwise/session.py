@@ -96,3 +96,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def detached(few_rows: DataFrame) -> DataFrame:
+    """A result of a fixed, small number of rows, computed now so that its inputs may go."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)

@@ -36,7 +36,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), f"shelfwise-{purpose}-{uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a DataFrame once and return it as a Parquet table without lineage.
 
     Unlike a checkpoint, the table has a known size, which decides whether it may be broadcast, and
@@ -45,7 +45,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
     file_system, location = files.locate(spark, folder)
     file_system.deleteOnExit(location)
     if (made := _made_in_scope.get()) is not None:

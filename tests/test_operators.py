@@ -7,13 +7,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numbers import truncated_int
+from shelfwise.models.baseline import book_mean_errors
 from shelfwise.operators import joins, ordering, sketches, splits
 from shelfwise.operators.metrics import approximate_roc_auc, compare_predictors, roc_auc
 from shelfwise.plans import income, profiling
 from shelfwise.plans.income_sql import LABELLED_PEOPLE
 from shelfwise.session import small_frame
 from shelfwise.sources.scratch import materialize
-from tests.support import auc_by_hand, physical_plan, rows, sql_rows
+from tests.support import auc_by_hand, physical_plan, rows, session_settings, sql_rows
 
 
 @pytest.fixture
@@ -216,3 +218,43 @@ def test_estimated_quartiles_hold_their_rank(spark, data_dir):
             first, last = bisect_left(values, value) + 1, bisect_right(values, value)
             assert first <= last
             assert first - (0.001 * n + 1) <= share * n <= last + (0.001 * n + 1)
+
+
+def test_a_long_fraction_is_cut_and_never_rounded(spark):
+    expected = {
+        "34.99999999999999999": 34,
+        " -0.99999999999999999999 ": 0,
+        "2147483647.9999999999999": 2**31 - 1,
+        "0000000000000000000034.9999999999999999": 34,
+        "0.0034999999999999999999e4": 34,
+        "3400000000000000000000.0e-20": 34,
+        "2147483648.0000000000001": None,
+    }
+    texts = small_frame(spark, zip(expected), "text string")
+
+    assert dict(rows(texts.select("text", truncated_int(F.col("text"))))) == expected
+
+
+def test_equal_ratings_of_any_size_have_no_error(spark):
+    ratings = [("b", 123_456_789, "test")] * 7 + [("b", 123_456_789, "train")]
+    split = small_frame(spark, ratings, "isbn string, rating int, split string")
+
+    assert book_mean_errors(split).first().mse == 0
+
+
+def test_tuning_rows_are_a_split_of_the_training_rows(spark):
+    ratings = spark.range(2_000).selectExpr("id AS user_id", "'b' AS isbn")
+    train, _ = splits.train_and_test(splits.rating_holdout(ratings))
+
+    fit, validation = splits.train_and_test(splits.inner_rating_holdout(ratings))
+
+    assert rows(fit.union(validation)) == rows(train) and 250 < validation.count() < 400
+
+
+def test_long_top_lists_are_cut_before_a_group_meets(spark, skewed_facts):
+    scored = skewed_facts.withColumn("score", F.monotonically_increasing_id())
+    expected = rows(ordering.top_k_per_group(scored, "key", ["score"], 4))
+
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "3"}):
+        salted = ordering.top_k_per_group(scored, "key", ["score"], 4)
+        assert rows(salted) == expected and "_salt" in physical_plan(salted)
