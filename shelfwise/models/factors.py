@@ -3,21 +3,21 @@
 Spark's solver needs 32-bit ids and keeps all ratings of an id in one task. ``RatingMatrix`` numbers
 the keys without collisions and gives a key with very many ratings several ids, each with a random
 share of them. Regularisation is per rating, so every share poses the same problem as the whole, up
-to sampling noise. At the end such a key's one vector is solved from all of its ratings together.
-
-That solver also keeps whole blocks of ratings in memory. Beyond ``IN_MEMORY_RATINGS`` the same
-problem is solved with joins instead.
+to sampling noise. The last iteration is then redone where it matters: each hot book gets one vector
+from all its ratings, and its raters, like each hot user, are solved against the final books. Every
+user's vector is so the exact optimum for the books that are saved.
 """
 
 from dataclasses import asdict, dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.scoring import dot
-from shelfwise.models.least_squares import FactorSettings, alternate, fit_hot_keys
+from shelfwise.models.least_squares import FactorSettings, fold_in
 from shelfwise.operators.factor_search import top_unread
 from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups, row_draw
 from shelfwise.operators.ordering import number_rows
@@ -27,12 +27,13 @@ from shelfwise.sources import files
 from shelfwise.sources.scratch import materialize
 
 RATINGS_PER_ID = 100_000
-# Up to here a block stays small and, as every id has a rating, all ids fit 32 bits.
-IN_MEMORY_RATINGS = 2**31
+MAX_IDS = 2**31
 
+# The solver's bookkeeping grows with the square of the number of blocks. So past _MANY_BLOCKS they
+# first grow to the most that a task should hold, and only then in number again.
 _RATINGS_PER_BLOCK = 1_000_000
-# The solver's bookkeeping grows with the square of the number of blocks.
-_MAX_BLOCKS = 1_024
+_MANY_BLOCKS = 1_024
+_MOST_RATINGS_PER_BLOCK = 20_000_000
 _MAX_FITS_AT_ONCE = 8
 _ITERATIONS_PER_CHECKPOINT = 10
 _SETTINGS_FILE = "settings.json"
@@ -81,6 +82,30 @@ class FactorModel:
         prediction = dot("_user", "_book", self.settings.rank)
         return join_lookups(pairs, lookups).select(*pairs.columns, prediction.alias("prediction"))
 
+    def knows(self, pairs: DataFrame) -> DataFrame:
+        """Add ``user_known`` and ``book_known``."""
+        lookups = [
+            (self.users.select("user_id", F.lit(True).alias("user_known")), "user_id"),
+            (self.books.select("isbn", F.lit(True).alias("book_known")), "isbn"),
+        ]
+        return join_lookups(pairs, lookups, "left").fillna(False, ["user_known", "book_known"])
+
+    def extended(self, ratings: DataFrame) -> "FactorModel":
+        """The model with a vector for each new user of known books and new book of known users.
+
+        ``ratings`` come from ``knows``. Each new vector is the best for its ratings of known
+        partners; the vectors that the model has stay as they are.
+        """
+
+        def newcomers(key: str, rows: DataFrame, partners: DataFrame, on: str) -> DataFrame:
+            counts = rows.groupBy(key).agg(F.count("*").alias("n_ratings"))
+            rated = join_lookups(rows, [(counts, key), (partners.drop("n_ratings"), on)])
+            return fold_in(rated, key, self.settings, RATINGS_PER_ID)
+
+        users = newcomers("user_id", ratings.where("book_known > user_known"), self.books, "isbn")
+        books = newcomers("isbn", ratings.where("user_known > book_known"), self.users, "user_id")
+        return FactorModel(self.settings, self.users.union(users), self.books.union(books))
+
     def recommend(
         self,
         catalogue: DataFrame,
@@ -118,7 +143,8 @@ class RatingMatrix:
         )
         self.n_ratings = self._users.n_ratings
         n_blocks = partitions_for(self._spark, self.n_ratings, least=5_000, most=_RATINGS_PER_BLOCK)
-        self._n_blocks = min(n_blocks, _MAX_BLOCKS)
+        n_needed = ceil(self.n_ratings / _MOST_RATINGS_PER_BLOCK)
+        self._n_blocks = max(min(n_blocks, _MANY_BLOCKS), n_needed)
         drawn = ratings.select(*PAIR, "rating", row_draw(ratings.select(*PAIR)).alias("draw"))
         joined = join_lookups(drawn, [self._users.lookup(), self._books.lookup()])
         self.cells = materialize(
@@ -138,8 +164,6 @@ class RatingMatrix:
         """Fit a model with the given settings."""
         if self.n_ratings == 0:
             users = books = small_frame(self._spark, [], "id int, features array<float>")
-        elif self.n_ratings > IN_MEMORY_RATINGS:
-            users, books = alternate(self.cells, self.n_ratings, settings)
         else:
             solved = ALS(
                 rank=settings.rank,
@@ -152,13 +176,20 @@ class RatingMatrix:
                 checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
             ).fit(self.cells)
             users, books = solved.userFactors, solved.itemFactors
-        return FactorModel(
-            settings,
-            self._users.by_real_key(users, books, self.cells, settings),
-            self._books.by_real_key(
-                books, users, self.cells.select("item", "user", "rating"), settings
-            ),
-        )
+        by_book = self.cells.select("item", "user", "rating")
+        books = self._books.by_real_key(books, self._books.hot_ids(), users, by_book, settings)
+        unsettled, partners = self._unsettled_users(), self._books.by_id(books)
+        users = self._users.by_real_key(users, unsettled, partners, self.cells, settings)
+        return FactorModel(settings, users, books)
+
+    def _unsettled_users(self) -> DataFrame | None:
+        """The ids of hot users and of the raters of hot books, if there are any."""
+        ids, hot_books = self._users.hot_ids(), self._books.hot_ids()
+        if hot_books is None:
+            return ids
+        rated = join_lookup(self.cells, hot_books.toDF("item"), "item", "left_semi")
+        raters = rated.select(F.col("user").alias("id"))
+        return raters if ids is None else raters.union(ids)
 
 
 class _SolverIds:
@@ -177,6 +208,11 @@ class _SolverIds:
         n_ids, n_keys, n_ratings = self._ids.agg(
             F.count("*"), F.count_if(is_first), F.sum(F.when(is_first, F.col("n_ratings")))
         ).first()
+        if n_ids > MAX_IDS:
+            raise ValueError(
+                f"{key} needs {n_ids} ids, but Spark's solver takes at most {MAX_IDS}; "
+                "fit a model per country or catalogue"
+            )
         self.n_ratings = n_ratings or 0
         self._has_hot_keys = n_ids > n_keys
 
@@ -190,23 +226,32 @@ class _SolverIds:
         id_range = F.col(f"_{self._key}_ids")
         return id_range["id"] + F.pmod(draw, id_range["n_shares"])
 
+    def hot_ids(self) -> DataFrame | None:
+        """Every ``id`` of the keys that have several, if any key has."""
+        return self._ids.where(F.col("n_shares") > 1).select("id") if self._has_hot_keys else None
+
+    def by_id(self, vectors: DataFrame) -> DataFrame:
+        """A table of real keys and ``factors`` in the solver's terms, ``id`` and ``features``."""
+        return self._ids.join(vectors, self._key).select("id", F.col("factors").alias("features"))
+
     def by_real_key(
-        self, solved: DataFrame, partners: DataFrame, cells: DataFrame, settings: FactorSettings
+        self,
+        solved: DataFrame,
+        unsettled: DataFrame | None,
+        partners: DataFrame,
+        cells: DataFrame,
+        settings: FactorSettings,
     ) -> DataFrame:
-        """One vector per key, from the solver's vectors for this side and for its ``partners``.
+        """One vector per key: the solver's, or for ``unsettled`` ids the best for the ``partners``.
 
         ``cells`` holds this side's id, the partner's id and the rating, in that order.
         """
-        is_hot = F.col("n_shares") > 1
-        ordinary = self._ids.where(~is_hot).join(solved, "id")
-        vectors = ordinary.select(self._key, "n_ratings", F.col("features").alias("factors"))
-        if not self._has_hot_keys:
-            return vectors
-        rated = (
-            cells.toDF("id", "partner", "rating")
-            .join(materialize(self._ids.where(is_hot).select("id", self._key)), "id")
-            .groupBy(self._key, F.col("partner").alias("id"))
-            .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-            .join(partners, "id")
-        )
-        return vectors.union(materialize(fit_hot_keys(rated, self._key, settings)))
+        columns = [self._key, "n_ratings", F.col("features").alias("factors")]
+        if unsettled is None:
+            return self._ids.join(solved, "id").select(columns)
+        redone = materialize(self._ids.join(unsettled.distinct(), "id", "left_semi"))
+        lookups = [(redone, "id"), (partners.withColumnRenamed("id", "partner"), "partner")]
+        rated = join_lookups(cells.toDF("id", "partner", "rating"), lookups)
+        fresh = fold_in(rated.select(*columns, "rating"), self._key, settings, RATINGS_PER_ID)
+        settled = self._ids.join(redone, "id", "left_anti").join(solved, "id").select(columns)
+        return settled.union(materialize(fresh))

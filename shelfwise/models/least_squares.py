@@ -1,19 +1,12 @@
-"""Least squares as joins and aggregations, for what is too large for Spark's in-memory solver."""
+"""Fold keys into a factor model: the best vector of each, with its partners' vectors held fixed."""
 
 from dataclasses import dataclass
-from math import ceil, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.models.normal_equations import as_lists, as_matrix, fit_lot, solve
-from shelfwise.operators.joins import repeated_join
-from shelfwise.sources.scratch import materialize
-
-RATINGS_PER_LOT = 20_000
-
-_ITERATIONS_PER_SAVE = 2
+from shelfwise.models.normal_equations import solve_examples, solve_sums
 
 
 @dataclass(frozen=True)
@@ -31,57 +24,40 @@ class FactorSettings:
             raise ValueError(f"rank and iterations must be positive and reg not negative: {self}")
 
 
-def alternate(
-    cells: DataFrame, n_cells: int, settings: FactorSettings
-) -> tuple[DataFrame, DataFrame]:
-    """``id`` and ``features`` of the users and of the items in ``user``, ``item`` and ``rating``.
-
-    Every half step shuffles one vector per rating. That is more than Spark's solver moves, but a
-    task holds only a small lot of ids at a time, however many ratings there are in all.
-    """
-    reg, nonnegative, n_lots = settings.reg, settings.nonnegative, ceil(n_cells / RATINGS_PER_LOT)
-
-    def half_step(rated: DataFrame, side: str) -> DataFrame:
-        lot = F.pmod(F.xxhash64(side), F.lit(n_lots)).alias("lot")
-        lots = rated.select(F.col(side).cast("bigint").alias("id"), "features", "rating", lot)
-        return lots.groupBy("lot").applyInArrow(
-            lambda rows: fit_lot(rows, reg, nonnegative), "id bigint, features array<float>"
-        )
-
-    draws = (F.hash("id", F.lit(settings.seed), F.lit(i)) / 2**31 for i in range(settings.rank))
-    start = F.array(*(F.abs(draw) / sqrt(settings.rank) for draw in draws))
-    users = cells.select(F.col("user").alias("id")).distinct().withColumn("features", start)
-    with repeated_join(cells, "user") as with_users, repeated_join(cells, "item") as with_items:
-        for done in range(1, settings.iterations + 1):
-            items = half_step(with_users(users.withColumnRenamed("id", "user")), "item")
-            if done % _ITERATIONS_PER_SAVE == 0 or done == settings.iterations:
-                items = materialize(items)
-            users = half_step(with_items(items.withColumnRenamed("id", "item")), "user")
-        return materialize(users), items
-
-
-def fit_hot_keys(rated: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+def fold_in(rated: DataFrame, key: str, settings: FactorSettings, hot_above: int) -> DataFrame:
     """Per key, its ``n_ratings`` and the ``factors`` that fit them best, however many they are.
 
-    ``rated`` has the key, a partner's vector as ``features``, and the number ``n`` and ``total`` of
-    the ratings between the two. The normal equations are sums, so each task adds up its own rows
-    and only ``rank`` short rows per key meet in one place.
+    ``rated`` has a row per rating: the key with its ``n_ratings``, the partner's ``factors`` and
+    the ``rating``. A key's rows are gathered only up to ``hot_above``. For more, every task adds
+    its own rows to the normal equations, which give the same solution.
     """
-    reg, nonnegative = settings.reg, settings.nonnegative
-    n, x, vector = F.col("n"), F.col("x"), F.col("features")
-    entries = rated.select("*", F.posexplode(vector.cast("array<double>")).alias("row", "x"))
-    products = (F.sum(n * x * vector[j]) / F.sum(n) for j in range(settings.rank))
-    equations = entries.groupBy(key, "row").agg(
-        F.sum(n).alias("n_ratings"),
-        F.array(*products).alias("products"),
-        F.array(F.sum(F.col("total") * x) / F.sum(n)).alias("target"),
+    reg, nonnegative, is_hot = settings.reg, settings.nonnegative, F.col("n_ratings") > hot_above
+    example = F.array_append("factors", F.col("rating").cast("float"))
+    examples = rated.select(key, "n_ratings", example.alias("example"))
+
+    @F.arrow_udf("array<float>")
+    def from_examples(lists: pa.Array) -> pa.Array:
+        return solve_examples(lists, reg, nonnegative)
+
+    @F.arrow_udf("array<float>")
+    def from_sums(systems: pa.Array) -> pa.Array:
+        return solve_sums(systems, reg, nonnegative)
+
+    x = F.col("x").cast("double")
+    means = (F.avg(x * F.get("example", column)) for column in range(settings.rank + 1))
+    hot = (
+        examples.where(is_hot)
+        .select("*", F.posexplode(F.slice("example", 1, settings.rank)).alias("row", "x"))
+        .groupBy(key, "n_ratings", "row")
+        .agg(F.array(*means).alias("means"))
+        .groupBy(key, "n_ratings")
+        .agg(F.sort_array(F.collect_list(F.struct("row", "means")))["means"].alias("factors"))
+        .withColumn("factors", from_sums("factors"))
     )
-
-    def fit(system: pa.Table) -> pa.Table:
-        system = system.sort_by("row")
-        left, right = (as_matrix(system[name])[None] for name in ("products", "target"))
-        factors = as_lists(solve(left, right, reg, nonnegative))
-        return system.select([key, "n_ratings"])[:1].append_column("factors", factors)
-
-    schema = f"{equations.select(key, 'n_ratings').schema.toDDL()}, factors array<float>"
-    return equations.groupBy(key).applyInArrow(fit, schema)
+    ordinary = (
+        examples.where(~is_hot)
+        .groupBy(key, "n_ratings")
+        .agg(F.collect_list("example").alias("factors"))
+        .withColumn("factors", from_examples("factors"))
+    )
+    return ordinary.union(hot)

@@ -11,20 +11,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOLERANCE = 1e-9
 _BLOCK_EXCHANGES = 8
+_SYSTEMS_AT_ONCE = 1_000
 
 
-def fit_lot(lot: pa.Table, reg: float, nonnegative: bool) -> pa.Table:
-    """The best ``features`` of each ``id``, from rows with a partner's features and a rating."""
-    lot = lot.sort_by("id")
-    partners, ratings = as_matrix(lot["features"]), lot["rating"].to_numpy()
-    ids, starts, counts = np.unique(lot["id"], return_index=True, return_counts=True)
-    vectors = np.empty((len(ids), partners.shape[1]))
-    for count in np.unique(counts):
-        rows = starts[counts == count, None] + np.arange(count)
-        x, y = partners[rows], ratings[rows, None]
-        transposed = x.transpose(0, 2, 1) / count
-        vectors[counts == count] = solve(transposed @ x, transposed @ y, reg, nonnegative)
-    return pa.table({"id": ids, "features": as_lists(vectors)})
+def solve_examples(lists: pa.ListArray, reg: float, nonnegative: bool) -> pa.ListArray:
+    """The best vector for each list of examples: a partner's factors, then the rating."""
+    groups = np.split(_as_matrix(lists.flatten()), lists.value_lengths().to_numpy().cumsum()[:-1])
+    solved = []
+    for start in range(0, len(groups), _SYSTEMS_AT_ONCE):
+        systems = [x[:, :-1].T @ x / len(x) for x in groups[start : start + _SYSTEMS_AT_ONCE]]
+        solved.append(_solve_augmented(np.array(systems), reg, nonnegative))
+    return pa.concat_arrays(solved)
+
+
+def solve_sums(systems: pa.ListArray, reg: float, nonnegative: bool) -> pa.ListArray:
+    """The best vector for each list of rows of the means of ``x x'``, with ``x y`` appended."""
+    rows = _as_matrix(systems.flatten())
+    return _solve_augmented(rows.reshape(len(systems), -1, rows.shape[1]), reg, nonnegative)
 
 
 def solve(products: np.ndarray, targets: np.ndarray, reg: float, nonnegative: bool) -> np.ndarray:
@@ -52,12 +55,11 @@ def solve(products: np.ndarray, targets: np.ndarray, reg: float, nonnegative: bo
     return solution[:, :, 0].clip(min=0) if nonnegative else solution[:, :, 0]
 
 
-def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    """Equally long lists as the rows of a matrix of doubles."""
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
+def _solve_augmented(systems: np.ndarray, reg: float, nonnegative: bool) -> pa.ListArray:
+    vectors = solve(systems[:, :, :-1], systems[:, :, -1:], reg, nonnegative)
+    offsets = np.arange(len(vectors) + 1) * vectors.shape[1]
+    return pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
 
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as lists of floats."""
-    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
