@@ -1,7 +1,8 @@
 """Binary classifiers on a few numbers and small sets of categories.
 
 Such rows repeat endlessly, so training first counts the equal ones and then learns from the counts
-as weights. The large table is read once, however many passes the solvers need.
+as weights. The large table is read once, however many passes the solvers need. Models that draw
+rows at random are the exception: they get every row, because a weighted one is drawn as a whole.
 """
 
 from dataclasses import asdict, dataclass
@@ -11,8 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.models.features import FeatureSet
-from shelfwise.operators.categories import per_category
+from shelfwise.models.features import FeatureSet, single_rows
+from shelfwise.operators.categories import per_category, unseen_error
 from shelfwise.session import partitions_for
 from shelfwise.sources import files
 from shelfwise.sources.scratch import materialize
@@ -44,10 +45,6 @@ CLASSIFIERS = {
 # The vectors are dense, so the categories of all columns together must stay below this.
 MAX_CATEGORIES = 10_000
 
-# A forest's bootstrap draws whole weighted rows. To keep that close to drawing single rows, equal
-# rows are counted in this many lots, by a hash of their key.
-BOOTSTRAP_LOTS = 16
-
 _DESCRIPTION_FILE = "classifier.json"
 
 
@@ -86,19 +83,23 @@ class OneHotEncoder:
         target = self.features.target
         return (~_text(target).isin(self.values[target][:1])).cast("int").alias("label")
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``features``. Rows with a null input or an unseen category are skipped."""
+    def encode(self, rows: DataFrame, on_unseen: str = "skip") -> DataFrame:
+        """Add the array ``features``. Rows with a null input are skipped.
+
+        A category that training never saw makes it ``skip`` the row too, or ``raise`` an error.
+        """
         rows = rows.dropna(subset=self.features.inputs)
         for name in self.features.categorical:
-            rows = rows.where(_text(name).isin(self.values[name]))
+            is_known = _text(name).isin(self.values[name])
+            rows = rows.where(F.when(~is_known, unseen_error(name, on_unseen)).otherwise(True))
         slots = [
             F.col(name) if value is None else _text(name) == value for name, value in self.slots
         ]
         return rows.withColumn("features", F.array(*(slot.cast("double") for slot in slots)))
 
-    def encode_as_vectors(self, rows: DataFrame) -> DataFrame:
+    def encode_as_vectors(self, rows: DataFrame, on_unseen: str = "skip") -> DataFrame:
         """Like ``encode``, with ``features`` in the type that Spark's models take."""
-        return self.encode(rows).withColumn("features", array_to_vector("features"))
+        return self.encode(rows, on_unseen).withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
@@ -126,13 +127,13 @@ class Classifier:
         saved = {"kind": self.kind, "fitted": fitted, **asdict(self.encoder)}
         files.write_json(spark, files.child(folder, _DESCRIPTION_FILE), saved)
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, on_unseen: str = "skip") -> DataFrame:
         """Add the ``probability`` of label 1, the ``prediction`` and the model's ``raw_score``.
 
         Works on streams too. For a single tree the raw score is a leaf's count, not a rate, so rank
-        by probability.
+        by probability. For ``on_unseen`` see ``OneHotEncoder.encode``.
         """
-        encoded = self.encoder.encode_as_vectors(rows)
+        encoded = self.encoder.encode_as_vectors(rows, on_unseen)
         probability = raw_score = F.lit(0.0)
         if self.model is not None:
             encoded = self.model.transform(encoded)
@@ -145,39 +146,36 @@ class Classifier:
 
 
 class ClassificationData:
-    """Training rows, counted and stored once for any number of fits. ``key`` names a row."""
+    """Training rows, counted and stored once for any number of fits."""
 
-    def __init__(self, train: DataFrame, features: FeatureSet, key: str):
-        lot = F.pmod(F.xxhash64(key), F.lit(BOOTSTRAP_LOTS)).alias("_lot")
+    def __init__(self, train: DataFrame, features: FeatureSet):
         filled = train.dropna(subset=features.columns)
-        self._lots = materialize(filled.groupBy(*features.columns, lot).count())
-        self._n_lots, n_rows = self._lots.agg(F.count("*"), F.sum("count")).first()
+        self._counts = materialize(filled.groupBy(*features.columns).count())
+        self._n_distinct, n_rows = self._counts.agg(F.count("*"), F.sum("count")).first()
         self.n_rows = n_rows or 0
-        self.encoder = OneHotEncoder.fit(self._lots, features, weight="count")
+        self.encoder = OneHotEncoder.fit(self._counts, features, weight="count")
 
     def fit(self, kind: str, **settings: object) -> Classifier:
         """Fit a kind of ``CLASSIFIERS``; ``settings`` go to Spark's estimator."""
         estimator_class, _, defaults = CLASSIFIERS[kind]
         if len(self.encoder.values[self.encoder.features.target]) < 2:
             return Classifier(kind, self.encoder, None)
-        estimator = estimator_class(weightCol="count", **(defaults | settings))
-        rows = self._weighted_rows(keep_lots=kind == "forest")
+        estimator = estimator_class(**(defaults | settings))
+        if kind == "forest" or settings.get("subsamplingRate", 1) < 1:
+            rows = self._encoded(single_rows(self._counts, self.n_rows))
+        else:
+            rows = self._encoded(self._in_fixed_order(), "count")
+            estimator.setWeightCol("count")
         return Classifier(kind, self.encoder, estimator.fit(rows))
 
-    def _weighted_rows(self, keep_lots: bool) -> DataFrame:
-        group = [*self.encoder.features.columns, *(["_lot"] if keep_lots else [])]
-        spark = self._lots.sparkSession
-        least = 5_000 if keep_lots else 50_000
-        n_partitions = partitions_for(spark, self._n_lots, least=least, most=1_000_000)
-        # Seeded sampling repeats only if the rows come in the same partitions and order.
-        counts = (
-            self._lots.repartition(n_partitions, *group)
-            .groupBy(*group)
-            .agg(F.sum("count").alias("count"))
-            .sortWithinPartitions(*group)
-        )
-        encoded = self.encoder.encode_as_vectors(counts)
-        return materialize(encoded.select("features", self.encoder.label(), "count"))
+    def _in_fixed_order(self) -> DataFrame:
+        spark, columns = self._counts.sparkSession, self.encoder.features.columns
+        n_partitions = partitions_for(spark, self._n_distinct, least=50_000, most=1_000_000)
+        return self._counts.repartition(n_partitions, *columns).sortWithinPartitions(*columns)
+
+    def _encoded(self, rows: DataFrame, *kept: str) -> DataFrame:
+        encoded = self.encoder.encode_as_vectors(rows)
+        return materialize(encoded.select("features", self.encoder.label(), *kept))
 
 
 def _text(name: str) -> Column:

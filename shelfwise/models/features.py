@@ -2,6 +2,13 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.session import partitions_for
+
+_COPIES_PER_LOT = 1_000
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -37,3 +44,18 @@ INCOME_FEATURES = FeatureSet(
     numeric=("age", "education_years"),
     target="income",
 )
+
+
+def single_rows(counts: DataFrame, n_rows: int) -> DataFrame:
+    """Spell out distinct rows by their ``count``, ``n_rows`` in all, numbering each one's ``copy``.
+
+    The rows are placed and sorted by content, so seeded fits repeat however the input was split. A
+    mass of equal rows is spread over the partitions in lots.
+    """
+    content, count = counts.drop("count").columns, F.col("count")
+    first_copies = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_LOT))
+    lots = counts.withColumn("copy", F.explode(first_copies))
+    n_partitions = partitions_for(counts.sparkSession, n_rows, least=5_000, most=1_000_000)
+    placed = lots.repartition(n_partitions, *content, "copy").sortWithinPartitions(*content, "copy")
+    last = F.least(F.col("copy") + _COPIES_PER_LOT, count) - 1
+    return placed.select(*content, F.explode(F.sequence("copy", last)).alias("copy"))

@@ -79,6 +79,24 @@ def attach_codes(
     return Star(with_codes(rows.facts, _held_by(rows.facts, features)), dimensions).joined()
 
 
+def unseen_values(
+    rows: DataFrame, vocabulary: DataFrame, features: Sequence[str], group: str
+) -> DataFrame:
+    """Per group, each ``feature`` and ``category`` not in the vocabulary, with ``n_rows``."""
+    cells = rows.unpivot(group, list(features), "feature", "category").dropna(subset="category")
+    counts = cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows"))
+    unseen = join_lookups(counts, [(vocabulary, ["feature", "category"])], "left_anti")
+    return unseen.select(counts.columns)
+
+
+def unseen_error(feature: str, on_unseen: str) -> Column:
+    """What to evaluate for a row with a new category: false to ``skip`` it, or an error."""
+    if on_unseen not in ("skip", "raise"):
+        raise ValueError(f"on_unseen must be 'skip' or 'raise', not {on_unseen!r}")
+    message = F.format_string("training never saw the %s '%s'", F.lit(feature), F.col(feature))
+    return F.lit(False) if on_unseen == "skip" else F.raise_error(message)
+
+
 def sparse_one_hot(
     rows: Star, indexes: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
 ) -> DataFrame:
