@@ -1,23 +1,25 @@
 """Each reader's best unread books by dot product, without scoring every reader on every book.
 
-A score is at most the product of the two vectors' lengths. So the books are put on shelves, longest
-vectors first, and a reader stops at the first shelf that cannot beat the list in hand (the idea of
+A score is the product of the two vectors' lengths and the cosine between them. Everyone is scored
+against a small front shelf of the longest vectors, which settles nearly all readers (the idea of
 LEMP: Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 
-Everyone is scored against a small front shelf, which settles nearly all readers. Only the others
-are sent, in groups of bounded size, to the further shelves that could still change their list.
+The other books are gathered in cones around a few axes, and shelved by length within each cone. A
+reader's angle to a cone bounds the cosine, and so tells how long a book there must be to matter.
+Readers are sent, in groups of bounded size, only to the shelves that hold such books.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import number_array
-from shelfwise.operators.joins import distinct_keys, join_lookups, mentioned_in
+from shelfwise.operators.directions import angles_to, choose_axes
+from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups, mentioned_in
 from shelfwise.operators.ordering import number_rows, stack, top_k_per_group
 from shelfwise.operators.ratings import PAIR
 from shelfwise.operators.shelf_scoring import PICKS_TYPE, best_on_shelf
@@ -29,8 +31,10 @@ SHELF_SIZE = 4_096
 READERS_PER_TASK = 20_000
 
 _RESULT_SCHEMA = "user_id bigint, rank int, isbn string, score double"
-# Widens the bound a little, so that rounding never rules out a shelf.
+# Widen the bounds a little, so that rounding never rules out a shelf.
 _SLACK = 1 + 1e-9
+_ANGLE_SLACK = 1e-6
+_LENGTH_BANDS = 256
 _DEPTH_STEPS = 100
 
 
@@ -85,10 +89,13 @@ def _search(
     if walks is None:
         return _ranked_rows(lists)
 
-    walkers, shelved = run_together(
-        users.sparkSession, [partial(materialize, lists.where(walks)), partial(_shelve, books)]
-    )
-    further = _search_shelves(walkers, shelved, reads, k)
+    front = users.sparkSession.createDataFrame(longest[:FRONT_SHELF_SIZE].select(["isbn"]))
+    behind = books.join(F.broadcast(front), "isbn", "left_anti")
+    axes = choose_axes(books, ceil((books.count() - FRONT_SHELF_SIZE) / SHELF_SIZE))
+    steps = [partial(materialize, lists.where(walks)), partial(_shelve, behind, axes)]
+    walkers, shelved = run_together(users.sparkSession, steps)
+    visits = materialize(_visits(walkers, shelved, axes, next_length))
+    further = _search_shelves(walkers, visits, shelved, reads, k)
     found = further.union(walkers.select(further.columns)).select("user_id", F.inline("picks"))
     best = top_k_per_group(found, "user_id", [F.desc("score"), "isbn"], k)
     return _ranked_rows(lists.where(~walks)).unionByName(materialize(best))
@@ -133,14 +140,14 @@ def _search_front_shelf(users: DataFrame, shelf: pa.Table, reads: DataFrame, k:
     return readers.mapInArrow(add_picks, schema).withColumn("length_needed", _length_needed(k))
 
 
-def _shelve(books: DataFrame) -> DataFrame:
-    """The books behind the front shelf, with their ``shelf`` and their ``slot`` on it."""
-    behind = F.col("position") - FRONT_SHELF_SIZE
-    return (
-        number_rows(books, _longest_first(), "position")
-        .where(behind >= 0)
-        .withColumns({"shelf": (behind / SHELF_SIZE).cast("int"), "slot": behind % SHELF_SIZE})
+def _shelve(books: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Add the ``cone`` of the nearest axis, the ``angle`` to it, and the ``shelf``."""
+    angle = F.array_min("angles")
+    in_cones = books.withColumn("angles", angles_to(axes)).select(
+        *books.columns, angle.alias("angle"), (F.array_position("angles", angle) - 1).alias("cone")
     )
+    numbered = number_rows(in_cones, ["cone", *_longest_first()], "position")
+    return numbered.withColumn("shelf", (F.col("position") / SHELF_SIZE).cast("int"))
 
 
 def _choose_walkers(
@@ -165,29 +172,54 @@ def _choose_walkers(
     return None
 
 
-def _visits(walkers: DataFrame, shelved: DataFrame) -> DataFrame:
-    """One row per reader and ``shelf`` whose longest vector has the length that they need."""
-    # One number per shelf. A model has fewer than 2**31 books, so these take at most 4 MB.
-    longest = shelved.where(F.col("slot") == 0).select("length").collect()
-    lengths = number_array(row["length"] for row in longest)
-    n_shelves = F.size(F.filter(lengths, lambda length: length >= F.col("length_needed")))
-    return walkers.select("user_id", "factors", _each_below(n_shelves).alias("shelf"))
+def _visits(
+    walkers: DataFrame, shelved: DataFrame, axes: np.ndarray, max_length: float
+) -> DataFrame:
+    """Each ``user_id`` with every ``shelf`` that could hold a book for their list."""
+
+    def band(length: Column) -> Column:
+        share = F.least(F.try_divide(length, F.lit(max_length)), F.lit(2.0))
+        return F.floor(share * _LENGTH_BANDS).alias("band")
+
+    # For each cone and band of lengths: the shelves and the spread of the books at least so long.
+    extent = [F.min("first").alias("first"), *(F.max(c).alias(c) for c in ("last", "angle"))]
+    reach = (
+        shelved.withColumns({"first": F.col("shelf"), "last": F.col("shelf")})
+        .groupBy("cone", band(F.col("length")))
+        .agg(*extent)
+        .withColumn("band", _each_below(F.col("band") + 1))
+        .groupBy("cone", "band")
+        .agg(*extent)
+    )
+    reach = materialize(reach)
+    cones = reach.where("band = 0").select("cone", "angle")
+    aims = walkers.select("*", F.posexplode(angles_to(axes)).alias("cone", "aim"))
+    best_cosine = F.cos(F.greatest(F.col("aim") - F.col("angle") - _ANGLE_SLACK, F.lit(0.0)))
+    needed = F.col("length_needed") / F.greatest(best_cosine, F.lit(_ANGLE_SLACK))
+    # Both tables are bounded by the numbers of axes and of bands.
+    ranges = (
+        aims.join(F.broadcast(cones), "cone")
+        .select("user_id", "cone", band(needed))
+        .join(F.broadcast(reach), ["cone", "band"])
+    )
+    shelf = F.explode(F.sequence("first", "last")).alias("shelf")
+    return ranges.select("user_id", shelf).distinct()
 
 
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _search_shelves(walkers: DataFrame, shelved: DataFrame, reads: DataFrame, k: int) -> DataFrame:
+def _search_shelves(
+    walkers: DataFrame, visits: DataFrame, shelved: DataFrame, reads: DataFrame, k: int
+) -> DataFrame:
     """``user_id`` and ``picks`` for each shelf that a reader visits.
 
     A shelf's visitors are divided into lots, and each lot meets a copy of the shelf in one task.
     """
-    visits = _visits(walkers, shelved)
-    n_visitors = [count for _, count in sorted(visits.groupBy("shelf").count().collect())]
-    n_lots = number_array(ceil(n / READERS_PER_TASK) for n in n_visitors)[F.col("shelf")]
-    copies = shelved.where(F.col("shelf") < len(n_visitors)).select(
-        "isbn", "factors", "shelf", _each_below(n_lots).alias("lot")
+    lots = visits.groupBy("shelf").agg(F.ceil(F.count("*") / READERS_PER_TASK).alias("n_lots"))
+    copies = shelved.join(lots, "shelf").select(
+        "isbn", "factors", "shelf", _each_below(F.col("n_lots")).alias("lot")
     )
     lookups = [(walkers.select("user_id"), "user_id"), (shelved.select("isbn", "shelf"), "isbn")]
     read = (
@@ -195,8 +227,12 @@ def _search_shelves(walkers: DataFrame, shelved: DataFrame, reads: DataFrame, k:
         .groupBy("user_id", "shelf")
         .agg(F.collect_set("isbn").alias("read"))
     )
-    visits = visits.join(read, ["user_id", "shelf"], "left")
-    visits = visits.withColumn("lot", F.pmod(F.xxhash64("user_id"), n_lots))
+    visits = (
+        join_lookup(visits, lots, "shelf")
+        .join(read, ["user_id", "shelf"], "left")
+        .join(walkers.select("user_id", "factors"), "user_id")
+        .withColumn("lot", F.pmod(F.xxhash64("user_id"), "n_lots"))
+    )
 
     def pick(readers: pa.Table, shelf: pa.Table) -> pa.Table:
         return readers.select(["user_id"]).append_column("picks", best_on_shelf(readers, shelf, k))
