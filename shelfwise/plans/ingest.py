@@ -1,17 +1,33 @@
 """Jobs that load delivered files. Rejected lines go to quarantine under ``out_dir``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hashed_item_id
 from shelfwise.operators.cleaning import CASE_COLUMNS, complete_cases
 from shelfwise.operators.ordering import stack
+from shelfwise.session import run_together, small_frame
 from shelfwise.sources import layouts
-from shelfwise.sources.delimited import parse_lines
-from shelfwise.sources.deliveries import load_with_quarantine, read_accepted, read_lines
-from shelfwise.sources.inference import infer_column_types, read_inferred
+from shelfwise.sources.delimited import Layout
+from shelfwise.sources.deliveries import (
+    delivery_path,
+    load_with_quarantine,
+    open_delivery,
+    parse_delivery,
+    read_all_lines,
+)
+from shelfwise.sources.inference import infer_column_types, read_any_csv, read_inferred
+from shelfwise.sources.mixed_csv import read_by_header, write_by_header
 from shelfwise.sources.outputs import Workspace
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, table_path
+
+_CELLS_SCHEMA = (
+    "line_id bigint, position int, column_name string, column_type string, "
+    "whole_value bigint, double_value double, text_value string"
+)
+_VALUE_TYPES = {"whole": ("int", "bigint"), "double": ("double",), "text": ("string",)}
 
 
 def read_users_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +48,7 @@ def read_ratings_dump(spark: SparkSession, data_dir: str, out_dir: str | None =
 def dump_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of a raw delivery, by file and status, before loading it."""
     checked = stack(
-        parse_lines(read_lines(spark, data_dir, layout), layout).select(
+        parse_delivery(spark, data_dir, layout).select(
             F.lit(layout.kind).alias("kind"), "file_name", "status", "line_id"
         )
         for layout in layouts.DUMP_LAYOUTS
@@ -64,7 +80,7 @@ def read_census_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema of each kind of CSV file from all of its values."""
     return stack(
-        infer_column_types(read_lines(spark, data_dir, layout), layout).select(
+        infer_column_types(*open_delivery(spark, data_dir, layout)).select(
             F.lit(layout.kind).alias("kind"), "*"
         )
         for layout in layouts.CSV_LAYOUTS
@@ -72,16 +88,37 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, data_dir: str, *, kind: str = "books") -> DataFrame:
-    """Read one kind of CSV file under its header's names, with inferred column types."""
-    layout = {layout.kind: layout for layout in layouts.CSV_LAYOUTS}[kind]
-    return read_inferred(read_lines(spark, data_dir, layout), layout)
+    """Read the CSV files of any one kind under their own header's names, with inferred types."""
+    layout = Layout(kind, layouts.CSV, header="", fields=())
+    path = delivery_path(spark, data_dir, layout)
+    if path != table_path(data_dir, layout.dialect.lines_table):
+        return read_any_csv(spark, path)
+    lines, _ = open_delivery(spark, data_dir, layout)
+    return read_inferred(lines)
+
+
+def import_csv_by_header(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_columns: str = "ISBN"
+) -> DataFrame:
+    """Store a mixed folder of CSV files as one typed table per header, in the output ``imported``.
 
+    ``text_columns`` names, with commas between, the columns that stay text whatever they hold. The
+    result lists every stored value that is not empty, with its line, column and type.
+    """
+    lines = read_all_lines(spark, data_dir, layouts.CSV)
+    write = partial(write_by_header, lines, text_columns.split(","))
+    tables = read_by_header(spark, Workspace(spark, out_dir).publish("imported", write))
+    return stack([small_frame(spark, [], _CELLS_SCHEMA), *(_cells(*table) for table in tables)])
 
-def modelling_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the user, book and rating CSV files into one table of complete cases."""
+
+def modelling_table_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Join user, book and rating CSV files, delivered or cleaned, into complete cases."""
+    workspace = Workspace(spark, out_dir)
     kinds = (layouts.CSV_USERS, layouts.CSV_BOOKS, layouts.CSV_RATINGS)
-    cases = complete_cases(*(read_accepted(spark, data_dir, layout) for layout in kinds))
-    return cases.joined().select(CASE_COLUMNS)
+    loads = [partial(load_with_quarantine, workspace, data_dir, layout) for layout in kinds]
+    return complete_cases(*run_together(spark, loads)).joined().select(CASE_COLUMNS)
 
 
 def books_csv_round_trip(
@@ -89,3 +126,18 @@ def books_csv_round_trip(
 ) -> DataFrame:
     """Hand the catalogue on as CSV files and read it back with every value unchanged."""
     return Workspace(spark, out_dir).export_csv("books", read_table(spark, data_dir, "books"))
+
+
+def _cells(names: list[str], table: DataFrame) -> DataFrame:
+    """One row per non-null value of an imported table, in the value column for its type."""
+    table, cells = table.toDF("line_id", *(f"field_{i}" for i in range(len(names)))), []
+    for position, (field, data_type) in enumerate(table.dtypes[1:]):
+        about = {"position": position, "column_name": names[position], "column_type": data_type}
+        values = {
+            f"{kind}_value": F.lit(F.col(field) if data_type in types else None).cast(types[-1])
+            for kind, types in _VALUE_TYPES.items()
+        }
+        parts = (F.lit(part).alias(name) for name, part in (about | values).items())
+        cells.append(F.struct(*parts))
+    listed = table.select("line_id", F.inline(F.array(*cells)))
+    return listed.dropna("all", subset=[f"{kind}_value" for kind in _VALUE_TYPES])

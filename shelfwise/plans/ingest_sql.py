@@ -1,6 +1,6 @@
 """The results of the loading jobs, stated in DuckDB SQL."""
 
-from shelfwise.plans.inputs_sql import DECIMAL, item_id, numeric, whole
+from shelfwise.plans.inputs_sql import DECIMAL, LIVES_IN_USA, PLACE_COLUMNS, item_id, numeric, whole
 from shelfwise.sources.delimited import Layout
 from shelfwise.sources.layouts import CSV_LAYOUTS, DUMP_LAYOUTS
 
@@ -56,13 +56,22 @@ dump_ratings AS (
     FROM dump WHERE kind = 'ratings' AND status = 'accepted'
 )"""
 
+_CSV_FIELDS = f"""[
+    nullif(if(token[1] = '"', replace(token[2:-2], '""', '"'), token), '')
+    FOR token IN regexp_extract_all(line || ',', '{_CSV_FIELD},', 1)
+]"""
+_IS_QUOTED_WELL = f"regexp_full_match(line || ',', '({_CSV_FIELD},)+')"
+_INFERRED_TYPE = f"""CASE
+    WHEN name = 'ISBN' OR count(value) = 0 THEN 'string'
+    WHEN count({whole("value", "INT")}) = count(value) THEN 'int'
+    WHEN count({whole("value", "BIGINT")}) = count(value) THEN 'bigint'
+    WHEN bool_and(regexp_full_match(value, '{DECIMAL}')) THEN 'double'
+    ELSE 'string' END"""
+
 PARSED_CSV = f"""quoted_well AS (
-    SELECT line_id, kind, string_split(header, ',') AS names, [
-        nullif(if(token[1] = '"', replace(token[2:-2], '""', '"'), token), '')
-        FOR token IN regexp_extract_all(line || ',', '{_CSV_FIELD},', 1)
-    ] AS f
+    SELECT line_id, kind, file_name, string_split(header, ',') AS names, {_CSV_FIELDS} AS f
     FROM csv_lines JOIN {_headers(CSV_LAYOUTS)} USING (kind)
-    WHERE line <> header AND regexp_full_match(line || ',', '({_CSV_FIELD},)+')
+    WHERE line <> header AND {_IS_QUOTED_WELL}
 ),
 well_formed AS (SELECT * FROM quoted_well WHERE len(f) = len(names))"""
 
@@ -115,11 +124,7 @@ header_fields AS (
 ),
 cells AS (SELECT kind, unnest(f) AS value, generate_subscripts(f, 1) AS place FROM well_formed)
 SELECT kind, (place - 1)::INT AS position, if(name = '', '_c0', name) AS column_name,
-       CASE WHEN name = 'ISBN' OR count(value) = 0 THEN 'string'
-            WHEN count({whole("value", "INT")}) = count(value) THEN 'int'
-            WHEN count({whole("value", "BIGINT")}) = count(value) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(value, '{DECIMAL}')) THEN 'double'
-            ELSE 'string' END AS inferred_type,
+       {_INFERRED_TYPE} AS inferred_type,
        count(value) AS n_values
 FROM header_fields LEFT JOIN cells USING (kind, place)
 GROUP BY kind, place, name
@@ -141,4 +146,45 @@ joined AS (
 SELECT * FROM joined WHERE COLUMNS(*) IS NOT NULL
 """
 
+DUMP_COMPLETE_CASES = f"""
+WITH {PARSED_DUMP},
+joined AS (
+    SELECT user_id, isbn, rating, author, title, publisher, {PLACE_COLUMNS},
+           {numeric("pub_year")} AS year, {numeric("dump_users.age")} AS age
+    FROM dump_ratings JOIN dump_users USING (user_id) JOIN dump_books USING (isbn)
+)
+SELECT * FROM joined WHERE COLUMNS(*) IS NOT NULL AND rating <> 0 AND state <> '' AND {LIVES_IN_USA}
+"""
+
+CSV_TYPED_VALUES = f"""
+WITH lines AS (
+    SELECT line_id, line, {_CSV_FIELDS} AS f, {_IS_QUOTED_WELL} AS is_quoted_well,
+           first_value(line) OVER (PARTITION BY file_name ORDER BY line_id) AS header
+    FROM csv_lines WHERE line <> ''
+),
+headers AS (
+    SELECT DISTINCT header, [
+        if(list_position([lower(name) FOR name IN f], lower(f[i + 1])) > i AND f[i + 1] NOTNULL,
+           f[i + 1], '_c' || i)
+        FOR i IN range(len(f))
+    ] AS names
+    FROM lines WHERE line = header AND is_quoted_well
+),
+cells AS (
+    SELECT line_id, header, generate_subscripts(f, 1) AS place, unnest(names) AS name,
+           unnest(f) AS value
+    FROM lines JOIN headers USING (header)
+    WHERE line <> header AND is_quoted_well AND len(f) = len(names)
+),
+types AS (
+    SELECT header, place, {_INFERRED_TYPE} AS column_type FROM cells GROUP BY header, place, name
+)
+SELECT line_id, (place - 1)::INT AS position, name AS column_name, column_type,
+       try_cast(if(column_type IN ('int', 'bigint'), value, NULL) AS BIGINT) AS whole_value,
+       try_cast(if(column_type = 'double', value, NULL) AS DOUBLE) AS double_value,
+       if(column_type = 'string', value, NULL) AS text_value
+FROM cells JOIN types USING (header, place)
+WHERE value IS NOT NULL
+"""
+
 ALL_BOOKS = "SELECT * FROM books"

@@ -1,25 +1,34 @@
 """A stored table that takes batches of changes without being rewritten for each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwise.session import fits_broadcast, small_frame
+from shelfwise.session import fits_broadcast, shuffle_partitions, small_frame
+from shelfwise.sources.buckets import read_buckets, write_buckets
 from shelfwise.sources.outputs import Output
 
 # This many Parquet folders of one generation are merged into one of the next. So the rewrites of a
 # row, and the folders a reader opens, grow only with the logarithm of the number of batches.
 MERGE_WIDTH = 8
 
+# Up to so many wanted keys become a filter on the scan; more of them are joined.
+_KEYS_IN_A_FILTER = 1_000
+
 
 class ChangeTable:
     """Batches of rows in Parquet, reduced by ``fold`` when they are read or merged.
 
-    ``fold`` turns the rows of each ``key``, which is never null, into one row of the same schema,
-    such as the newest or the sum. Its result must not depend on how often or in which groups it is
+    ``fold`` reduces the rows of each ``key``, which is never null, to rows of the same schema, such
+    as the newest or the sum. Its result must not depend on how often or in which groups it is
     applied. Without it, the table simply grows. A batch appears in one commit, so a stop leaves
     the old table or the new one.
+
+    Large folders are stored in buckets of the key. Changes are then brought to the stored rows,
+    and the rows that they leave alone are never shuffled.
     """
 
     def __init__(
@@ -40,7 +49,20 @@ class ChangeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._output.last_commit()["folders"])
+        return self._merged(self._current_parts())
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the distinct values that ``wanted`` has for a key of one column.
+
+        For a few keys, only their buckets are opened.
+        """
+        [key], parts = self._key, self._current_parts()
+        values = [row[key] for row in wanted.select(key).take(_KEYS_IN_A_FILTER + 1)]
+        if len(values) <= _KEYS_IN_A_FILTER:
+            parts = [part.where(F.col(key).isin(values)) for part in parts]
+        else:
+            parts = [part.join(wanted, key, "left_semi").select(part.columns) for part in parts]
+        return self._fold(reduce(DataFrame.union, parts))
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch, unless its ``batch_id`` shows it to be a replay of the last one."""
@@ -55,32 +77,58 @@ class ChangeTable:
             # A stream with state must work through a replayed batch to rebuild that state.
             changes.write.format("noop").mode("append").save()
             return
-        names = [*last["folders"], self._write(self._fold(changes))]
+        buckets = last.get("buckets", {})
+        names = [*last["folders"], self._write(self._fold(changes), buckets)]
         generations = [*last.get("generations", []), 0]
         while generations[-MERGE_WIDTH:] == [generations[-1]] * MERGE_WIDTH:
-            names[-MERGE_WIDTH:] = [self._write(self._read(names[-MERGE_WIDTH:]))]
+            merged = self._merged(self._parts(names[-MERGE_WIDTH:], buckets))
+            names[-MERGE_WIDTH:] = [self._write(merged, buckets)]
             generations[-MERGE_WIDTH:] = [generations[-1] + 1]
-        newest_batch_id = last_batch_id if batch_id is None else batch_id
-        self._output.commit(names, generations=generations, batch_id=newest_batch_id)
-
-    def _write(self, rows: DataFrame) -> str:
-        return self._output.write_folder(rows.write.parquet)
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return small_frame(self._output.spark, [], self._schema)
-        if len(names) == 1 or not self._key:
-            return self._scan(names)
-        oldest, changes = self._scan(names[:1]), self._scan(names[1:])
-        changed_keys = changes.select(self._key)
-        if fits_broadcast(oldest) or not fits_broadcast(changed_keys):
+        self._output.commit(
+            names,
+            generations=generations,
+            buckets={name: buckets[name] for name in names if name in buckets},
+            batch_id=last_batch_id if batch_id is None else batch_id,
+        )
+
+    def _write(self, rows: DataFrame, buckets: dict[str, int]) -> str:
+        """Write a new folder and return its name. If it gets buckets, note their number."""
+        # A key's bucket depends on its type, so rows are stored in the types they are read in.
+        rows = rows.to(StructType.fromDDL(self._schema))
+        if not self._key or fits_broadcast(rows):
+            return self._output.write_folder(rows.write.parquet)
+        n_buckets = shuffle_partitions(rows.sparkSession)
+        name = self._output.write_folder(partial(write_buckets, rows, self._key, n_buckets))
+        buckets[name] = n_buckets
+        return name
+
+    def _current_parts(self) -> list[DataFrame]:
+        last = self._output.last_commit()
+        return self._parts(last["folders"], last.get("buckets", {}))
+
+    def _parts(self, names: Sequence[str], buckets: Mapping[str, int]) -> list[DataFrame]:
+        """The folders' rows, oldest first; an empty table if there are none."""
+        spark = self._output.spark
+
+        def scan(name: str) -> DataFrame:
+            folder = self._output.path(name)
+            if name in buckets:
+                return read_buckets(spark, self._schema, self._key, buckets[name], folder)
+            return spark.read.schema(self._schema).parquet(folder)
+
+        return [scan(name) for name in names] or [small_frame(spark, [], self._schema)]
+
+    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+        if len(parts) == 1 or not self._key:
+            return reduce(DataFrame.union, parts)
+        oldest, changes = parts[0], reduce(DataFrame.union, parts[1:])
+        if fits_broadcast(oldest):
             return self._fold(oldest.union(changes))
-        # Few changes to a large table: the rows that they leave alone need no shuffle.
+        changed_keys = changes.select(self._key).distinct()
+        if fits_broadcast(changed_keys):
+            changed_keys = F.broadcast(changed_keys)
         touched, untouched = (
-            oldest.join(F.broadcast(changed_keys), self._key, how).select(oldest.columns)
+            oldest.join(changed_keys, self._key, how).select(oldest.columns)
             for how in ("left_semi", "left_anti")
         )
         return untouched.union(self._fold(touched.union(changes)))
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        return self._output.spark.read.schema(self._schema).parquet(*map(self._output.path, names))

@@ -30,9 +30,9 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read a folder made by ``write_csv``. A row that does not fit the schema is an error."""
+    """Read a folder made by ``write_csv``. A header or row that defies the schema is an error."""
     # By default the reader takes "" for null too. Naming a text that no file holds as the marker
     # leaves only the empty field as null.
     unused_text = uuid4().hex
     reader = spark.read.schema(schema).options(nullValue=unused_text, mode="FAILFAST", **_FORMAT)
-    return reader.csv(folder, multiLine=True)
+    return reader.csv(folder, multiLine=True, enforceSchema=False, recursiveFileLookup=True)

@@ -8,6 +8,7 @@ import csv
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,24 +45,34 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """One kind of file. ``fields`` go by position, and ``None`` passes over a field."""
+    """One kind of file. ``fields`` go by position, and ``None`` passes over a field.
+
+    ``clean_columns`` names the last fields as the cleaning job does, if it writes this kind.
+    """
 
     kind: str
     dialect: Dialect
     header: str
     fields: tuple[Field | None, ...]
     extra_fields_allowed: bool = False
+    clean_columns: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         """The names of the fields that are read."""
         return [field.name for field in self.fields if field]
 
-    @property
+    @cached_property
     def header_names(self) -> list[str]:
-        """The column names in the header; ``_c<position>`` where it has none."""
+        """The column names in the header; ``_c<position>`` for an empty or repeated one."""
         names = next(csv.reader([self.header], delimiter=self.dialect.separator))
-        return [name or f"_c{position}" for position, name in enumerate(names)]
+        folded = [name.lower() for name in names]
+        return [f"_c{i}" if folded[i] in ("", *folded[:i]) else n for i, n in enumerate(names)]
+
+    def as_cleaned(self) -> "Layout":
+        """The layout of this kind's files as the cleaning job writes them."""
+        n_dropped = len(self.header_names) - len(self.clean_columns)
+        return replace(self, header=",".join(self.clean_columns), fields=self.fields[n_dropped:])
 
     def only(self, *names: str) -> "Layout":
         """The same layout, reading and checking just the named fields."""
@@ -80,7 +91,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     fields = {position: field for position, field in enumerate(layout.fields) if field}
     # A generator keeps later filters from being pushed below the split, which would repeat it.
     split = lines.withColumn("_text", _decoded(F.col("line"), dialect)).withColumn(
-        "_values", F.explode(F.array(_split(F.col("_text"), dialect)))
+        "_values", F.explode(F.array(split_fields(F.col("_text"), dialect)))
     )
     texts = {field: F.get("_values", position) for position, field in fields.items()}
     given = {field: ~text.isin(*dialect.null_texts) for field, text in texts.items()}
@@ -95,11 +106,7 @@ def accepted_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
     return parsed.where(F.col("status") == ACCEPTED).select("line_id", *layout.columns)
 
 
-def _decoded(line: Column, dialect: Dialect) -> Column:
-    return F.decode(line.cast("binary"), dialect.charset) if dialect.charset else line
-
-
-def _split(text: Column, dialect: Dialect) -> Column:
+def split_fields(text: Column, dialect: Dialect) -> Column:
     """A line's fields without their quotes and escapes; null if it breaks the quoting rule."""
     separator = re.escape(dialect.separator)
     terminated = F.concat(text, F.lit(dialect.separator))
@@ -123,6 +130,10 @@ def _split(text: Column, dialect: Dialect) -> Column:
     )
 
 
+def _decoded(line: Column, dialect: Dialect) -> Column:
+    return F.decode(line.cast("binary"), dialect.charset) if dialect.charset else line
+
+
 def _typed(text: Column, field: Field) -> Column:
     return text if field.data_type == "string" else whole_number(text, field.data_type)
 

@@ -2,16 +2,20 @@
 
 A delivery is a folder. It holds either a table of lines that were landed earlier
 (``dump_lines.parquet``, ``csv_lines.parquet``) or the files themselves, plain or compressed:
-``users*.csv`` or a folder ``users``, and likewise for the other kinds.
+``users*.csv`` or a folder ``users``, and likewise for the other kinds. All files of a kind must
+start with the same header: the layout's own, or the one that the cleaning job writes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import join_lookup
 from shelfwise.operators.ordering import running_total
 from shelfwise.sources import files
-from shelfwise.sources.delimited import ACCEPTED, HEADER, Layout, accepted_rows, parse_lines
+from shelfwise.sources.csv_files import read_csv
+from shelfwise.sources.delimited import ACCEPTED, HEADER, Dialect, Layout, parse_lines
 from shelfwise.sources.outputs import Workspace
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.tables import read_table, table_path
@@ -27,54 +31,64 @@ def delivery_path(spark: SparkSession, folder: str, layout: Layout) -> str:
     return files.child(folder, "{" + f"{layout.kind},{layout.kind}*.csv*" + "}")
 
 
-def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The ``line_id``, ``file_name`` and ``line`` of every delivered line of one kind."""
+def open_delivery(spark: SparkSession, folder: str, layout: Layout) -> tuple[DataFrame, Layout]:
+    """One kind's ``line_id``, ``file_name`` and ``line``, with the layout that their header names.
+
+    A file that starts with any other header is an error.
+    """
     path = delivery_path(spark, folder, layout)
-    if path != table_path(folder, layout.dialect.lines_table):
-        return number_file_lines(spark, path)
-    lines = read_table(spark, folder, layout.dialect.lines_table)
-    return lines.where(F.col("kind") == layout.kind).drop("kind")
+    if path == table_path(folder, layout.dialect.lines_table):
+        lines = read_table(spark, folder, layout.dialect.lines_table)
+        return lines.where(F.col("kind") == layout.kind).drop("kind"), layout
+    if layout.clean_columns and _some_header(spark, path) == layout.as_cleaned().header.encode():
+        return _number_clean_records(spark, path, layout.clean_columns), layout.as_cleaned()
+    lines = number_file_lines(spark, path)
+    strangers = file_headers(lines).where(F.col("header") != layout.header)
+    for name, header in strangers.select("file_name", F.make_valid_utf8("header")).take(1):
+        raise ValueError(f"{name} has the unknown header {header!r}; expected {layout.header!r}")
+    return lines, layout
+
+
+def read_all_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
+    """The lines of every kind: the landed table, or else all files below the folder, by path."""
+    if files.exists(spark, table_path(folder, dialect.lines_table)):
+        return read_table(spark, folder, dialect.lines_table).drop("kind")
+    return number_file_lines(spark, folder, named_by="file_path")
+
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``header``, the first line that is not empty."""
+    filled = lines.where(F.col("line") != "")
+    return filled.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
 
-def number_file_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def number_file_lines(spark: SparkSession, path: str, named_by: str = "file_name") -> DataFrame:
     """Read text files as ``line_id``, ``file_name`` and ``line``, leaving the bytes as they are.
 
     Ids run from 1 in the order of path and position, however Spark splits the files, so a
     train/test split by id is repeatable. Only one count per file block is sorted, not the lines.
     """
-    landed = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "_metadata.file_name",
-            F.monotonically_increasing_id().alias("arrival"),
-            F.col("value").cast("binary").alias("line"),
-        )
-    )
-    block = ["file_path", "file_block_start"]
-    blocks = landed.groupBy(*block).agg(
-        F.count("*").alias("n_lines"), F.min("arrival").alias("first_arrival")
-    )
-    blocks = running_total(blocks, block, "n_lines", "lines_before")
-    line_id = F.col("lines_before") + F.col("arrival") - F.col("first_arrival") + 1
-    return join_lookup(landed, blocks, block).select(
-        line_id.alias("line_id"), "file_name", F.col("line").cast("string")
-    )
+    return _numbered(spark.read.text(path, recursiveFileLookup=True), F.col("value"), named_by)
 
 
-def read_accepted(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The typed rows of the accepted lines, without storing anything."""
-    return accepted_rows(parse_lines(read_lines(spark, folder, layout), layout), layout)
+def parse_delivery(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """Every delivered line of one kind, with its ``status`` and typed fields."""
+    return parse_lines(*open_delivery(spark, folder, layout))
 
 
 def load_with_quarantine(workspace: Workspace, folder: str, layout: Layout) -> DataFrame:
-    """Parse one kind of file once, store the outcome and return the accepted rows.
+    """Parse one kind of file once, store the outcome and return the accepted rows."""
+    return store_outcomes(workspace, parse_delivery(workspace.spark, folder, layout), layout)
+
+
+def store_outcomes(workspace: Workspace, parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Store parsed lines, report the rejected ones by status, and return the accepted rows.
 
     The output ``<kind>_lines`` is split by ``outcome``. Its folder ``outcome=quarantined`` keeps
-    each rejected line as delivered, with its file name, line id and status.
+    each rejected line as delivered, with its file name, line id and status. The report is
+    ``<kind>_rejected``.
     """
-    parsed = parse_lines(read_lines(workspace.spark, folder, layout), layout)
-    status = F.col("status")
+    status, outcome = F.col("status"), F.col("outcome")
     sorted_out = parsed.select(
         "line_id",
         "file_name",
@@ -84,4 +98,41 @@ def load_with_quarantine(workspace: Workspace, folder: str, layout: Layout) -> D
         F.when(status.isin(ACCEPTED, HEADER), status).otherwise(QUARANTINED).alias("outcome"),
     )
     stored = workspace.store(f"{layout.kind}_lines", sorted_out, partition_by="outcome")
-    return stored.where(F.col("outcome") == ACCEPTED).select("line_id", *layout.columns)
+    rejected = stored.where(outcome == QUARANTINED).groupBy(status).count()
+    workspace.report(f"{layout.kind}_rejected", **dict(rejected.collect()))
+    return stored.where(outcome == ACCEPTED).select("line_id", *layout.columns)
+
+
+def _some_header(spark: SparkSession, path: str) -> bytes | None:
+    """The first line of one of the files."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    return next((row[0] for row in lines.select(F.col("value").cast("binary")).take(1)), None)
+
+
+def _number_clean_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Like ``number_file_lines`` for the library's own CSV, whose records may span lines."""
+    records = read_csv(spark, path, ", ".join(f"{name} string" for name in names))
+    texts = (F.replace(F.coalesce(name, F.lit("")), F.lit('"'), F.lit('""')) for name in names)
+    line = F.concat(F.lit('"'), F.concat_ws('","', *texts), F.lit('"'))
+    return _numbered(records, line, "file_name")
+
+
+def _numbered(scan: DataFrame, line: Column, named_by: str) -> DataFrame:
+    landed = materialize(
+        scan.select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.col(f"_metadata.{named_by}").alias("file_name"),
+            F.monotonically_increasing_id().alias("arrival"),
+            line.cast("binary").alias("line"),
+        )
+    )
+    block = ["file_path", "file_block_start"]
+    blocks = landed.groupBy(*block).agg(
+        F.count("*").alias("n_lines"), F.min("arrival").alias("first_arrival")
+    )
+    blocks = running_total(blocks, block, "n_lines", "lines_before")
+    line_id = F.col("lines_before") + F.col("arrival") - F.col("first_arrival") + 1
+    return join_lookup(landed, blocks, block).select(
+        line_id.alias("line_id"), "file_name", F.col("line").cast("string")
+    )

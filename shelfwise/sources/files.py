@@ -33,6 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free, in a folder that exists."""
+    (file_system, old), (_, new) = locate(spark, path), locate(spark, new_path)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(f"{new_path} exists already; is another run writing there?")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     file_system, location = locate(spark, path)
@@ -45,12 +52,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file that appears whole or not at all. An existing file is an error."""
-    file_system, location = locate(spark, path)
-    _, draft = locate(spark, child(posixpath.dirname(path), f".{uuid4().hex}.draft"))
-    stream = file_system.create(draft, False)
+    draft = child(posixpath.dirname(path), f".{uuid4().hex}.draft")
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(value, indent=2).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} exists already; is another run writing to the same folder?")
+    rename(spark, draft, path)

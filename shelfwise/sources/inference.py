@@ -1,5 +1,6 @@
 """Infer column types of delimited files from every value, not from a sample."""
 
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import is_decimal
 from shelfwise.sources.delimited import Field, Layout, accepted_rows, parse_lines
-from shelfwise.sources.deliveries import number_file_lines
+from shelfwise.sources.deliveries import file_headers, number_file_lines
 from shelfwise.sources.layouts import CSV
 
 # From narrow to wide: each type holds all values of those before it.
 TYPES = ("int", "bigint", "double", "string")
 
 # Columns of codes, which stay text even if all digits, because leading zeros matter.
-CODE_COLUMNS = ("ISBN",)
+CODE_COLUMNS = ("ISBN", "isbn")
 
 
 def infer_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -23,11 +24,51 @@ def infer_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
     The type is the narrowest that fits every non-empty value of the well-formed lines, and
     ``string`` for a column without values.
     """
-    texts = _text_rows(lines, layout).drop("line_id")
+    return _column_types(_text_rows(lines, layout), layout, CODE_COLUMNS)
+
+
+def read_inferred(lines: DataFrame) -> DataFrame:
+    """The well-formed lines of files with one header, named by it and typed by their values."""
+    headers = [header for (header,) in file_headers(lines).select("header").distinct().take(2)]
+    if len(headers) > 1:
+        raise ValueError(f"the files have different headers, such as {sorted(headers)}")
+    if not headers:
+        return lines.select("line_id").limit(0)
+    layout = Layout("any", CSV, headers[0], fields=())
+    return with_inferred_types(_text_rows(lines, layout), layout, CODE_COLUMNS)
+
+
+def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_inferred`` for the CSV files at a path."""
+    return read_inferred(number_file_lines(spark, path))
+
+
+def as_text(layout: Layout) -> Layout:
+    """The layout that reads every field of the header as text."""
+    fields = tuple(Field(f"field_{position}") for position in range(len(layout.header_names)))
+    return replace(layout, fields=fields, extra_fields_allowed=False)
+
+
+def with_inferred_types(
+    texts: DataFrame, layout: Layout, text_columns: Collection[str]
+) -> DataFrame:
+    """Rows read ``as_text``, as their line id and typed columns under the header's names."""
+    types = [row.inferred_type for row in _column_types(texts, layout, text_columns).collect()]
+    fields = zip(as_text(layout).columns, types, strict=True)
+    *names, line_id = _made_unique([*layout.header_names, "line_id"])
+    return texts.select("line_id", *(F.col(f).cast(to) for f, to in fields)).toDF(line_id, *names)
+
+
+def _text_rows(lines: DataFrame, layout: Layout) -> DataFrame:
+    return accepted_rows(parse_lines(lines, as_text(layout)), as_text(layout))
+
+
+def _column_types(texts: DataFrame, layout: Layout, text_columns: Collection[str]) -> DataFrame:
     columns = []
-    for position, (name, text) in enumerate(zip(layout.header_names, texts.columns, strict=True)):
+    for position, text in enumerate(as_text(layout).columns):
+        name = layout.header_names[position]
         widest = F.get(F.lit(list(TYPES)), F.max(_narrowest_type(F.col(text))))
-        inferred = F.lit("string") if name in CODE_COLUMNS else F.coalesce(widest, F.lit("string"))
+        inferred = F.lit("string") if name in text_columns else F.coalesce(widest, F.lit("string"))
         columns.append(
             F.struct(
                 F.lit(position).alias("position"),
@@ -39,33 +80,14 @@ def infer_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
     return texts.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def read_inferred(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The well-formed lines, named by the header and typed by ``infer_column_types``."""
-    texts = _text_rows(lines, layout)
-    columns = [
-        F.col(_field_name(column.position)).cast(column.inferred_type).alias(column.column_name)
-        for column in infer_column_types(lines, layout).collect()
-    ]
-    return texts.select("line_id", *columns)
-
-
-def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_inferred``, for CSV files with no declared layout: the first line names it."""
-    lines = number_file_lines(spark, path)
-    header = lines.agg(F.min_by("line", "line_id")).first()[0]
-    if not header:
-        raise ValueError(f"{path} does not start with a header")
-    return read_inferred(lines, Layout("any", CSV, header, fields=()))
-
-
-def _field_name(position: int) -> str:
-    return f"field_{position}"
-
-
-def _text_rows(lines: DataFrame, layout: Layout) -> DataFrame:
-    fields = tuple(Field(_field_name(position)) for position in range(len(layout.header_names)))
-    as_text = replace(layout, fields=fields, extra_fields_allowed=False)
-    return accepted_rows(parse_lines(lines, as_text), as_text)
+def _made_unique(names: Iterable[str]) -> list[str]:
+    """The names, each with as many underscores added as it takes to differ from those before."""
+    taken = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
 
 
 def _narrowest_type(text: Column) -> Column:

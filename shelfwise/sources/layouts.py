@@ -62,14 +62,22 @@ CSV_USERS = Layout(
         Field("state"),
         Field("country"),
     ),
+    clean_columns=("user_id", "age", "city", "state", "country"),
 )
 CSV_BOOKS = Layout(
     "books",
     CSV,
     "ISBN,Book-Title,Book-Author,Year-Of-Publication,Publisher,Image-URL-S,Image-URL-M,Image-URL-L",
     _BOOK_FIELDS,
+    clean_columns=tuple(field.name for field in _BOOK_FIELDS),
+)
+CSV_RATINGS = Layout(
+    "ratings",
+    CSV,
+    "User-ID,ISBN,Book-Rating",
+    _RATING_FIELDS,
+    clean_columns=tuple(field.name for field in _RATING_FIELDS),
 )
-CSV_RATINGS = Layout("ratings", CSV, "User-ID,ISBN,Book-Rating", _RATING_FIELDS)
 CSV_CENSUS = Layout(
     "census",
     CSV,

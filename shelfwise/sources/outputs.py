@@ -1,19 +1,21 @@
 """Job outputs that are replaced whole or not at all.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a stop leaves neither.
-Here every run writes a new version folder and then names it in a small commit file::
+Here every run writes a new version out of sight, names it in a small commit file, and then swaps it
+in with two renames::
 
-    <out_dir>/recommendations/v000002-5f1c09aa/part-*.csv
+    <out_dir>/recommendations/current/part-*.csv          what any reader opens
     <out_dir>/recommendations/_commits/000002.json
+    <out_dir>/_versions/recommendations/v000001-5f1c09aa  the version that was replaced
 
-Readers follow the newest commit and never meet a half-written or doubled result. Nothing is deleted
-or moved; ``Output.unused_folders`` lists what a retention job may remove. One run at a time may
-write to an output.
+No reader meets a half-written or doubled result. Nothing is deleted; ``Output.unused_folders``
+lists what a retention job may remove. One run at a time may write to an output.
 """
 
 import hashlib
 import json
 import logging
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -30,6 +32,7 @@ log = logging.getLogger(__name__)
 Writer = Callable[[str], None]
 
 _COMMITS = "_commits"
+_VERSION_NAME = re.compile(r"v\d{6,}-[0-9a-f]{8}")
 _REPORT_FILE = "report.json"
 
 
@@ -39,11 +42,12 @@ def digest(*values: Any) -> str:
 
 
 class Output:
-    """One named result and its versions."""
+    """One named result. Its version folders lie in ``store``, by default beside its commits."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: str | None = None):
         self.spark = spark
         self.root = root
+        self._store = store or root
 
     def last_commit(self) -> dict[str, Any]:
         """The newest commit: the names of the current ``folders`` and the notes of its writer."""
@@ -56,13 +60,13 @@ class Output:
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced versions and of writes that never committed."""
-        in_use = {_COMMITS, *self.last_commit()["folders"]}
-        names = files.list_names(self.spark, self.root)
+        in_use = self.last_commit()["folders"]
+        names = filter(_VERSION_NAME.fullmatch, files.list_names(self.spark, self._store))
         return [self.path(name) for name in names if name not in in_use]
 
     def path(self, folder_name: str) -> str:
         """The path of one of the version folders."""
-        return files.child(self.root, folder_name)
+        return files.child(self._store, folder_name)
 
     def write_folder(self, write: Writer) -> str:
         """Let ``write`` fill a new folder, unseen until it is committed, and return its name."""
@@ -89,6 +93,37 @@ class Output:
         return bisect_left(range(1, beyond), True, key=is_missing)
 
 
+class Export(Output):
+    """An output of one version at a time, which is kept in the folder ``current``."""
+
+    def folders(self) -> list[str]:
+        """Where the committed version is: still in the store, if its run stopped at the swap."""
+        stored = super().folders()
+        return [path if files.exists(self.spark, path) else self._current for path in stored]
+
+    def replace(self, write: Writer, **notes: Any) -> None:
+        """Write, commit and swap in a new version."""
+        self.finish_swap()
+        replaced = self.last_commit()["folders"]
+        if not replaced and files.exists(self.spark, self._current):
+            raise FileExistsError(f"{self._current} was not written by this output")
+        self.commit([self.write_folder(write)], replaces=replaced, **notes)
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Bring the committed version into ``current``, wherever an earlier attempt stopped."""
+        last = self.last_commit()
+        for waiting in map(self.path, last["folders"]):
+            if files.exists(self.spark, waiting):
+                if files.exists(self.spark, self._current):
+                    files.rename(self.spark, self._current, self.path(*last["replaces"]))
+                files.rename(self.spark, waiting, self._current)
+
+    @property
+    def _current(self) -> str:
+        return files.child(self.root, "current")
+
+
 class Workspace:
     """The output folder of a job. Without ``root`` it is a new folder in the shared folder."""
 
@@ -97,35 +132,44 @@ class Workspace:
         self.root = root or scratch.new_folder(spark, "output")
 
     def output(self, name: str) -> Output:
-        """The output of that name, written or not."""
+        """The output of that name for a table that grows by folders, written or not."""
         return Output(self.spark, files.child(self.root, name))
 
+    def export(self, name: str) -> Export:
+        """The output of that name for a result that is replaced whole, written or not."""
+        store = files.child(self.root, "_versions", name)
+        return Export(self.spark, files.child(self.root, name), store)
+
     def current(self, name: str) -> str:
-        """The folder with the current version of an output."""
-        folders = self.output(name).folders()
+        """The folder with the current version of a published output."""
+        folders = self.export(name).folders()
         if not folders:
             raise FileNotFoundError(f"{self.root} has no finished output {name!r}")
         return folders[0]
 
+    def version(self, name: str) -> str:
+        """A text that changes whenever an output is published again."""
+        return digest(self.export(name).last_commit()["folders"])
+
     def publish(self, name: str, write: Writer, **notes: Any) -> str:
         """Replace an output with what ``write`` puts in the folder it is given; return the path."""
-        output = self.output(name)
-        folder_name = output.write_folder(write)
-        output.commit([folder_name], **notes)
-        log.info("wrote %s", output.path(folder_name))
-        return output.path(folder_name)
+        self.export(name).replace(write, **notes)
+        folder = self.current(name)
+        log.info("wrote %s", folder)
+        return folder
 
     def stage(self, name: str, made_from: Sequence[Any], write: Writer) -> str:
         """Like ``publish``, but skipped if the current version was made from the same things.
 
-        ``made_from`` lists settings, input fingerprints and the folders of earlier stages. A stage
-        that runs again gets a new folder, and so everything that follows it runs again too.
+        ``made_from`` lists settings, input fingerprints and the ``version`` of earlier stages, so
+        that everything after a stage that runs again runs again too.
         """
-        source = digest(*made_from)
-        if self.output(name).last_commit().get("made_from") == source:
-            log.info("%s is up to date", name)
-            return self.current(name)
-        return self.publish(name, write, made_from=source)
+        export, source = self.export(name), digest(*made_from)
+        if export.last_commit().get("made_from") != source:
+            return self.publish(name, write, made_from=source)
+        log.info("%s is up to date", name)
+        export.finish_swap()
+        return self.current(name)
 
     def export_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a DataFrame as CSV and return it as read from the files."""
