@@ -25,7 +25,6 @@ def stream_book_means(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
-    redelivery_window: str | None = None,
 ) -> DataFrame:
     """Keep each book's mean rating current, starting from the stored ratings."""
     workspace, name = Workspace(spark, out_dir), "book_totals"
@@ -35,7 +34,7 @@ def stream_book_means(
         totals.apply(_as_book_totals(usable_ratings(spark, data_dir), is_new=False))
 
     deliveries = stream_table(spark, data_dir, "rating_feed", files_per_batch)
-    events = feed.opinions(first_deliveries(deliveries, redelivery_window))
+    events = first_deliveries(feed.opinions(deliveries).select("event_id", "isbn", "rating"))
     increments = _as_book_totals(events, is_new=True)
     StreamRun(workspace, name, poll_every).for_each_batch(increments, totals.apply)
     mean = F.col("total") / F.col("n_ratings")
@@ -49,7 +48,6 @@ def stream_daily_baseline_error(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
-    redelivery_window: str | None = None,
 ) -> DataFrame:
     """Monitor by UTC day how well book means predict new ratings and how many they cannot score.
 
@@ -74,7 +72,7 @@ def stream_daily_baseline_error(
         totals.apply(errors, batch_id)
 
     deliveries = stream_table(spark, data_dir, "rating_feed", files_per_batch)
-    events = feed.opinions(first_deliveries(deliveries, redelivery_window))
+    events = first_deliveries(feed.opinions(deliveries).drop("user_id"))
     StreamRun(workspace, name, poll_every).for_each_batch(events, add_errors)
     rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
     return totals.read().select("day", "n_events", "n_scored", rmse.alias("rmse"))

@@ -20,14 +20,13 @@ def stream_ingest_feed(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
-    redelivery_window: str | None = None,
 ) -> DataFrame:
     """Validate feed events, drop repeated deliveries, store good events and quarantine the rest.
 
     Both go to the table ``events`` in one commit, with raw values, in a folder per ``status``.
     """
     deliveries = stream_table(spark, data_dir, "rating_feed", files_per_batch)
-    events = first_deliveries(deliveries, redelivery_window)
+    events = first_deliveries(deliveries)
     status = feed.event_status()
     checked = events.withColumns(
         {

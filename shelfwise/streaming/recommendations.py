@@ -11,6 +11,7 @@ from shelfwise.plans.inputs import catalogue, usable_ratings
 from shelfwise.plans.recommendations import rank_by_mean
 from shelfwise.sources.change_table import ChangeTable
 from shelfwise.sources.outputs import Workspace
+from shelfwise.sources.scratch import materialize
 from shelfwise.sources.tables import FILES_PER_BATCH, stream_table
 from shelfwise.streaming.runner import StreamRun
 
@@ -33,13 +34,16 @@ def stream_refresh_recommendations(
     """Replace a user's stored list of best-rated unread books whenever they rate.
 
     The ranking is that of the first run. What each user has read of its first page is kept in a
-    small table, so a batch reads the full history only if one of its users has used that page up.
+    small table, and their full history is opened only once they have used that page up. Both
+    tables are bucketed by user, and a batch asks them for its own users only.
     """
     workspace, name = Workspace(spark, out_dir), "recommendation_lists"
     ratings, books = usable_ratings(spark, data_dir), catalogue(spark, data_dir)
     ranking = workspace.store_once("ranking", lambda: rank_by_mean(ratings, books))
     lists = ChangeTable(workspace.output(name), _LISTS_SCHEMA, ["user_id"], _newest_lists)
-    new_reads = ChangeTable(workspace.output("new_reads"), "user_id bigint, isbn string")
+    history = ChangeTable(
+        workspace.output("reads"), "user_id bigint, isbn string", ["user_id"], DataFrame.distinct
+    )
     front_reads = ChangeTable(
         workspace.output("front_page_reads"), _READS_SCHEMA, ["user_id"], _united_reads
     )
@@ -48,19 +52,21 @@ def stream_refresh_recommendations(
         return front_page_reads(reads, ranking).where(F.size("read") > 0)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        new_reads.apply(batch, batch_id)
+        batch = materialize(batch)
+        history.apply(batch, batch_id)
         front_reads.apply(on_front_page(batch), batch_id)
         raters = distinct_keys(batch, "user_id")
-        readers = raters.join(front_reads.read(), "user_id", "left")
+        readers = raters.join(front_reads.read_keys(raters), "user_id", "left")
         readers = readers.withColumn("read", F.coalesce("read", F.array()))
-        history = ratings.select(*PAIR).union(new_reads.read())
-        picks = first_unread_for(readers, ranking, history, k)
+        picks = first_unread_for(readers, ranking, history.read_keys, k)
         entry = F.struct(*picks.drop("user_id").columns)
         fresh = picks.groupBy("user_id").agg(F.collect_list(entry).alias("books"))
         # A user with nothing left to read gets a null list, which replaces the old one.
         replaced = raters.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         lists.apply(replaced.join(fresh, "user_id", "left"), batch_id)
 
+    if not history.exists():
+        history.apply(ratings.select(*PAIR))
     if not front_reads.exists():
         front_reads.apply(on_front_page(ratings))
     events = feed.opinions(stream_table(spark, data_dir, "rating_feed", files_per_batch))

@@ -17,12 +17,11 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def first_deliveries(events: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+def first_deliveries(events: DataFrame) -> DataFrame:
     """Let each ``event_id`` of a stream through once.
 
-    By default every id is remembered for good, so no delay can double or lose an event. A window
-    such as ``"30 days"`` bounds the state, for a feed whose owner promises that no row comes once
-    ``received_at`` has moved on by more than that.
+    Every id is remembered for good, on disk, so no delay can double or lose an event. Copies of an
+    event are equal, so filter and project first: what cannot count then takes no state.
     """
 
     # Streaming deduplication has no partial step, so a storm of retries would all reach one task.
@@ -30,11 +29,7 @@ def first_deliveries(events: DataFrame, redelivery_window: str | None = None) ->
         for batch in batches:
             yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
 
-    thinned = events.mapInArrow(drop_nearby_copies, events.schema)
-    if redelivery_window is None:
-        return thinned.dropDuplicates(["event_id"])
-    recent = thinned.withWatermark("received_at", redelivery_window)
-    return recent.dropDuplicatesWithinWatermark(["event_id"])
+    return events.mapInArrow(drop_nearby_copies, events.schema).dropDuplicates(["event_id"])
 
 
 @dataclass(frozen=True)
