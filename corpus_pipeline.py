@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 folder serves only to train the two classifiers, on its labelled rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import queries
@@ -61,12 +64,14 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     Run again on unchanged input with the same ``out_dir``, it skips the stages that have finished.
     """
     workspace, folder = Workspace(spark, out_dir), table_path(sf_dir, "documents")
-    inputs = fingerprint(spark, folder, table_path(sf_dir, "labels"))
+    source = fingerprint(spark, folder, table_path(sf_dir, "labels"))
     for name, stage in STAGES:
+        write = partial(_write_stage, stage, spark.read.parquet(folder), sf_dir)
+        folder = workspace.stage(name, [source], write)
+        source = workspace.version(name)
+    return spark.read.parquet(folder)
 
-        def write(path: str, stage=stage, folder=folder) -> None:
-            with scratch_scope(spark):
-                stage(spark, spark.read.parquet(folder), sf_dir).write.parquet(path)
 
-        folder = workspace.stage(name, [inputs, folder], write)
-    return spark.read.parquet(folder)
+def _write_stage(stage: Callable, docs: DataFrame, sf_dir: str, folder: str) -> None:
+    with scratch_scope(docs.sparkSession):
+        stage(docs.sparkSession, docs, sf_dir).write.parquet(folder)
