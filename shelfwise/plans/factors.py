@@ -12,6 +12,7 @@ from shelfwise.models import tuning
 from shelfwise.models.baseline import predict_book_mean
 from shelfwise.models.factors import FINAL_SETTINGS, FactorModel, FactorSettings
 from shelfwise.models.tuning import Sweep, Trial, Tuner
+from shelfwise.operators import feed
 from shelfwise.operators.metrics import error_per_book, summarize_book_errors
 from shelfwise.operators.ordering import stack
 from shelfwise.operators.ratings import PAIR, side_and_entity
@@ -54,32 +55,48 @@ def als_tune_stepwise(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, out_dir)
     ratings = usable_ratings(spark, data_dir)
     source = fingerprint(spark, table_path(data_dir, "ratings"))
-    trials, winner = tune_resumably(workspace, ratings, source)
+    trials, winner = tune_resumably(workspace, rating_holdout(ratings), source)
     train_resumably(workspace, ratings, source, winner)
     return trials
 
 
-def als_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the final non-negative model on all ratings, save it and return the loaded vectors."""
-    model = train_and_save(Workspace(spark, out_dir), usable_ratings(spark, data_dir))
-    return stack(
-        vectors.select(*side_and_entity(side), "n_ratings", "factors")
-        for side, vectors in (("user", model.users), ("book", model.books))
-    )
+def als_final_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rank: int = FINAL_SETTINGS.rank,
+    reg: float = FINAL_SETTINGS.reg,
+    iterations: int = FINAL_SETTINGS.iterations,
+) -> DataFrame:
+    """Train a non-negative model on all ratings, save it and return the loaded vectors.
+
+    The model is the output ``factor_model``, whose folder other jobs take as ``model_dir``.
+    """
+    ratings, settings = usable_ratings(spark, data_dir), FactorSettings(rank, reg, iterations)
+    return _vectors(train_and_save(Workspace(spark, out_dir), ratings, settings))
 
 
 def als_holdout_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rank: int = FINAL_SETTINGS.rank,
+    reg: float = FINAL_SETTINGS.reg,
+    iterations: int = FINAL_SETTINGS.iterations,
 ) -> DataFrame:
-    """Fit the final settings to the training rows and pair held-out ratings with predictions.
+    """Fit the factor model to the training rows and pair held-out ratings with predictions.
 
     The report ``als_error`` has the same figures as ``baseline_error_summary``, for comparison.
     """
     workspace = Workspace(spark, out_dir)
-    train, test = stored_train_and_test(split_ratings(spark, data_dir))
-    scored = workspace.store("als_predictions", FactorModel.fit(train).predict(test))
+    with scratch.scratch_scope(spark):
+        train, test = stored_train_and_test(split_ratings(spark, data_dir))
+        model = FactorModel.fit(train, FactorSettings(rank, reg, iterations))
+        scored, n_test = workspace.store("als_predictions", model.predict(test)), test.count()
     summary = summarize_book_errors(error_per_book(scored)).first().asDict()
-    workspace.report("als_error", **(summary | {"n_test": test.count()}))
+    workspace.report("als_error", **(summary | {"n_test": n_test}))
     return scored
 
 
@@ -114,16 +131,46 @@ def score_with_saved_factors(
 
     With ``model_dir`` only that model and the feed are read; without, a model is made first.
     """
-    if model_dir is None:
-        model = train_and_save(Workspace(spark, out_dir), usable_ratings(spark, data_dir))
-    else:
-        model = FactorModel.load(spark, model_dir)
+    model = saved_or_trained(Workspace(spark, out_dir), data_dir, model_dir)
     return model.predict(read_table(spark, data_dir, "rating_feed").select(*PAIR).distinct())
 
 
-def train_and_save(workspace: Workspace, ratings: DataFrame) -> FactorModel:
-    """Fit the final model, publish it, and return the copy loaded from its files."""
-    folder = workspace.publish(MODEL_OUTPUT, partial(_write_model, ratings, FINAL_SETTINGS))
+def extend_saved_factors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Give the feed's new users and books vectors in a saved model, without training it again.
+
+    The output ``extended_model`` loads like any other. An event helps if the model knows exactly
+    one of its user and book; the report ``extension`` counts those where it knows neither. With
+    ``model_dir`` only that model and the feed are read; without, a model is made first.
+    """
+    workspace = Workspace(spark, out_dir)
+    model = saved_or_trained(workspace, data_dir, model_dir)
+    events = feed.opinions(read_table(spark, data_dir, "rating_feed")).distinct()
+    with scratch.scratch_scope(spark):
+        events = scratch.materialize(model.knows(events.select(*PAIR, "rating", "event_id")))
+        folder = workspace.publish("extended_model", model.extended(events).save)
+        n_used, n_left_out = events.selectExpr(
+            "count_if(user_known != book_known)", "count_if(NOT (user_known OR book_known))"
+        ).first()
+    workspace.report("extension", n_events_used=n_used, n_events_left_out=n_left_out)
+    old = _vectors(model).select("side", "entity", F.lit(False).alias("is_new"))
+    marked = _vectors(FactorModel.load(spark, folder)).join(old, ["side", "entity"], "left")
+    return marked.fillna({"is_new": True}).select(*old.columns, "n_ratings", "factors")
+
+
+def saved_or_trained(workspace: Workspace, data_dir: str, model_dir: str | None) -> FactorModel:
+    """The model in ``model_dir``; without one, the final model of the folder's ratings."""
+    if model_dir is not None:
+        return FactorModel.load(workspace.spark, model_dir)
+    return train_and_save(workspace, usable_ratings(workspace.spark, data_dir), FINAL_SETTINGS)
+
+
+def train_and_save(
+    workspace: Workspace, ratings: DataFrame, settings: FactorSettings
+) -> FactorModel:
+    """Fit a model, publish it, and return the copy loaded from its files."""
+    folder = workspace.publish(MODEL_OUTPUT, partial(_write_model, ratings, settings))
     return FactorModel.load(workspace.spark, folder)
 
 
@@ -132,24 +179,31 @@ def train_resumably(
 ) -> str:
     """The folder of a model of these ratings and settings, fitted unless it is there already.
 
-    ``source`` identifies the ratings: a fingerprint, or the folder of the stage that wrote them.
+    ``source`` identifies the ratings: a fingerprint, or the version of the stage that wrote them.
     """
     made_from = [source, asdict(settings)]
     return workspace.stage(MODEL_OUTPUT, made_from, partial(_write_model, ratings, settings))
 
 
 def tune_resumably(
-    workspace: Workspace, ratings: DataFrame, source: str
+    workspace: Workspace, split: DataFrame, source: str
 ) -> tuple[DataFrame, FactorSettings]:
-    """The trials of the stepwise search, and its winning settings with non-negative factors."""
+    """The trials of the stepwise search on a split, and its winner with non-negative factors."""
     log_folder = files.child(workspace.root, "trial_log", digest(source))
     with scratch.scratch_scope(workspace.spark):
-        stages = Tuner(rating_holdout(ratings), log_folder).stepwise()
+        stages = Tuner(split, log_folder).stepwise()
     _, last_trials = stages[-1]
     winner = replace(tuning.winning_settings(last_trials), nonnegative=True)
     return _trial_table(workspace.spark, stages), winner
 
 
+def _vectors(model: FactorModel) -> DataFrame:
+    return stack(
+        vectors.select(*side_and_entity(side), "n_ratings", "factors")
+        for side, vectors in (("user", model.users), ("book", model.books))
+    )
+
+
 def _write_model(ratings: DataFrame, settings: FactorSettings, folder: str) -> None:
     with scratch.scratch_scope(ratings.sparkSession):
         FactorModel.fit(ratings, settings).save(folder)

@@ -16,14 +16,18 @@ from shelfwise.models.classifiers import (
     OneHotEncoder,
 )
 from shelfwise.models.features import INCOME_FEATURES, FeatureSet
+from shelfwise.operators.categories import attach_codes, index_categories, unseen_values
 from shelfwise.operators.joins import join_lookup
 from shelfwise.operators.metrics import approximate_roc_auc, roc_auc
 from shelfwise.operators.splits import census_holdout, stored_train_and_test, train_and_test
+from shelfwise.operators.star import Star
 from shelfwise.plans.profiling import CENSUS_NUMBERS
 from shelfwise.session import run_together, small_frame
-from shelfwise.sources.deliveries import read_accepted
+from shelfwise.sources.delimited import ACCEPTED
+from shelfwise.sources.deliveries import load_with_quarantine, parse_delivery, store_outcomes
 from shelfwise.sources.layouts import CSV_CENSUS
 from shelfwise.sources.outputs import Workspace
+from shelfwise.sources.scratch import materialize, scratch_scope
 from shelfwise.sources.tables import read_table
 
 SCORE_COLUMNS = ["person_id", "probability", "prediction"]
@@ -66,7 +70,8 @@ def income_boosted_scores(
 def income_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression to convergence and report its weights, on unscaled features."""
     train, _ = train_and_test(_split_people(spark, data_dir))
-    fitted = ClassificationData(train, INCOME_FEATURES, "person_id").fit("logistic")
+    with scratch_scope(spark):
+        fitted = ClassificationData(train, INCOME_FEATURES).fit("logistic")
     rows = []
     if fitted.model is not None:
         terms = [("intercept", None), *fitted.encoder.slots]
@@ -77,37 +82,91 @@ def income_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def compare_income_classifiers(
-    spark: SparkSession, data_dir: str, *, score: str = "probability"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, score: str = "probability"
 ) -> DataFrame:
     """Train the four classifiers on one split of the census CSV files and compare ROC areas.
 
-    ``score`` is what people are ranked by: ``probability`` or ``raw_score``.
+    ``score`` is what people are ranked by: ``probability`` or ``raw_score``. Rejected lines go to
+    quarantine under ``out_dir``.
     """
     layout = CSV_CENSUS.only(*INCOME_FEATURES.columns)
-    people = read_accepted(spark, data_dir, layout).dropna()
-    train, test = stored_train_and_test(census_holdout(people, "line_id"))
-    data = ClassificationData(train, INCOME_FEATURES, "line_id")
+    people = load_with_quarantine(Workspace(spark, out_dir), data_dir, layout).dropna()
+    with scratch_scope(spark):
+        train, test = stored_train_and_test(census_holdout(people, "line_id"))
+        data = ClassificationData(train, INCOME_FEATURES)
 
-    def assess(kind: str) -> tuple[str, int, int, float | None]:
-        return kind, data.n_rows, *_count_and_auc(_labelled_scores(data.fit(kind), test), score)
+        def assess(kind: str) -> tuple[str, int, int, float | None]:
+            return kind, data.n_rows, *_count_and_auc(_labelled_scores(data.fit(kind), test), score)
 
-    rows = run_together(spark, [partial(assess, kind) for kind in CLASSIFIERS])
+        rows = run_together(spark, [partial(assess, kind) for kind in CLASSIFIERS])
     return small_frame(spark, rows, "model string, n_train bigint, n_test bigint, auc double")
 
 
+def admit_census_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    numbering_dir: str | None = None,
+    on_unseen: str = "refuse",
+) -> DataFrame:
+    """Number the gender, race and income of delivered census lines, refusing files with new ones.
+
+    The numbers are those saved in ``numbering_dir``, or else learned from the census table and
+    saved as ``category_numbers``. The rows of accepted files are stored as ``admitted_rows``, and
+    what was new in the others is exported as ``refused_files``. With ``on_unseen="raise"`` a new
+    value is an error, and no row is stored. The result has every line, with ``file_accepted``.
+    """
+    if on_unseen not in ("refuse", "raise"):
+        raise ValueError(f"on_unseen must be 'refuse' or 'raise', not {on_unseen!r}")
+    workspace, layout = Workspace(spark, out_dir), CSV_CENSUS.only(*INCOME_FEATURES.columns)
+    names = {"gender": "gender_index", "race": "race_index", "income": "label"}
+    if numbering_dir is None:
+        census = read_table(spark, data_dir, "census").dropna(subset=INCOME_FEATURES.columns)
+        numbering = workspace.store("category_numbers", index_categories(Star(census), list(names)))
+    else:
+        numbering = spark.read.parquet(numbering_dir)
+
+    parsed = materialize(parse_delivery(spark, data_dir, layout))
+    lines = parsed.where(F.col("status") == ACCEPTED).dropna(subset=layout.columns)
+    unseen = materialize(unseen_values(lines, numbering, list(names), "file_name"))
+    if on_unseen == "raise" and (new := unseen.orderBy(unseen.columns).first()):
+        raise ValueError(f"{new.file_name} has the unseen {new.feature} {new.category!r}")
+    store_outcomes(workspace, parsed, layout)
+    workspace.export_csv("refused_files", unseen)
+
+    refused = unseen.select("file_name", F.lit(False).alias("file_accepted")).distinct()
+    coded = attach_codes(Star(lines), numbering, list(names), "category_index", "left")
+    checked = join_lookup(coded, refused, "file_name", "left").select(
+        "line_id",
+        "file_name",
+        *(F.col(f"{name}_code").alias(coded_name) for name, coded_name in names.items()),
+        F.col("file_accepted").isNull().alias("file_accepted"),
+        *INCOME_FEATURES.numeric,
+    )
+    workspace.store("admitted_rows", checked.where("file_accepted").drop("file_accepted"))
+    return checked.drop(*INCOME_FEATURES.numeric)
+
+
 def score_with_saved_income_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    on_unseen: str = "skip",
 ) -> DataFrame:
     """Score the people whose income is unknown with a saved classifier.
 
-    Without ``model_dir``, boosted trees are first fitted to everyone else and saved.
+    Without ``model_dir``, boosted trees are first fitted to everyone else and saved. A gender or
+    race that the model never saw makes the job ``skip`` the person or ``raise`` an error.
     """
     census = read_table(spark, data_dir, "census")
     if model_dir is None:
         write = partial(write_income_model, census, "boosted")
         model_dir = Workspace(spark, out_dir).publish("income_model", write)
     unknown = census.where(F.col("income").isNull())
-    return Classifier.load(spark, model_dir).score(unknown).select(SCORE_COLUMNS)
+    return Classifier.load(spark, model_dir).score(unknown, on_unseen).select(SCORE_COLUMNS)
 
 
 def auc_per_score_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +193,8 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_income_model(census: DataFrame, kind: str, folder: str) -> None:
     """Fit one kind of classifier to all complete census rows and save it with its encoder."""
-    fitted = ClassificationData(census, INCOME_FEATURES, "person_id").fit(kind)
+    with scratch_scope(census.sparkSession):
+        fitted = ClassificationData(census, INCOME_FEATURES).fit(kind)
     fitted.save(census.sparkSession, folder)
 
 
@@ -145,12 +205,13 @@ def _split_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout_scores(workspace: Workspace, data_dir: str, kind: str) -> DataFrame:
     train, test = train_and_test(_split_people(workspace.spark, data_dir))
-    classifier = ClassificationData(train, INCOME_FEATURES, "person_id").fit(kind)
-    scores = _labelled_scores(classifier, test)
-    stored = workspace.store(
-        f"{kind}_scores", scores.select("person_id", "label", "probability", "prediction")
-    )
-    n_test, auc = _count_and_auc(stored, "probability")
+    with scratch_scope(workspace.spark):
+        classifier = ClassificationData(train, INCOME_FEATURES).fit(kind)
+        scores = _labelled_scores(classifier, test)
+        stored = workspace.store(
+            f"{kind}_scores", scores.select("person_id", "label", "probability", "prediction")
+        )
+        n_test, auc = _count_and_auc(stored, "probability")
     workspace.report(f"{kind}_auc", n_test=n_test, auc=auc)
     return stored
 

@@ -1,6 +1,7 @@
 """The results of the census jobs that need no fitted model, stated in DuckDB SQL."""
 
-from shelfwise.plans.inputs_sql import bucket
+from shelfwise.plans.ingest_sql import PARSED_CSV
+from shelfwise.plans.inputs_sql import bucket, whole
 
 LABELLED_PEOPLE = f"""people AS (
     SELECT person_id, age, education_years, gender, race, income,
@@ -57,3 +58,22 @@ WITH labelled AS (
     )"""
     for column in ("age", "education_years", "capital_gain", "capital_loss", "hours_per_week")
 )
+
+NUMBERED_DELIVERY = f"""
+WITH {PARSED_CSV}, {LABELLED_PEOPLE},
+numbers AS (
+    SELECT name, value,
+           (row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, value) - 1)::INT AS number
+    FROM people UNPIVOT (value FOR name IN (gender, race, income))
+    GROUP BY name, value
+)
+SELECT line_id, file_name, g.number AS gender_index, r.number AS race_index, i.number AS label,
+       bool_and(g.number + r.number + i.number NOTNULL) OVER (PARTITION BY file_name)
+           AS file_accepted
+FROM well_formed
+LEFT JOIN numbers g ON g.name = 'gender' AND g.value = f[9]
+LEFT JOIN numbers r ON r.name = 'race' AND r.value = f[8]
+LEFT JOIN numbers i ON i.name = 'income' AND i.value = f[14]
+WHERE kind = 'census' AND {whole("f[1]", "INT")} NOTNULL AND {whole("f[4]", "INT")} NOTNULL
+  AND f[8] || f[9] || f[14] NOTNULL
+"""

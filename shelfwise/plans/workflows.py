@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.models.factors import FINAL_SETTINGS, FactorModel
 from shelfwise.operators.cleaning import DEFAULT_COUNTRY, SiteTables, complete_cases, one_per_key
 from shelfwise.operators.ratings import explicit_ratings, reading_history
+from shelfwise.operators.splits import inner_rating_holdout
 from shelfwise.plans.cleaning import read_clean_tables, write_clean_dump, write_clean_tables
-from shelfwise.plans.factors import train_resumably, tune_resumably
+from shelfwise.plans.factors import MODEL_OUTPUT, train_resumably, tune_resumably
+from shelfwise.plans.ingest import modelling_table_from_csv
 from shelfwise.plans.inputs import CATALOGUE_COLUMNS, site_tables
 from shelfwise.plans.regression import rating_model_errors
 from shelfwise.session import run_together
+from shelfwise.sources import files
 from shelfwise.sources.csv_files import read_csv, write_csv
 from shelfwise.sources.deliveries import delivery_path
 from shelfwise.sources.layouts import DUMP_LAYOUTS
@@ -47,27 +50,43 @@ def clean_train_recommend(
     clean_folder = workspace.stage(
         "clean", [raw, country], partial(write_clean_tables, site_tables(spark, data_dir), country)
     )
-    clean = read_clean_tables(spark, clean_folder)
+    clean, cleaned = read_clean_tables(spark, clean_folder), workspace.version("clean")
     ratings, books = explicit_ratings(clean.ratings), clean.books.select(CATALOGUE_COLUMNS)
-    model_folder = train_resumably(workspace, ratings, clean_folder, FINAL_SETTINGS)
+    model_folder = train_resumably(workspace, ratings, cleaned, FINAL_SETTINGS)
 
     requests = read_table(spark, data_dir, "chosen_users")
     requested = fingerprint(spark, table_path(data_dir, "chosen_users"))
     _csv_stage(
         workspace,
         "reading_history",
-        [clean_folder, requested],
+        [cleaned, requested],
         lambda: reading_history(ratings, books, requests),
     )
     lists_folder = _csv_stage(
         workspace,
         "recommendations",
-        [model_folder, requested, k],
+        [workspace.version(MODEL_OUTPUT), requested, k],
         lambda: FactorModel.load(spark, model_folder).recommend(books, ratings, k, requests),
     )
     return read_csv(spark, lists_folder, RECOMMENDATIONS_SCHEMA)
 
 
+def clean_dump_to_modelling_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    country: str = DEFAULT_COUNTRY,
+) -> DataFrame:
+    """Clean a raw delivery into CSV folders, and build the table of complete cases from those.
+
+    Outputs: those of ``clean_dump_to_csv``, and under ``modelling`` the lines of the second read.
+    """
+    workspace = Workspace(spark, out_dir)
+    clean_folder = _clean_dump_stage(workspace, data_dir, country)
+    return modelling_table_from_csv(spark, clean_folder, files.child(workspace.root, "modelling"))
+
+
 def run_book_jobs_from_dump(
     spark: SparkSession,
     data_dir: str,
@@ -83,32 +102,30 @@ def run_book_jobs_from_dump(
     on all clean ratings; and its ``recommendations``, which are the result.
     """
     workspace = Workspace(spark, out_dir)
-    raw = fingerprint(spark, *{delivery_path(spark, data_dir, layout) for layout in DUMP_LAYOUTS})
-    clean_folder = workspace.stage(
-        "clean", [raw, country], partial(write_clean_dump, workspace, data_dir, country)
-    )
-    clean = read_clean_tables(spark, clean_folder)
+    clean_folder = _clean_dump_stage(workspace, data_dir, country)
+    clean, cleaned = read_clean_tables(spark, clean_folder), workspace.version("clean")
     # A delivery may repeat a user or a book, which must not multiply ratings or recommendations.
     users, books = one_per_key(clean.users, "user_id"), one_per_key(clean.books, "isbn")
     ratings, catalogue = explicit_ratings(clean.ratings), books.select(CATALOGUE_COLUMNS)
 
-    trials, settings = tune_resumably(workspace, ratings, clean_folder)
-    _csv_stage(workspace, "trials", [clean_folder], lambda: trials)
+    # The comparison's test rows must play no part in choosing the settings.
+    trials, settings = tune_resumably(workspace, inner_rating_holdout(ratings), cleaned)
+    _csv_stage(workspace, "trials", [cleaned], lambda: trials)
 
     def compare() -> str:
         return _csv_stage(
             workspace,
             "model_comparison",
-            [clean_folder, asdict(settings)],
+            [cleaned, asdict(settings)],
             lambda: rating_model_errors(complete_cases(users, books, ratings), settings),
         )
 
     def recommend() -> str:
-        model_folder = train_resumably(workspace, ratings, clean_folder, settings)
+        model_folder = train_resumably(workspace, ratings, cleaned, settings)
         return _csv_stage(
             workspace,
             "recommendations",
-            [model_folder, k],
+            [workspace.version(MODEL_OUTPUT), k],
             lambda: FactorModel.load(spark, model_folder).recommend(catalogue, ratings, k),
         )
 
@@ -116,6 +133,12 @@ def run_book_jobs_from_dump(
     return read_csv(spark, lists_folder, RECOMMENDATIONS_SCHEMA)
 
 
+def _clean_dump_stage(workspace: Workspace, data_dir: str, country: str) -> str:
+    spark, write = workspace.spark, partial(write_clean_dump, workspace, data_dir, country)
+    raw = fingerprint(spark, *{delivery_path(spark, data_dir, layout) for layout in DUMP_LAYOUTS})
+    return workspace.stage("clean", [raw, country], write)
+
+
 def _csv_stage(
     workspace: Workspace, name: str, made_from: list, compute: Callable[[], DataFrame]
 ) -> str:

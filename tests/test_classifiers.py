@@ -1,17 +1,23 @@
 """The income classifiers."""
 
 from collections import defaultdict
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from shelfwise.models import classifiers
 from shelfwise.models.classifiers import CLASSIFIERS, ClassificationData, Classifier, OneHotEncoder
-from shelfwise.models.features import INCOME_FEATURES
+from shelfwise.models.features import INCOME_FEATURES, FeatureSet
 from shelfwise.plans import income
 from shelfwise.plans.income_sql import FEATURE_VECTORS
 from shelfwise.plans.ingest_sql import PARSED_CSV
 from shelfwise.plans.inputs_sql import bucket, whole
+from shelfwise.sources.layouts import CSV_CENSUS
 from shelfwise.sources.outputs import Workspace
 from shelfwise.sources.tables import read_table
 from tests.support import auc_by_hand, rows, sql_rows
@@ -68,7 +74,7 @@ def test_logistic_regression_reaches_the_maximum_likelihood(spark, sample_dir):
 
 def test_a_tree_gives_the_share_of_label_one_in_each_leaf(spark, sample_dir):
     people = read_table(spark, sample_dir, "census").dropna(subset=INCOME_FEATURES.columns)
-    tree = ClassificationData(people, INCOME_FEATURES, "person_id").fit("tree")
+    tree = ClassificationData(people, INCOME_FEATURES).fit("tree")
 
     leaves = defaultdict(list)
     for chance, label in rows(tree.score(people).select("probability", tree.encoder.label())):
@@ -81,7 +87,7 @@ def test_a_tree_gives_the_share_of_label_one_in_each_leaf(spark, sample_dir):
 @pytest.mark.parametrize("kind", CLASSIFIERS)
 def test_a_loaded_classifier_scores_as_the_fitted_one(spark, awkward_dir, out_dir, kind):
     people = read_table(spark, awkward_dir, "census")
-    fitted = ClassificationData(people, INCOME_FEATURES, "person_id").fit(kind)
+    fitted = ClassificationData(people, INCOME_FEATURES).fit(kind)
 
     fitted.save(spark, out_dir)
 
@@ -92,13 +98,56 @@ def test_a_loaded_classifier_scores_as_the_fitted_one(spark, awkward_dir, out_di
 
 def test_training_on_one_label_predicts_that_label(spark, awkward_dir, out_dir):
     people = read_table(spark, awkward_dir, "census").where("income = ' lo'")
-    ClassificationData(people, INCOME_FEATURES, "person_id").fit("logistic").save(spark, out_dir)
+    ClassificationData(people, INCOME_FEATURES).fit("logistic").save(spark, out_dir)
 
     scored = Classifier.load(spark, out_dir).score(people)
 
     assert rows(scored.select("probability", "prediction").distinct()) == [(0.0, 0)]
 
 
+def test_a_forest_draws_single_rows_however_many_are_equal(spark):
+    people = spark.range(40_000).selectExpr("id % 8 div 4 AS age", "string(id % 8 < 3) AS income")
+    data = ClassificationData(people, FeatureSet((), ("age",), "income"))
+
+    forest = data.fit("forest", numTrees=20)
+
+    # Drawn row by row, a leaf's share strays by about 0.003. Drawn in lumps, it would by far more.
+    shares = [tree.predictProbability(Vectors.dense(0))[1] for tree in forest.model.trees]
+    assert shares == pytest.approx([0.75] * 20, abs=0.02) and len(set(shares)) > 1
+
+
+def test_an_unseen_category_raises_on_request(spark, awkward_dir):
+    people = read_table(spark, awkward_dir, "census").dropna(subset=INCOME_FEATURES.columns)
+    encoder = OneHotEncoder.fit(people, INCOME_FEATURES)
+    strangers = people.withColumn("race", F.concat("race", F.lit("?")))
+
+    assert encoder.encode(people, "raise").count() == people.count()
+    assert encoder.encode(strangers).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="never saw the race"):
+        encoder.encode(strangers, "raise").count()
+
+
+def test_a_file_with_an_unseen_category_is_refused_whole(spark, awkward_dir, tmp_path, out_dir):
+    known = read_table(spark, awkward_dir, "census").dropna(subset=INCOME_FEATURES.columns).first()
+    line = f"30,,,9,,,,{{}},{known.gender},,,,,{known.income}\n"
+    for name, races in (("census_a.csv", [known.race] * 2), ("census_b.csv", [known.race, "new"])):
+        (tmp_path / name).write_text(f"{CSV_CENSUS.header}\n" + "".join(map(line.format, races)))
+    earlier, workspace = Workspace(spark), Workspace(spark, out_dir)
+    income.admit_census_files(spark, awkward_dir, earlier.root)
+    saved = earlier.current("category_numbers")
+    admit = partial(income.admit_census_files, spark, str(tmp_path), out_dir, numbering_dir=saved)
+
+    with pytest.raises(ValueError, match="census_b.csv has the unseen race 'new'"):
+        admit(on_unseen="raise")
+    assert not Path(out_dir).exists()
+
+    assert [row[-1] for row in rows(admit())] == [True, True, False, False]
+    admitted = spark.read.parquet(workspace.current("admitted_rows"))
+    assert rows(admitted.select("file_name")) == [("census_a.csv",)] * 2
+    refused = spark.read.csv(workspace.current("refused_files"), header=True)
+    assert rows(refused) == [("census_b.csv", "race", "new", "1")]
+
+
 def test_there_are_no_coefficients_without_both_labels(spark, empty_dir):
     assert rows(income.income_logistic_coefficients(spark, empty_dir)) == []
 

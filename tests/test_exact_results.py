@@ -21,6 +21,7 @@ from shelfwise.plans import (
     regression_sql,
     updates,
     updates_sql,
+    workflows,
 )
 from shelfwise.streaming import baseline as baseline_streams
 from shelfwise.streaming import baseline_sql as baseline_streams_sql
@@ -40,6 +41,9 @@ JOBS_AND_SQL = [
     (ingest.read_census_csv, ingest_sql.CSV_CENSUS),
     (ingest.infer_csv_column_types, ingest_sql.CSV_COLUMN_TYPES),
     (ingest.modelling_table_from_csv, ingest_sql.CSV_COMPLETE_CASES),
+    (ingest.import_csv_by_header, ingest_sql.CSV_TYPED_VALUES),
+    (workflows.clean_dump_to_modelling_table, ingest_sql.DUMP_COMPLETE_CASES),
+    (income.admit_census_files, income_sql.NUMBERED_DELIVERY),
     (ingest.books_csv_round_trip, ingest_sql.ALL_BOOKS),
     (cleaning.clean_users, cleaning_sql.CLEAN_USERS),
     (cleaning.clean_books, cleaning_sql.CLEAN_BOOKS),

@@ -6,11 +6,11 @@ import pytest
 
 from shelfwise.models.baseline import OffsetModel
 from shelfwise.models.factors import FactorModel, FactorSettings
-from shelfwise.plans import baseline, preparation, profiling, regression
+from shelfwise.plans import baseline, factors, income, preparation, profiling, regression
 from shelfwise.plans.inputs import usable_ratings
 from shelfwise.session import run_together, use_all_cores
-from shelfwise.sources import layouts
-from shelfwise.sources.deliveries import read_accepted
+from shelfwise.sources import files, layouts, scratch
+from shelfwise.sources.deliveries import parse_delivery
 from tests.support import assert_same_rows, physical_plan, rows
 
 
@@ -19,6 +19,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample_dir):
 
     assert "Not(EqualTo(rating,0))" in plan
     assert "url_" not in plan
+    assert plan.count("split(location") == 1
 
 
 @pytest.mark.parametrize(
@@ -42,7 +43,7 @@ def test_rows_are_shuffled_no_more_often_than_needed(spark, sample_dir, job, n_s
 
 
 def test_a_line_is_split_once_however_many_filters_follow(spark, sample_dir):
-    people = read_accepted(spark, sample_dir, layouts.CSV_CENSUS).dropna().where("age > 30")
+    people = parse_delivery(spark, sample_dir, layouts.CSV_CENSUS).dropna().where("age > 30")
 
     assert physical_plan(people).count("regexp_extract_all") == 1
 
@@ -67,6 +68,25 @@ def test_steps_side_by_side_keep_their_order_job_group_and_errors(spark):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        factors.als_holdout_predictions,
+        regression.boosted_rating_regression,
+        regression.compare_rating_models,
+        income.compare_income_classifiers,
+    ],
+)
+def test_a_job_with_a_stored_or_small_result_leaves_no_scratch_tables(spark, awkward_dir, job):
+    shared = scratch.shared_folder(spark)
+    before = set(files.list_names(spark, shared))
+
+    result = job(spark, awkward_dir)
+
+    assert not [name for name in set(files.list_names(spark, shared)) - before if "scratch" in name]
+    assert rows(result)
+
+
 def lose_cached_blocks_and_shuffle_files(spark):
     """Make the session forget all that executors hold, as if every one of them had died."""
     for cached in list(spark._jsc.getPersistentRDDs().values()):

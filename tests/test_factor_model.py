@@ -2,24 +2,34 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from shelfwise.models import factors as factor_models
-from shelfwise.models import least_squares, normal_equations, tuning
+from shelfwise.models import normal_equations, tuning
 from shelfwise.models.factors import FactorModel, FactorSettings, RatingMatrix
 from shelfwise.models.tuning import Sweep, Trial, Tuner
 from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import train_and_test
-from shelfwise.plans import factors
-from shelfwise.plans.inputs import split_ratings, usable_ratings
-from shelfwise.plans.inputs_sql import HOLDOUT, USABLE
+from shelfwise.plans import factors, recommendations
+from shelfwise.plans.inputs import catalogue, split_ratings, usable_ratings
+from shelfwise.plans.inputs_sql import HOLDOUT, USABLE, VALID_EVENTS
 from shelfwise.session import small_frame
+from shelfwise.sources.csv_files import read_csv
 from shelfwise.sources.outputs import Workspace
 from tests import awkward
-from tests.support import assert_same_rows, rmse, rows, sql_rows, vectors_by_key, write_tables
+from tests.support import (
+    assert_same_rows,
+    exhaustive_lists,
+    rmse,
+    rows,
+    sql_rows,
+    vectors_by_key,
+    write_tables,
+)
 
 SCORABLE = f"""{HOLDOUT},
 scorable AS (
@@ -30,6 +40,17 @@ scorable AS (
 )"""
 
 
+def assert_optimal(vectors, partners, ratings, settings):
+    """Each key of the (key, partner, rating) rows has the best vector for its partners' vectors."""
+    for key in {key for key, _, _ in ratings}:
+        known = np.array([[*partners[partner], y] for k, partner, y in ratings if k == key])
+        x, y, vector = known[:, :-1], known[:, -1], np.array(vectors[key])
+        slope = x.T @ (x @ vector - y) / len(y) + settings.reg * vector
+        # At the constrained optimum, a factor is 0 wherever the error still slopes upward.
+        violation = np.minimum(slope, vector) if settings.nonnegative else slope
+        assert violation == pytest.approx(0, abs=1e-3)
+
+
 def test_the_final_model_has_one_vector_per_real_key(spark, data_dir):
     found = rows(factors.als_final_model(spark, data_dir))
 
@@ -43,27 +64,61 @@ def test_the_final_model_has_one_vector_per_real_key(spark, data_dir):
 
 @pytest.mark.parametrize("nonnegative", [False, True])
 @pytest.mark.parametrize("ratings_per_id", [1_000, 12], ids=["whole", "split"])
-@pytest.mark.parametrize("in_memory_ratings", [1_000, 0], ids=["in_memory", "by_joins"])
-def test_user_vectors_minimise_squared_error_with_regularisation_per_rating(
-    spark, monkeypatch, nonnegative, ratings_per_id, in_memory_ratings
+def test_saved_user_vectors_minimise_squared_error_with_regularisation_per_rating(
+    spark, monkeypatch, out_dir, nonnegative, ratings_per_id
 ):
-    monkeypatch.setattr(factor_models, "IN_MEMORY_RATINGS", in_memory_ratings)
     monkeypatch.setattr(factor_models, "RATINGS_PER_ID", ratings_per_id)
     busy = [(0, f"b{book % 50}", 1 + book * 7 % 10) for book in range(60)]
     others = [(user, f"b{user * step % 20}", step * 3) for user in range(1, 20) for step in (1, 3)]
+    others += [(user % 16, "bestseller", 1 + user * 3 % 10) for user in range(40)]
     ratings = small_frame(spark, busy + others, "user_id bigint, isbn string, rating int")
     settings = FactorSettings(rank=6, reg=0.05, iterations=2, nonnegative=nonnegative)
 
-    model = FactorModel.fit(ratings, settings)
+    FactorModel.fit(ratings, settings).save(out_dir)
 
+    model = FactorModel.load(spark, out_dir)
     books, users = vectors_by_key(model.books), vectors_by_key(model.users)
-    assert list(users) == list(range(20))
-    for user, vector in users.items():
-        known = np.array([[*books[b], rating] for u, b, rating in busy + others if u == user])
-        x, y, vector = known[:, :-1], known[:, -1], np.array(vector)
-        slope = x.T @ (x @ vector - y) / len(y) + 0.05 * vector
-        # At the constrained optimum, a factor is 0 wherever the error still slopes upward.
-        assert (np.minimum(slope, vector) if nonnegative else slope) == pytest.approx(0, abs=1e-3)
+    assert list(users) == list(range(20)) and model.users.count() + model.books.count() == 71
+    assert_optimal(users, books, busy + others, settings)
+
+
+def test_more_ids_than_the_solver_takes_are_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(factor_models, "MAX_IDS", 5)
+
+    with pytest.raises(ValueError, match="at most 5"):
+        FactorModel.fit(usable_ratings(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("ratings_per_id", [1_000, 2], ids=["gathered", "summed"])
+def test_newcomers_get_their_best_vectors_and_saved_ones_stay(
+    spark, awkward_dir, tmp_path, out_dir, monkeypatch, ratings_per_id
+):
+    saved = rows(factors.als_final_model(spark, awkward_dir, out_dir, rank=4, iterations=2))
+    workspace, (known, other) = Workspace(spark, out_dir), (row[1] for row in saved[:2])
+    by_users = [(-1, known, 9), (-1, known, 7), (-1, other, 2), (-2, other, 5)]
+    ignored = [(-1, "fresh", 4), (-9, "lost", 4), (1, known, 1), (-4, known, 0), (-5, known, 7.5)]
+    stamp = datetime(2024, 3, 1, tzinfo=UTC)
+    rated = [*by_users, (1, "fresh", 3), (2, "fresh", 8), *ignored]
+    events = [(i, *rating, stamp, stamp) for i, rating in enumerate(rated)]
+    feed_only = write_tables(tmp_path / "feed", rating_feed=events + events[:2])
+    monkeypatch.setattr(factor_models, "RATINGS_PER_ID", ratings_per_id)
+    monkeypatch.delattr(RatingMatrix, "factorize")
+
+    model_dir = workspace.current("factor_model")
+    found = factors.extend_saved_factors(spark, feed_only, out_dir, model_dir=model_dir)
+
+    assert rows(found.where("NOT is_new").drop("is_new")) == saved
+    new = [("book", "fresh", 2), ("user", "-1", 3), ("user", "-2", 1)]
+    assert rows(found.where("is_new").drop("is_new", "factors")) == new
+    model = FactorModel.load(spark, workspace.current("extended_model"))
+    users, books = vectors_by_key(model.users), vectors_by_key(model.books)
+    assert_optimal(users, books, by_users, model.settings)
+    assert_optimal(books, users, [("fresh", 1, 3), ("fresh", 2, 8)], model.settings)
+    assert workspace.read_report("extension") == {"n_events_used": 6, "n_events_left_out": 2}
+
+
+def test_an_empty_model_is_extended_by_nothing(spark, empty_dir):
+    assert rows(factors.extend_saved_factors(spark, empty_dir)) == []
 
 
 def test_a_loaded_model_scores_as_the_fitted_one(spark, awkward_dir, out_dir):
@@ -94,50 +149,6 @@ def test_splitting_hot_keys_keeps_every_key_and_the_accuracy(spark, sample_dir,
     assert count_and_rmse(split.predict(test)) == pytest.approx(expected, abs=0.01)
 
 
-@pytest.fixture
-def by_joins(monkeypatch):
-    monkeypatch.setattr(factor_models, "IN_MEMORY_RATINGS", 0)
-    monkeypatch.setattr(least_squares, "RATINGS_PER_LOT", 500)
-
-
-def half_step_by_hand(ratings, partners, reg):
-    """The best vector of each key, from (key, partner, rating) rows."""
-    rated, vectors = defaultdict(list), {}
-    for key, partner, rating in ratings:
-        rated[key].append([*partners[partner], rating])
-    for key, known in rated.items():
-        x, y = np.array(known)[:, :-1], np.array(known)[:, -1]
-        vectors[key] = np.linalg.solve(x.T @ x + reg * len(y) * np.eye(x.shape[1]), x.T @ y)
-    return vectors
-
-
-@pytest.mark.usefixtures("by_joins", "as_if_large")
-def test_one_more_iteration_by_joins_is_one_iteration_by_hand(spark, small_dir):
-    ratings = usable_ratings(spark, small_dir)
-    before, after = (
-        FactorModel.fit(ratings, FactorSettings(rank=4, iterations=n, nonnegative=False))
-        for n in (2, 3)
-    )
-
-    by_book = rows(ratings.select("isbn", "user_id", "rating"))
-    books = half_step_by_hand(by_book, vectors_by_key(before.users), 0.25)
-    users = half_step_by_hand(rows(ratings), books, 0.25)
-    for found, expected in ((after.books, books), (after.users, users)):
-        close_to_expected = {key: pytest.approx(v, abs=1e-5) for key, v in expected.items()}
-        assert vectors_by_key(found) == close_to_expected
-
-
-def test_solving_by_joins_is_no_less_accurate_than_in_memory(spark, sample_dir, request):
-    train, test = train_and_test(split_ratings(spark, sample_dir))
-    settings = FactorSettings(rank=8, iterations=7)
-    n_in_memory, error_in_memory = count_and_rmse(FactorModel.fit(train, settings).predict(test))
-    request.getfixturevalue("by_joins")
-
-    n_scored, error = count_and_rmse(FactorModel.fit(train, settings).predict(test))
-
-    assert n_scored == n_in_memory and error <= error_in_memory
-
-
 @pytest.mark.parametrize("reg", [0.0, 0.001, 0.25])
 def test_non_negative_solutions_are_optimal_for_hard_systems(reg):
     draw = np.random.default_rng(5)
@@ -291,3 +302,27 @@ def test_stepwise_tuning_carries_winners_on_and_saves_the_last(
 
     monkeypatch.delattr(RatingMatrix, "factorize")
     assert rows(factors.als_tune_stepwise(spark, small_dir, out_dir)) == trials
+    assert_recommenders_use_the_saved_model(spark, small_dir, Workspace(spark, out_dir))
+
+
+def assert_recommenders_use_the_saved_model(spark, data_dir, workspace):
+    model_dir = workspace.current("factor_model")
+    model = FactorModel.load(spark, model_dir)
+    listed = model.books.join(catalogue(spark, data_dir), "isbn", "left_semi")
+    users, books = vectors_by_key(model.users), vectors_by_key(listed)
+    reads = rows(usable_ratings(spark, data_dir).drop("rating"))
+    sql = f"WITH {VALID_EVENTS} SELECT user_id, isbn FROM valid_events WHERE rating > 0"
+    events, of_all = sql_rows(sql, data_dir), exhaustive_lists(users, books, reads, 5)
+
+    def lists_of(job, **options):
+        found = job(spark, data_dir, workspace.root, model_dir=model_dir, **options)
+        return [row[:4] for row in rows(found)]
+
+    assert lists_of(recommendations.recommend_all_by_factors) == of_all
+    assert lists_of(recommendations.approx_recommend_all_by_factors, exact_share=1) == of_all
+    assert set() < set(lists_of(recommendations.recommend_chosen_users)) < set(of_all)
+    raters = {user for user, _ in events}
+    fresh = [row for row in exhaustive_lists(users, books, reads + events, 5) if row[0] in raters]
+    assert lists_of(recommendations.recommend_from_saved_model) == fresh
+    unknown = read_csv(spark, workspace.current("unknown_users"), "user_id bigint")
+    assert rows(unknown) == sorted(zip(raters - users.keys()))

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.models.factors import FINAL_SETTINGS, FactorModel
+from shelfwise.operators import factor_search
 from shelfwise.operators.factor_search import top_unread
-from shelfwise.operators.unread import first_unread, rank_books
+from shelfwise.operators.unread import all_unread, first_unread, rank_books
 from shelfwise.plans import recommendations
 from shelfwise.plans.inputs import catalogue, usable_ratings
-from shelfwise.plans.inputs_sql import USABLE
+from shelfwise.plans.inputs_sql import HOLDOUT, USABLE
 from shelfwise.session import small_frame
 from shelfwise.sources.csv_files import read_csv
 from shelfwise.sources.outputs import Workspace
@@ -62,6 +64,36 @@ def test_a_catalogue_of_many_shelves_without_copies(spark, market):
     assert search(spark, (users, distinct, reads), 3) == exhaustive_lists(users, distinct, reads, 3)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_equally_long_books_are_pruned_by_direction(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    points = np.eye(8)[np.arange(480) % 8] + draw.uniform(0, 0.15, (480, 8))
+    vectors = (points / np.linalg.norm(points, axis=1)[:, None]).astype(np.float32).tolist()
+    users, books = dict(enumerate(vectors[:80])), {f"b{i}": v for i, v in enumerate(vectors[80:])}
+    search_shelves, n_visits = factor_search._search_shelves, []
+
+    def counted(walkers, visits, *others):
+        n_visits.append(visits.count())
+        return search_shelves(walkers, visits, *others)
+
+    monkeypatch.setattr(factor_search, "FRONT_SHELF_SIZE", 48)
+    monkeypatch.setattr(factor_search, "_search_shelves", counted)
+
+    assert search(spark, (users, books, []), 2) == exhaustive_lists(users, books, [], 2)
+    assert 0 < sum(n_visits) * factor_search.SHELF_SIZE < len(users) * len(books) / 3
+
+
+def test_unread_pairs_are_spread_over_tasks_however_small_the_inputs(spark):
+    books = spark.range(5_000, numPartitions=1).selectExpr("string(id) AS isbn")
+    reads = small_frame(spark, [(1, "7")], "user_id bigint, isbn string")
+
+    pairs = all_unread(books, reads, spark.range(100, numPartitions=1).toDF("user_id"))
+
+    per_task = [n for _, n in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 499_999
+    assert max(per_task) < 2 * 500_000 / min(spark.sparkContext.defaultParallelism, 25)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("exact_share", [0.0, 0.6, 0.9])
 def test_the_approximate_search_keeps_its_promise(spark, market, exact_share):
@@ -127,3 +159,27 @@ def test_requested_users_get_lists_or_are_reported(spark, awkward_dir, out_dir):
     unserved = read_csv(spark, Workspace(spark, out_dir).current("unserved_users"), "user_id long")
     # User 25 has read every rated book; the others have no usable rating.
     assert rows(unserved) == [(25,), (26,), (901,), (999,)]
+
+
+def test_lists_are_judged_against_each_users_held_out_books(spark, data_dir, out_dir):
+    found = rows(recommendations.evaluate_recommendation_lists(spark, data_dir, out_dir))
+
+    read, held_out = (
+        dict(sql_rows(f"WITH {HOLDOUT} SELECT user_id, list(isbn) FROM {t} GROUP BY 1", data_dir))
+        for t in ("train", "test")
+    )
+    sql = "SELECT isbn, avg(rating) FROM train SEMI JOIN books USING (isbn) GROUP BY isbn"
+    means = dict(sql_rows(f"WITH {HOLDOUT} {sql}", data_dir))
+    ranking, users = sorted(means, key=lambda isbn: -means[isbn]), sorted(read.keys() & held_out)
+    assert [row[:2] for row in found] == [(m, user) for m in ("als", "book_mean") for user in users]
+    for model, user, isbns, *figures in found:
+        known, wanted = set(read[user]), set(held_out[user])
+        best_unread = [isbn for isbn in ranking[: len(known) + 5] if isbn not in known][:5]
+        assert len(set(isbns) & means.keys() - known) == len(isbns) == len(best_unread)
+        assert isbns == best_unread or model == "als"
+        n_hits = len(wanted.intersection(isbns))
+        assert figures == [len(wanted), n_hits, n_hits / 5, n_hits / len(wanted)]
+    for model, summary in Workspace(spark, out_dir).read_report("list_quality").items():
+        *_, lists, _, _, precision, recall = zip(*(r for r in found if r[0] == model), strict=True)
+        expected = [np.mean(precision), np.mean(recall), len(set().union(*lists))]
+        assert list(summary.values()) == pytest.approx(expected)
