@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -21,16 +22,21 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that starts with ``spark`` and ``data_dir``."""
+    """The jobs of all modules in the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__):
-            module = import_module(f"{package.__name__}.{found.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_public = function.__module__ == module.__name__ and not name.startswith("_")
-                leading = list(inspect.signature(function).parameters)[:2]
-                if is_public and leading == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_of(import_module(f"{package.__name__}.{found.name}"))
+    return jobs
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that starts with ``spark`` and ``data_dir``."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_public = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = function
     return jobs
 
 
@@ -57,9 +63,9 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job. If it writes no files of its own, ``--out-dir`` gets its result as Parquet."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     name, n_shown = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
