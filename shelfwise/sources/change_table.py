@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.session import fits_broadcast, shuffle_partitions, small_frame
+from shelfwise.session import estimated_bytes, fits_broadcast, shuffle_partitions, small_frame
 from shelfwise.sources.buckets import read_buckets, write_buckets
 from shelfwise.sources.outputs import Output
 
@@ -17,6 +17,8 @@ MERGE_WIDTH = 8
 
 # Up to so many wanted keys become a filter on the scan; more of them are joined.
 _KEYS_IN_A_FILTER = 1_000
+_BUCKET_BYTES = 32 << 20
+_MIN_BUCKETS = 8
 
 
 class ChangeTable:
@@ -49,14 +51,16 @@ class ChangeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merged(self._current_parts())
+        last = self._output.last_commit()
+        return self._merged(last["folders"], last.get("buckets", {}))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the distinct values that ``wanted`` has for a key of one column.
 
         For a few keys, only their buckets are opened.
         """
-        [key], parts = self._key, self._current_parts()
+        [key], last = self._key, self._output.last_commit()
+        parts = self._parts(last["folders"], last.get("buckets", {}))
         values = [row[key] for row in wanted.select(key).take(_KEYS_IN_A_FILTER + 1)]
         if len(values) <= _KEYS_IN_A_FILTER:
             parts = [part.where(F.col(key).isin(values)) for part in parts]
@@ -81,7 +85,7 @@ class ChangeTable:
         names = [*last["folders"], self._write(self._fold(changes), buckets)]
         generations = [*last.get("generations", []), 0]
         while generations[-MERGE_WIDTH:] == [generations[-1]] * MERGE_WIDTH:
-            merged = self._merged(self._parts(names[-MERGE_WIDTH:], buckets))
+            merged = self._merged(names[-MERGE_WIDTH:], buckets)
             names[-MERGE_WIDTH:] = [self._write(merged, buckets)]
             generations[-MERGE_WIDTH:] = [generations[-1] + 1]
         self._output.commit(
@@ -97,15 +101,12 @@ class ChangeTable:
         rows = rows.to(StructType.fromDDL(self._schema))
         if not self._key or fits_broadcast(rows):
             return self._output.write_folder(rows.write.parquet)
-        n_buckets = shuffle_partitions(rows.sparkSession)
+        by_size = max(_MIN_BUCKETS, estimated_bytes(rows) // _BUCKET_BYTES)
+        n_buckets = min(by_size, shuffle_partitions(rows.sparkSession))
         name = self._output.write_folder(partial(write_buckets, rows, self._key, n_buckets))
         buckets[name] = n_buckets
         return name
 
-    def _current_parts(self) -> list[DataFrame]:
-        last = self._output.last_commit()
-        return self._parts(last["folders"], last.get("buckets", {}))
-
     def _parts(self, names: Sequence[str], buckets: Mapping[str, int]) -> list[DataFrame]:
         """The folders' rows, oldest first; an empty table if there are none."""
         spark = self._output.spark
@@ -118,15 +119,18 @@ class ChangeTable:
 
         return [scan(name) for name in names] or [small_frame(spark, [], self._schema)]
 
-    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def _merged(self, names: Sequence[str], buckets: Mapping[str, int]) -> DataFrame:
+        parts = self._parts(names, buckets)
         if len(parts) == 1 or not self._key:
             return reduce(DataFrame.union, parts)
         oldest, changes = parts[0], reduce(DataFrame.union, parts[1:])
         if fits_broadcast(oldest):
             return self._fold(oldest.union(changes))
-        changed_keys = changes.select(self._key).distinct()
+        changed_keys = changes.select(self._key)
         if fits_broadcast(changed_keys):
             changed_keys = F.broadcast(changed_keys)
+        elif names[0] in buckets:
+            changed_keys = changed_keys.repartition(buckets[names[0]], *self._key)
         touched, untouched = (
             oldest.join(changed_keys, self._key, how).select(oldest.columns)
             for how in ("left_semi", "left_anti")
