@@ -146,6 +146,9 @@ def extend_saved_factors(
     """
     workspace = Workspace(spark, out_dir)
     model = saved_or_trained(workspace, data_dir, model_dir)
+    # Stored first, because the model may itself be the output that is about to be replaced.
+    old = _vectors(model).select("side", "entity", F.lit(False).alias("is_new"))
+    old = scratch.materialize(old)
     events = feed.opinions(read_table(spark, data_dir, "rating_feed")).distinct()
     with scratch.scratch_scope(spark):
         events = scratch.materialize(model.knows(events.select(*PAIR, "rating", "event_id")))
@@ -154,7 +157,6 @@ def extend_saved_factors(
             "count_if(user_known != book_known)", "count_if(NOT (user_known OR book_known))"
         ).first()
     workspace.report("extension", n_events_used=n_used, n_events_left_out=n_left_out)
-    old = _vectors(model).select("side", "entity", F.lit(False).alias("is_new"))
     marked = _vectors(FactorModel.load(spark, folder)).join(old, ["side", "entity"], "left")
     return marked.fillna({"is_new": True}).select(*old.columns, "n_ratings", "factors")
 
