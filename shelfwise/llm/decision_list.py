@@ -128,8 +128,11 @@ def _prune(conditions: list[Condition], examples: Examples, wanted: np.ndarray)
         covered = wanted[rule.holds(examples)]
         return (covered.sum() + 1) / (len(covered) + 2)
 
-    starts = (Rule(tuple(conditions[:n])) for n in range(1, len(conditions) + 1))
-    return max(starts, key=precision)
+    def start(n: int) -> Rule:
+        # Of two bounds on one side of a feature, the later is the tighter.
+        return Rule(tuple({(c.feature, c.above): c for c in conditions[:n]}.values()))
+
+    return max(map(start, range(1, len(conditions) + 1)), key=precision)
 
 
 def _subset(examples: Examples, chosen: np.ndarray) -> Examples:
