@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import per_slice, share, spread, unpack, whole_text
 from shelfwise.llm.byte_cnn import BLANK, ByteCnn, NetworkSettings, softmax
-from shelfwise.llm.rows import with_fields
+from shelfwise.llm.rows import hashed_draw, may_be_among_lowest, with_fields
 from shelfwise.operators.ordering import top_k_per_group
 
 UNDETERMINED = "und"
@@ -40,11 +40,18 @@ def train_language_model(
     Spark draws up to ``per_language`` documents of each language by hash, and ``max_examples`` in
     all. One excerpt of 1 KiB from a hashed place in each is collected to train on.
     """
-    data, draw = whole_text().cast("binary"), F.xxhash64("doc_id", "text")
-    start = 1 + F.pmod(draw, F.greatest(F.length(data) - _EXCERPT_BYTES + 1, F.lit(1)))
+    labelled = docs.select("doc_id", "text", "lang").dropna(subset="lang")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n_docs"))
+    sizes = sizes.orderBy(F.desc("n_docs"), "lang").limit(max_examples)
+    data, draw = whole_text().cast("binary"), hashed_draw("doc_id", "text")
+    start = 1 + hashed_draw("text") * F.greatest(F.length(data) - _EXCERPT_BYTES, F.lit(0))
     excerpt = F.substring(data, start.cast("int"), _EXCERPT_BYTES)
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    excerpts = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    excerpts = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(may_be_among_lowest(draw, per_language, F.col("n_docs")))
+        .where(F.col("text").rlike(_LETTER))
+        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    )
     ranked = top_k_per_group(excerpts, "lang", ["draw"], per_language)
     sample = ranked.orderBy("rank", "lang").limit(max_examples).toArrow()
     if not sample:

@@ -55,6 +55,16 @@ def in_fold(remainder: int, n_folds: int) -> Column:
     return (checksum % n_folds).eqNullSafe(remainder)
 
 
+def hashed_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random and depends only on the columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_HASH_RANGE)) / _HASH_RANGE
+
+
+def may_be_among_lowest(draw: Column, n_wanted: int, n_draws: int | Column) -> Column:
+    """A filter that passes about twice the wanted draws, so that the final cut sees no more."""
+    return draw * n_draws < 2 * n_wanted + 100
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_ids: int) -> DataFrame:
     """``doc_id``, ``text`` and a boolean ``label`` for at most ``max_ids`` ids, chosen by hash.
 
@@ -63,9 +73,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_ids: int)
     """
     value = F.col(label).cast("boolean")
     known = labels.select("doc_id", value.alias("label")).dropna()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_HASH_RANGE))
-    # Thinning first spares the final cut all but about twice the rows that it keeps.
-    thinned = known.where(draw < _HASH_RANGE * (2 * max_ids + 100) / max(known.count(), 1))
+    draw = hashed_draw("doc_id")
+    thinned = known.where(may_be_among_lowest(draw, max_ids, known.count()))
     agreed = (
         thinned.groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
