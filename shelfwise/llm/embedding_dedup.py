@@ -1,12 +1,16 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002).
 
 In each of several tables a vector's bucket is the pattern of its signs against a few hyperplanes.
-Vectors that share a bucket are compared by exact cosine. A pair counts in the first table where it
-meets, so a tile can report each vector's number of links and a spanning forest instead of pairs.
+A pair belongs to the first table where it shares a bucket, so a tile can report each vector's
+number of links and a spanning forest instead of pairs.
+
+The tables are first filled with the signs alone. A vector follows, to be compared by exact cosine,
+only into those buckets where it has a new partner whose signs are nearly all the same. Most vectors
+have none, and are not copied to any table.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -14,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.batches import pack, unpack
 from shelfwise.llm.components import with_leaders
 from shelfwise.llm.tiles import Forest, compare_in_cells
 from shelfwise.operators.joins import join_lookup
@@ -24,6 +29,9 @@ BLOCK_ROWS = 1_024
 
 _BUCKET_ROWS = 256
 _MIN_BITS = 8
+_MIN_PLANES = 256
+_CELL = ["label", "length", "table", "bucket"]
+_ENTRY = [*_CELL, "node", "sketch"]
 
 
 def near_duplicate_vectors(
@@ -57,15 +65,8 @@ def near_duplicate_vectors(
     if n_bits is None:
         largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
         n_bits = max(_MIN_BITS, ceil(log2(largest / _BUCKET_ROWS)))
-    found = compare_in_cells(
-        _bucketed(distinct, tables_needed(min_cosine, miss_rate, n_bits), n_bits, seed),
-        ["label", "length", "table", "bucket"],
-        "node",
-        partial(_verify, min_cosine=min_cosine),
-        "node binary, root binary, n_links long",
-        block_rows,
-    )
-    found = materialize(found.repartition(n_files))
+    tables = HashTables.designed_for(min_cosine, miss_rate, n_bits, seed)
+    found = materialize(_links_by_table(distinct, tables, block_rows, n_files).repartition(n_files))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = (
         with_leaders(distinct.select("node", "n_rows", "first"), found.select("node", "root"))
@@ -82,10 +83,78 @@ def near_duplicate_vectors(
     )
 
 
-def tables_needed(min_cosine: float, miss_rate: float, n_bits: int) -> int:
-    """The tables that keep to ``miss_rate`` the chance of missing a pair at ``min_cosine``."""
-    same_bucket = (1 - acos(min_cosine) / pi) ** n_bits
-    return ceil(log(miss_rate) / log(1 - same_bucket))
+@dataclass(frozen=True)
+class HashTables:
+    """A ``sketch`` is a vector's signs against all planes; each table takes ``n_bits`` of them."""
+
+    min_cosine: float
+    n_bits: int
+    n_tables: int
+    n_planes: int
+    max_differing_signs: int
+    seed: int
+
+    @classmethod
+    def designed_for(
+        cls, min_cosine: float, miss_rate: float, n_bits: int, seed: int
+    ) -> "HashTables":
+        """Spend nine tenths of the miss rate on sharing no bucket, and the rest on screening."""
+        differs = acos(min_cosine) / pi
+        n_tables = ceil(log(0.9 * miss_rate) / log(1 - (1 - differs) ** n_bits))
+        n_planes = max(_MIN_PLANES, 64 * ceil(n_tables * n_bits / 64))
+        chances = reduce(np.convolve, [[1 - differs, differs]] * n_planes)
+        at_least = chances[::-1].cumsum()[::-1]
+        max_differing = int((at_least > 0.1 * miss_rate).sum()) - 1
+        return cls(min_cosine, n_bits, n_tables, n_planes, max_differing, seed)
+
+    def hash(self, vectors: pa.ListArray) -> pa.StructArray:
+        """Each vector's ``sketch`` and its ``buckets``, one per table."""
+        lengths = vectors.value_lengths().to_numpy()
+        signs = np.empty((len(vectors), self.n_planes), bool)
+        for length in np.unique(lengths):
+            planes = np.random.default_rng(self.seed).standard_normal((length, self.n_planes))
+            signs[lengths == length] = _matrix(vectors.filter(lengths == length)) @ planes > 0
+        sketches, rows = np.packbits(signs, axis=1), np.arange(len(vectors) + 1)
+        buckets = pa.ListArray.from_arrays(rows * self.n_tables, self._buckets(sketches).ravel())
+        columns = [pack(sketches.ravel(), rows * sketches.shape[1]), buckets]
+        return pa.StructArray.from_arrays(columns, ["sketch", "buckets"])
+
+    def screen(self, rows: pa.RecordBatch, low: range, high: range) -> pa.RecordBatch | None:
+        """The rows of a tile that are in a candidate pair."""
+        n_pairs = np.bincount(self._candidates(rows, low, high).ravel(), minlength=len(rows))
+        return rows.select(_ENTRY).filter(n_pairs > 0) if n_pairs.any() else None
+
+    def verify(self, rows: pa.RecordBatch, low: range, high: range) -> pa.RecordBatch:
+        """For each vector with links in a tile: how many rows they reach, and its ``root``."""
+        left, right = self._candidates(rows, low, high)
+        vectors = _matrix(rows["embedding"])
+        norms = np.linalg.norm(vectors, axis=1)
+        products = (vectors[low] @ vectors[high].T)[left - low.start, right - high.start]
+        is_link = products / (norms[left] * norms[right]) >= self.min_cosine
+        left, right, forest = left[is_link], right[is_link], Forest(len(rows))
+        forest.link(left, right)
+        n_links, n_rows = np.zeros(len(rows), np.int64), rows["n_rows"].to_numpy()
+        np.add.at(n_links, left, n_rows[right])
+        np.add.at(n_links, right, n_rows[left])
+        columns = [rows["node"], rows["node"].take(forest.roots), n_links]
+        return pa.record_batch(columns, ["node", "root", "n_links"]).filter(n_links > 0)
+
+    def _candidates(self, rows: pa.RecordBatch, low: range, high: range) -> np.ndarray:
+        """The two ends of the pairs with like sketches that meet in no earlier table."""
+        sketches = unpack(rows["sketch"])[0].reshape(len(rows), -1)
+        a, b = slice(low.start, low.stop), slice(high.start, high.stop)
+        n_differing = np.zeros((len(low), len(high)), np.uint16)
+        for word in sketches.view(np.uint64).T.copy():
+            n_differing += np.bitwise_count(word[a, None] ^ word[b])
+        is_candidate = np.triu(n_differing <= self.max_differing_signs, low.start - high.start + 1)
+        if is_candidate.any():
+            for buckets in self._buckets(sketches).T[: rows["table"][0].as_py()].copy():
+                is_candidate &= buckets[a, None] != buckets[b]
+        return np.nonzero(is_candidate) + np.array([[low.start], [high.start]])
+
+    def _buckets(self, sketches: np.ndarray) -> np.ndarray:
+        signs = np.unpackbits(sketches, axis=1, count=self.n_tables * self.n_bits)
+        return signs.reshape(-1, self.n_tables, self.n_bits) @ 2 ** np.arange(self.n_bits)
 
 
 def _with_node(vectors: DataFrame) -> DataFrame:
@@ -99,55 +168,26 @@ def _with_node(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", label, embedding, node.alias("node"))
 
 
-def _bucketed(distinct: DataFrame, n_tables: int, n_bits: int, seed: int) -> DataFrame:
-    """One row per vector and table, with its ``bucket`` there and its ``earlier`` buckets."""
-
-    def sign_patterns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            lengths = lists.value_lengths().to_numpy()
-            signs = np.empty((len(lists), n_tables * n_bits), bool)
-            for length in np.unique(lengths):
-                planes = np.random.default_rng(seed).standard_normal((length, n_tables * n_bits))
-                signs[lengths == length] = _matrix(lists.filter(lengths == length)) @ planes > 0
-            buckets = signs.reshape(-1, n_bits) @ 2 ** np.arange(n_bits)
-            yield pa.ListArray.from_arrays(np.arange(len(lists) + 1) * n_tables, buckets)
-
-    hashed = distinct.withColumn("buckets", F.arrow_udf(sign_patterns, "array<long>")("embedding"))
-    return hashed.select("*", F.posexplode_outer("buckets").alias("table", "bucket")).select(
-        "label",
-        F.size("embedding").alias("length"),
-        "table",
-        "bucket",
-        F.slice("buckets", 1, F.col("table")).alias("earlier"),
-        "node",
-        "n_rows",
-        "embedding",
-    )
+def _links_by_table(
+    distinct: DataFrame, tables: HashTables, block_rows: int, n_files: int
+) -> DataFrame:
+    """``node``, ``root`` and ``n_links`` from every tile in which a vector has links."""
 
+    @F.arrow_udf("sketch binary, buckets array<long>")
+    def hashed(vectors: pa.Array) -> pa.Array:
+        return tables.hash(vectors)
 
-def _verify(
-    rows: pa.RecordBatch, low: range, high: range, min_cosine: float
-) -> pa.RecordBatch | None:
-    """For each vector with links new in this table: how many rows they reach, and its root."""
-    a, b = slice(low.start, low.stop), slice(high.start, high.stop)
-    vectors = _matrix(rows["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
-    is_link = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= min_cosine
-    if low == high:
-        is_link = np.triu(is_link, 1)
-    if not is_link.any():
-        return None
-    for buckets in rows["earlier"].flatten().to_numpy().reshape(len(rows), -1).T.copy():
-        is_link &= buckets[a, None] != buckets[b]
-
-    left, right = np.nonzero(is_link) + np.array([[low.start], [high.start]])
-    forest = Forest(len(rows))
-    forest.link(left, right)
-    n_links, n_rows = np.zeros(len(rows), np.int64), rows["n_rows"].to_numpy()
-    np.add.at(n_links, left, n_rows[right])
-    np.add.at(n_links, right, n_rows[left])
-    columns = [rows["node"], rows["node"].take(forest.roots), n_links]
-    return pa.record_batch(columns, ["node", "root", "n_links"]).filter(n_links > 0)
+    entries = (
+        distinct.withColumns({"length": F.size("embedding"), "hash": hashed("embedding")})
+        .select("*", "hash.sketch", F.posexplode_outer("hash.buckets").alias("table", "bucket"))
+        .select(_ENTRY)
+    )
+    in_tiles = partial(compare_in_cells, cell=_CELL, node="node", block_rows=block_rows)
+    suspects = in_tiles(entries, compare=tables.screen, schema=entries.schema.toDDL())
+    suspects = suspects.distinct().join(distinct.select("node", "n_rows", "embedding"), "node")
+    suspects = materialize(suspects.repartition(n_files))
+    schema = "node binary, root binary, n_links long"
+    return in_tiles(suspects, compare=tables.verify, schema=schema)
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
