@@ -9,15 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 T = TypeVar("T")
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as tasks receive it: empty for null, with U+FFFD for bytes that are not UTF-8."""
@@ -31,24 +34,44 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(edges))
 
 
-def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of texts or byte strings with about ``limit`` bytes each. No value is cut."""
-    return bounded_ranges(pc.binary_length(values).to_numpy() + 1, limit)
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 8 MB at a time, unless the session names a size itself.
+
+    A task holds several copies of a batch outside the heap, and Spark's default is far larger.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
+def in_slices(batches: Iterator[Batch], limit: int = SLICE_BYTES) -> Iterator[Batch]:
+    """Cut arrays of texts, or rows with a ``text``, to about ``limit`` bytes. No text is cut."""
+    for batch in batches:
+        texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
+        for part in bounded_ranges(pc.binary_length(texts).to_numpy() + 1, limit):
+            yield batch[part]
+        # A worker lives on after its task, and would keep the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
-def per_slice(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
+
+def per_slice(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function from one that maps an array of non-null texts to as many results."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch, limit):
-                yield kernel(batch[part])
+        return map(kernel, in_slices(batches))
 
     return F.arrow_udf(run, returns)
 
 
+def map_slices(
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """The rows, however many, that the kernel makes of each slice of rows with a ``text``."""
+    return rows.mapInArrow(lambda batches: map(kernel, in_slices(batches, limit)), schema)
+
+
 def per_text(helper: Callable[[bytes], object], returns: str) -> Callable[[Column], Column]:
     """A column function from one that looks at the UTF-8 bytes of a single non-null text."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))

@@ -7,7 +7,7 @@ cut may split a token, so the text around each join is encoded again, in a growi
 result agrees exactly with the stitched ids. Windows end at anchors, which makes that final.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfwise.llm.batches import pack, per_slice, share, slices, spread, unpack, whole_text
+from shelfwise.llm.batches import map_slices, pack, per_slice, share, spread, unpack, whole_text
 from shelfwise.llm.rows import with_fields
 from shelfwise.llm.tokenizer import TOKEN_ID, ByteBpe, anchors, unpack_ids
 
@@ -79,12 +79,12 @@ def shared_chunks(docs: DataFrame, mean_chunk_bytes: int, max_chunks: int) -> Da
 
     Only hashes are counted; a second pass fetches the text of the winners.
     """
-    texts = docs.select(whole_text().alias("text"))
-    hashes = texts.mapInArrow(_chunker(mean_chunk_bytes, "size"), "hash long, size int")
+    texts, cut = docs.select(whole_text().alias("text")), partial(_sharable, mean_chunk_bytes)
+    hashes = map_slices(texts, partial(cut, "size"), "hash long, size int")
     saved = F.sum("size") - F.min("size")
     recurring = hashes.groupBy("hash").agg(saved.alias("saved")).where("saved > 0")
     best = recurring.orderBy(F.desc("saved"), "hash").limit(max_chunks).select("hash")
-    chunks = texts.mapInArrow(_chunker(mean_chunk_bytes, "chunk"), "hash long, chunk binary")
+    chunks = map_slices(texts, partial(cut, "chunk"), "hash long, chunk binary")
     return chunks.join(F.broadcast(best), "hash", "left_semi").select("chunk").distinct()
 
 
@@ -145,17 +145,11 @@ def _lay_out(bpe: ByteBpe, token_ids: pa.Array) -> np.ndarray:
     return token_at
 
 
-def _chunker(mean_chunk_bytes: int, column: str) -> Callable:
-    """A task that gives ``hash``, and ``size`` or ``chunk``, of all that may be shared."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                data, offsets = unpack(batch["text"][part])
-                cuts = chunk_cuts(data, offsets, mean_chunk_bytes)
-                chunks = pack(data, cuts).filter(np.isin(np.diff(cuts), SHARED_CHUNK_BYTES))
-                hashes = np.fromiter(map(xxh3_64_intdigest, chunks.to_numpy(False)), np.uint64)
-                second = chunks if column == "chunk" else pc.binary_length(chunks)
-                yield pa.record_batch({"hash": hashes.view(np.int64), column: second})
-
-    return run
+def _sharable(mean_chunk_bytes: int, column: str, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """``hash``, and either ``size`` or ``chunk``, of the chunks that may enter the table."""
+    data, offsets = unpack(rows["text"])
+    cuts = chunk_cuts(data, offsets, mean_chunk_bytes)
+    chunks = pack(data, cuts).filter(np.isin(np.diff(cuts), SHARED_CHUNK_BYTES))
+    hashes = np.fromiter(map(xxh3_64_intdigest, chunks.to_numpy(False)), np.uint64).view(np.int64)
+    found = pa.record_batch({"hash": hashes, "size": pc.binary_length(chunks), "chunk": chunks})
+    return found.select(["hash", column])

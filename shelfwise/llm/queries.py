@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.batches import use_small_batches
 from shelfwise.llm.bpe import encode_texts
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
 from shelfwise.llm.language_id import LanguageModel, identify_language, train_language_model
@@ -149,6 +150,7 @@ def round_trip_digests() -> list[Column]:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import number_array
-from shelfwise.llm.batches import pack, share, slices, whole_text
+from shelfwise.llm.batches import in_slices, pack, share, whole_text
 from shelfwise.llm.tokenizer import TOKEN_ID, ByteBpe, unpack_ids
 from shelfwise.llm.wavelet import WaveletMatrix
 from shelfwise.operators.joins import row_draw
@@ -67,11 +67,9 @@ class TokenStore:
         bpe = share(spark, ByteBpe(tokenizer_file))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch["text"], _ENCODED_AT_ONCE):
-                    ids = bpe.value.encode(batch["text"][part])
-                    ended = pc.binary_join_element_wise(ids, end, b"")
-                    yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": ended})
+            for rows in in_slices(batches, _ENCODED_AT_ONCE):
+                ended = pc.binary_join_element_wise(bpe.value.encode(rows["text"]), end, b"")
+                yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ended})
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = 0
