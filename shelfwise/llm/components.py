@@ -4,15 +4,17 @@ The method is the alternation of large-star and small-star steps (Kiveris et al.
 Components in MapReduce and Beyond", 2014). A step never adds edges, and a chain of n nodes takes
 about log n of them. Neighbours are never gathered: each step is an aggregation that combines on the
 map side and a join that salts hubs. Its result is written to the shared folder, so a lost executor
-costs part of one step.
+costs part of one step. Finished components are set aside, so a few long chains do not keep all
+other edges in the loop.
 """
 
-from itertools import cycle
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import join_lookup
+from shelfwise.operators.ordering import stack
 from shelfwise.session import partitions_for
 from shelfwise.sources.scratch import discard, materialize
 
@@ -25,22 +27,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     ordered = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    edges = materialize(ordered.distinct())
-    n_edges = edges.count()
-    if n_edges == 0:
-        return edges
-    n_files = partitions_for(links.sparkSession, n_edges, least=50_000, most=2_000_000)
-
-    steps, idle_steps = cycle([_small_star, _large_star]), 0
-    while idle_steps < 2:
-        smallest = edges.groupBy("node").agg(F.min("component").alias("smallest"))
-        smallest = materialize(smallest.coalesce(n_files))
-        moved = next(steps)(edges.select("node", "component"), smallest)
-        merged = moved.groupBy("node", "component").agg(F.max("moved").alias("moved"))
-        previous, edges = edges, materialize(merged.coalesce(n_files))
-        discard(previous, smallest)
-        idle_steps = idle_steps + 1 if edges.where("moved").isEmpty() else 0
-    return edges.drop("moved")
+    edges, finished = materialize(ordered.distinct()), []
+    while n_edges := edges.count():
+        n_files = partitions_for(links.sparkSession, n_edges, least=50_000, most=2_000_000)
+        unfinished = materialize(_unfinished_centres(edges).coalesce(n_files))
+        if unfinished.isEmpty():
+            break
+        marked = materialize(join_lookup(edges, unfinished, "component", "left").coalesce(n_files))
+        finished.append(marked.where("is_open IS NULL").select(edges.columns))
+        halfway = _step(_large_star, marked.where("is_open").select(edges.columns), n_files)
+        discard(edges, unfinished)
+        edges = _step(_small_star, halfway, n_files)
+        discard(halfway)
+    return stack([*finished, edges])
 
 
 def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -53,21 +52,30 @@ def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return join_lookup(placed, leaders, "component").drop("component")
 
 
+def _unfinished_centres(edges: DataFrame) -> DataFrame:
+    """Each ``component`` that is not yet the centre of a star whose leaves have no other edge."""
+    ends = edges.union(edges.select("component", F.lit(None)))
+    forks = ends.groupBy("node").agg(F.count("*").alias("n"), F.count("component").alias("n_down"))
+    at_forks = join_lookup(edges, forks.where("n > 1 AND n_down > 0"), "node", "left_semi")
+    centres = at_forks.select(F.explode(F.array("node", "component")).alias("component"))
+    return centres.distinct().withColumn("is_open", F.lit(True))
+
+
+def _step(
+    move: Callable[[DataFrame, DataFrame], DataFrame], edges: DataFrame, n_files: int
+) -> DataFrame:
+    smallest = edges.groupBy("node").agg(F.min("component").alias("smallest"))
+    return materialize(move(edges, smallest).distinct().coalesce(n_files))
+
+
 def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's smallest neighbour."""
-    onward = smallest.withColumnRenamed("node", "component")
-    return join_lookup(edges, onward, "component", "left").select(
-        "node",
-        F.coalesce("smallest", "component").alias("component"),
-        F.col("smallest").isNotNull().alias("moved"),
-    )
+    onward = join_lookup(edges, smallest.toDF("component", "smallest"), "component", "left")
+    return onward.select("node", F.coalesce("smallest", "component").alias("component"))
 
 
 def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Tie each node, and all its smaller neighbours, to the smallest of them."""
-    moved = F.col("component") != F.col("smallest")
-    return join_lookup(edges, smallest, "node").select(
-        F.when(moved, F.col("component")).otherwise(F.col("node")).alias("node"),
-        F.col("smallest").alias("component"),
-        moved.alias("moved"),
-    )
+    higher_end = F.coalesce(F.nullif("component", "smallest"), "node")
+    tied = join_lookup(edges, smallest, "node")
+    return tied.select(higher_end.alias("node"), F.col("smallest").alias("component"))
