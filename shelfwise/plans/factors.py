@@ -18,7 +18,7 @@ from shelfwise.operators.ordering import stack
 from shelfwise.operators.ratings import PAIR, side_and_entity
 from shelfwise.operators.splits import rating_holdout, stored_train_and_test
 from shelfwise.plans.inputs import split_ratings, usable_ratings
-from shelfwise.session import small_frame
+from shelfwise.session import detached, small_frame
 from shelfwise.sources import files, scratch
 from shelfwise.sources.outputs import Workspace, digest
 from shelfwise.sources.tables import fingerprint, read_table, table_path
@@ -102,26 +102,8 @@ def als_holdout_predictions(
 
 def als_error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the factor model with book means for users with 1+, 10+, 100+, ... ratings."""
-    train, test = stored_train_and_test(split_ratings(spark, data_dir))
-    model = FactorModel.fit(train)
-    with_means = predict_book_mean(train, test).withColumnRenamed("prediction", "book_mean")
-    per_user = (
-        model.predict(with_means)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.sum(squared_error(predicted="book_mean")).alias("baseline_error"),
-            F.sum(squared_error()).alias("als_error"),
-        )
-        .join(model.users.select("user_id", "n_ratings"), "user_id")
-    )
-    n_digits = F.length(F.col("n_ratings").cast("string"))
-    return per_user.groupBy(F.pow(10, n_digits - 1).cast("bigint").alias("band")).agg(
-        F.count("*").alias("n_users"),
-        F.sum("n_scored").alias("n_scored"),
-        F.sqrt(F.sum("baseline_error") / F.sum("n_scored")).alias("baseline_rmse"),
-        F.sqrt(F.sum("als_error") / F.sum("n_scored")).alias("als_rmse"),
-    )
+    with scratch.scratch_scope(spark):
+        return detached(_error_by_activity(*stored_train_and_test(split_ratings(spark, data_dir))))
 
 
 def score_with_saved_factors(
@@ -199,6 +181,28 @@ def tune_resumably(
     return _trial_table(workspace.spark, stages), winner
 
 
+def _error_by_activity(train: DataFrame, test: DataFrame) -> DataFrame:
+    model = FactorModel.fit(train)
+    with_means = predict_book_mean(train, test).withColumnRenamed("prediction", "book_mean")
+    per_user = (
+        model.predict(with_means)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.sum(squared_error(predicted="book_mean")).alias("baseline_error"),
+            F.sum(squared_error()).alias("als_error"),
+        )
+        .join(model.users.select("user_id", "n_ratings"), "user_id")
+    )
+    n_digits = F.length(F.col("n_ratings").cast("string"))
+    return per_user.groupBy(F.pow(10, n_digits - 1).cast("bigint").alias("band")).agg(
+        F.count("*").alias("n_users"),
+        F.sum("n_scored").alias("n_scored"),
+        F.sqrt(F.sum("baseline_error") / F.sum("n_scored")).alias("baseline_rmse"),
+        F.sqrt(F.sum("als_error") / F.sum("n_scored")).alias("als_rmse"),
+    )
+
+
 def _vectors(model: FactorModel) -> DataFrame:
     return stack(
         vectors.select(*side_and_entity(side), "n_ratings", "factors")
