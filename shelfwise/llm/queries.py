@@ -129,16 +129,16 @@ def bpe_round_trip(
     return encoded.select("doc_id", "n_tokens", *round_trip_digests())
 
 
-def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+def language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that the folder's documents outside ``LANGUAGE_HOLDOUT`` give."""
-    docs = _table(spark, data_dir, "documents")
+    docs = _table(spark, folder, "documents")
     return train_language_model(docs.where(~in_fold(*LANGUAGE_HOLDOUT)))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model that the folder's labels outside ``TOXICITY_HOLDOUT`` give."""
-    labels = _table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
-    return train_toxicity_model(_documents(spark, data_dir), labels)
+    labels = _table(spark, folder, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return train_toxicity_model(_documents(spark, folder), labels)
 
 
 def round_trip_digests() -> list[Column]:
