@@ -6,11 +6,11 @@ number of links and a spanning forest instead of pairs.
 
 The tables are first filled with the signs alone. A vector follows, to be compared by exact cosine,
 only into those buckets where it has a new partner whose signs are nearly all the same. Most vectors
-have none, and are not copied to any table.
+have none, and are not copied to any table. Members of one of the ``cliques`` are not compared.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import pack, unpack
+from shelfwise.llm.cliques import as_matrix, find_cliques, links_in_cliques, unit_vectors
 from shelfwise.llm.components import with_leaders
-from shelfwise.llm.tiles import Forest, compare_in_cells
+from shelfwise.llm.tiles import Comparison, Forest, compare_in_cells
 from shelfwise.operators.joins import join_lookup
 from shelfwise.session import partitions_for
 from shelfwise.sources.scratch import materialize
@@ -31,7 +32,7 @@ _BUCKET_ROWS = 256
 _MIN_BITS = 8
 _MIN_PLANES = 256
 _CELL = ["label", "length", "table", "bucket"]
-_ENTRY = [*_CELL, "node", "sketch"]
+_ENTRY = [*_CELL, "node", "clique", "sketch"]
 
 
 def near_duplicate_vectors(
@@ -66,7 +67,9 @@ def near_duplicate_vectors(
         largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
         n_bits = max(_MIN_BITS, ceil(log2(largest / _BUCKET_ROWS)))
     tables = HashTables.designed_for(min_cosine, miss_rate, n_bits, seed)
-    found = materialize(_links_by_table(distinct, tables, block_rows, n_files).repartition(n_files))
+    hashed = materialize(_hashed(distinct, tables))
+    found = _links_by_table(hashed, distinct, tables, block_rows, n_files)
+    found = materialize(found.union(links_in_cliques(hashed)).repartition(n_files))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = (
         with_leaders(distinct.select("node", "n_rows", "first"), found.select("node", "root"))
@@ -109,14 +112,13 @@ class HashTables:
 
     def hash(self, vectors: pa.ListArray) -> pa.StructArray:
         """Each vector's ``sketch`` and its ``buckets``, one per table."""
-        lengths = vectors.value_lengths().to_numpy()
         signs = np.empty((len(vectors), self.n_planes), bool)
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).standard_normal((length, self.n_planes))
-            signs[lengths == length] = _matrix(vectors.filter(lengths == length)) @ planes > 0
-        sketches, rows = np.packbits(signs, axis=1), np.arange(len(vectors) + 1)
-        buckets = pa.ListArray.from_arrays(rows * self.n_tables, self._buckets(sketches).ravel())
-        columns = [pack(sketches.ravel(), rows * sketches.shape[1]), buckets]
+        for rows, units in unit_vectors(vectors):
+            shape = units.shape[1], self.n_planes
+            signs[rows] = units @ np.random.default_rng(self.seed).standard_normal(shape) > 0
+        sketches, edges = np.packbits(signs, axis=1), np.arange(len(vectors) + 1)
+        buckets = pa.ListArray.from_arrays(edges * self.n_tables, self._buckets(sketches).ravel())
+        columns = [pack(sketches.ravel(), edges * sketches.shape[1]), buckets]
         return pa.StructArray.from_arrays(columns, ["sketch", "buckets"])
 
     def screen(self, rows: pa.RecordBatch, low: range, high: range) -> pa.RecordBatch | None:
@@ -127,7 +129,7 @@ class HashTables:
     def verify(self, rows: pa.RecordBatch, low: range, high: range) -> pa.RecordBatch:
         """For each vector with links in a tile: how many rows they reach, and its ``root``."""
         left, right = self._candidates(rows, low, high)
-        vectors = _matrix(rows["embedding"])
+        vectors = as_matrix(rows["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
         products = (vectors[low] @ vectors[high].T)[left - low.start, right - high.start]
         is_link = products / (norms[left] * norms[right]) >= self.min_cosine
@@ -140,7 +142,7 @@ class HashTables:
         return pa.record_batch(columns, ["node", "root", "n_links"]).filter(n_links > 0)
 
     def _candidates(self, rows: pa.RecordBatch, low: range, high: range) -> np.ndarray:
-        """The two ends of the pairs with like sketches that meet in no earlier table."""
+        """The two ends of the pairs with like sketches that share no clique or earlier bucket."""
         sketches = unpack(rows["sketch"])[0].reshape(len(rows), -1)
         a, b = slice(low.start, low.stop), slice(high.start, high.stop)
         n_differing = np.zeros((len(low), len(high)), np.uint16)
@@ -148,6 +150,9 @@ class HashTables:
             n_differing += np.bitwise_count(word[a, None] ^ word[b])
         is_candidate = np.triu(n_differing <= self.max_differing_signs, low.start - high.start + 1)
         if is_candidate.any():
+            # Null becomes NaN, which differs from everything.
+            cliques = rows["clique"].to_numpy(zero_copy_only=False)
+            is_candidate &= cliques[a, None] != cliques[b]
             for buckets in self._buckets(sketches).T[: rows["table"][0].as_py()].copy():
                 is_candidate &= buckets[a, None] != buckets[b]
         return np.nonzero(is_candidate) + np.array([[low.start], [high.start]])
@@ -168,30 +173,32 @@ def _with_node(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", label, embedding, node.alias("node"))
 
 
-def _links_by_table(
-    distinct: DataFrame, tables: HashTables, block_rows: int, n_files: int
-) -> DataFrame:
-    """``node``, ``root`` and ``n_links`` from every tile in which a vector has links."""
+def _hashed(distinct: DataFrame, tables: HashTables) -> DataFrame:
+    """Replace each ``embedding`` with its ``length``, ``clique``, ``sketch`` and ``buckets``."""
 
     @F.arrow_udf("sketch binary, buckets array<long>")
-    def hashed(vectors: pa.Array) -> pa.Array:
+    def hashes(vectors: pa.Array) -> pa.Array:
         return tables.hash(vectors)
 
-    entries = (
-        distinct.withColumns({"length": F.size("embedding"), "hash": hashed("embedding")})
-        .select("*", "hash.sketch", F.posexplode_outer("hash.buckets").alias("table", "bucket"))
-        .select(_ENTRY)
-    )
-    in_tiles = partial(compare_in_cells, cell=_CELL, node="node", block_rows=block_rows)
-    suspects = in_tiles(entries, compare=tables.screen, schema=entries.schema.toDDL())
-    suspects = suspects.distinct().join(distinct.select("node", "n_rows", "embedding"), "node")
-    suspects = materialize(suspects.repartition(n_files))
-    schema = "node binary, root binary, n_links long"
-    return in_tiles(suspects, compare=tables.verify, schema=schema)
+    derived = {
+        "length": F.size("embedding"),
+        "clique": find_cliques(distinct, tables.min_cosine),
+        "hashes": hashes("embedding"),
+    }
+    columns = ["node", "n_rows", "label", "length", "clique", "hashes.*"]
+    return distinct.withColumns(derived).select(columns)
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    """Equally long vectors as rows, each scaled by a power of two so that no square overflows."""
-    matrix = lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
+def _links_by_table(
+    hashed: DataFrame, distinct: DataFrame, tables: HashTables, block_rows: int, n_files: int
+) -> DataFrame:
+    """``node``, ``root`` and ``n_links`` from every tile in which a vector has links."""
+
+    def in_tiles(rows: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+        return compare_in_cells(rows, _CELL, "node", compare, schema, block_rows, "clique")
+
+    entries = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).select(_ENTRY)
+    suspects = in_tiles(entries, tables.screen, entries.schema.toDDL()).distinct()
+    suspects = suspects.join(distinct.select("node", "n_rows", "embedding"), "node")
+    suspects = materialize(suspects.repartition(n_files))
+    return in_tiles(suspects, tables.verify, "node binary, root binary, n_links long")

@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import join_lookup
@@ -29,15 +29,25 @@ def compare_in_cells(
     compare: Comparison,
     schema: str,
     block_rows: int,
+    clique: str | None = None,
 ) -> DataFrame:
-    """What ``compare`` returns for each tile. ``node`` must tell the rows of a cell apart."""
-    n_blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks")
-    crowded = materialize(rows.groupBy(*cell).agg(n_blocks).where("n_blocks > 1"))
+    """What ``compare`` returns for each tile. ``node`` must tell the rows of a cell apart.
+
+    Rows with the same non-null value of ``clique`` need not meet. The largest clique of a crowded
+    cell gets blocks of its own, which are paired only with the blocks of the other rows.
+    """
+    own_clique = F.col(clique) if clique else F.lit(None).cast("int")
+    crowded = materialize(_crowded_cells(rows, cell, own_clique, block_rows))
+    n_mixed, n_pure, is_apart = F.col("n_mixed"), F.col("n_pure"), own_clique == F.col("largest")
+    draw = F.hash(node)
+    block = F.when(is_apart, n_mixed + F.pmod(draw, n_pure)).otherwise(F.pmod(draw, n_mixed))
+    n_partners = F.when(is_apart, n_mixed).otherwise(n_mixed + n_pure)
     blocks = (
         join_lookup(rows, crowded, cell, "left")
-        .fillna({"n_blocks": 1})
-        .withColumn("block", F.pmod(F.hash(node), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .fillna({"n_mixed": 1, "n_pure": 0})
+        .where(n_mixed > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     )
     tile = [*cell, "low_block", "high_block"]
     placed = blocks.select(
@@ -76,6 +86,23 @@ class Forest:
                 self.roots = above
 
 
+def _crowded_cells(
+    rows: DataFrame, cell: Sequence[str], clique: Column, block_rows: int
+) -> DataFrame:
+    """The cells of over one block, with their ``largest`` clique and the blocks that they need."""
+    groups = rows.groupBy(*cell, clique.alias("largest")).count()
+    size = F.nvl2("largest", "count", F.lit(0)).alias("size")
+    cells = groups.groupBy(*cell).agg(
+        F.sum("count").alias("n_rows"), F.max(F.struct(size, "largest")).alias("clique")
+    )
+    return cells.where(F.col("n_rows") > block_rows).select(
+        *cell,
+        "clique.largest",
+        F.ceil(F.col("clique.size") / block_rows).cast("int").alias("n_pure"),
+        F.ceil((F.col("n_rows") - F.col("clique.size")) / block_rows).cast("int").alias("n_mixed"),
+    )
+
+
 def _groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The runs of rows with an equal key, which cost far less this way than as Spark's groups."""
     held = None

@@ -6,6 +6,8 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.tiles import Forest, compare_in_cells
@@ -36,7 +38,8 @@ def test_a_forest_finds_the_smallest_row_of_each_component():
     assert dict(enumerate(forest.roots)) == components_by_search(range(300), zip(a, b, strict=True))
 
 
-def test_rows_of_a_crowded_cell_meet_once_and_in_small_tiles(spark):
+@pytest.mark.parametrize("clique_size", [0, 100, 120])
+def test_rows_of_a_crowded_cell_meet_once_in_small_tiles_unless_in_a_clique(spark, clique_size):
     cells = [(0 if node < 120 else node // 3, node) for node in range(150)]
 
     def list_pairs(tile, low, high):
@@ -45,9 +48,10 @@ def test_rows_of_a_crowded_cell_meet_once_and_in_small_tiles(spark):
         return pa.record_batch({"pair": pairs, "n_rows": [len(tile)] * len(pairs)})
 
     frame = small_frame(spark, cells, "cell long, node long")
+    frame = frame.withColumn("clique", F.when(F.col("node") < clique_size, 7))
     schema = "pair array<long>, n_rows long"
-    met = rows(compare_in_cells(frame, ["cell"], "node", list_pairs, schema, block_rows=10))
+    met = rows(compare_in_cells(frame, ["cell"], "node", list_pairs, schema, 10, "clique"))
 
-    expected = [(a, b) for (x, a), (y, b) in combinations(cells, 2) if x == y]
+    expected = [(a, b) for (x, a), (y, b) in combinations(cells, 2) if x == y and b >= clique_size]
     assert Counter(tuple(pair) for pair, _ in met) == Counter(expected)
     assert max(n_rows for _, n_rows in met) < 40

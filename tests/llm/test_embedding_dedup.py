@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm import queries
+from shelfwise.llm.cliques import find_cliques
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpus import components_by_search, table, with_clashing_columns
 from tests.support import rows
@@ -34,6 +35,19 @@ def test_clusters_copies_and_a_crowd_match_brute_force(spark, as_if_large):
     assert rows(found) == brute_force(vectors, labels)
 
 
+def test_a_mass_of_near_copies_is_one_clique_and_still_links_to_its_fringe(spark):
+    rng = np.random.default_rng(2)
+    noise = np.repeat([0.03, 0.35, 5.0], [400, 50, 750])[:, None]
+    vectors = (rng.standard_normal(64) + noise * rng.standard_normal((1_200, 64))).astype("f4")
+    frame, labels = as_table(spark, vectors, np.arange(1_200) % 2), np.arange(1_200) % 2
+
+    found = near_duplicate_vectors(frame, miss_rate=1e-8, block_rows=32)
+
+    assert rows(found) == brute_force(vectors, labels)
+    clique = find_cliques(frame.withColumnRenamed("vec_id", "node"), 0.93)
+    assert rows(frame.where(clique == 0).select("vec_id")) == list(zip(range(400)))
+
+
 def test_recall_at_the_threshold_is_as_promised_and_nothing_links_below_it(spark):
     rng = np.random.default_rng(1)
     planes = np.linalg.qr(rng.standard_normal((1_000, 64, 2))).Q
