@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.scoring import dot
 from shelfwise.models.least_squares import FactorSettings, fold_in
 from shelfwise.operators.factor_search import top_unread
-from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups, row_draw
+from shelfwise.operators.joins import distinct_keys, join_lookup, join_lookups, with_draw
 from shelfwise.operators.ordering import number_rows
 from shelfwise.operators.ratings import PAIR
 from shelfwise.session import partitions_for, run_together, small_frame
@@ -145,7 +145,11 @@ class RatingMatrix:
         n_blocks = partitions_for(self._spark, self.n_ratings, least=5_000, most=_RATINGS_PER_BLOCK)
         n_needed = ceil(self.n_ratings / _MOST_RATINGS_PER_BLOCK)
         self._n_blocks = max(min(n_blocks, _MANY_BLOCKS), n_needed)
-        drawn = ratings.select(*PAIR, "rating", row_draw(ratings.select(*PAIR)).alias("draw"))
+        rows = ratings.select(*PAIR, "rating")
+        if self._users.has_hot_keys or self._books.has_hot_keys:
+            drawn = with_draw(rows).withColumnRenamed("_draw", "draw")
+        else:
+            drawn = rows.withColumn("draw", F.lit(0))
         joined = join_lookups(drawn, [self._users.lookup(), self._books.lookup()])
         self.cells = materialize(
             joined.select(
@@ -214,7 +218,7 @@ class _SolverIds:
                 "fit a model per country or catalogue"
             )
         self.n_ratings = n_ratings or 0
-        self._has_hot_keys = n_ids > n_keys
+        self.has_hot_keys = n_ids > n_keys
 
     def lookup(self) -> tuple[DataFrame, str]:
         """The table, and its key, that the ratings must be joined to for ``id_of_rating``."""
@@ -228,7 +232,7 @@ class _SolverIds:
 
     def hot_ids(self) -> DataFrame | None:
         """Every ``id`` of the keys that have several, if any key has."""
-        return self._ids.where(F.col("n_shares") > 1).select("id") if self._has_hot_keys else None
+        return self._ids.where(F.col("n_shares") > 1).select("id") if self.has_hot_keys else None
 
     def by_id(self, vectors: DataFrame) -> DataFrame:
         """A table of real keys and ``factors`` in the solver's terms, ``id`` and ``features``."""

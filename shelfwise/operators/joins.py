@@ -5,10 +5,12 @@ only when both sides come straight from a shuffle, which is not so for a lookup
 aggregated, such as book means. These joins do not depend on it.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ Key = str | Sequence[str]
 
 SAMPLED_SHARE = 0.01
 MIN_HOT_ROWS = 100_000
-# Any further key holds less than a thousandth of the rows and is joined like the rest.
-MAX_HOT_KEYS = 1_000
+# A hot key gets at least this many salts for each shuffle partition that it would fill.
+SALTS_PER_PARTITION = 8
 
 
 class HotKeys:
@@ -33,27 +35,33 @@ class HotKeys:
         self._facts = facts
         self._keys = [_columns(key) for key in keys]
 
-    def hashes(self, key: Key) -> list[int]:
-        """The ``xxhash64`` of each value of the key that fills over half a shuffle partition."""
+    def salts(self, key: Key) -> dict[int, int]:
+        """By its ``xxhash64``, how many salts each value needs that fills over half a partition."""
         wanted = self._keys.index(_columns(key))
-        return [value for which, value in self._found if which == wanted]
+        return {value: n_salts for which, value, n_salts in self._found if which == wanted}
 
     @cached_property
-    def _found(self) -> list[tuple[int, int]]:
+    def _found(self) -> list[tuple[int, int, int]]:
         if fits_broadcast(self._facts):
             return []
         hashes = F.array(*(F.xxhash64(*key) for key in self._keys))
         sample = self._facts.sample(SAMPLED_SHARE, seed=0)
         cells = sample.select(F.posexplode(hashes).alias("which", "value"))
         counts = cells.groupingSets([["which", "value"], []], "which", "value").count()
-        # The grand total has no key and comes first.
-        commonest = counts.orderBy(F.desc("count"), "which").take(MAX_HOT_KEYS * len(self._keys))
+        # The grand total has no key and comes first. Fewer than two values per partition can each
+        # fill over half of one, so no hot value is left out.
+        n_partitions = shuffle_partitions(self._facts.sparkSession)
+        ranked = counts.orderBy(F.desc("count"), "which")
+        commonest = ranked.take(2 * n_partitions * len(self._keys))
         if not commonest:
             return []
-        n_sampled = commonest[0]["count"] / len(self._keys)
-        per_partition = n_sampled / shuffle_partitions(self._facts.sparkSession)
+        per_partition = commonest[0]["count"] / len(self._keys) / n_partitions
         threshold = max(per_partition / 2, MIN_HOT_ROWS * SAMPLED_SHARE)
-        return [(which, value) for which, value, count in commonest[1:] if count > threshold]
+        return [
+            (which, value, 2 ** ceil(log2(SALTS_PER_PARTITION * count / per_partition)))
+            for which, value, count in commonest[1:]
+            if count > threshold
+        ]
 
 
 def join_lookup(
@@ -66,9 +74,9 @@ def join_lookup(
     """``facts.join(lookup, on, how)`` with no task receiving all rows of a hot key.
 
     A lookup of checked, small size is broadcast. Otherwise the facts of each hot key are spread
-    over all partitions and its lookup rows are copied to each. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``. Pass ``hot_keys`` to reuse what is known of the facts, or to
-    look for the keys in a table that is cheaper to read.
+    over salts in proportion to their number, and its lookup rows are copied to each. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot_keys`` to reuse what is known of
+    the facts, or to look for the keys in a table that is cheaper to read.
     """
     return join_lookups(facts, [(lookup, on)], how, hot_keys)
 
@@ -83,7 +91,8 @@ def join_lookups(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     hot_keys = hot_keys or HotKeys(facts, [on for _, on in lookups])
-    joined = facts.withColumn("_draw", row_draw(facts))
+    is_salted = any(not fits_broadcast(lookup) and hot_keys.salts(on) for lookup, on in lookups)
+    joined = with_draw(facts) if is_salted else facts
     for lookup, on in lookups:
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), _columns(on), how)
@@ -107,7 +116,7 @@ def repeated_join(
         # Adaptive execution cannot merge cached partitions, however tiny they are.
         n_partitions = min(n_partitions, spark.sparkContext.defaultParallelism)
     placed = (
-        salting.spread(facts.withColumn("_draw", row_draw(facts)))
+        salting.spread(facts if salting.n_salts is None else with_draw(facts))
         .drop("_draw")
         .repartition(n_partitions, *salting.key)
         .sortWithinPartitions(*salting.key)
@@ -132,8 +141,19 @@ def row_draw(frame: DataFrame) -> Column:
     """
     if comes_straight_from_files(frame):
         return F.hash(F.monotonically_increasing_id())
-    hashable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
-    return F.hash(F.spark_partition_id(), *hashable)
+    return F.hash(F.spark_partition_id(), _content_hash(frame))
+
+
+def with_draw(frame: DataFrame) -> DataFrame:
+    """Add ``_draw``, which is like ``row_draw`` but tells identical rows apart after a shuffle too.
+
+    That costs a sort of each partition by content, which makes positions stable. A stream cannot be
+    sorted and gets the plain ``row_draw``.
+    """
+    if frame.isStreaming or comes_straight_from_files(frame):
+        return frame.withColumn("_draw", row_draw(frame))
+    in_stable_order = frame.sortWithinPartitions(_content_hash(frame))
+    return in_stable_order.withColumn("_draw", F.hash(F.monotonically_increasing_id()))
 
 
 def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
@@ -155,13 +175,17 @@ class _Salting:
 
     @classmethod
     def of(cls, facts: DataFrame, on: Key, hot_keys: HotKeys | None) -> "_Salting":
-        key, hashes = _columns(on), (hot_keys or HotKeys(facts, [on])).hashes(on)
-        if not hashes:
+        key, salts = _columns(on), (hot_keys or HotKeys(facts, [on])).salts(on)
+        if not salts:
             return cls(key)
+        tiers = defaultdict(list)
+        for value, size in salts.items():
+            tiers[size].append(value)
         # Both sides must hash the key in the same type to agree on which rows are hot.
-        typed_key = [F.col(name).try_cast(facts.schema[name].dataType) for name in key]
-        is_hot = F.xxhash64(*typed_key).isin(hashes)
-        n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+        hashed = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in key))
+        n_salts = F.when(~hashed.isin(list(salts)), 1)
+        for size, values in tiers.items():
+            n_salts = n_salts.when(hashed.isin(values), size)
         return cls([*key, "_salt"], n_salts)
 
     def spread(self, facts: DataFrame) -> DataFrame:
@@ -175,5 +199,14 @@ class _Salting:
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.n_salts - 1)))
 
 
+def _content_hash(frame: DataFrame) -> Column:
+    # Spark's hashes refuse maps, and pass over nulls as if the column were not there.
+    values = [
+        frame[place].cast("string") if "map<" in data_type else frame[place]
+        for place, (_, data_type) in enumerate(frame.dtypes)
+    ]
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import number_array
-from shelfwise.operators.joins import row_draw
+from shelfwise.operators.joins import with_draw
 from shelfwise.session import shuffle_partitions
 from shelfwise.sources.scratch import materialize
 
@@ -72,8 +72,9 @@ def top_k_per_group(frame: DataFrame, group: str, order: Order, k: int) -> DataF
 
     spark = frame.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(row_draw(frame), F.lit(shuffle_partitions(spark)))
-        frame = first_of_each(frame.withColumn("_salt", salt), group, "_salt").drop("_salt", "rank")
+        salt = F.pmod("_draw", F.lit(shuffle_partitions(spark)))
+        salted = with_draw(frame).withColumn("_salt", salt).drop("_draw")
+        frame = first_of_each(salted, group, "_salt").drop("_salt", "rank")
     return first_of_each(frame, group)
 
 

@@ -49,11 +49,14 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed_facts):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("source", ["copies in one file", "different rows after a shuffle"])
+@pytest.mark.parametrize(
+    "source", ["copies in one file", "copies after a shuffle", "different rows after a shuffle"]
+)
 def test_a_hot_key_is_spread_even_if_it_comes_in_one_partition(spark, source):
     in_one_file = materialize(spark.range(0, 3_000, numPartitions=1))
     facts = in_one_file.withColumn("key", F.least("id", F.lit(2_000)))
-    facts = facts.drop("id") if source.startswith("copies") else facts.repartition("key")
+    facts = facts.drop("id") if source.startswith("copies") else facts
+    facts = facts.repartition("key") if source.endswith("shuffle") else facts
 
     joined = joins.join_lookup(facts, facts.groupBy("key").count(), "key")
 
@@ -61,6 +64,31 @@ def test_a_hot_key_is_spread_even_if_it_comes_in_one_partition(spark, source):
     assert max(count for _, count in rows(per_task)) <= 1_000 / 2
 
 
+def test_draws_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    entries = [(1, None), (None, 1), (None, None), (2, 2)] * 5
+
+    def draws(arriving):
+        frame = small_frame(spark, arriving, "a int, b int").coalesce(1)
+        return rows(joins.with_draw(frame.withColumn("c", F.create_map(F.lit(0), "a"))).drop("c"))
+
+    assert draws(entries) == draws(entries[::-1])
+    assert len(set(draws(entries))) == len(entries)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_hot_key_gets_salts_in_proportion_to_its_rows(spark):
+    facts = spark.range(30_000).selectExpr("least(id DIV 10, 2000) AS key")
+    settings = {
+        "spark.sql.shuffle.partitions": "3000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+
+    with session_settings(spark, settings):
+        salts = joins.HotKeys(facts, ["key"]).salts("key")
+
+    assert sorted(salts.values()) == [8] * 2_000 + [8_192]
+
+
 def test_only_a_lookup_of_checked_size_is_broadcast(spark, skewed_facts):
     small, huge = (spark.range(n).withColumnRenamed("id", "key") for n in (10, 10**12))
 
