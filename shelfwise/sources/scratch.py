@@ -18,7 +18,8 @@ _folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, made known to Spark's own solvers too.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder, which
+    is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shelfwise-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -46,8 +48,7 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder, partitionBy=partition_by)
-    file_system, location = files.locate(spark, folder)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     table = spark.read.schema(frame.schema).parquet(folder)
@@ -74,6 +75,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def _remove(spark: SparkSession, folder: str) -> None:
     file_system, location = files.locate(spark, folder)
     file_system.delete(location, True)
