@@ -2,6 +2,9 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label) as Parquet.
+
+A job that learns takes ``model_dir``. Its first run saves the model there; later runs load it, and
+need neither labels nor ``lang``.
 """
 
 from functools import partial
@@ -11,10 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import use_small_batches
 from shelfwise.llm.bpe import encode_texts
+from shelfwise.llm.decision_list import Rule
 from shelfwise.llm.embedding_dedup import near_duplicate_vectors
 from shelfwise.llm.language_id import LanguageModel, identify_language, train_language_model
 from shelfwise.llm.licenses import scan_licenses, span_labels
 from shelfwise.llm.mixing import assign_copies, cyclic_weights
+from shelfwise.llm.model_files import trained_once
 from shelfwise.llm.quality import judge_quality, learn_quality_rules
 from shelfwise.llm.rows import in_fold
 from shelfwise.llm.simhash import near_duplicate_groups
@@ -49,12 +54,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Keep or reject every document, by the base checks and by rules learned from the labels."""
-    docs = _documents(spark, data_dir)
-    rules = learn_quality_rules(docs, _table(spark, data_dir, "labels"))
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(docs, rules)
+    judged = judge_quality(_documents(spark, data_dir), quality_rules(spark, data_dir, model_dir))
     return judged.select("doc_id", *statistics, "base_failed", "kept", "rejected_by")
 
 
@@ -92,10 +97,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_predictions(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Every document's language, by a network that learned from two thirds of them."""
     held_out = in_fold(*LANGUAGE_HOLDOUT).alias("held_out")
-    found = identify_language(_documents(spark, data_dir), language_model(spark, data_dir))
+    model = language_model(spark, data_dir, model_dir)
+    found = identify_language(_documents(spark, data_dir), model)
     return found.select("doc_id", held_out, "lang_pred", "score")
 
 
@@ -107,16 +115,30 @@ def token_shards(
     tokenizer_file: str | None = None,
 ) -> DataFrame:
     """Publish all documents' ids as the store ``tokens``, and read back each one's checksum."""
-    docs, tokenizer_file = _table(spark, data_dir, "documents"), tokenizer_file or tokenizer_path()
-    write = partial(TokenStore.write, docs, tokenizer_file=tokenizer_file, end_id=END_ID)
-    stored = TokenStore.open(spark, Workspace(spark, out_dir).publish("tokens", write)).documents()
+    stored = _token_store(spark, data_dir, out_dir, tokenizer_file).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_frequencies(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Publish the store ``tokens``, and find how often and where first each id occurs in it.
+
+    A model learns little about an id that is rare in its corpus, and nothing about a missing one.
+    """
+    return _token_store(spark, data_dir, out_dir, tokenizer_file).frequencies()
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Every document's toxicity, by models that learned from four fifths of the labels."""
     held_out = in_fold(*TOXICITY_HOLDOUT).alias("held_out")
-    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir, model_dir))
     return scored.select("doc_id", held_out, "score", "predicted")
 
 
@@ -129,16 +151,33 @@ def bpe_round_trip(
     return encoded.select("doc_id", "n_tokens", *round_trip_digests())
 
 
-def language_model(spark: SparkSession, folder: str) -> LanguageModel:
-    """The model that the folder's documents outside ``LANGUAGE_HOLDOUT`` give."""
-    docs = _table(spark, folder, "documents")
-    return train_language_model(docs.where(~in_fold(*LANGUAGE_HOLDOUT)))
+def quality_rules(spark: SparkSession, folder: str, model_dir: str | None = None) -> list[Rule]:
+    """The saved rules, or else those that the folder's labels give."""
+
+    def train() -> list[Rule]:
+        return learn_quality_rules(_documents(spark, folder), _table(spark, folder, "labels"))
+
+    return trained_once(spark, model_dir, "quality_rules", list[Rule], train)
+
+
+def language_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> LanguageModel:
+    """The saved model, or else that of the folder's documents outside ``LANGUAGE_HOLDOUT``."""
+
+    def train() -> LanguageModel:
+        docs = _table(spark, folder, "documents")
+        return train_language_model(docs.where(~in_fold(*LANGUAGE_HOLDOUT)))
+
+    return trained_once(spark, model_dir, "language_model", LanguageModel, train)
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    """The model that the folder's labels outside ``TOXICITY_HOLDOUT`` give."""
-    labels = _table(spark, folder, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
-    return train_toxicity_model(_documents(spark, folder), labels)
+def toxicity_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> ToxicityModel:
+    """The saved model, or else that of the folder's labels outside ``TOXICITY_HOLDOUT``."""
+
+    def train() -> ToxicityModel:
+        labels = _table(spark, folder, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+        return train_toxicity_model(_documents(spark, folder), labels)
+
+    return trained_once(spark, model_dir, "toxicity_model", ToxicityModel, train)
 
 
 def round_trip_digests() -> list[Column]:
@@ -149,6 +188,14 @@ def round_trip_digests() -> list[Column]:
     ]
 
 
+def _token_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None, tokenizer_file: str | None
+) -> TokenStore:
+    docs, tokenizer_file = _table(spark, data_dir, "documents"), tokenizer_file or tokenizer_path()
+    write = partial(TokenStore.write, docs, tokenizer_file=tokenizer_file, end_id=END_ID)
+    return TokenStore.open(spark, Workspace(spark, out_dir).publish("tokens", write))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))

@@ -6,6 +6,7 @@
 Documents are cut into ranges by id, and each task cuts its range into shards of whole documents. A
 shard's row holds its bit planes, its alphabet and its documents' ids and lengths, so one file
 answers any question about its tokens. The manifest has the position at which each range starts.
+A question about some positions passes over the other files by their Parquet statistics.
 Spark's own writer makes the files, so a task that is lost and repeated leaves nothing twice.
 """
 
@@ -30,7 +31,7 @@ from shelfwise.sources import files
 SHARD_TOKENS = 1 << 21
 
 _SHARD_SCHEMA = (
-    "offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, alphabet binary, "
+    "offset long, end_offset long, doc_ids array<long>, doc_lengths array<long>, alphabet binary, "
     "planes array<binary>"
 )
 _FILE_FORMAT = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
@@ -41,10 +42,10 @@ _FOUND_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class TokenStore:
-    """One sequence of ``n_tokens`` ids. ``shards`` has a row per file, with its ``start`` in it."""
+    """One sequence of ids. ``shards`` has a row per file, with its ``start`` in the sequence."""
 
     shards: DataFrame
-    n_tokens: int
+    range_starts: list[int]
 
     @classmethod
     def write(
@@ -75,14 +76,14 @@ class TokenStore:
             offset = 0
             for members in _fill_shards(encode(batches), shard_tokens):
                 yield (row := _shard_row(members, offset))
-                offset += row["n_tokens"][0].as_py()
+                offset = row["end_offset"][0].as_py()
 
         shards = _in_id_ranges(docs).mapInArrow(build, _SHARD_SCHEMA)
         writer = shards.withColumn("range", F.spark_partition_id()).write
         writer.options(**_FILE_FORMAT).parquet(files.child(folder, "shards"))
 
         # One number per shuffle partition, whatever the size of the corpus.
-        sizes = dict(_read_shards(spark, folder).groupBy("range").sum("n_tokens").collect())
+        sizes = dict(_read_shards(spark, folder).groupBy("range").max("end_offset").collect())
         starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0)
         manifest = {"end_id": end_id, "range_starts": list(starts)}
         files.write_json(spark, files.child(folder, _MANIFEST_FILE), manifest)
@@ -93,7 +94,12 @@ class TokenStore:
         """The store that ``write`` left in a folder."""
         starts = files.read_json(spark, files.child(folder, _MANIFEST_FILE))["range_starts"]
         start = number_array(starts)[F.col("range")] + F.col("offset")
-        return cls(_read_shards(spark, folder).withColumn("start", start), starts[-1])
+        return cls(_read_shards(spark, folder).withColumn("start", start), starts)
+
+    @property
+    def n_tokens(self) -> int:
+        """The length of the sequence."""
+        return self.range_starts[-1]
 
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` with end id."""
@@ -106,8 +112,11 @@ class TokenStore:
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
         """``position``, ``token_id`` and ``doc_id`` for each position that lies in the store."""
-        wanted, stop = np.array(positions, np.int64), F.col("start") + F.col("n_tokens")
+        wanted = np.array(positions, np.int64)
+        stop = F.col("start") + F.col("end_offset") - F.col("offset")
         holds_one = F.exists(number_array(positions), lambda p: (F.col("start") <= p) & (p < stop))
+        near = self._overlapping(min(positions, default=0), max(positions, default=-1) + 1)
+        ranges = np.unique(np.searchsorted(self.range_starts, wanted, "right") - 1).tolist()
 
         def access(shard: _Shard) -> Iterator[list]:
             places = wanted - shard.start
@@ -116,20 +125,35 @@ class TokenStore:
             yield [shard.start + places, tokens, shard.owners(places)]
 
         schema = "position long, token_id long, doc_id long"
-        return _ask(self.shards.where(holds_one), access, schema)
+        return _ask(near.where(F.col("range").isin(ranges) & holds_one), access, schema)
 
     def count(self, token_ids: Iterable[int], start: int = 0, stop: int | None = None) -> DataFrame:
         """``token_id`` and ``count`` of those ids that occur from ``start`` up to ``stop``."""
-        tokens = sorted(set(token_ids))
-        span = np.array([start, self.n_tokens if stop is None else stop])
+        tokens = np.unique(np.fromiter(token_ids, np.int64))
+        span = (start, self.n_tokens if stop is None else stop)
 
         def rank(shard: _Shard) -> Iterator[list]:
-            ends = (span - shard.start).clip(0, shard.matrix.length)
-            counts = [np.diff(shard.matrix.rank(token, ends)).item() for token in tokens]
-            yield [np.array(tokens, np.int64), np.array(counts, np.int64)]
+            low, high = (np.reshape(span, (2, 1)) - shard.start).clip(0, shard.matrix.length)
+            yield [tokens, shard.matrix.rank(tokens, high) - shard.matrix.rank(tokens, low)]
+
+        counts = _ask(self._overlapping(*span), rank, "token_id long, count long")
+        return counts.where("count > 0").groupBy("token_id").agg(F.sum("count").alias("count"))
+
+    def frequencies(self) -> DataFrame:
+        """Each ``token_id`` that occurs: its ``count``, ``first_position`` and ``first_doc_id``."""
 
-        counts = _ask(self.shards, rank, "token_id long, count long").where("count > 0")
-        return counts.groupBy("token_id").agg(F.sum("count").alias("count"))
+        def tally(shard: _Shard) -> Iterator[list]:
+            tokens = shard.matrix.alphabet.astype(np.int64)
+            counts = shard.matrix.rank(tokens, shard.edges[-1:])
+            firsts = shard.matrix.select(tokens, np.zeros_like(tokens))
+            yield [tokens, counts, shard.start + firsts, shard.owners(firsts)]
+
+        found = _ask(self.shards, tally, "token_id long, count long, position long, doc_id long")
+        return found.groupBy("token_id").agg(
+            F.sum("count").alias("count"),
+            F.min("position").alias("first_position"),
+            F.min_by("doc_id", "position").alias("first_doc_id"),
+        )
 
     def occurrences(self, token_id: int) -> DataFrame:
         """``position`` and ``doc_id`` of every occurrence of an id."""
@@ -143,6 +167,15 @@ class TokenStore:
 
         return _ask(self.shards, select, "position long, doc_id long")
 
+    def _overlapping(self, start: int, stop: int) -> DataFrame:
+        """The shards that reach into ``start`` up to ``stop``, by tests that the scan can use."""
+        first, last = np.searchsorted(self.range_starts[1:-1], [start, stop], "right").tolist()
+        ends_later = F.col("end_offset") > start - self.range_starts[first]
+        starts_earlier = F.col("offset") < stop - self.range_starts[last]
+        own = F.col("range")
+        in_ranges = self.shards.where(own.between(first, last))
+        return in_ranges.where(((own > first) | ends_later) & ((own < last) | starts_earlier))
+
 
 class _Shard:
     """The row of one file, in a task. ``edges`` are the places where documents begin and end."""
@@ -151,7 +184,7 @@ class _Shard:
         self.start, self.doc_ids = row["start"].as_py(), row["doc_ids"].values
         self.edges = np.append(0, row["doc_lengths"].values.to_numpy().cumsum())
         alphabet = np.frombuffer(row["alphabet"].as_py(), TOKEN_ID)
-        self.matrix = WaveletMatrix(row["n_tokens"].as_py(), alphabet, row["planes"].as_py())
+        self.matrix = WaveletMatrix(int(self.edges[-1]), alphabet, row["planes"].as_py())
 
     def owners(self, places: np.ndarray) -> pa.Array:
         return self.doc_ids.take(self.edges.searchsorted(places, "right") - 1)
@@ -200,7 +233,7 @@ def _shard_row(docs: pa.RecordBatch, offset: int) -> pa.RecordBatch:
     matrix = WaveletMatrix.build(tokens)
     row = {
         "offset": [offset],
-        "n_tokens": [len(tokens)],
+        "end_offset": [offset + len(tokens)],
         "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
         "doc_lengths": [np.diff(edges)],
         "alphabet": [matrix.alphabet.tobytes()],

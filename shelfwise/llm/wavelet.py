@@ -34,14 +34,16 @@ class BitPlane:
         ones = self._ones_before[block] + _count_ones(self._blocks[block] & masks)
         return np.where(bit, ones, places - ones)
 
-    def select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
+    def select(self, bit: int | np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """The places of the bit's occurrences with these numbers, counted from 0."""
         ones = self._ones_before
-        before = ones if bit else np.arange(len(ones)) * _BLOCK_BITS - ones
-        places, step = (before.searchsorted(ranks, "right") - 1) * _BLOCK_BITS, _BLOCK_BITS
-        while step := step // 2:
-            places += step * (self.rank(bit, places + step) <= ranks)
-        return places
+        zeros = np.arange(len(ones)) * _BLOCK_BITS - ones
+        block = np.where(bit, *(side.searchsorted(ranks, "right") for side in (ones, zeros))) - 1
+        words = np.where(np.reshape(bit, (-1, 1)), self._blocks[block], ~self._blocks[block])
+        word, words, ranks = _holder(words, ranks - np.where(bit, ones[block], zeros[block]))
+        byte, bytes_, ranks = _holder(words.view(np.uint8), ranks)
+        within, _, _ = _holder(np.unpackbits(bytes_, axis=1, bitorder="little"), ranks)
+        return block * _BLOCK_BITS + word * 64 + byte * 8 + within
 
     @property
     def _blocks(self) -> np.ndarray:
@@ -97,23 +99,28 @@ class WaveletMatrix:
             codes, places = 2 * codes + bits, self._down(plane, bits, places)
         return self.alphabet[codes]
 
-    def rank(self, token: int, places: np.ndarray) -> np.ndarray:
-        """How often the token occurs before each place."""
-        if token not in self.alphabet:
-            return np.zeros_like(places)
-        places = self._to_bottom(token, np.append(0, places))
-        return places[1:] - places[0]
-
-    def select(self, token: int, ranks: np.ndarray) -> np.ndarray:
-        """The places of the token's occurrences with these numbers, counted from 0."""
-        places = self._to_bottom(token, np.array([0])) + ranks
-        for plane, bit in reversed(self._path(token)):
-            places = plane.select(bit, places - bit * self._n_zeros(plane))
+    def rank(self, tokens: int | np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How often a token occurs before each place: the same one, or one for each place."""
+        codes = self._codes(tokens)
+        found = self._to_bottom(codes, places) - self._to_bottom(codes, np.zeros_like(codes))
+        return np.where(self.alphabet[codes] == tokens, found, 0)
+
+    def select(self, tokens: int | np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The places of the occurrences with these numbers, from 0, of one token or of one each."""
+        codes = self._codes(tokens)
+        places = self._to_bottom(codes, np.zeros_like(codes)) + ranks
+        for plane, bits in reversed(self._path(codes)):
+            places = plane.select(bits, places - bits * self._n_zeros(plane))
         return places
 
-    def _to_bottom(self, token: int, places: np.ndarray) -> np.ndarray:
-        for plane, bit in self._path(token):
-            places = self._down(plane, bit, places)
+    def _codes(self, tokens: int | np.ndarray) -> np.ndarray:
+        """The code of each token; that of some other for one that does not occur."""
+        order = self.alphabet.argsort()
+        return order.take(self.alphabet[order].searchsorted(np.atleast_1d(tokens)), mode="clip")
+
+    def _to_bottom(self, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        for plane, bits in self._path(codes):
+            places = self._down(plane, bits, places)
         return places
 
     def _down(self, plane: BitPlane, bit: int | np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -122,9 +129,16 @@ class WaveletMatrix:
     def _n_zeros(self, plane: BitPlane) -> np.ndarray:
         return plane.rank(0, np.array([self.length]))
 
-    def _path(self, token: int) -> list[tuple[BitPlane, int]]:
-        code = int(np.flatnonzero(self.alphabet == token)[0])
-        return [(plane, code >> shift & 1) for shift, plane in enumerate(self.planes[::-1])][::-1]
+    def _path(self, codes: np.ndarray) -> list[tuple[BitPlane, np.ndarray]]:
+        return [(plane, codes >> shift & 1) for shift, plane in enumerate(self.planes[::-1])][::-1]
+
+
+def _holder(parts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row: which part holds the set bit of that rank, that part, and the rank in it."""
+    counts = np.bitwise_count(parts)
+    is_passed = counts.cumsum(axis=1, dtype=np.int64) <= ranks[:, None]
+    which, passed = is_passed.sum(axis=1), (counts * is_passed).sum(axis=1, dtype=np.int64)
+    return which, np.take_along_axis(parts, which[:, None], axis=1), ranks - passed
 
 
 def _count_ones(blocks: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ def test_the_command_line_offers_each_job_and_publishes_a_store(
     cli.main(["token_shards", small_dir, "--out-dir", out_dir, "--show", "0"], jobs)
 
     store = TokenStore.open(spark, Workspace(spark, out_dir).current("tokens"))
-    assert len(jobs) == 10 and store.documents().count() == 200
+    assert len(jobs) == 11 and store.documents().count() == 200
 
 
 @pytest.mark.parametrize("job", [queries.simhash_groups, queries.source_mix])

@@ -13,7 +13,7 @@ from shelfwise.llm.token_store import TokenStore
 from shelfwise.llm.tokenizer import tokenizer_path
 from shelfwise.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import in_order, read_rows
-from tests.support import rows
+from tests.support import rows, session_settings
 
 
 def ended_ids(library, text):
@@ -38,6 +38,10 @@ def test_access_rank_and_select_match_the_plain_sequence(length, n_ids):
         where = np.flatnonzero(tokens == token)
         np.testing.assert_array_equal(matrix.rank(token, places), where.searchsorted(places))
         np.testing.assert_array_equal(matrix.select(token, np.arange(len(where))), where)
+    own = tokens[places % length]
+    ranks = matrix.rank(own, places % length)
+    assert ranks.tolist() == [(tokens[:p] == tokens[p]).sum() for p in places % length]
+    np.testing.assert_array_equal(matrix.select(own, ranks), places % length)
 
 
 def test_files_give_back_every_document_in_id_order(spark, corpus_dir, library):
@@ -52,6 +56,34 @@ def test_files_give_back_every_document_in_id_order(spark, corpus_dir, library):
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])][:-1]
 
 
+def test_frequencies_match_a_plain_count(spark, corpus_dir, out_dir, library):
+    found = rows(queries.token_frequencies(spark, corpus_dir, out_dir))
+
+    texts = (doc["text"] for doc in read_rows(corpus_dir, "documents"))
+    counts, firsts = Counter(token for text in texts for token in ended_ids(library, text)), {}
+    stored = TokenStore.open(spark, f"{out_dir}/tokens/current").documents()
+    for doc in stored.orderBy("start").collect():
+        for position, token in enumerate(np.frombuffer(doc.token_ids, "<u4").tolist(), doc.start):
+            firsts.setdefault(token, (position, doc.doc_id))
+    assert found == [(token, counts[token], *firsts[token]) for token in sorted(counts)]
+
+
+def test_a_lookup_decodes_only_the_files_that_it_needs(spark, small_dir, out_dir):
+    frame = spark.read.parquet(f"{small_dir}/documents.parquet")
+    store = TokenStore.write(frame, out_dir, tokenizer_path(), end_id=2, shard_tokens=5_000)
+    starts = [start for (start,) in rows(store.shards.select("start"))]
+
+    def n_files_decoded(answer):
+        assert answer.collect()
+        scan = answer._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for position in (0, starts[7] - 1, starts[7], store.range_starts[3], store.n_tokens - 1):
+            assert n_files_decoded(store.tokens_at([position])) == 1
+        assert n_files_decoded(store.count([2], starts[3], starts[12])) == 9
+
+
 def test_a_store_of_many_shards_answers_like_one_sequence(spark, small_dir, out_dir, library):
     docs = sorted(read_rows(small_dir, "documents"), key=lambda doc: doc["doc_id"])
     tokens = [(token, doc["doc_id"]) for doc in docs for token in ended_ids(library, doc["text"])]
