@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import queries
+from shelfwise.llm.batches import use_small_batches
 from shelfwise.llm.bpe import encode_texts
 from shelfwise.llm.language_id import keep_languages
 from shelfwise.llm.mixing import cyclic_weights, mix_sources
@@ -34,6 +35,7 @@ def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies or repeated rows: that with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -44,6 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, with digests of them and of their decoding."""
+    use_small_batches(spark)
     encoded = encode_texts(docs, tokenizer_path(), round_trip=True)
     columns = ["doc_id", "lang", "source", "n_tokens", "token_ids"]
     return encoded.select(*columns, *queries.round_trip_digests())
@@ -58,18 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, training_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result as Parquet.
 
-    Run again on unchanged input with the same ``out_dir``, it skips the stages that have finished.
+    For a corpus without labels, ``training_dir`` names another folder to learn from. The report
+    ``rows_by_stage`` says how many rows each stage gave. Run again on unchanged input with the same
+    ``out_dir``, it skips the stages that have finished.
     """
     workspace, folder = Workspace(spark, out_dir), table_path(sf_dir, "documents")
-    source = fingerprint(spark, folder, table_path(sf_dir, "labels"))
+    training_dir, docs = training_dir or sf_dir, spark.read.parquet(folder)
+    examples = (table_path(training_dir, table) for table in ("documents", "labels"))
+    source, n_rows = fingerprint(spark, folder, *examples), {"documents": docs.count()}
     for name, stage in STAGES:
-        write = partial(_write_stage, stage, spark.read.parquet(folder), sf_dir)
-        folder = workspace.stage(name, [source], write)
-        source = workspace.version(name)
-    return spark.read.parquet(folder)
+        write = partial(_write_stage, stage, docs, training_dir)
+        docs = spark.read.parquet(workspace.stage(name, [source], write))
+        source, n_rows[name] = workspace.version(name), docs.count()
+    workspace.report("rows_by_stage", **n_rows)
+    return docs
 
 
 def _write_stage(stage: Callable, docs: DataFrame, sf_dir: str, folder: str) -> None:
