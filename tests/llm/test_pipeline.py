@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from shelfwise.sources.outputs import Workspace
 from tests.llm.corpus import read_rows, words_of
+from tests.support import rows
 
 
 def stage_results(spark, out_dir):
@@ -44,6 +45,9 @@ def test_each_stage_acts_on_what_the_last_kept(spark, sample_dir, out_dir, libra
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == library.encode(text).ids
         assert row["decoded_sha256"] == sha256(text.encode()).hexdigest()
 
+    n_rows = Workspace(spark, out_dir).read_report("rows_by_stage")
+    assert [*n_rows.values()] == [*map(len, (docs, harmless, identified, distinct, mixed, encoded))]
+
     finished = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
     assert corpus_pipeline.run(spark, sample_dir, out_dir).count() == len(mixed)
@@ -58,6 +62,29 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, odd_docs, odd_corpus
     assert result.dtypes == odd_docs.dtypes or name == "bpe_encoding"
 
 
+def test_a_corpus_without_labels_is_judged_by_those_of_another(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where("doc_id < 400")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+
+    kept = corpus_pipeline.run(spark, str(tmp_path), training_dir=sample_dir)
+
+    assert set() < set(rows(kept)) < set(rows(docs))
+
+
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "bpe_encoding"])
+def test_a_stage_that_runs_first_after_a_restart_bounds_its_batches(spark, empty_corpus_dir, name):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.read.parquet(f"{empty_corpus_dir}/documents.parquet")
+    spark.conf.unset(setting)
+
+    dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus_dir)
+
+    assert spark.conf.get(setting, None) is not None
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus_dir):
     result = corpus_pipeline.run(spark, empty_corpus_dir)
 
