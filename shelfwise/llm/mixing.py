@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import number_array
-from shelfwise.llm.rows import IDENTITY, attach, identity, named
-from shelfwise.operators.joins import join_lookup
+from shelfwise.llm.rows import IDENTITY, identity, named, unpack_rows
+from shelfwise.operators.joins import HotKeys, join_lookup, with_draw
 from shelfwise.operators.ordering import number_rows, running_total
 from shelfwise.sources.scratch import materialize
 
@@ -46,8 +46,9 @@ def assign_copies(
     they and the other settings become targets. The same rows and seed give the same copies.
 
     Null is a source like any other, and a null text has size 0. A source without words or without
-    weight gets no copies. Rows equal in id (or lack of one), source and text draw once, as one
-    large document, and each gets those copies. The new columns replace any of the same name.
+    weight gets no copies. Rows equal in id (or lack of one), source and text each count as a
+    document. How many of them are rounded up is fixed, but not which. The new columns replace any
+    of the same name.
     """
     keys = identity("source", "text")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -58,13 +59,16 @@ def assign_copies(
         .join(weights.groupBy(_stratum()).agg(F.max("weight").alias("weight")), "stratum", "left")
     )
     targets = source_targets(materialize(sources), share, max_copies).drop("weight")
-    units = sized.groupBy(sized.columns).agg(F.sum("size").alias("words"))
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    # Equal rows lie side by side on the line, so one stretch of it stands for all of them.
+    units = sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows"))
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
     drawn = systematic_copies(
-        join_lookup(units, targets, "stratum"), expected, ["words", *reversed(IDENTITY)], seed
+        join_lookup(units, targets, "stratum"), expected, ["size", *reversed(IDENTITY)], seed
     )
-    plan = drawn.select(*IDENTITY, "size", "source_size", "target", "copies")
-    return attach(docs, keys, plan, key_table=sized)
+    packed = docs.select(F.struct("*").alias("row"), *named(keys))
+    dealt = _deal_copies(packed, drawn, HotKeys(sized, [IDENTITY]))
+    added = {name: F.col(name) for name in ("size", "source_size", "target")}
+    return unpack_rows(dealt, added | {"copies": F.col("copies").cast("int")})
 
 
 def systematic_copies(
@@ -79,7 +83,7 @@ def systematic_copies(
     origins = materialize(lined_up.groupBy("stratum").agg(F.min("before").alias("origin")))
     offset = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_ONE))
     start = F.col("before") - F.col("origin") + offset
-    crossed = F.floor((start % _ONE + F.col("length")) / _ONE).cast("int")
+    crossed = F.floor((start % _ONE + F.col("length")) / _ONE)
     return join_lookup(lined_up, origins, "stratum").select(*units.columns, crossed.alias("copies"))
 
 
@@ -111,6 +115,19 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
+def _deal_copies(rows: DataFrame, units: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Join rows to their unit, and divide its ``copies`` evenly among its ``n_rows``."""
+    singles = join_lookup(rows, units.where("n_rows = 1"), IDENTITY, hot_keys=hot_keys)
+    repeated = materialize(units.where("n_rows > 1"))
+    if repeated.isEmpty():
+        return singles
+    repeats = with_draw(join_lookup(rows, repeated, IDENTITY, hot_keys=hot_keys))
+    numbered = number_rows(repeats, [*IDENTITY, "_draw"], "place")
+    # A unit's places are consecutive, so they leave every remainder once.
+    own_part = F.expr("(copies + place % n_rows) div n_rows")
+    return singles.unionByName(numbered.withColumn("copies", own_part).drop("_draw", "place"))
+
+
 def _stratum() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("stratum")

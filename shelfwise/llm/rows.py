@@ -22,6 +22,13 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def unpack_rows(packed: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """The fields of the struct ``row``, then the added columns, which replace their namesakes."""
+    fields = packed.schema["row"].dataType.names
+    kept = {name: F.col("row")[name] for name in fields if name.lower() not in added}
+    return packed.select(*named(kept | added))
+
+
 def attach(
     frame: DataFrame,
     keys: dict[str, Column],
@@ -36,17 +43,15 @@ def attach(
     hot_keys = None if key_table is None else HotKeys(key_table, [list(keys)])
     packed = frame.select(F.struct("*").alias("row"), *named(keys))
     joined = join_lookup(packed, lookup, list(keys), how, hot_keys)
-    added = [name for name in joined.columns if name not in packed.columns]
-    kept = {name: F.col("row")[name] for name in frame.columns if name.lower() not in added}
-    return joined.select(*named(kept), *added)
+    added = {name: F.col(name) for name in joined.columns if name not in packed.columns}
+    return unpack_rows(joined, added)
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct, computed once, as columns. They replace their namesakes."""
     packed = frame.select(F.struct("*").alias("row"), struct.alias("new"))
-    added = packed.schema["new"].dataType.names
-    kept = {name: F.col("row")[name] for name in frame.columns if name.lower() not in added}
-    return packed.select(*named(kept), "new.*")
+    added = {name: F.col("new")[name] for name in packed.schema["new"].dataType.names}
+    return unpack_rows(packed, added)
 
 
 def in_fold(remainder: int, n_folds: int) -> Column:

@@ -16,7 +16,7 @@ from shelfwise.llm.mixing import (
     systematic_copies,
 )
 from shelfwise.session import small_frame
-from tests.llm.corpus import in_order, read_rows, table, words_of
+from tests.llm.corpus import in_order, read_rows, table, with_clashing_columns, words_of
 from tests.support import physical_plan, rows
 
 
@@ -92,3 +92,19 @@ def test_the_mix_leaves_odd_rows_and_other_columns_as_they_are(odd_docs):
 
     assert mixed.dtypes == odd_docs.dtypes
     assert Counter(map(str, mixed.collect())) == Counter(map(str, odd_docs.collect() * 2))
+
+
+@pytest.mark.parametrize("share", [0.4, 1.7])
+def test_a_mass_of_repeated_rows_is_drawn_row_by_row(spark, as_if_large, share):
+    singles = [(i, "w " * (i % 9), "en", "a", 0) for i in range(100)]
+    repeats = [(7, "one two three", "en", "a", 0)] * 300 + [(None, "no id", None, "a", 0)] * 41
+    docs = with_clashing_columns(table(spark, "documents", singles + repeats)).repartition("source")
+
+    assigned = assign_copies(docs, cyclic_weights(docs, [1]), share)
+
+    found = assigned.collect()
+    assert "Python" not in physical_plan(assigned)
+    assert in_order(row[:5] for row in found) == in_order(singles + repeats)
+    assert {row.copies for row in found} == {floor(share), ceil(share)}
+    assert abs(sum(row.copies for row in found if row.text == "one two three") - 300 * share) <= 1
+    assert abs(sum(row.copies * row.size for row in found) - found[0].target) <= 8
