@@ -24,7 +24,7 @@ from shelfwise.functions.numbers import number_array
 from shelfwise.llm.batches import in_slices, pack, share, whole_text
 from shelfwise.llm.tokenizer import TOKEN_ID, ByteBpe, unpack_ids
 from shelfwise.llm.wavelet import WaveletMatrix
-from shelfwise.operators.joins import row_draw
+from shelfwise.operators.joins import with_draw
 from shelfwise.session import shuffle_partitions
 from shelfwise.sources import files
 
@@ -205,9 +205,9 @@ def _ask(shards: DataFrame, answer: Callable[[_Shard], Iterator[list]], schema:
 def _in_id_ranges(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # The draw lets even a mass of identical rows span several ranges.
-    keyed = texts.withColumns({"digest": F.xxhash64("text"), "draw": row_draw(texts)})
+    keyed = with_draw(texts).withColumn("digest", F.xxhash64("text"))
     n_ranges = shuffle_partitions(docs.sparkSession)
-    ranges = keyed.repartitionByRange(n_ranges, "doc_id", "digest", "draw")
+    ranges = keyed.repartitionByRange(n_ranges, "doc_id", "digest", "_draw")
     return ranges.sortWithinPartitions("doc_id", "digest").select(texts.columns)
 
 

@@ -12,7 +12,7 @@ from shelfwise.llm import queries
 from shelfwise.llm.token_store import TokenStore
 from shelfwise.llm.tokenizer import tokenizer_path
 from shelfwise.llm.wavelet import WaveletMatrix
-from tests.llm.corpus import in_order, read_rows
+from tests.llm.corpus import in_order, read_rows, table
 from tests.support import rows, session_settings
 
 
@@ -111,3 +111,12 @@ def test_other_columns_are_ignored_and_a_store_is_never_overwritten(odd_docs, ou
     with pytest.raises(AnalysisException):
         TokenStore.write(odd_docs, out_dir, tokenizer_path(), end_id=2)
     assert rows(store.count([60_000])) == [(60_000, odd_docs.count())]
+
+
+def test_identical_rows_from_one_shuffled_partition_span_the_ranges(spark, out_dir):
+    docs = table(spark, "documents", [(7, "word", "en", "web", 0)] * 4_000).repartition("doc_id")
+
+    store = TokenStore.write(docs, out_dir, tokenizer_path(), end_id=2)
+
+    assert max(np.diff(store.range_starts)) < store.n_tokens / 4
+    assert rows(store.documents().select("start")) == [(2 * i,) for i in range(4_000)]
