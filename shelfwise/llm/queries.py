@@ -48,10 +48,23 @@ LANGUAGE_HOLDOUT = (1, 3)
 TOXICITY_HOLDOUT = (0, 5)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by its own rule or else by those of its aliases."""
-    judged = filter_urls(_table(spark, data_dir, "pages"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    redirect_log: str | None = None,
+    blocklist: str | None = None,
+) -> DataFrame:
+    """Allow or block every page, by its own rule or else by those of its aliases.
+
+    ``redirect_log`` names a Parquet table of ``url`` and ``location``. ``blocklist`` names text
+    files with a domain on each line, and adds ``listed_domain`` to the result.
+    """
+    redirects = spark.read.parquet(redirect_log) if redirect_log else None
+    domains = spark.read.text(blocklist).toDF("domain") if blocklist else None
+    judged = filter_urls(_table(spark, data_dir, "pages"), URL_RULES, redirects, domains)
+    reasons = ["blocked_alias", "listed_domain"] if blocklist else ["blocked_alias"]
+    return judged.select("page_id", "host", "path", "rule", "verdict", *reasons)
 
 
 def quality_verdicts(

@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.rows import attach
-from shelfwise.llm.urls import alias_references, normal_form, resolve, url_host, url_path
-from shelfwise.operators.joins import join_lookup
+from shelfwise.llm.urls import (
+    alias_references,
+    enclosing_domains,
+    normal_form,
+    resolve,
+    url_domain,
+    url_host,
+    url_path,
+)
+from shelfwise.operators.joins import join_lookup, mentioned_in
 from shelfwise.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -39,31 +47,39 @@ class UrlRule:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | None = None
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    redirects: DataFrame | None = None,
+    blocklist: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``blocked_alias`` and ``verdict`` to ``url`` and ``html``.
+    """Add ``host``, ``path``, ``verdict`` and its three possible reasons to ``url`` and ``html``.
 
     ``rule`` names the longest rule that fits the URL; of two as long, the one that allows. A page's
     own rule decides, so an explicit allow beats any inherited block. An allow covers only the URLs
     it fits: a site cannot clear itself by pointing at an allowed one. A page without a rule takes
-    that of its normal form, or else is blocked if it has a blocked alias, the smallest of which is
-    ``blocked_alias``. ``redirects`` may add a crawler's log of ``url`` and ``location``.
+    that of its normal form. Failing that, it is blocked if it lies in a ``domain`` of the
+    ``blocklist``, the longest of which is ``listed_domain``, or has a blocked alias, the smallest
+    of which is ``blocked_alias``. ``redirects`` may add a log of ``url`` and ``location``.
 
     A null or hostless URL has no aliases and is allowed; null or empty HTML has no links. Every row
     comes back once, repeated rows alike, and the new columns replace any of the same name. The
-    rules become one expression, which suits a policy of up to some thousand entries.
+    rules become one expression, which suits a policy of up to some thousand entries. The blocklist
+    may have any size; its null, empty and repeated entries are ignored.
     """
     references = pages.select("url", F.explode(alias_references(F.col("html"))).alias("location"))
     if redirects is not None:
         references = references.union(redirects.select("url", "location"))
-    url = F.col("url")
-    inherited = materialize(_blocked_aliases(alias_classes(references), rules))
+    url, classes, listed = F.col("url"), alias_classes(references), None
+    if blocklist is not None:
+        listed = _listed_sites(pages.select(url).union(classes.select("node")), blocklist)
+    inherited = materialize(_blocked_aliases(classes, rules, listed))
     verdict = F.coalesce(
         _fitting_rule(url, rules, "verdict"),
-        _fitting_rule(normal_form(url), rules, "verdict"),
+        _own_verdict(normal_form(url), rules),
         F.when(F.col("blocked_alias").isNull(), ALLOW).otherwise(BLOCK),
     )
-    return attach(pages, {"node": normal_form(url)}, inherited).withColumns(
+    looked_up = attach(_with_listing(pages, url, listed), {"node": normal_form(url)}, inherited)
+    return looked_up.withColumns(
         {
             "host": url_host(url),
             "path": url_path(url),
@@ -84,8 +100,36 @@ def alias_classes(references: DataFrame) -> DataFrame:
     return members.union(members.select("component", "component").distinct())
 
 
-def _blocked_aliases(classes: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    blocked = classes.where(_fitting_rule(F.col("node"), rules, "verdict") == BLOCK)
+def _listed_sites(urls: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Each ``site`` among the URLs that the blocklist covers, with its ``listed_domain``.
+
+    The list meets distinct sites only, so a site is looked up once however many pages it has.
+    """
+    entry = F.btrim("domain", F.lit(". \t\r\n"))
+    domains = blocklist.select(url_domain(F.concat(F.lit("://"), entry)).alias("domain"))
+    sites = materialize(urls.select(url_domain(F.col("url")).alias("site")).distinct())
+    enclosing = sites.withColumn("domain", F.explode(enclosing_domains(F.col("site"))))
+    longest = F.max_by("domain", F.length("domain")).alias("listed_domain")
+    return materialize(mentioned_in(enclosing, domains, "domain").groupBy("site").agg(longest))
+
+
+def _with_listing(frame: DataFrame, url: Column, listed: DataFrame | None) -> DataFrame:
+    if listed is None:
+        return frame.withColumn("listed_domain", F.lit(None).cast("string"))
+    return attach(frame, {"site": url_domain(url)}, listed)
+
+
+def _own_verdict(url: Column, rules: Sequence[UrlRule]) -> Column:
+    """What the rules say of a URL, or else what its ``listed_domain`` says, or null."""
+    by_list = F.when(F.col("listed_domain").isNotNull(), BLOCK)
+    return F.coalesce(_fitting_rule(url, rules, "verdict"), by_list)
+
+
+def _blocked_aliases(
+    classes: DataFrame, rules: Sequence[UrlRule], listed: DataFrame | None
+) -> DataFrame:
+    node = F.col("node")
+    blocked = _with_listing(classes, node, listed).where(_own_verdict(node, rules) == BLOCK)
     causes = materialize(blocked.groupBy("component").agg(F.min("node").alias("blocked_alias")))
     return join_lookup(classes, causes, "component").select("node", "blocked_alias")
 

@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In characters, by RFC 1035.
+_LONGEST_DOMAIN = 253
 _PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 # Query parameters that say where a visitor came from, not which page is meant.
 _TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|gclid|fbclid|msclkid)=[^&]*+&?"
@@ -27,6 +29,17 @@ def url_path(url: Column) -> Column:
     return _part(url, 2)
 
 
+def url_domain(url: Column) -> Column:
+    """The host without credentials, port and final dot; empty where there is none."""
+    return F.regexp_replace(url_host(url), r"(?s)\A.*@|\.?(?::\d*+)?\z", "")
+
+
+def enclosing_domains(domain: Column) -> Column:
+    """The domain and all that it is a subdomain of, except names too long to be a domain."""
+    tail = F.right(F.concat(F.lit("."), domain), F.lit(_LONGEST_DOMAIN + 1))
+    return F.regexp_extract_all(tail, F.lit(r"(?s)\.(?=(.+))"), 1)
+
+
 def normal_form(url: Column) -> Column:
     """One spelling for URLs that name the same page; null for a URL without a host.
 

@@ -65,6 +65,43 @@ def test_blocks_reach_all_aliases_but_not_explicit_allows(spark, as_if_large):
     assert found[7][2:] == ("http://bad.test/never-crawled", "mine")
 
 
+def test_listed_domains_block_subdomains_and_aliases_but_not_explicit_allows(spark, as_if_large):
+    pages = [
+        ("http://spam.test", None, BLOCK, "spam.test"),
+        ("http://me@A.b.SPAM.test.:8080/x", None, BLOCK, "b.spam.test"),
+        (f"http://{'a.' * 50_000}spam.test/", None, BLOCK, "spam.test"),
+        ("http://nospam.test/spam.test", None, ALLOW, None),
+        ("http://spam.test.other/", None, ALLOW, None),
+        ("http://short.test/1", refresh("http://www.spam.test/never-crawled"), BLOCK, None),
+        ("http://good.test/", None, ALLOW, "good.test"),
+        ("http://friend.test/", canonical("http://good.test/"), ALLOW, None),
+        (None, None, ALLOW, None),
+    ]
+    frame = table(spark, "pages", [(i, url, html) for i, (url, html, *_) in enumerate(pages)])
+    entries = ["spam.test", "spam.test", " .B.spam.test\r", "good.test", "", None]
+    blocklist = small_frame(spark, [(entry,) for entry in entries], "domain string")
+
+    judged = filter_urls(frame.withColumn("site", F.lit("mine")), RULES, blocklist=blocklist)
+
+    found = rows(judged.select("page_id", "verdict", "listed_domain", "site"))
+    assert found == [(i, *page[2:], "mine") for i, page in enumerate(pages)]
+
+
+def test_the_job_reads_a_blocklist_and_a_redirect_log(spark, tmp_path):
+    pages = [(i, f"http://{name}.test/", None) for i, name in enumerate(["spam", "short", "fine"])]
+    table(spark, "pages", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    log = small_frame(spark, [(pages[1][1], pages[0][1])], "url string, location string")
+    log.write.parquet(f"{tmp_path}/log")
+    (tmp_path / "domains").write_text("# fine.test\n\nspam.test\n")
+
+    judged = queries.url_verdicts(
+        spark, str(tmp_path), redirect_log=f"{tmp_path}/log", blocklist=f"{tmp_path}/domains"
+    )
+
+    found = rows(judged.select("page_id", "verdict", "listed_domain"))
+    assert found == [(0, BLOCK, "spam.test"), (1, BLOCK, None), (2, ALLOW, None)]
+
+
 def test_of_two_equally_long_rules_the_allow_wins(spark):
     rules = [UrlRule(BLOCK, "a.test", "/"), UrlRule(ALLOW, "test", "/xy")]
     pages = table(spark, "pages", [(1, "http://a.test/xyz", None)])
