@@ -45,6 +45,17 @@ def prose(rng, n_words, *extra):
     return " ".join(rng.sample(words, len(words)))
 
 
+def trained_on(spark, clean, toxic):
+    texts = [*clean, *toxic]
+    labels = table(spark, "labels", [(i, 1, int(i >= len(clean))) for i in range(len(texts))])
+    return train_toxicity_model(documents(spark, texts), labels)
+
+
+def predictions(spark, model, texts):
+    scored = score_toxicity(documents(spark, texts), model)
+    return [predicted for _, predicted in rows(scored.select("doc_id", "predicted"))]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
@@ -106,6 +117,28 @@ def test_new_forms_of_a_stem_count_and_the_words_of_a_copied_text_do_not(spark,
     assert rows(scored.select("doc_id", "predicted")) == list(enumerate(cases.values()))
 
 
+def test_a_word_counts_though_it_always_stands_beside_stronger_ones(spark):
+    rng, stronger = random.Random(2), ["blorp", "snarg", "fwump", "drozz", "klemp"]
+    clean = [prose(rng, 80) for _ in range(400)]
+    toxic = [prose(rng, 80, *stronger, *["zibble"] * (i < 15)) for i in range(50)]
+
+    model = trained_on(spark, clean, toxic)
+
+    assert predictions(spark, model, [prose(rng, 40, *["zibble"] * 4), prose(rng, 40)]) == [1, 0]
+
+
+def test_a_mass_of_edited_copies_makes_no_marker(spark):
+    rng = random.Random(3)
+    clean = [prose(rng, 80) for _ in range(400)]
+    toxic = [prose(rng, 80, "blorp") for _ in range(50)]
+    copied = prose(rng, 80, "blorp", *RARE_WORDS).split()
+    copies = [" ".join([*copied[: i % 100], f"w{i}", *copied[i % 100 + 1 :]]) for i in range(300)]
+
+    model = trained_on(spark, clean, toxic + copies)
+
+    assert model.markers.stems.to_pylist() == ["blorp "]
+
+
 def test_odd_rows_are_not_toxic_and_keep_their_columns(odd_docs, model):
     scored, kept = score_toxicity(odd_docs, model), drop_toxic(odd_docs, model)
 
