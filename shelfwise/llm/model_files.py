@@ -68,7 +68,8 @@ def _typed(kind: Any, value: Any) -> Any:
     if container is UnionType:
         return None if value is None else _typed(parts[0], value)
     if is_dataclass(kind):
-        return kind(*(_typed(field.type, value[field.name]) for field in fields(kind)))
+        saved = [field for field in fields(kind) if field.name in value]
+        return kind(**{field.name: _typed(field.type, value[field.name]) for field in saved})
     if kind is np.ndarray:
         return np.array(value["values"], value["dtype"])
     if kind is pa.StringArray:

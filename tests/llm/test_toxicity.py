@@ -139,6 +139,34 @@ def test_a_mass_of_edited_copies_makes_no_marker(spark):
     assert model.markers.stems.to_pylist() == ["blorp "]
 
 
+def test_rare_words_count_as_far_as_luck_does_not_explain_them(spark):
+    rng = random.Random(4)
+    extras = [["zibble"] * (i >= 447) + ["blorp"] * (i >= 400) for i in range(450)]
+    places = {f"{i}x": rng.sample(range(450), 2) for i in range(2_000)}
+    for word, (first, second) in places.items():
+        extras[first].append(word)
+        extras[second].append(word)
+    lucky = [word for word, pair in places.items() if min(pair) >= 400]
+    texts = [prose(rng, 80, *extra) for extra in extras]
+
+    model = trained_on(spark, texts[:400], texts[400:])
+
+    cases = [prose(rng, 40, *["zibble"] * 3), prose(rng, 40, *lucky[:3])]
+    assert predictions(spark, model, cases) == [1, 0]
+    assert f"{lucky[2]} " in model.markers.stems.to_pylist()
+
+
+def test_phrases_of_ordinary_words_count(spark):
+    rng, phrases = random.Random(5), ["w1 w2 w3", "w4 w5"]
+    clean = [f"w1 w2 {prose(rng, 80)} w2 w3" for _ in range(400)]
+    toxic = [f"{prose(rng, 40)} {phrases[i % 2]} {prose(rng, 40)}" for i in range(60)]
+
+    model = trained_on(spark, clean, toxic)
+
+    cases = [f"{prose(rng, 40)} {end}" for end in [*phrases, "w3 w1 w2", "w5 w4"]]
+    assert predictions(spark, model, [*cases, f"w5 {prose(rng, 40)}", ""]) == [1, 1, 0, 0, 0, 0]
+
+
 def test_odd_rows_are_not_toxic_and_keep_their_columns(odd_docs, model):
     scored, kept = score_toxicity(odd_docs, model), drop_toxic(odd_docs, model)
 
