@@ -4,12 +4,14 @@ from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
+from time import monotonic, sleep
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
+from shelfwise.models import alternation, normal_equations, tuning
 from shelfwise.models import factors as factor_models
-from shelfwise.models import normal_equations, tuning
 from shelfwise.models.factors import FactorModel, FactorSettings, RatingMatrix
 from shelfwise.models.tuning import Sweep, Trial, Tuner
 from shelfwise.operators.metrics import count_and_rmse
@@ -51,6 +53,58 @@ def assert_optimal(vectors, partners, ratings, settings):
         assert violation == pytest.approx(0, abs=1e-3)
 
 
+def shuffles_on_disk(spark):
+    """The numbers of the shuffles that have files in the session's local folders."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    found = (file for top in manager.localDirsString() for file in Path(top).glob("*/shuffle_*"))
+    return {int(file.name.split("_")[1]) for file in found}
+
+
+def n_new_shuffles(spark, before):
+    """How many more are on disk, once Spark has had a moment to remove the released ones."""
+    deadline = monotonic() + 5
+    while (n := len(shuffles_on_disk(spark) - before)) and monotonic() < deadline:
+        sleep(0.05)
+    return n
+
+
+def uneven_ratings(spark):
+    """Ratings by 120 users of 40 books, some with far more of them than others."""
+    draw = np.random.default_rng(3)
+    cells = (draw.random((900, 3)) ** [3, 3, 1] * [120, 40, 10]).astype(int).tolist()
+    ratings = [(user, f"b{book:02}", 1 + rating) for user, book, rating in cells]
+    return small_frame(spark, ratings, "user_id bigint, isbn string, rating int")
+
+
+def test_a_fit_keeps_no_shuffle_of_an_earlier_iteration(spark, monkeypatch):
+    matrix = RatingMatrix(uneven_ratings(spark))
+    before, left_over, checkpoint = shuffles_on_disk(spark), [], alternation.checkpoint
+
+    def watched(*arguments):
+        left_over.append(n_new_shuffles(spark, before))
+        return checkpoint(*arguments)
+
+    monkeypatch.setattr(alternation, "RATINGS_PER_CHECKPOINT", matrix.n_ratings)
+    monkeypatch.setattr(alternation, "checkpoint", watched)
+    matrix.factorize(FactorSettings(rank=3, iterations=4))
+
+    assert [*left_over, n_new_shuffles(spark, before)] == [0] * 5
+
+
+@pytest.mark.parametrize(("nonnegative", "reg"), [(False, 0.1), (True, 0.25), (False, 0.0005)])
+def test_vectors_are_those_of_sparks_solver(spark, monkeypatch, nonnegative, reg):
+    monkeypatch.setattr(factor_models, "_RATINGS_PER_BLOCK", 300)
+    matrix = RatingMatrix(uneven_ratings(spark))
+
+    model = matrix.factorize(FactorSettings(8, reg, 3, nonnegative, seed=7))
+
+    solver = ALS(rank=8, regParam=reg, maxIter=3, nonnegative=nonnegative, seed=7).setNumBlocks(3)
+    expected = solver.fit(matrix.cells)
+    for side, wanted in ((model.users, expected.userFactors), (model.books, expected.itemFactors)):
+        vectors = np.array([vector for _, vector in rows(wanted)])
+        assert np.array([*vectors_by_key(side).values()]) == pytest.approx(vectors, abs=1e-3)
+
+
 def test_the_final_model_has_one_vector_per_real_key(spark, data_dir):
     found = rows(factors.als_final_model(spark, data_dir))
 
