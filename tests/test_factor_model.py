@@ -15,11 +15,12 @@ from shelfwise.models import factors as factor_models
 from shelfwise.models.factors import FactorModel, FactorSettings, RatingMatrix
 from shelfwise.models.tuning import Sweep, Trial, Tuner
 from shelfwise.operators.metrics import count_and_rmse
-from shelfwise.operators.splits import train_and_test
+from shelfwise.operators.splits import rating_holdout, train_and_test
 from shelfwise.plans import factors, recommendations
 from shelfwise.plans.inputs import catalogue, split_ratings, usable_ratings
 from shelfwise.plans.inputs_sql import HOLDOUT, USABLE, VALID_EVENTS
 from shelfwise.session import small_frame
+from shelfwise.sources import scratch
 from shelfwise.sources.csv_files import read_csv
 from shelfwise.sources.outputs import Workspace
 from tests import awkward
@@ -301,6 +302,37 @@ def test_a_sweep_marks_its_lowest_error(spark, sample_dir, job, tried):
     assert best == min(error for *_, error, _ in trials) < error_of_mean
 
 
+def test_finished_trials_leave_neither_vectors_nor_shuffles(spark, as_if_large):
+    tuner, start = Tuner(rating_holdout(uneven_ratings(spark))), FactorSettings(iterations=2)
+    tuner.sweep(start, Sweep("rank", (1,)))
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    stored, shuffles = set(shared.rglob("part-*")), shuffles_on_disk(spark)
+
+    tuner.sweep(start, Sweep("rank", (2, 3)))
+
+    assert stored and set(shared.rglob("part-*")) <= stored
+    assert n_new_shuffles(spark, shuffles) == 0
+
+
+def test_one_fit_serves_all_numbers_of_iterations(spark, monkeypatch):
+    split, start = rating_holdout(uneven_ratings(spark)), FactorSettings(rank=3)
+    random, starts = alternation.Side.random, []
+
+    def watched(side, *arguments):
+        starts.append(arguments)
+        return random(side, *arguments)
+
+    monkeypatch.setattr(factor_models, "RATINGS_PER_ID", 100)
+    monkeypatch.setattr(alternation.Side, "random", watched)
+    trials = Tuner(split).sweep(start, Sweep("iterations", (4, 1, 2)))
+
+    assert len(starts) == 1 and [trial.settings.iterations for trial in trials] == [4, 1, 2]
+    alone = Tuner(split)
+    for trial in trials:
+        [expected] = alone.sweep(trial.settings, Sweep("rank", (3,)))
+        assert (trial.n_scored, trial.rmse) == pytest.approx((expected.n_scored, expected.rmse))
+
+
 def test_a_sweep_without_test_rows_has_no_winner(spark, empty_dir):
     assert [row[4:] for row in rows(factors.als_sweep_rank(spark, empty_dir))] == [
         (0, None, False)
