@@ -16,7 +16,7 @@ from shelfwise.models.features import FeatureSet, single_rows
 from shelfwise.operators.categories import per_category, unseen_error
 from shelfwise.session import partitions_for
 from shelfwise.sources import files
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, materialize_apart
 
 # For each kind: Spark's estimator, its model class and the default settings.
 CLASSIFIERS = {
@@ -175,7 +175,7 @@ class ClassificationData:
 
     def _encoded(self, rows: DataFrame, *kept: str) -> DataFrame:
         encoded = self.encoder.encode_as_vectors(rows)
-        return materialize(encoded.select("features", self.encoder.label(), *kept))
+        return materialize_apart(encoded.select("features", self.encoder.label(), *kept))
 
 
 def _text(name: str) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import partitions_for
 
+# A forest of 100 trees caches about 550 bytes for each row, and a task reads its rows as one block.
+ROWS_PER_TASK = 400_000
+
 _COPIES_PER_LOT = 1_000
 
 
@@ -55,7 +58,7 @@ def single_rows(counts: DataFrame, n_rows: int) -> DataFrame:
     content, count = counts.drop("count").columns, F.col("count")
     first_copies = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_LOT))
     lots = counts.withColumn("copy", F.explode(first_copies))
-    n_partitions = partitions_for(counts.sparkSession, n_rows, least=5_000, most=1_000_000)
+    n_partitions = partitions_for(counts.sparkSession, n_rows, least=5_000, most=ROWS_PER_TASK)
     placed = lots.repartition(n_partitions, *content, "copy").sortWithinPartitions(*content, "copy")
     last = F.least(F.col("copy") + _COPIES_PER_LOT, count) - 1
     return placed.select(*content, F.explode(F.sequence("copy", last)).alias("copy"))
