@@ -23,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 from shelfwise.llm.batches import map_slices, per_slice, share
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.kneser_ney import FIRST_SYMBOL, ORDER, SYMBOL_BITS
+from shelfwise.llm.rows import has_few_ids, join_by_id
 from shelfwise.operators.joins import join_lookup
 from shelfwise.sources.scratch import materialize
 
@@ -91,7 +92,11 @@ def choose_markers(examples: DataFrame, max_markers: int) -> Markers:
     """
     if max_markers > MAX_MARKERS:
         raise ValueError(f"at most {MAX_MARKERS} markers can be told apart")
-    examples = examples.join(F.broadcast(_families(examples)), "doc_id", "left")
+    families = _families(examples)
+    examples = join_by_id(examples, families, "left")
+    if not has_few_ids(families):
+        # Otherwise every pass below would shuffle the texts again.
+        examples = materialize(examples)
     schema = "word string, family long, marked long, plain long"
     counts = map_slices(examples, _count_texts_with_word, schema, _COUNTED_AT_ONCE)
     words = materialize(_once_per_family(counts, "word"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators.joins import HotKeys, join_lookup
 
 IDENTITY = ["id_key", "content_key"]
+# So many ids, with a value each, take some tens of megabytes as a broadcast.
+BROADCAST_IDS = 1_000_000
 
 _HASH_RANGE = 1 << 40
 
@@ -70,20 +72,40 @@ def may_be_among_lowest(draw: Column, n_wanted: int, n_draws: int | Column) -> C
     return draw * n_draws < 2 * n_wanted + 100
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_ids: int) -> DataFrame:
-    """``doc_id``, ``text`` and a boolean ``label`` for at most ``max_ids`` ids, chosen by hash.
+def has_few_ids(values: DataFrame) -> bool:
+    """Whether a stored table of ``doc_id`` and a value is short enough to be broadcast."""
+    return values.count() <= BROADCAST_IDS
+
+
+def join_by_id(docs: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a stored, narrow table on ``doc_id``. Texts are shuffled only if it has many rows."""
+    if has_few_ids(values):
+        return docs.join(F.broadcast(values), "doc_id", how)
+    return join_lookup(docs, values, "doc_id", how)
+
+
+def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
+    """Every labelled ``doc_id`` once, with a boolean ``label``.
 
     A label counts as true unless it is 0. Null ids and labels, and ids whose labels contradict each
-    other, are left out. The chosen ids are broadcast, so that no text is shuffled.
+    other, are left out.
     """
-    value = F.col(label).cast("boolean")
-    known = labels.select("doc_id", value.alias("label")).dropna()
-    draw = hashed_draw("doc_id")
-    thinned = known.where(may_be_among_lowest(draw, max_ids, known.count()))
-    agreed = (
-        thinned.groupBy("doc_id")
+    return (
+        labels.select("doc_id", F.col(label).cast("boolean").alias("label"))
+        .dropna()
+        .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where(F.col("label") == F.col("highest"))
+        .drop("highest")
     )
-    chosen = agreed.orderBy(draw, "doc_id").limit(max_ids).select("doc_id", "label")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_ids: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` for at most ``max_ids`` of the ``agreed_labels``.
+
+    The ids are chosen by hash and broadcast, so that no text is shuffled.
+    """
+    draw, n_known = hashed_draw("doc_id"), labels.dropna(subset=["doc_id", label]).count()
+    thinned = labels.where(may_be_among_lowest(draw, max_ids, n_known))
+    chosen = agreed_labels(thinned, label).orderBy(draw, "doc_id").limit(max_ids)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

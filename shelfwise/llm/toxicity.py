@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.batches import map_slices, per_slice, share, whole_text
 from shelfwise.llm.kneser_ney import KneserNeyPair, estimate, trigrams
 from shelfwise.llm.markers import Markers, choose_markers
-from shelfwise.llm.rows import labelled_texts
+from shelfwise.llm.rows import agreed_labels, join_by_id
 from shelfwise.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
@@ -38,18 +38,19 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 500_000,
     max_markers: int = 50_000,
     max_ngrams: int = 1_000_000,
 ) -> ToxicityModel:
-    """Learn from the whole ``text`` of up to ``max_examples`` ids with ``toxic`` in ``labels``.
+    """Learn from the whole ``text`` of every document with ``toxic`` in ``labels``.
 
-    The other two bounds keep the model small enough to broadcast; what they leave out is backed off
-    from, not skipped. Null and contradictory labels are ignored. Unless some word or phrase sets
-    the toxic examples apart from the others, the model calls nothing toxic.
+    The two bounds apply once all texts are counted, and keep the model small enough to broadcast;
+    what they leave out is backed off from, not skipped. Null and contradictory labels are ignored.
+    Unless some word or phrase sets the toxic examples apart from the others, the model calls
+    nothing toxic.
     """
     with scratch_scope(docs.sparkSession):
-        labelled = labelled_texts(docs, labels, "toxic", max_examples)
+        known = materialize(agreed_labels(labels, "toxic"))
+        labelled = join_by_id(docs.select("doc_id", "text"), known)
         examples = materialize(labelled.select("doc_id", "label", whole_text().alias("text")))
         markers = choose_markers(examples, max_markers)
         counts = _count_trigrams(examples, markers)

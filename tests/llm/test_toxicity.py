@@ -12,7 +12,7 @@ from shelfwise.llm.kneser_ney import estimate, trigrams
 from shelfwise.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from shelfwise.session import small_frame
 from tests.llm.corpus import documents, read_rows, table
-from tests.support import auc_by_hand, physical_plan, rows
+from tests.support import auc_by_hand, physical_plan, rows, session_settings
 
 SYMBOLS = range(1, 7)
 RARE_WORDS = [f"{letter}quartz" for letter in "abcdefghijklmnopqrst"]
@@ -167,6 +167,23 @@ def test_phrases_of_ordinary_words_count(spark):
     assert predictions(spark, model, [*cases, f"w5 {prose(rng, 40)}", ""]) == [1, 1, 0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("broadcast_ids", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_every_labelled_text_counts_however_many_labels_there_are(
+    spark, monkeypatch, broadcast_ids
+):
+    rng = random.Random(6)
+    clean = [prose(rng, 40) for _ in range(200)]
+    toxic = [prose(rng, 40, "blorp") for _ in range(30)] * 2
+    expected, docs = trained_on(spark, clean, toxic), documents(spark, clean + toxic)
+    labels = spark.range(900_000).selectExpr("id AS doc_id", "int(id >= 200) AS toxic")
+    monkeypatch.setattr("shelfwise.llm.rows.BROADCAST_IDS", broadcast_ids)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        model = train_toxicity_model(docs, labels)
+
+    assert rows(score_toxicity(docs, model)) == rows(score_toxicity(docs, expected))
+
+
 def test_odd_rows_are_not_toxic_and_keep_their_columns(odd_docs, model):
     scored, kept = score_toxicity(odd_docs, model), drop_toxic(odd_docs, model)
 
