@@ -92,6 +92,24 @@ def test_a_fit_keeps_no_shuffle_of_an_earlier_iteration(spark, monkeypatch):
     assert [*left_over, n_new_shuffles(spark, before)] == [0] * 5
 
 
+def test_a_large_matrix_keeps_no_shuffle_of_its_preparation(spark, monkeypatch):
+    monkeypatch.setattr(factor_models, "_RATINGS_PER_BLOCK", 300)
+    before, number_rows, of_numbering = shuffles_on_disk(spark), factor_models.number_rows, set()
+
+    def watched(*arguments):
+        numbered = number_rows(*arguments)
+        of_numbering.update(shuffles_on_disk(spark) - before)
+        # Python hands back its references to Java objects once a second.
+        sleep(1.5)
+        return numbered
+
+    monkeypatch.setattr(factor_models, "number_rows", watched)
+    matrix = RatingMatrix(uneven_ratings(spark))
+
+    assert of_numbering and n_new_shuffles(spark, shuffles_on_disk(spark) - of_numbering) == 0
+    assert matrix.factorize(FactorSettings(rank=2, iterations=1)).books.count() == 40
+
+
 @pytest.mark.parametrize(("nonnegative", "reg"), [(False, 0.1), (True, 0.25), (False, 0.0005)])
 def test_vectors_are_those_of_sparks_solver(spark, monkeypatch, nonnegative, reg):
     monkeypatch.setattr(factor_models, "_RATINGS_PER_BLOCK", 300)
