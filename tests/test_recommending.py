@@ -83,6 +83,29 @@ def test_equally_long_books_are_pruned_by_direction(spark, monkeypatch):
     assert 0 < sum(n_visits) * factor_search.SHELF_SIZE < len(users) * len(books) / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_short_stray_book_draws_no_readers_to_its_cone(spark, monkeypatch):
+    def vector(length, degrees):
+        angle = np.radians(degrees)
+        return np.float32([length * np.cos(angle), length * np.sin(angle)]).tolist()
+
+    users = {user: vector(1, user) for user in range(4)}
+    books = {f"front{i}": vector(4 + i / 100, 75) for i in range(6)}
+    books |= {f"near{i}": vector(2 + i / 100, 1) for i in range(7)}
+    books |= {f"far{i}": vector(3 + i / 100, 89) for i in range(27)} | {"stray": vector(0.1, 46)}
+    search_shelves, visited = factor_search._search_shelves, []
+
+    def watched(walkers, visits, *others):
+        visited.extend(rows(visits))
+        return search_shelves(walkers, visits, *others)
+
+    monkeypatch.setattr(factor_search, "choose_axes", lambda *_: np.eye(2))
+    monkeypatch.setattr(factor_search, "_search_shelves", watched)
+
+    assert search(spark, (users, books, []), 2) == exhaustive_lists(users, books, [], 2)
+    assert visited == [(user, 0) for user in users]
+
+
 def test_unread_pairs_are_spread_over_tasks_however_small_the_inputs(spark):
     books = spark.range(5_000, numPartitions=1).selectExpr("string(id) AS isbn")
     reads = small_frame(spark, [(1, "7")], "user_id bigint, isbn string")
