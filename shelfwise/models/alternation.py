@@ -1,13 +1,15 @@
-"""Alternating least squares over blocks of ratings, with one iteration's shuffle on disk at a time.
+"""Alternating least squares over blocks of ratings, with little of its shuffle on disk at a time.
 
 The ratings are grouped once by block of users and once by block of books, and stay where they are.
-Each half of an iteration shuffles one side's vectors to the blocks that need them. The books are
-then checkpointed and the shuffle files released, so a fit can be read off after any iteration and
-carried on. It starts as ``pyspark.ml.recommendation.ALS`` does, and gives that solver's vectors up
-to rounding.
+Each half of an iteration shuffles one side's vectors to the blocks that need them, which makes
+several copies of each. So more blocks than cores are served in waves: a wave's vectors are
+checkpointed and its shuffle files released before the next begins. A fit of one wave checkpoints
+only the books. Either can be read off after any iteration and carried on. It starts as
+``pyspark.ml.recommendation.ALS`` does, and gives that solver's vectors up to rounding.
 """
 
 import pickle
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from math import ceil
@@ -15,96 +17,142 @@ from operator import add
 
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.models import blocks
 from shelfwise.models.blocks import lay_out, overwrite
 from shelfwise.models.least_squares import FactorSettings
 from shelfwise.models.normal_equations import solve
-from shelfwise.operators.ordering import stack
 from shelfwise.sources.scratch import checkpoint, discard, materialize
 
 # A small fit runs several iterations between checkpoints, until they have passed so many ratings.
 RATINGS_PER_CHECKPOINT = 2_000_000
 _LONGEST_STRIDE = 10
+# Every wave reads all the partners' vectors, so past this number waves grow instead.
+MAX_WAVES = 4
+
+Waves = list[RDD]
+"""One side's blocks, with an RDD per wave and a block per partition."""
+
+
+def plan_waves(spark: SparkSession, n_blocks: int) -> list[range]:
+    """The numbers of each wave's blocks. All waves but the last give every core equally many."""
+    n_cores = spark.sparkContext.defaultParallelism
+    width = n_cores * ceil(n_blocks / n_cores / MAX_WAVES)
+    return [range(n_blocks)[first : first + width] for first in range(0, n_blocks, width)]
 
 
 class Side:
-    """The ratings as the users, or the books, see them: ``n_ids`` dense ids, a block per partition.
+    """The ratings as the users, or the books, see them: ``n_ids`` dense ids, dealt to the blocks.
 
-    ``cells`` has ``id``, ``partner`` and ``rating``. ``shares`` has the ``id`` and ``first_id`` of
-    keys with several ids, if there are any.
+    ``cells`` has ``id``, ``partner`` and ``rating``. ``ids`` has each ``id`` with its ``share``
+    among its key's ``n_shares``; its other columns are those that stand beside a solved vector.
     """
 
-    def __init__(self, cells: DataFrame, shares: DataFrame | None, n_ids: int, n_blocks: int):
-        self.spark, self._n_ids, self._n_blocks = cells.sparkSession, n_ids, n_blocks
-        self.has_shares = shares is not None
-        if shares is None:
-            shares = self.spark.range(0).withColumn("first_id", F.col("id"))
+    def __init__(self, cells: DataFrame, ids: DataFrame, n_ids: int, waves: list[range]):
+        self.spark, self._n_ids, self._waves = cells.sparkSession, n_ids, waves
+        self._n_blocks = n_blocks = waves[-1].stop
+        self._key_schema = ids.drop(*blocks.ID_COLUMNS).schema.toDDL()
+        self.has_shares = not ids.where(F.col("share") > 0).isEmpty()
 
-        def arrange(key: tuple, own_cells: pa.Table, own_shares: pa.Table) -> pa.Table:
-            layout = pickle.dumps(lay_out(own_cells, own_shares, n_blocks))
+        def arrange(key: tuple, own_cells: pa.Table, own_ids: pa.Table) -> pa.Table:
+            layout = pickle.dumps(lay_out(own_cells, own_ids, n_blocks))
             return pa.table({"block": [key[0].as_py()], "layout": [layout]})
 
-        cells, shares = (
-            table.withColumn("block", F.col("id") % n_blocks).groupBy("block")
-            for table in (cells, shares)
-        )
-        packed = cells.cogroup(shares).applyInArrow(arrange, "block long, layout binary").rdd
-        layouts = packed.mapValues(pickle.loads).partitionBy(n_blocks)
-        self._layouts = checkpoint(self.spark, layouts)
-        packed.cleanShuffleDependencies(blocking=True)
-
-    def random(self, rank: int, seed: int) -> RDD:
+        dealt = [table.withColumn("block", F.col("id") % n_blocks) for table in (cells, ids)]
+        self._layouts: Waves = []
+        for wave in waves:
+            in_wave = F.col("block").between(wave[0], wave[-1])
+            own_cells, own_ids = (table.where(in_wave).groupBy("block") for table in dealt)
+            both = own_cells.cogroup(own_ids)
+            packed = both.applyInArrow(arrange, "block long, layout binary").rdd
+            # Stored as a shuffle leaves them, layouts join the parcels without a pass in Python.
+            layouts = packed.mapValues(pickle.loads).partitionBy(len(wave))
+            self._layouts.append(checkpoint(self.spark, layouts))
+            packed.cleanShuffleDependencies(blocking=True)
+
+    def random(self, rank: int, seed: int) -> Waves:
         """Blocks of unit vectors, drawn in the order of the ids from a seeded stream each."""
-        jvm, n_blocks = self.spark._jvm, min(self._n_blocks, self._n_ids)
+        jvm, per_block = self.spark._jvm, ceil(self._n_ids / self._n_blocks)
         stream = jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextLong()
 
-        def draws(block: int) -> str:
-            # ``randn`` adds the number of the partition, which is that of the block, to its seed.
-            own_seed = jvm.scala.util.hashing.package.byteswap64(stream ^ block) - block
+        def draws(partition: int, block: int) -> str:
+            # ``randn`` adds the number of the partition to its seed.
+            own_seed = jvm.scala.util.hashing.package.byteswap64(stream ^ block) - partition
             vector = f"transform(sequence(1, {rank}), place -> float(randn({own_seed}L)))"
             return f"WHEN {block} THEN {vector}"
 
-        per_block, cases = ceil(self._n_ids / n_blocks), " ".join(map(draws, range(n_blocks)))
-        drawn = (
-            self.spark.range(n_blocks * per_block, numPartitions=n_blocks)
-            .selectExpr(f"id div {per_block} AS block", "id")
-            .withColumn("draws", F.expr(f"CASE block {cases} END"))
+        def lots(wave: range) -> RDD:
+            cases = " ".join(draws(*numbers) for numbers in enumerate(wave))
+            drawn = (
+                self.spark.range(wave.start * per_block, wave.stop * per_block, 1, len(wave))
+                .selectExpr(f"id div {per_block} AS block", "id")
+                .where(F.col("block") < self._n_ids)
+                .withColumn("draws", F.expr(f"CASE block {cases} END"))
+            )
+            packed = drawn.mapInArrow(blocks.pack_draws, "block long, lot long, draws binary")
+            return packed.rdd.map(lambda row: (row[0], row[1:]))
+
+        placed = self._beside_layouts([lots(wave) for wave in self._waves])
+        return self.work(placed, partial(blocks.start, rank=rank))[0]
+
+    def receive(self, partners: Waves) -> Waves:
+        """Each block's layout, followed by the vectors that it needs of the other side's blocks."""
+        senders = self._together(partners)
+        return self._beside_layouts(
+            [senders.flatMap(partial(blocks.parcels, receivers=wave)) for wave in self._waves]
         )
-        lots = drawn.mapInArrow(blocks.pack_draws, "block long, lot long, draws binary").rdd
-        placed = self._beside_layouts(lots.map(lambda row: (row[0], row[1:])))
-        return placed.mapPartitions(partial(blocks.start, rank=rank))
 
-    def receive(self, partners: RDD) -> RDD:
-        """Each block's layout, followed by the vectors that it needs of the other side's blocks."""
-        return self._beside_layouts(partners.flatMap(blocks.parcels))
+    def work(self, received: Waves, *steps: Callable, keep: bool = False) -> list[Waves]:
+        """What each step makes of the blocks. A single wave is left pending, unless it is to keep.
 
-    def merge_shares(self, solved: RDD, received: RDD, settings: FactorSettings) -> RDD:
+        Otherwise the waves are checkpointed in turn, and the shuffles that led to each released.
+        """
+        results = [[wave.mapPartitions(step, True) for wave in received] for step in steps]
+        if keep or len(received) > 1:
+            for wave, *outcomes in zip(received, *results, strict=True):
+                for outcome in outcomes:
+                    checkpoint(self.spark, outcome)
+                wave.cleanShuffleDependencies(blocking=True)
+        return results
+
+    def merge_shares(self, solved: Waves, sums: Waves, settings: FactorSettings) -> Waves:
         """Give all ids of a key that has several the best vector for their ratings together."""
         n_blocks, reg, nonnegative = self._n_blocks, settings.reg, settings.nonnegative
 
-        def changes(total: tuple) -> list[tuple]:
+        def changes(total: tuple, wave: range) -> list[tuple]:
             sums, count, ids = total
             means = sums[None] / count
             [vector] = solve(means[:, :, :-1], means[:, :, -1:], reg, nonnegative)
-            return [(each % n_blocks, (each, vector)) for each in ids]
-
-        sums = received.mapPartitions(blocks.sum_shares)
-        totals = sums.reduceByKey(lambda a, b: tuple(map(add, a, b)), n_blocks).values()
-        both = solved.cogroup(totals.flatMap(changes).partitionBy(n_blocks), n_blocks)
-        return both.flatMapValues(lambda pair: [overwrite(block, pair[1]) for block in pair[0]])
-
-    def table(self, solved: RDD) -> DataFrame:
-        """Solved blocks as a stored table of ``id`` and ``factors``."""
-        lots = solved.values().flatMap(blocks.pack_vectors)
-        packed = self.spark.createDataFrame(lots, "ids binary, vectors binary")
-        return materialize(packed.mapInArrow(blocks.unpack_vectors, "id int, factors array<float>"))
-
-    def _beside_layouts(self, by_block: RDD) -> RDD:
+            return [(each % n_blocks, (each, vector)) for each in ids if each % n_blocks in wave]
+
+        def merged(own: RDD, wave: range) -> RDD:
+            changed = totals.flatMap(partial(changes, wave=wave)).partitionBy(len(wave))
+            return own.union(changed).mapPartitions(overwrite, True)
+
+        # The sums go by key, not by block, so they must lose the blocks' partitioner.
+        shares, width = self._together(sums).mapPartitions(iter), len(self._waves[0])
+        totals = shares.reduceByKey(lambda a, b: tuple(map(add, a, b)), width).values()
+        return list(map(merged, solved, self._waves))
+
+    def table(self, solved: Waves) -> DataFrame:
+        """Solved blocks as a stored table with a row per key, which ends in its ``factors``."""
+        both = map(RDD.union, self._layouts, solved)
+        lots = self._together([wave.mapPartitions(blocks.pack_vectors) for wave in both])
+        packed = self.spark.createDataFrame(lots, "lot binary")
+        schema = f"{self._key_schema}, factors array<float>"
+        return materialize(packed.mapInArrow(blocks.unpack_vectors, schema))
+
+    def _beside_layouts(self, by_block: Waves) -> Waves:
         # The union of equally partitioned RDDs chains them partition by partition.
-        return self._layouts.union(by_block.partitionBy(self._n_blocks))
+        return [
+            layouts.union(items.partitionBy(len(wave)))
+            for layouts, items, wave in zip(self._layouts, by_block, self._waves, strict=True)
+        ]
+
+    def _together(self, waves: Waves) -> RDD:
+        return waves[0] if len(waves) == 1 else self.spark.sparkContext.union(waves)
 
 
 class Alternation:
@@ -114,43 +162,52 @@ class Alternation:
         self._users, self._books = users, books
         self._stride = min(ceil(RATINGS_PER_CHECKPOINT / n_ratings), _LONGEST_STRIDE)
         self.settings = replace(settings, iterations=1)
-        self._book_vectors = self._iterate(users.random(settings.rank, settings.seed), 1)
+        self._stored = users.random(settings.rank, settings.seed)
+        self._solve_in_turn([books])
         self.advance_to(settings.iterations)
 
     def advance_to(self, iterations: int) -> None:
         """Carry on until that many iterations are done."""
         for done in range(self.settings.iterations, iterations, self._stride):
-            earlier, n = self._book_vectors, min(self._stride, iterations - done)
-            self._book_vectors = self._iterate(self._solve(self._users.receive(earlier)), n)
+            n = min(self._stride, iterations - done)
+            self._solve_in_turn([self._users, self._books] * n)
             self.settings = replace(self.settings, iterations=done + n)
-            discard(earlier)
 
     def vectors(self) -> tuple[DataFrame, DataFrame]:
-        """``id`` and ``factors`` of users and of books; all ids of a key have the same."""
-        users, books, book_vectors = self._users, self._books, self._book_vectors
+        """The tables of the users' and of the books' ``factors``."""
+        users, books, book_vectors, best = self._users, self._books, self._stored, self._best()
+        merged: Waves = []
         if books.has_shares:
-            raters = books.receive(self._solve(users.receive(book_vectors)))
-            merged = books.merge_shares(book_vectors, raters, self.settings)
-            book_vectors = checkpoint(books.spark, merged)
-            raters.cleanShuffleDependencies(blocking=True)
-        rated = users.receive(book_vectors)
-        user_vectors = self._solve(rated)
-        if users.has_shares:
-            user_vectors = users.merge_shares(user_vectors, rated, self.settings)
+            [raters] = users.work(users.receive(book_vectors), best)
+            [sums] = books.work(books.receive(raters), blocks.sum_shares)
+            pending = books.merge_shares(book_vectors, sums, self.settings)
+            book_vectors = merged = books.work(pending, iter, keep=True)[0]
+            _release(raters, sums)
+        steps = [best, blocks.sum_shares] if users.has_shares else [best]
+        solved = users.work(users.receive(book_vectors), *steps)
+        user_vectors = users.merge_shares(*solved, self.settings) if users.has_shares else solved[0]
         tables = users.table(user_vectors), books.table(book_vectors)
-        rated.cleanShuffleDependencies(blocking=True)
+        _release(user_vectors, *solved, merged)
         return tables
 
-    def _iterate(self, user_vectors: RDD, n: int) -> RDD:
-        """The books' checkpoint ``n`` iterations on. The shuffles that led to it are released."""
-        raters = self._books.receive(user_vectors)
-        for _ in range(n - 1):
-            raters = self._books.receive(self._solve(self._users.receive(self._solve(raters))))
-        book_vectors = checkpoint(self._books.spark, self._solve(raters))
-        raters.cleanShuffleDependencies(blocking=True)
-        return book_vectors
+    def _solve_in_turn(self, sides: list[Side]) -> None:
+        """Solve each side from the one before. Only the last one's vectors stay on disk."""
+        vectors = self._stored
+        for turn, side in enumerate(sides, 1):
+            [vectors] = side.work(side.receive(vectors), self._best(), keep=turn == len(sides))
+            if vectors[0].isCheckpointed():
+                _release(self._stored)
+                self._stored = vectors
 
-    def _solve(self, received: RDD) -> RDD:
+    def _best(self) -> Callable:
         reg, nonnegative = self.settings.reg, self.settings.nonnegative
-        best = partial(blocks.solve_block, reg=reg, nonnegative=nonnegative)
-        return received.mapPartitions(best, preservesPartitioning=True)
+        return partial(blocks.solve_block, reg=reg, nonnegative=nonnegative)
+
+
+def _release(*finished: Waves) -> None:
+    """Remove the checkpoints, or else the shuffle files, of blocks that nothing will read again."""
+    for wave in {wave for waves in finished for wave in waves}:
+        if wave.isCheckpointed():
+            discard(wave)
+        else:
+            wave.cleanShuffleDependencies(blocking=True)

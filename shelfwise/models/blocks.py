@@ -5,7 +5,7 @@ receiving block's number and ``(sender, vectors)``.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +17,16 @@ from shelfwise.models.normal_equations import solve_sorted
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 IDS_PER_LOT = 4_096
+ID_COLUMNS = ("id", "share", "n_shares")
 
 
-def lay_out(cells: pa.Table, shares: pa.Table, n_blocks: int) -> dict:
+def lay_out(cells: pa.Table, keys: pa.Table, n_blocks: int) -> dict:
     """A block's ``id``, ``partner`` and ``rating`` rows, arranged once for all iterations.
 
     ``ids`` are in the order of their ``counts`` of ratings. ``places`` tells where each rating's
     partner stands among the vectors received, ``edges`` where each sender's begin, and ``routes``
-    which vectors each block of partners needs in turn. ``shares`` has the ``id`` and ``first_id``
-    of keys with several ids.
+    which vectors each block of partners needs in turn. ``keys`` has a row per id, with the
+    ``ID_COLUMNS`` and those that will stand beside its vector.
     """
     own, partners, ratings = (cells[name].to_numpy() for name in ("id", "partner", "rating"))
     ids, owners, counts = np.unique(own, return_inverse=True, return_counts=True)
@@ -36,7 +37,10 @@ def lay_out(cells: pa.Table, shares: pa.Table, n_blocks: int) -> dict:
     row_of = by_count.argsort().astype(np.int32)
     routes = np.split(row_of[sent % (1 << 32)], sent.searchsorted(bounds[1:-1]))
     order = np.lexsort((ratings, (row_of[owners].astype(np.int64) << 32) + partners))
-    shared_rows = row_of[ids.searchsorted(shares["id"].to_numpy())].tolist()
+    keys = keys.sort_by("id")
+    share, is_shared = keys["share"].to_numpy(), keys["n_shares"].to_numpy() > 1
+    shared_rows, first_ids = row_of[is_shared].tolist(), (ids - share)[is_shared].tolist()
+    named = keys.drop_columns(["block", *ID_COLUMNS]).append_column("row", pa.array(row_of))
     return {
         "ids": ids[by_count].astype(np.int32),
         "counts": counts[by_count].astype(np.int32),
@@ -44,7 +48,8 @@ def lay_out(cells: pa.Table, shares: pa.Table, n_blocks: int) -> dict:
         "ratings": ratings[order],
         "edges": received.searchsorted(bounds),
         "routes": {to: rows for to, rows in enumerate(routes) if len(rows)},
-        "shares": dict(zip(shared_rows, shares["first_id"].to_pylist(), strict=True)),
+        "shares": dict(zip(shared_rows, first_ids, strict=True)),
+        "keys": _to_bytes(named.filter(share == 0), "zstd"),
     }
 
 
@@ -76,19 +81,21 @@ def sum_shares(items: Iterator[tuple]) -> Iterator[tuple]:
             yield first_id, (x[:, :-1].T @ x, len(x), [int(layout["ids"][row])])
 
 
-def overwrite(solved: dict, changes: Iterable[tuple[int, np.ndarray]]) -> dict:
-    """A solved block in which some ids have other vectors."""
-    vectors = solved["vectors"].copy()
-    for changed_id, vector in changes:
-        vectors[solved["ids"] == changed_id] = vector
-    return solved | {"vectors": vectors}
+def overwrite(items: Iterator[tuple]) -> Iterator[tuple]:
+    """A solved block with other vectors for some ids, from the block followed by those changes."""
+    for number, solved in items:
+        vectors = solved["vectors"].copy()
+        for _, (changed_id, vector) in items:
+            vectors[solved["ids"] == changed_id] = vector
+        yield number, solved | {"vectors": vectors}
 
 
-def parcels(item: tuple[int, dict]) -> Iterator[tuple]:
-    """A solved block's vectors, once for each block that needs them."""
+def parcels(item: tuple[int, dict], receivers: range) -> Iterator[tuple]:
+    """A solved block's vectors, once for each of the ``receivers`` that needs them."""
     number, solved = item
     for to, rows in solved["routes"].items():
-        yield to, (number, solved["vectors"].take(rows, axis=0))
+        if to in receivers:
+            yield to, (number, solved["vectors"].take(rows, axis=0))
 
 
 def pack_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,21 +109,29 @@ def pack_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(lot)
 
 
-def pack_vectors(solved: dict) -> Iterator[tuple[bytes, bytes]]:
-    """The bytes of a solved block's ids and vectors, a bounded number at a time."""
-    for first in range(0, len(solved["ids"]), IDS_PER_LOT):
-        lot = slice(first, first + IDS_PER_LOT)
-        yield solved["ids"][lot].tobytes(), solved["vectors"][lot].tobytes()
+def pack_vectors(items: Iterator[tuple]) -> Iterator[tuple[bytes]]:
+    """Keys with their ``factors``, in lots of bytes, from a layout followed by its solved block."""
+    for _, layout in items:
+        [(_, solved)] = items
+        for lot in pa.ipc.open_stream(layout["keys"]).read_all().to_batches(IDS_PER_LOT):
+            vectors = solved["vectors"].take(lot["row"].to_numpy(), axis=0)
+            offsets = np.arange(len(lot) + 1) * vectors.shape[1]
+            factors = pa.ListArray.from_arrays(offsets, vectors.ravel())
+            yield (_to_bytes(pa.table(lot).drop_columns("row").append_column("factors", factors)),)
 
 
 def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``id`` and ``factors`` from what ``pack_vectors`` made."""
+    """The rows of the lots that ``pack_vectors`` made."""
     for batch in batches:
-        for packed_ids, packed_vectors in zip(*batch.columns, strict=True):
-            ids = np.frombuffer(packed_ids.as_py(), np.int32)
-            values = np.frombuffer(packed_vectors.as_py(), np.float32)
-            offsets = np.arange(0, len(values) + 1, len(values) // len(ids))
-            yield pa.record_batch({"id": ids, "factors": pa.ListArray.from_arrays(offsets, values)})
+        for lot in batch["lot"]:
+            yield from pa.ipc.open_stream(lot.as_py())
+
+
+def _to_bytes(table: pa.Table, compression: str | None = None) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=compression)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _solved(layout: dict, vectors: np.ndarray) -> dict:

@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.scoring import dot
-from shelfwise.models.alternation import Alternation, Side
+from shelfwise.models.alternation import Alternation, Side, plan_waves
 from shelfwise.models.least_squares import FactorSettings, fold_in
 from shelfwise.operators.factor_search import top_unread
 from shelfwise.operators.joins import HotKeys, distinct_keys, join_lookup, join_lookups, with_draw
 from shelfwise.operators.ordering import number_rows
 from shelfwise.operators.ratings import PAIR
-from shelfwise.session import partitions_for, release_finished_shuffles, run_together, small_frame
+from shelfwise.session import partitions_for, release_finished_shuffles, run_together
 from shelfwise.sources import files
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, scratch_scope
 
 RATINGS_PER_ID = 100_000
 MAX_IDS = 2**31
@@ -52,7 +52,10 @@ class FactorModel:
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FactorSettings = FINAL_SETTINGS) -> "FactorModel":
         """Fit to ``user_id``, ``isbn`` and ``rating``, none of them null."""
-        return RatingMatrix(ratings).factorize(settings)
+        with scratch_scope(ratings.sparkSession) as keep:
+            model = RatingMatrix(ratings).factorize(settings)
+            keep(model.users, model.books)
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
@@ -159,13 +162,14 @@ class RatingMatrix:
                 F.col("rating").cast("float"),
             )
         )
+        self._release_preparation()
         by_book = self.cells.select("item", "user", "rating")
         views = [(self._users, self.cells), (self._books, by_book)]
+        self.waves = plan_waves(self._spark, n_blocks)
         self._sides = run_together(
-            self._spark, [partial(ids.side, cells, n_blocks) for ids, cells in views]
+            self._spark, [partial(ids.side, cells, self.waves) for ids, cells in views]
         )
-        if self.n_ratings > _RATINGS_PER_BLOCK:
-            release_finished_shuffles(self._spark)
+        self._release_preparation()
 
     def fits_at_once(self) -> int:
         """How many fits may run side by side before they hold a full block for every core."""
@@ -191,12 +195,14 @@ class RatingMatrix:
                 fit.advance_to(n)
             yield partial(self._model, fit, reached)
 
+    def _release_preparation(self) -> None:
+        if self.n_ratings > _RATINGS_PER_BLOCK:
+            release_finished_shuffles(self._spark)
+
     def _model(self, fit: Alternation | None, settings: FactorSettings) -> FactorModel:
         if fit is None:
-            users = books = small_frame(self._spark, [], "id int, factors array<float>")
-        else:
-            settings, (users, books) = fit.settings, fit.vectors()
-        return FactorModel(settings, self._users.by_real_key(users), self._books.by_real_key(books))
+            return FactorModel(settings, self._users.unsolved(), self._books.unsolved())
+        return FactorModel(fit.settings, *fit.vectors())
 
 
 class _SolverIds:
@@ -233,14 +239,11 @@ class _SolverIds:
         id_range = F.col(f"_{self._key}_ids")
         return id_range["id"] + F.pmod(draw, id_range["n_shares"])
 
-    def side(self, cells: DataFrame, n_blocks: int) -> Side:
+    def side(self, cells: DataFrame, waves: list[range]) -> Side:
         """The solver's blocks for cells of this side's id, the partner's id and the rating."""
-        first_id = (F.col("id") - F.col("share")).alias("first_id")
-        shares = self._ids.where(F.col("n_shares") > 1).select("id", first_id)
-        cells = cells.toDF("id", "partner", "rating")
-        return Side(cells, shares if self.has_hot_keys else None, self._n_ids, n_blocks)
-
-    def by_real_key(self, solved: DataFrame) -> DataFrame:
-        """One row per key, with its ``n_ratings``, from the solver's ``id`` and ``factors``."""
-        first_ids = self._ids.where(F.col("share") == 0)
-        return first_ids.join(solved, "id").select(self._key, "n_ratings", "factors")
+        return Side(cells.toDF("id", "partner", "rating"), self._ids, self._n_ids, waves)
+
+    def unsolved(self) -> DataFrame:
+        """This side's table in a model of no ratings."""
+        factors = F.array().cast("array<float>").alias("factors")
+        return materialize(self._ids.select(self._key, "n_ratings", factors))

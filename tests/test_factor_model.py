@@ -92,6 +92,62 @@ def test_a_fit_keeps_no_shuffle_of_an_earlier_iteration(spark, monkeypatch):
     assert [*left_over, n_new_shuffles(spark, before)] == [0] * 5
 
 
+def in_four_waves(spark, monkeypatch, n_ratings):
+    """Make a fit of so many ratings take four waves."""
+    n_blocks = 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(factor_models, "_RATINGS_PER_BLOCK", -(-n_ratings // n_blocks))
+
+
+def stored_files(spark):
+    """The data files in the shared folder."""
+    return set(Path(scratch.shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+
+def test_a_fit_in_waves_needs_less_disk_for_the_same_vectors(spark, monkeypatch):
+    monkeypatch.setattr(factor_models, "RATINGS_PER_ID", 100)
+    in_four_waves(spark, monkeypatch, 900)
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, checkpoint = list(map(Path, manager.localDirsString())), alternation.checkpoint
+
+    def fitted(max_waves):
+        monkeypatch.setattr(alternation, "MAX_WAVES", max_waves)
+        matrix, sizes, seen = RatingMatrix(uneven_ratings(spark)), [], shuffles_on_disk(spark)
+
+        def watched(*arguments):
+            stored, new = checkpoint(*arguments), shuffles_on_disk(spark) - seen
+            found = (f for top in folders for n in new for f in top.glob(f"*/shuffle_{n}_*.data"))
+            sizes.append(sum(file.stat().st_size for file in found))
+            seen.update(new)
+            return stored
+
+        before = set(seen)
+        with monkeypatch.context() as patch:
+            patch.setattr(alternation, "checkpoint", watched)
+            model = matrix.factorize(FactorSettings(iterations=2))
+        assert n_new_shuffles(spark, before) == 0
+        users, books = vectors_by_key(model.users), vectors_by_key(model.books)
+        assert_optimal(users, books, rows(uneven_ratings(spark)), model.settings)
+        return max(sizes), rows(model.users) + rows(model.books)
+
+    (at_once, expected), (in_waves, found) = fitted(1), fitted(4)
+
+    assert in_waves < at_once / 3
+    assert len(found) > 150 and [row[:2] for row in found] == [row[:2] for row in expected]
+    vectors, wanted = (np.array([row[2] for row in table]) for table in (found, expected))
+    assert vectors == pytest.approx(wanted, abs=1e-6)
+
+
+def test_a_finished_fit_leaves_only_its_vectors(spark):
+    before = stored_files(spark)
+
+    with scratch.scratch_scope(spark):
+        model = FactorModel.fit(uneven_ratings(spark), FactorSettings(rank=2, iterations=2))
+        of_model = {Path(path).name for path in model.users.inputFiles() + model.books.inputFiles()}
+        assert {path.name for path in stored_files(spark) - before} == of_model
+
+    assert stored_files(spark) <= before
+
+
 def test_a_large_matrix_keeps_no_shuffle_of_its_preparation(spark, monkeypatch):
     monkeypatch.setattr(factor_models, "_RATINGS_PER_BLOCK", 300)
     before, number_rows, of_numbering = shuffles_on_disk(spark), factor_models.number_rows, set()
