@@ -5,9 +5,12 @@ import re
 import numpy as np
 import pytest
 
+from shelfwise.models import tuning
 from shelfwise.models.factors import FactorModel, FactorSettings
+from shelfwise.operators.metrics import count_and_rmse
+from shelfwise.operators.splits import rating_holdout, train_and_test
 from tests.support import rows, vectors_by_key
-from tests.test_factor_model import uneven_ratings
+from tests.test_factor_model import in_four_waves, uneven_ratings
 
 # The JVM interprets a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8_000
@@ -30,3 +33,20 @@ def test_predictions_come_from_code_that_the_jvm_compiles(spark, model, as_if_la
     assert sorted(row[:3] for row in found) == rows(uneven_ratings(spark))
     for user, book, _, prediction in found:
         assert prediction == np.multiply(users[user], books[book]).cumsum()[-1]
+
+
+def test_a_large_holdout_is_scored_in_slices_with_the_same_error(spark, monkeypatch):
+    split, start = rating_holdout(uneven_ratings(spark)), FactorSettings(rank=2, iterations=1)
+    (train, test), collect, slices = train_and_test(split), tuning.collect_and_release, []
+    in_four_waves(spark, monkeypatch, train.count())
+
+    def watched(sums):
+        slices.extend(collect(sums))
+        return slices[-1:]
+
+    monkeypatch.setattr(tuning, "collect_and_release", watched)
+    [trial] = tuning.Tuner(split).sweep(start, tuning.Sweep("iterations", (1,)))
+
+    assert [0 < n < trial.n_scored for n, _ in slices] == [True] * 4
+    expected = count_and_rmse(FactorModel.fit(train, start).predict(test))
+    assert (trial.n_scored, trial.rmse) == pytest.approx(expected)
