@@ -3,9 +3,10 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwise.models import tuning
+from shelfwise.models import blocks, tuning
 from shelfwise.models.factors import FactorModel, FactorSettings
 from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import rating_holdout, train_and_test
@@ -50,3 +51,14 @@ def test_a_large_holdout_is_scored_in_slices_with_the_same_error(spark, monkeypa
     assert [0 < n < trial.n_scored for n, _ in slices] == [True] * 4
     expected = count_and_rmse(FactorModel.fit(train, start).predict(test))
     assert (trial.n_scored, trial.rmse) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("last", "n_bytes"), [(10, 1), (-128, 1), (7.5, 4), (300, 4)])
+def test_blocks_hold_ratings_in_a_byte_only_if_that_is_exact(last, n_bytes):
+    ratings = pa.array([1, 5, last], pa.float32())
+    cells = pa.table({"id": [0, 0, 0], "partner": [0, 1, 2], "rating": ratings})
+    keys = pa.table({"block": [0], "id": [0], "share": [0], "n_shares": [1], "isbn": ["b"]})
+
+    held = blocks.lay_out(cells, keys, 1)["ratings"]
+
+    assert held.tolist() == [1, 5, last] and held.itemsize == n_bytes
