@@ -10,8 +10,9 @@ from shelfwise.models import blocks, tuning
 from shelfwise.models.factors import FactorModel, FactorSettings
 from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import rating_holdout, train_and_test
+from shelfwise.session import small_frame
 from tests.support import rows, vectors_by_key
-from tests.test_factor_model import in_four_waves, uneven_ratings
+from tests.test_factor_model import in_four_waves, shuffles_on_disk, uneven_ratings
 
 # The JVM interprets a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8_000
@@ -62,3 +63,17 @@ def test_blocks_hold_ratings_in_a_byte_only_if_that_is_exact(last, n_bytes):
     held = blocks.lay_out(cells, keys, 1)["ratings"]
 
     assert held.tolist() == [1, 5, last] and held.itemsize == n_bytes
+
+
+def test_saving_an_extended_model_shuffles_nothing(spark, model, as_if_large, out_dir):
+    events = [(-1, "b00", 9), (0, "fresh", 3)]
+    known = model.knows(small_frame(spark, events, "user_id bigint, isbn string, rating int"))
+    extended = model.extended(known)
+    before = shuffles_on_disk(spark)
+
+    extended.save(out_dir)
+
+    assert shuffles_on_disk(spark) <= before
+    saved = FactorModel.load(spark, out_dir)
+    assert vectors_by_key(saved.users).keys() - vectors_by_key(model.users).keys() == {-1}
+    assert vectors_by_key(saved.books).keys() - vectors_by_key(model.books).keys() == {"fresh"}
