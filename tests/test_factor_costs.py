@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.models import blocks, tuning
+from shelfwise.models import factors as factor_models
 from shelfwise.models.factors import FactorModel, FactorSettings
 from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import rating_holdout, train_and_test
-from shelfwise.session import small_frame
-from tests.support import rows, vectors_by_key
+from shelfwise.session import comes_straight_from_files, small_frame
+from tests.support import exhaustive_lists, rows, vectors_by_key
 from tests.test_factor_model import in_four_waves, shuffles_on_disk, uneven_ratings
 
 # The JVM interprets a method with more bytes of code than this.
@@ -77,3 +78,18 @@ def test_saving_an_extended_model_shuffles_nothing(spark, model, as_if_large, ou
     saved = FactorModel.load(spark, out_dir)
     assert vectors_by_key(saved.users).keys() - vectors_by_key(model.users).keys() == {-1}
     assert vectors_by_key(saved.books).keys() - vectors_by_key(model.books).keys() == {"fresh"}
+
+
+def test_requested_readers_are_picked_out_once_for_the_whole_search(spark, model, monkeypatch):
+    reads, search, searched = uneven_ratings(spark).drop("rating"), factor_models.top_unread, []
+
+    def watched(users, books, their_reads, *options):
+        searched.extend([users, their_reads])
+        return search(users, books, their_reads, *options)
+
+    monkeypatch.setattr(factor_models, "top_unread", watched)
+    lists = model.recommend(model.books.select("isbn"), reads, 3, reads.where("user_id % 7 = 1"))
+
+    assert list(map(comes_straight_from_files, searched)) == [True, True]
+    users = vectors_by_key(model.users.where("user_id % 7 = 1"))
+    assert rows(lists) == exhaustive_lists(users, vectors_by_key(model.books), rows(reads), 3)
