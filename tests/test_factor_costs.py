@@ -9,11 +9,12 @@ import pytest
 from shelfwise.models import blocks, tuning
 from shelfwise.models import factors as factor_models
 from shelfwise.models.factors import FactorModel, FactorSettings
+from shelfwise.operators import factor_search
 from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import rating_holdout, train_and_test
 from shelfwise.session import comes_straight_from_files, small_frame
 from tests.support import exhaustive_lists, rows, vectors_by_key
-from tests.test_factor_model import in_four_waves, shuffles_on_disk, uneven_ratings
+from tests.test_factor_model import in_four_waves, n_new_shuffles, shuffles_on_disk, uneven_ratings
 
 # The JVM interprets a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8_000
@@ -93,3 +94,24 @@ def test_requested_readers_are_picked_out_once_for_the_whole_search(spark, model
     assert list(map(comes_straight_from_files, searched)) == [True, True]
     users = vectors_by_key(model.users.where("user_id % 7 = 1"))
     assert rows(lists) == exhaustive_lists(users, vectors_by_key(model.books), rows(reads), 3)
+
+
+def test_the_front_shelfs_shuffles_go_before_the_deeper_search(
+    spark, model, as_if_large, monkeypatch
+):
+    front, choose = factor_search._search_front_shelf, factor_search._choose_walkers
+    before, left_over = set(), []
+
+    def at_front(*arguments):
+        before.update(shuffles_on_disk(spark))
+        return front(*arguments)
+
+    def after_front(*arguments):
+        left_over.append(n_new_shuffles(spark, before))
+        return choose(*arguments)
+
+    monkeypatch.setattr(factor_search, "_search_front_shelf", at_front)
+    monkeypatch.setattr(factor_search, "_choose_walkers", after_front)
+    model.recommend(model.books.select("isbn"), uneven_ratings(spark), 3, exact_share=0.95)
+
+    assert left_over == [0]
