@@ -12,9 +12,16 @@ from shelfwise.models.factors import FactorModel, FactorSettings
 from shelfwise.operators import factor_search
 from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import rating_holdout, train_and_test
+from shelfwise.plans import recommendations
 from shelfwise.session import comes_straight_from_files, small_frame
 from tests.support import exhaustive_lists, rows, vectors_by_key
-from tests.test_factor_model import in_four_waves, n_new_shuffles, shuffles_on_disk, uneven_ratings
+from tests.test_factor_model import (
+    in_four_waves,
+    n_new_shuffles,
+    shuffles_on_disk,
+    stored_files,
+    uneven_ratings,
+)
 
 # The JVM interprets a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8_000
@@ -115,3 +122,23 @@ def test_the_front_shelfs_shuffles_go_before_the_deeper_search(
     model.recommend(model.books.select("isbn"), uneven_ratings(spark), 3, exact_share=0.95)
 
     assert left_over == [0]
+
+
+@pytest.mark.parametrize(
+    ("job", "next_step"),
+    [
+        (recommendations.recommend_chosen_users, "save"),
+    ],
+)
+def test_a_job_goes_on_without_the_solvers_blocks(spark, awkward_dir, monkeypatch, job, next_step):
+    before, stored = stored_files(spark), set()
+
+    def stop(*_):
+        stored.update(stored_files(spark) - before)
+        raise InterruptedError
+
+    monkeypatch.setattr(FactorModel, next_step, stop)
+    with pytest.raises(InterruptedError):
+        job(spark, awkward_dir)
+
+    assert {path.suffix for path in stored} == {".parquet"}
