@@ -12,7 +12,7 @@ from shelfwise.models.factors import FactorModel, FactorSettings
 from shelfwise.operators import factor_search
 from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import rating_holdout, train_and_test
-from shelfwise.plans import recommendations
+from shelfwise.plans import factors, recommendations
 from shelfwise.session import comes_straight_from_files, small_frame
 from tests.support import exhaustive_lists, rows, vectors_by_key
 from tests.test_factor_model import (
@@ -128,6 +128,7 @@ def test_the_front_shelfs_shuffles_go_before_the_deeper_search(
     ("job", "next_step"),
     [
         (recommendations.recommend_chosen_users, "save"),
+        (factors.score_with_saved_factors, "save"),
     ],
 )
 def test_a_job_goes_on_without_the_solvers_blocks(spark, awkward_dir, monkeypatch, job, next_step):
