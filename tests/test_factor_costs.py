@@ -129,6 +129,7 @@ def test_the_front_shelfs_shuffles_go_before_the_deeper_search(
     [
         (recommendations.recommend_chosen_users, "save"),
         (factors.score_with_saved_factors, "save"),
+        (recommendations.evaluate_recommendation_lists, "recommend"),
     ],
 )
 def test_a_job_goes_on_without_the_solvers_blocks(spark, awkward_dir, monkeypatch, job, next_step):
