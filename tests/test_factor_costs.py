@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.models import blocks, tuning
+from shelfwise.models import alternation, blocks, tuning
 from shelfwise.models import factors as factor_models
 from shelfwise.models.factors import FactorModel, FactorSettings
 from shelfwise.operators import factor_search
@@ -14,6 +14,7 @@ from shelfwise.operators.metrics import count_and_rmse
 from shelfwise.operators.splits import rating_holdout, train_and_test
 from shelfwise.plans import factors, recommendations
 from shelfwise.session import comes_straight_from_files, small_frame
+from shelfwise.sources import files
 from tests.support import exhaustive_lists, rows, vectors_by_key
 from tests.test_factor_model import (
     in_four_waves,
@@ -144,3 +145,45 @@ def test_a_job_goes_on_without_the_solvers_blocks(spark, awkward_dir, monkeypatc
         job(spark, awkward_dir)
 
     assert {path.suffix for path in stored} == {".parquet"}
+
+
+@pytest.mark.parametrize(
+    "array",
+    [
+        np.array([[0.0, -0.0, np.nan], [np.inf, 1e-45, -3.3]], np.float32),
+        np.arange(12, dtype=np.float32).reshape(3, 4).T,
+        np.array([0, -1, 2**31 - 1], np.int32),
+        np.empty((0, 4), np.float32),
+    ],
+)
+def test_packing_changes_no_bit(array):
+    restored = blocks.unpack(blocks.pack(array))
+
+    assert (restored.dtype, restored.shape) == (array.dtype, array.shape)
+    assert restored.tobytes() == array.tobytes()
+
+
+def test_a_fit_holds_neither_its_ratings_nor_its_vectors_twice(spark, monkeypatch):
+    in_four_waves(spark, monkeypatch, 900)
+    factorize, store = factor_models.RatingMatrix.factorize, alternation.materialize_in_turn
+    before, cells_left, n_blocks = stored_files(spark), [], []
+
+    def watched_fit(matrix, settings):
+        cells_left.extend(files.exists(spark, path) for path in matrix.cells.inputFiles())
+        return factorize(matrix, settings)
+
+    def counted(part):
+        n_blocks.append(sum(not path.suffix for path in stored_files(spark) - before))
+        return part
+
+    def watched_store(session, parts, schema):
+        return store(session, map(counted, parts), schema)
+
+    monkeypatch.setattr(factor_models.RatingMatrix, "factorize", watched_fit)
+    monkeypatch.setattr(alternation, "materialize_in_turn", watched_store)
+    model = FactorModel.fit(uneven_ratings(spark), FactorSettings(rank=2, iterations=1))
+
+    assert cells_left and not any(cells_left)
+    assert np.diff(n_blocks[:5]).tolist() == [-spark.sparkContext.defaultParallelism] * 4
+    n_rated = uneven_ratings(spark).groupBy("user_id").count()
+    assert rows(model.users.drop("factors")) == rows(n_rated)
