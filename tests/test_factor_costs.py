@@ -1,6 +1,7 @@
 """What fitting and applying the factor model cost in time and disk."""
 
 import re
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from shelfwise.operators.splits import rating_holdout, train_and_test
 from shelfwise.plans import factors, recommendations
 from shelfwise.session import comes_straight_from_files, small_frame
 from shelfwise.sources import files
-from tests.support import exhaustive_lists, rows, vectors_by_key
+from tests.support import exhaustive_lists, rows, vectors_by_key, write_tables
 from tests.test_factor_model import (
     in_four_waves,
     n_new_shuffles,
@@ -187,3 +188,29 @@ def test_a_fit_holds_neither_its_ratings_nor_its_vectors_twice(spark, monkeypatc
     assert np.diff(n_blocks[:5]).tolist() == [-spark.sparkContext.defaultParallelism] * 4
     n_rated = uneven_ratings(spark).groupBy("user_id").count()
     assert rows(model.users.drop("factors")) == rows(n_rated)
+
+
+def test_a_large_model_scores_the_feed_one_slice_at_a_time(
+    spark, model, as_if_large, monkeypatch, tmp_path, out_dir
+):
+    stamp, unknown = datetime(2024, 3, 1, tzinfo=UTC), [(None, "b00", 1), (0, None, 1), (-1, "", 1)]
+    rated = rows(uneven_ratings(spark)) + unknown
+    events = [(i, *rating, stamp, stamp) for i, rating in enumerate(rated)]
+    feed_only = write_tables(tmp_path / "feed", rating_feed=events)
+    model.save(out_dir)
+    expected = rows(model.predict(uneven_ratings(spark).drop("rating").distinct()))
+    before, predict, left_over = shuffles_on_disk(spark), FactorModel.predict, []
+
+    def watched(part, pairs, hot_keys):
+        if not left_over:
+            hot_keys.salts("isbn")
+            before.update(shuffles_on_disk(spark))
+        left_over.append(n_new_shuffles(spark, before))
+        return predict(part, pairs, hot_keys)
+
+    monkeypatch.setattr(factor_models, "_BYTES_PER_SLICE", 1)
+    monkeypatch.setattr(FactorModel, "predict", watched)
+    found = rows(factors.score_with_saved_factors(spark, feed_only, model_dir=out_dir))
+
+    assert found == expected
+    assert [*left_over, n_new_shuffles(spark, before)] == [0] * 5
