@@ -214,3 +214,25 @@ def test_a_large_model_scores_the_feed_one_slice_at_a_time(
 
     assert found == expected
     assert [*left_over, n_new_shuffles(spark, before)] == [0] * 5
+
+
+def test_lists_are_judged_one_slice_at_a_time_without_the_stored_split(
+    spark, monkeypatch, tmp_path
+):
+    ratings = rows(uneven_ratings(spark))
+    books = [(isbn, *[None] * 7) for isbn in {isbn for _, isbn, _ in ratings}]
+    folder = write_tables(tmp_path / "site", ratings=ratings, books=books)
+    expected = rows(recommendations.evaluate_recommendation_lists(spark, folder))
+    before, recommend, n_tables = stored_files(spark), FactorModel.recommend, []
+
+    def watched(*arguments):
+        n_tables.append(len({path.parent for path in stored_files(spark) - before}))
+        return recommend(*arguments)
+
+    monkeypatch.setattr(factor_models, "_BYTES_PER_SLICE", 1)
+    monkeypatch.setattr(FactorModel, "recommend", watched)
+    found = rows(recommendations.evaluate_recommendation_lists(spark, folder))
+
+    assert len(found) > 100 and found == expected
+    # The held-out pairs, the means' hits, both sides of the model, and each earlier slice's hits.
+    assert n_tables == [4, 5, 6, 7]
